@@ -27,8 +27,12 @@ _BYTE_ORDER_MARK = "\ufeff"
 _RECORD_SCHEMA = "first string, second string, malformed string"
 _RECORD_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "malformed"}
 
-# ``from_csv`` takes U+FFFF for the end of its input, so that character crosses it percent-encoded.
-_ESCAPES = (("%", "%25"), ("\uffff", "%FF"))
+# ``from_csv`` fails the whole job on a record with more fields than this. Three are enough to reject one.
+_MAX_FIELDS = 20480
+_FIRST_THREE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,2}}"
+
+# ``from_csv`` drops a quoted NUL and takes U+FFFF for the end of its input, so both cross it percent-encoded.
+_ESCAPES = (("%", "%25"), ("\0", "%00"), ("\uffff", "%FF"))
 
 
 def read_csv(
@@ -113,6 +117,7 @@ def is_rejected() -> Column:
 
 
 def _fields(line: Column) -> Column:
+    line = F.when(F.octet_length(line) >= _MAX_FIELDS, F.regexp_extract(line, _FIRST_THREE_FIELDS, 0)).otherwise(line)
     for character, escape in _ESCAPES:
         line = F.replace(line, F.lit(character), F.lit(escape))
     return F.from_csv(line, _RECORD_SCHEMA, _RECORD_OPTIONS)
