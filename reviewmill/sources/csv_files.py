@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # The header names of a labelled file, and the CSV dialect: quotes are escaped by doubling them.
 TEXT_HEADER = "Review"
@@ -22,6 +23,7 @@ _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _INTEGER = r"\A-?[0-9]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
+_PARENT_FOLDER = r"/(?:split_name=)?([^/]+)/[^/]+$"
 
 # Column order differs between files, so fields are read as text by position and typed afterwards.
 _RECORD_SCHEMA = "first string, second string, malformed string"
@@ -49,6 +51,24 @@ def read_csv(
     return rows.select(F.col(TEXT_HEADER).alias("review"), F.col(LABEL_HEADER).alias("label"))
 
 
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """``upload_id, split_name, content`` for every CSV file below a folder.
+
+    A file's path is its id, and the folder it lies in, ``train`` or ``split_name=train``, names its
+    split. Files are taken whole because each has its own header and column order.
+    """
+    return whole_files(spark.read.option("recursiveFileLookup", True), folder)
+
+
+def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The rows of ``read_uploads`` from a batch or a stream reader."""
+    files = reader.schema("value string").text(folder, wholetext=True)
+    path = F.col("_metadata.file_path")
+    # The name is escaped once as part of a URI, and once more if Spark wrote it as a partition value.
+    split_name = _percent_decoded(_percent_decoded(F.regexp_extract(path, _PARENT_FOLDER, 1)))
+    return files.select(path.alias("upload_id"), split_name.alias("split_name"), F.col("value").alias("content"))
+
+
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Parse whole CSV files, held in a ``content`` column, into one verdict per record.
 
@@ -116,6 +136,10 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
+def _percent_decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def _fields(line: Column) -> Column:
     line = F.when(F.octet_length(line) >= _MAX_FIELDS, F.regexp_extract(line, _FIRST_THREE_FIELDS, 0)).otherwise(line)
     for character, escape in _ESCAPES:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewmill.sources.storage import FileStore, join
 from reviewmill.sources.warehouse import Warehouse
+from reviewmill.streaming.sinks import run_to_end
 from reviewmill.streaming.sources import watch_parquet, watch_uploads
 
 DELIVERIES = 3
@@ -41,16 +42,6 @@ def replay_uploads(warehouse: Warehouse, uploads: DataFrame, job: StreamJob, del
     _replay(warehouse, stage, lambda inbox: watch_uploads(warehouse.spark, inbox), job)
 
 
-def run_to_end(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for queries that stop by themselves. If one fails, the others are stopped too."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
     return rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
 

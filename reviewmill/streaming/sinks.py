@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from reviewmill.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, bool | str]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
+POLL_SECONDS = 1
 
 
 def append_to_table(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> StreamingQuery:
@@ -38,6 +40,20 @@ def merge_batches(
     return _writer(warehouse, table, rows, trigger).foreachBatch(lambda batch, _batch_id: merge(batch)).start()
 
 
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries of a job have all stopped. If one fails, the others are stopped too."""
+    running = deque(queries)
+    try:
+        while running:
+            if running[0].awaitTermination(POLL_SECONDS):
+                running.popleft()
+            else:
+                running.rotate()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> DataStreamWriter:
     return (
         rows.writeStream.queryName(warehouse.qualified(table))

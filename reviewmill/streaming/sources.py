@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from reviewmill.sources.csv_files import whole_files
+
 # A backlog is worked off in batches of this size, which bounds each shuffle and each cached batch.
 MAX_BATCH_BYTES = 64 * 2**30
 
 # Spark would otherwise skip a file whose modification time is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
-_PARENT_FOLDER = r"/(?:split_name=)?([^/]+)/[^/]+$"
-
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -24,16 +23,10 @@ def watch_parquet(
 
 
 def watch_uploads(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """``upload_id, split_name, content`` for every CSV file that lands below a folder.
-
-    A file's path is its id, and the folder it lies in, ``train`` or ``split_name=train``, names its
-    split. Files are taken whole because each has its own header and column order.
-    """
-    files = _watcher(spark, max_batch_bytes).schema("value string").text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
-    split_name = F.regexp_extract(path, _PARENT_FOLDER, 1)
-    return files.select(path.alias("upload_id"), split_name.alias("split_name"), F.col("value").alias("content"))
+    """``upload_id, split_name, content`` for every CSV file that lands below a folder, as in ``read_uploads``."""
+    return whole_files(_watcher(spark, max_batch_bytes), folder)
 
 
 def _watcher(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=max_batch_bytes)
+    limits = {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.options(recursiveFileLookup=True, **limits)

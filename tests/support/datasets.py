@@ -159,7 +159,7 @@ def odd_tables() -> dict[str, list[dict]]:
     files = [("train", content) for content in ODD_FILES]
     files += [("train", csv_content(train)), ("train", csv_content(train[:20]))] * 2
     files += [("test", csv_content(test, ("Label", "Review"), quoting=csv.QUOTE_ALL))]
-    files += [("holdout", csv_content(test[:9]))]
+    files += [("held out/a+b 5%", csv_content(test[:9]))]
     bodies = [*ODD_BODIES, request_body(*ODD_TEXTS), *(request_body(row["review"], "good") for row in reviews(20, 4))]
 
     def instant(position: int) -> datetime:

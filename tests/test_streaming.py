@@ -16,7 +16,7 @@ from reviewmill.plans.layers import refresh_layers
 from reviewmill.sources.inputs import SCHEMAS, Inputs
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming import ingest, monitors, scoring
-from reviewmill.streaming.replay import run_to_end
+from reviewmill.streaming.sinks import run_to_end
 from reviewmill.streaming.sources import watch_parquet, watch_uploads
 from tests.support.datasets import START, request_body
 from tests.support.frames import bag, frame
