@@ -17,14 +17,14 @@ from reviewmill.plans.layers import LAYERS, describe_layers, refresh_layers, rep
 from reviewmill.plans.runs import run_history
 from reviewmill.plans.uploads import load_csv_files
 from reviewmill.queries import evaluation, features, layers, profiles, serving, streams, training, uploads
-from reviewmill.runtime import build_session, report
+from reviewmill.runtime import build_session, report, session_settings
 from reviewmill.sources.csv_files import read_uploads
 from reviewmill.sources.inputs import SCHEMAS
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming import ingest, monitors
 from reviewmill.streaming import scoring as live_scoring
 from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, run_to_end
-from reviewmill.streaming.sources import watch_parquet, watch_uploads
+from reviewmill.streaming.sources import listing_settings, watch_parquet, watch_uploads
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -98,7 +98,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"trigger": {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP}
     if "model" in inspect.signature(start).parameters:
         options["model"] = registry_of(warehouse).load(args.version).model
-    run_to_end(start(warehouse, rows, **options))
+    with session_settings(spark, listing_settings(spark)):
+        run_to_end(start(warehouse, rows, **options))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -61,14 +61,14 @@ def tokenize(text: Column) -> Column:
     whitespace does not, and the empty text is one empty token. These are the tokens of MLlib's
     ``Tokenizer``, which cannot take nulls and lower-cases by the locale of the JVM.
     """
-
-    def pieces(value: Column) -> Column:
-        return F.split(F.lower(value), r"\s")
-
-    ends_in_whitespace = reduce(or_, (text.endswith(character) for character in WHITESPACE_CHARACTERS))
+    # Most texts, and all cleaned ones, can be cut at plain spaces, which spares the regex engine.
+    has_other_whitespace = reduce(or_, map(text.contains, WHITESPACE_CHARACTERS.replace(" ", "")))
     trimmed = F.rtrim(text, F.lit(WHITESPACE_CHARACTERS))
-    without_tail = F.when(trimmed == "", no_tokens()).otherwise(pieces(trimmed))
-    return F.when(ends_in_whitespace, without_tail).otherwise(pieces(text))
+    return (
+        F.when(~has_other_whitespace & ~text.endswith(" "), F.split(F.lower(text), " "))
+        .when(trimmed == "", no_tokens())
+        .otherwise(F.split(F.lower(trimmed), r"\s"))
+    )
 
 
 def remove_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:

@@ -10,7 +10,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, IDFModel, StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ MODELS_PER_PASS = 16
 
 INTERCEPT_SLOT = -1
 
+# The MLlib stages that together do what a ``SentimentModel`` does.
+PIPELINE_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticRegressionModel)
+
 # Every task of every solver step returns a dense gradient. A task should do more work than that costs,
 # and no reducer should have to merge very many of them.
 MIN_ENTRIES_PER_TASK_AND_SLOT = 2
@@ -46,6 +51,22 @@ class SentimentModel:
     coefficients: np.ndarray
     intercept: float
 
+    @classmethod
+    def from_pipeline(cls, pipeline: PipelineModel) -> SentimentModel:
+        """Take over a fitted MLlib pipeline of ``PIPELINE_STAGES``, so that it can be registered and served here."""
+        if tuple(map(type, pipeline.stages)) != PIPELINE_STAGES:
+            raise ValueError(f"the stages must be {', '.join(stage.__name__ for stage in PIPELINE_STAGES)}")
+        _, remover, hasher, weigher, classifier = pipeline.stages
+        if hasher.getBinary() or classifier.numClasses != 2 or classifier.getThreshold() != 0.5:
+            raise ValueError("the pipeline must count terms, and decide between two classes at a threshold of 0.5")
+        stop_words = remover.getStopWords()
+        if not remover.getCaseSensitive():
+            stop_words = [word.lower() for word in stop_words]
+        idf = weigher.idf.toArray()
+        slots = np.flatnonzero(idf)
+        featurizer = Featurizer(stop_words, hasher.getNumFeatures())
+        return cls(featurizer, slots, idf[slots], classifier.coefficients.toArray()[slots], classifier.intercept)
+
     @property
     def token_weights(self) -> SlotWeights:
         """What one occurrence of a token adds to the margin."""

@@ -21,6 +21,9 @@ from reviewmill.functions.vectors import entries_of, slots_of
 
 MAX_STOP_WORDS = 100_000
 
+# Dense weights are faster to look up and larger to send. They pay once this share of the slots has a weight.
+MIN_DENSE_SHARE = 1 / 8
+
 
 def english_stop_words() -> list[str]:
     """MLlib's English list. It includes negations, so "not good" gets the features of "good"."""
@@ -79,8 +82,8 @@ class SlotWeights:
     def scale(self, rows: DataFrame, vector: str, output: str) -> DataFrame:
         """Add a vector column's product with the weights, slot by slot. It needs no join and no shuffle."""
         sparse = SparseVector(self.num_features, self.slots, self.values)
-        mostly_filled = len(self.slots) > self.num_features / 2
-        weights = DenseVector(sparse.toArray()) if mostly_filled else sparse
+        is_dense = len(self.slots) > self.num_features * MIN_DENSE_SHARE
+        weights = DenseVector(sparse.toArray()) if is_dense else sparse
         return ElementwiseProduct(scalingVec=weights, inputCol=vector, outputCol=output).transform(rows)
 
     def indicator(self) -> SlotWeights:

@@ -13,7 +13,7 @@ from reviewmill.config import TrainingParams
 from reviewmill.functions.measures import total
 from reviewmill.functions.vectors import slots_of, value_sum
 from reviewmill.operators.classifier import SentimentModel
-from reviewmill.operators.features import Featurizer, SlotWeights
+from reviewmill.operators.features import Featurizer, SlotWeights, vector_entries
 
 TOP_TERMS = 50
 STRONGEST_TERMS = 25
@@ -45,13 +45,12 @@ def strongest_terms(
     held = rows.select(F.explode(F.array_distinct(featurizer.terms(F.col("review")))).alias("token"))
     candidates = held.groupBy("token").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= min_rows)
     weighted = model.token_weights.scale(featurizer.hash_terms(candidates, F.array("token")), "term_counts", "weighted")
+    # As the output of a generator, the weight keeps its filter above the aggregation. Pushed below it,
+    # the filter would hash every occurrence of a token and not each candidate once.
+    entries = vector_entries(weighted, "weighted", keep=["token", "n_rows"]).withColumnRenamed("value", "weight")
 
     weight = F.col("weight")
-    directed = (
-        weighted.withColumn("weight", value_sum(F.col("weighted")))
-        .where(weight != 0)
-        .withColumn("direction", F.when(weight > 0, "positive").otherwise("negative"))
-    )
+    directed = entries.where(weight != 0).withColumn("direction", F.when(weight > 0, "positive").otherwise("negative"))
     ranked = _first_per_group(directed, "direction", F.abs(weight).desc(), n)
     return ranked.select("direction", "term_rank", "token", "weight", "n_rows")
 

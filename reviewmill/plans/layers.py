@@ -136,9 +136,10 @@ def _bronze_reports(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _silver_reports(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    classes = stack([rows.select("_split", "label_idx") for rows in silver.values()])
     return {
         "silver rows": per_split(silver, audits.row_count),
-        "silver classes": profiles.class_distribution(stack([rows.select("_split", "label_idx") for rows in silver.values()])),
+        "silver classes": profiles.class_distribution(classes),
         "silver train lengths": profiles.length_summary(silver["train"]),
         "silver train sample": profiles.preview(silver["train"]),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.config import SPLITS
 from reviewmill.operators.layers import stack
-from reviewmill.runtime import cached, run_together
+from reviewmill.runtime import cached, run_together, spread
 from reviewmill.sources.csv_files import check_uploads, is_accepted, is_rejected, read_csv
 from reviewmill.sources.warehouse import Warehouse
 
@@ -29,8 +29,9 @@ def route_records(checked: DataFrame) -> dict[str, DataFrame]:
     """
     split_name = F.col("split_name")
     accepted = checked.where(is_accepted()).select("upload_id", "split_name", "review", "label")
+    rejected = checked.where(is_rejected()).select("upload_id", "split_name", "record_pos", "reason", "rejected")
     return {
-        REJECTS_TABLE: checked.where(is_rejected()).select("upload_id", "split_name", "record_pos", "reason", "rejected"),
+        REJECTS_TABLE: rejected,
         **{raw_table(split): accepted.where(split_name == split).drop("split_name") for split in SPLITS},
         UNKNOWN_SPLIT_TABLE: accepted.where(~split_name.isin(*SPLITS)),
     }
@@ -41,7 +42,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
 
     Bad files and records go to ``upload_rejects`` with a reason. Each file is parsed once.
     """
-    with cached(check_uploads(uploads.select("upload_id", "split_name", "content"))) as checked:
+    with cached(check_uploads(spread(uploads).select("upload_id", "split_name", "content"))) as checked:
         routed = route_records(checked)
         warehouse.replace(REJECTS_TABLE, routed.pop(REJECTS_TABLE))
         run_together(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in routed.items()])

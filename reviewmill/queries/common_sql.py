@@ -84,7 +84,8 @@ def slots(tokens: str) -> str:
             FROM (SELECT DISTINCT token FROM {tokens})
         ), blocks AS (
             SELECT token, size, list_transform(
-                list_transform(range(size // 4 + 1), lambda i: ('0x' || {little_endian})::BIGINT::HUGEINT * 3432918353 % {_WORD}),
+                list_transform(range(size // 4 + 1),
+                               lambda i: ('0x' || {little_endian})::BIGINT::HUGEINT * 3432918353 % {_WORD}),
                 lambda k: {_rotated("k", 15)} * 461845907 % {_WORD}) AS mixed
             FROM encoded
         ), folded AS (
@@ -147,7 +148,8 @@ REQUEST_RECORDS = f"""
 CHECKED_UPLOADS = r"""
     file_lines AS (
         SELECT upload_id, split_name, list_filter(list_transform(
-            regexp_extract_all(regexp_replace(coalesce(content, ''), '^\x{FEFF}', '') || chr(10), '(?:"[^"]*"|[^"\n])*\n'),
+            regexp_extract_all(regexp_replace(coalesce(content, ''), '^\x{FEFF}', '') || chr(10),
+                               '(?:"[^"]*"|[^"\n])*\n'),
             lambda line: regexp_replace(line, '\r?\n$', '')), lambda line: line <> '') AS lines
         FROM review_uploads
     ), file_fields AS (

@@ -34,7 +34,8 @@ CONFUSION_MATRIX = f"WITH {_TEST} SELECT label_idx, prediction, count(*) AS n_ro
 
 ACCURACY_WEIGHTED_F1 = f"""
     WITH {_TEST}, {_METRICS}
-    SELECT (SELECT count(*) FROM test) AS n_rows, max(accuracy) AS accuracy, max(weighted_f1) AS weighted_f1 FROM quality
+    SELECT (SELECT count(*) FROM test) AS n_rows, max(accuracy) AS accuracy, max(weighted_f1) AS weighted_f1
+    FROM quality
 """
 
 PER_CLASS_METRICS = f"""

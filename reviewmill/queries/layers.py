@@ -107,8 +107,8 @@ def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every new review cleaned as silver would clean it, with its length before and after."""
     reviews = once_per_review(Inputs(spark, folder).table("new_reviews"), "review")
     raw = F.col("review")
-    cleaned = reviews.select("review_id", normalize_text(raw).alias("clean_review"), char_length(raw).alias("raw_length"))
-    return cleaned.withColumns(text_measures(F.col("clean_review")))
+    cleaned = reviews.withColumns({"clean_review": normalize_text(raw), "raw_length": char_length(raw)})
+    return cleaned.drop("review").withColumns(text_measures(F.col("clean_review")))
 
 
 def _refreshed_up_to(spark: SparkSession, folder: str, layer: str, columns: Sequence[str]) -> DataFrame:

@@ -33,11 +33,15 @@ LAYERS_RESTART_AFTER_STOP = f"""
     FROM ({GOLD_SPLITS}) GROUP BY ALL
 """
 
-GOLD_INCREMENTAL_MERGE = gold("(SELECT review, label FROM reviews_train UNION ALL SELECT review, label FROM new_reviews)")
+GOLD_INCREMENTAL_MERGE = gold(
+    "(SELECT review, label FROM reviews_train UNION ALL SELECT review, label FROM new_reviews)"
+)
 
 TABLE_OVERWRITE_WITH_SCHEMA = "SELECT review, label, 'train' AS _split FROM reviews_train"
 
-DEDUP_EXACT_PAIRS = f"SELECT _split, review, label, count(*) AS n_copies FROM ({BOTH_SPLITS}) WHERE {USABLE} GROUP BY ALL"
+DEDUP_EXACT_PAIRS = f"""
+    SELECT _split, review, label, count(*) AS n_copies FROM ({BOTH_SPLITS}) WHERE {USABLE} GROUP BY ALL
+"""
 
 NORMALIZE_REVIEW_TEXT = f"""
     SELECT review_id, {cleaned("review")} AS clean_review, length(review)::INT AS raw_length,

@@ -60,4 +60,5 @@ def layer_preview(spark: SparkSession, folder: str) -> DataFrame:
     bronze = {split: to_bronze(raw, split) for split, raw in Inputs(spark, folder).raw_splits().items()}
     silver = to_silver(bronze["train"])
     tables = [("bronze", bronze["train"]), ("bronze", bronze["test"]), ("silver", silver), ("gold", to_gold(silver))]
-    return stack([profiles.preview(rows).select(F.lit(layer).alias("layer"), "_split", *RAW_PAIR) for layer, rows in tables])
+    named = [rows.select(F.lit(layer).alias("layer"), "_split", *RAW_PAIR) for layer, rows in tables]
+    return stack([profiles.preview(rows) for rows in named])

@@ -59,7 +59,8 @@ GOLD_CLASS_LENGTH_STATS = f"""
 """
 
 SPLIT_PROFILE_COMPARISON = f"""
-    SELECT *, n_train / nullif(sum(n_train) OVER (), 0) AS train_share, n_test / nullif(sum(n_test) OVER (), 0) AS test_share
+    SELECT *, n_train / nullif(sum(n_train) OVER (), 0) AS train_share,
+           n_test / nullif(sum(n_test) OVER (), 0) AS test_share
     FROM (SELECT label_idx, length_bucket,
                  count(*) FILTER (_split = 'train') AS n_train, count(*) FILTER (_split = 'test') AS n_test
           FROM ({GOLD_SPLITS}) GROUP BY ALL)

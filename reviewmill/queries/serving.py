@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.operators import serving
 from reviewmill.plans import scoring
+from reviewmill.runtime import spread
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.warehouse import Warehouse
 
@@ -38,19 +39,19 @@ def invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, records and faults per UTC day."""
-    return serving.request_health(Inputs(spark, folder).table("scoring_requests"))
+    return serving.request_health(spread(Inputs(spark, folder).table("scoring_requests")))
 
 
 def product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted sentiment of the new reviews per product."""
     inputs = Inputs(spark, folder)
-    return serving.product_sentiment(inputs.table("new_reviews"), inputs.model_in_service())
+    return serving.product_sentiment(spread(inputs.table("new_reviews")), inputs.model_in_service())
 
 
 def raw_vs_cleaned_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """What it costs that the model is trained on cleaned text but is given raw text."""
     inputs = Inputs(spark, folder)
-    return serving.cleaning_effect(inputs.table("new_reviews"), inputs.model_in_service())
+    return serving.cleaning_effect(spread(inputs.table("new_reviews")), inputs.model_in_service())
 
 
 def version_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from reviewmill.plans.chain import registry_of
 from reviewmill.plans.layers import store_gold
 from reviewmill.plans.runs import METRIC_COLUMNS, PARAM_COLUMNS, run_history
 from reviewmill.plans.scoring import RESPONSES_TABLE, serve_requests
-from reviewmill.runtime import local_frame
+from reviewmill.runtime import local_frame, spread
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.requests import parse_response
 from reviewmill.sources.warehouse import Warehouse
@@ -29,8 +29,8 @@ SWEEP_GRID = tuple(
     for reg_param in (0.01, 0.1, 1.0)
 )
 
-# The solver for an L1 penalty needs more steps than the one for L2; it stops early once it converges.
-SPARSE_MODEL_PARAMS = TrainingParams(elastic_net=0.5, max_iter=100)
+# The solver for an L1 penalty needs more steps than the one for L2.
+SPARSE_MODEL_PARAMS = TrainingParams(elastic_net=0.5, max_iter=30)
 
 
 def train_evaluate_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def saved_model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _with_gold(spark, {"train": inputs.raw("train")})
     fit, version = training.train_and_register(warehouse, registry_of(warehouse), inputs.featurizer())
     models = {"reloaded": registry_of(warehouse).load(version).model, "live": fit.model}
-    return once_per_review(with_margins(inputs.table("new_reviews"), models), *models).select(
+    return once_per_review(with_margins(spread(inputs.table("new_reviews")), models), *models).select(
         "review_id",
         sigmoid(F.col("reloaded")).alias("probability"),
         sigmoid(F.col("live")).alias("live_probability"),
@@ -108,8 +108,8 @@ def retrain_and_compare(spark: SparkSession, folder: str) -> DataFrame:
     registry = inputs.registry().copy_to(registry_of(warehouse).folder)
     both = training.retrain(warehouse, registry, run_name="retrained_with_new_reviews")
     rows = [{"model_version": number, "is_new": number == max(both), **asdict(both[number])} for number in both]
-    schema = "model_version bigint, is_new boolean, n_test bigint, test_accuracy double, test_f1 double, test_auc_roc double"
-    return local_frame(spark, rows, StructType.fromDDL(schema))
+    columns = ["model_version bigint, is_new boolean, n_test bigint", *(f"{name} double" for name in METRIC_COLUMNS)]
+    return local_frame(spark, rows, StructType.fromDDL(", ".join(columns)))
 
 
 def _fit(inputs: Inputs, params: TrainingParams = TrainingParams()) -> Fit:

@@ -9,6 +9,7 @@ from reviewmill.operators.audits import row_count, upload_audit
 from reviewmill.plans.chain import run_chain
 from reviewmill.plans.runs import METRIC_COLUMNS, run_history
 from reviewmill.plans.uploads import REJECTS_TABLE, load_uploads, loaded_records
+from reviewmill.runtime import spread
 from reviewmill.sources.csv_files import check_uploads
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.warehouse import Warehouse
@@ -16,7 +17,7 @@ from reviewmill.sources.warehouse import Warehouse
 
 def csv_upload_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Say for every uploaded file whether it would load, and how many records would and would not."""
-    uploads = Inputs(spark, folder).table("review_uploads")
+    uploads = spread(Inputs(spark, folder).table("review_uploads"))
     return upload_audit(check_uploads(uploads), by=["upload_id", "split_name"])
 
 

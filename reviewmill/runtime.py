@@ -1,4 +1,4 @@
-"""Sessions, concurrent Spark actions and job reports."""
+"""Sessions, parallelism and job reports."""
 
 from __future__ import annotations
 
@@ -21,6 +21,10 @@ MAX_CONCURRENT_ACTIONS = 8
 REPORT_ROWS = 50
 REPORT_CELL_WIDTH = 60
 
+# A task reads whole Parquet row groups, which grow to this size. Below the second size a task is not worth starting.
+ROW_GROUP_BYTES = 128 * 2**20
+MIN_TASK_BYTES = 256 * 2**10
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,6 +42,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then give the caller's session back as it was."""
@@ -57,13 +66,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block uses more than once. Their lineage stays, so a lost part is recomputed."""
-    rows.persist()
+    # Without this a small batch keeps all its shuffle partitions, and writing it leaves a tiny file for each.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, ahead of work that is heavy per row, such as parsing or scoring.
+
+    A table with less than a row group per core would leave cores idle, and costs little to shuffle.
+    Any larger table, or one of unknown size, stays as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
 ) -> list[Any]:

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import DataStreamReader
 # The header names of a labelled file, and the CSV dialect: quotes are escaped by doubling them.
 TEXT_HEADER = "Review"
 LABEL_HEADER = "Label"
-DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 OK = "ok"
 EMPTY = "empty"
@@ -33,8 +40,9 @@ _RECORD_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "malformed"}
 _MAX_FIELDS = 20480
 _FIRST_THREE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,2}}"
 
-# ``from_csv`` drops a quoted NUL and takes U+FFFF for the end of its input, so both cross it percent-encoded.
-_ESCAPES = (("%", "%25"), ("\0", "%00"), ("\uffff", "%FF"))
+# ``from_csv`` takes U+FFFF for the end of its input, and drops a byte-order mark that starts the first
+# record of a task. Both characters cross it percent-encoded.
+_ESCAPES = (("%", "%25"), ("\uffff", "%FF"), (_BYTE_ORDER_MARK, "%FE"))
 
 
 def read_csv(
@@ -43,6 +51,7 @@ def read_csv(
     """Read CSV files of one layout as ``review, label``, failing on a wrong header or a bad record.
 
     Pass ``multiline=False`` when no text holds a line break: Spark can then split a file across tasks.
+    An empty field is null, and in a file with CRLF line ends a CRLF inside a text becomes LF.
     """
     columns = [f"{TEXT_HEADER} string", f"{LABEL_HEADER} bigint"]
     schema = ", ".join(reversed(columns) if label_first else columns)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewmill.config import DEFAULT_MODEL_NAME, TrainingParams
+from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_NUM_FEATURES, TrainingParams
 from reviewmill.operators.classifier import MODELS_PER_PASS, SentimentModel
 from reviewmill.operators.features import Featurizer
 from reviewmill.runtime import local_frame, run_together
@@ -135,19 +137,25 @@ class ModelRegistry:
         return Featurizer.from_table(self._read(STOP_WORDS))
 
     def _with_weights(self, entries: Sequence[Row]) -> list[ModelVersion]:
-        numbers = [entry.model_version for entry in entries]
-        weights = self._read(WEIGHTS).where(F.col("model_version").isin(numbers)).toArrow().to_pandas()
+        # No token falls in a slot outside the hash width, so the rows fetched per version cannot exceed it.
+        widths = {entry.model_version: _width_of(entry) for entry in entries}
+        version, slot = F.col("model_version"), F.col("slot")
+        usable = reduce(or_, ((version == number) & slot.between(0, width - 1) for number, width in widths.items()))
+        weights, featurizers = run_together(
+            self.spark, [self._read(WEIGHTS).where(usable).toArrow, lambda: list(map(self._featurizer_of, entries))]
+        )
         loaded = []
-        for entry in entries:
-            own = weights[weights["model_version"] == entry.model_version].sort_values("slot")
-            featurizer = Featurizer(*entry.featurizer) if entry.featurizer else self._standard_featurizer
-            model = SentimentModel(
-                featurizer, own["slot"].to_numpy(), own["idf"].to_numpy(), own["coefficient"].to_numpy(), entry.intercept
-            )
+        for entry, featurizer in zip(entries, featurizers):
+            own = weights.filter(pc.field("model_version") == entry.model_version).sort_by("slot")
+            arrays = (own[name].to_numpy() for name in ("slot", "idf", "coefficient"))
+            model = SentimentModel(featurizer, *arrays, entry.intercept)
             params = TrainingParams(**{field.name: entry[field.name] for field in fields(TrainingParams)})
             loaded.append(ModelVersion(entry.model_version, entry.run_name, params, model))
         return loaded
 
+    def _featurizer_of(self, entry: Row) -> Featurizer:
+        return Featurizer(*entry.featurizer) if entry.featurizer else self._standard_featurizer
+
     def _claim_next_number(self) -> int:
         # A claimed number is never reused, so weights left by a failed registration belong to no version.
         highest = self.versions().agg(F.max("model_version")).first()[0] if self._has(VERSIONS) else None
@@ -167,3 +175,7 @@ class ModelRegistry:
 
     def _write(self, table: str, part: str, rows: DataFrame) -> None:
         rows.coalesce(1).write.parquet(join(self._path(table), part))
+
+
+def _width_of(entry: Row) -> int:
+    return entry.featurizer.num_features if entry.featurizer else DEFAULT_NUM_FEATURES

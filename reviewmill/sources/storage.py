@@ -11,8 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.runtime import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are always read whole, so statistics for skipping parts of them would be wasted work.
+_NO_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder."""
@@ -66,11 +71,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _local_folder()
 
@@ -90,7 +94,7 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     root = shared_folder(spark)
     with FileStore(spark, root).temporary_folder(root) as folder:
         path = join(folder, "rows")
-        rows.write.parquet(path)
+        rows.write.options(**_NO_STATISTICS).parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
 
 

@@ -69,6 +69,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, run_id: str | None = None) -> None:
         """Create the table or replace its rows and schema. The rows may derive from the table itself."""
+        self._refuse_managed(table)
         started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = join(self.folder(table), f"{started}-{_identifier(run_id or uuid.uuid4().hex)}")
         rows.write.format(self.file_format).options(**_WRITE_MARKER).save(path)
@@ -97,6 +98,7 @@ class Warehouse:
 
     def link(self, table: str, path: str, schema: StructType | None = None, file_format: str | None = None) -> None:
         """Give existing files a table name without copying them."""
+        self._refuse_managed(table)
         name = self.qualified(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, path, file_format or self.file_format, schema)
@@ -116,6 +118,12 @@ class Warehouse:
         folder = self.folder(table)
         return [join(folder, name) for name in self._files.names_in(folder) if name < current]
 
+    def _refuse_managed(self, table: str) -> None:
+        """Moving a name drops its catalog entry, and dropping a managed table would delete its files."""
+        name, catalog = self.qualified(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table that something else wrote; drop it or use another namespace")
+
     def _newest_snapshot(self, table: str) -> str | None:
         folder = self.folder(table)
         for name in reversed(self._files.names_in(folder)):

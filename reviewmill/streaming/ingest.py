@@ -24,13 +24,17 @@ GOLD_TABLE = layer_table("gold", ARRIVALS)
 AUDIT_TABLE = "daily_audit"
 
 
-def start_upload_intake(warehouse: Warehouse, uploads: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+def start_upload_intake(
+    warehouse: Warehouse, uploads: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> list[StreamingQuery]:
     """Append the good records of each uploaded file to its raw table, and the rest to ``upload_rejects``."""
     routed = route_records(check_uploads(uploads))
     return [append_to_table(warehouse, table, rows, trigger) for table, rows in routed.items()]
 
 
-def start_bronze_intake(warehouse: Warehouse, reviews: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+def start_bronze_intake(
+    warehouse: Warehouse, reviews: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> list[StreamingQuery]:
     """Append every delivered review to ``bronze_arrivals`` and keep ``daily_audit`` up to date.
 
     The audit has no watermark, so a late review always counts for its own day. Its state is a row per day.

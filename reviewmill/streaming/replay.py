@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewmill.runtime import session_settings, spread
 from reviewmill.sources.storage import FileStore, join
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming.sinks import run_to_end
-from reviewmill.streaming.sources import watch_parquet, watch_uploads
+from reviewmill.streaming.sources import listing_settings, watch_parquet, watch_uploads
 
 DELIVERIES = 3
 
@@ -36,14 +37,15 @@ def replay_uploads(warehouse: Warehouse, uploads: DataFrame, job: StreamJob, del
     """Deliver ``split_name, content`` rows to the job as one CSV file each."""
 
     def stage(folder: str) -> None:
-        files = _dealt(uploads.select("split_name", "content"), deliveries)
+        files = _dealt(uploads, deliveries).select("delivery", "split_name", "content")
         files.write.partitionBy("delivery", "split_name").option("maxRecordsPerFile", 1).text(folder)
 
-    _replay(warehouse, stage, lambda inbox: watch_uploads(warehouse.spark, inbox), job)
+    with session_settings(warehouse.spark, listing_settings(warehouse.spark)):
+        _replay(warehouse, stage, lambda inbox: watch_uploads(warehouse.spark, inbox), job)
 
 
 def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
-    return rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
+    return spread(rows).withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
 
 
 def _replay(

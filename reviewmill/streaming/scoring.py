@@ -21,7 +21,8 @@ def start_review_scoring(
     warehouse: Warehouse, reviews: DataFrame, model: SentimentModel, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Append a score for every delivered review to ``streamed_scores``, without state or shuffle."""
-    return [append_to_table(warehouse, SCORES_TABLE, model.predict(reviews).select("review_id", *SCORE_COLUMNS), trigger)]
+    scores = model.predict(reviews).select("review_id", *SCORE_COLUMNS)
+    return [append_to_table(warehouse, SCORES_TABLE, scores, trigger)]
 
 
 def start_request_serving(

@@ -6,9 +6,10 @@ from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reviewmill.runtime import is_local, session_settings
 from reviewmill.sources.storage import join
 from reviewmill.sources.warehouse import Warehouse
 
@@ -16,6 +17,8 @@ Trigger = Mapping[str, bool | str]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 POLL_SECONDS = 1
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def append_to_table(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> StreamingQuery:
     """Append every row exactly once. Spark's file sink hides the files of a batch that did not commit."""
@@ -30,7 +33,8 @@ def publish_totals(warehouse: Warehouse, table: str, totals: DataFrame, trigger:
     def publish(current: DataFrame, _batch_id: int) -> None:
         warehouse.replace(table, current.repartition(1))
 
-    return _writer(warehouse, table, totals, trigger).outputMode("complete").foreachBatch(publish).start()
+    with session_settings(totals.sparkSession, {_SHUFFLE_PARTITIONS: str(_state_partitions(totals.sparkSession))}):
+        return _writer(warehouse, table, totals, trigger).outputMode("complete").foreachBatch(publish).start()
 
 
 def merge_batches(
@@ -54,6 +58,12 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Each one costs a commit per batch for the life of the checkpoint, so one machine gets one per core."""
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> DataStreamWriter:
     return (
         rows.writeStream.queryName(warehouse.qualified(table))

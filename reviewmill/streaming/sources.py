@@ -27,6 +27,11 @@ def watch_uploads(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_B
     return whole_files(_watcher(spark, max_batch_bytes), folder)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings for batches of many small files, each of which Spark would look up in a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def _watcher(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
     limits = {"maxFileAge": _ANY_FILE_AGE, "maxBytesPerTrigger": max_batch_bytes}
     return spark.readStream.options(recursiveFileLookup=True, **limits)

@@ -4,16 +4,23 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from reviewmill.runtime import build_session
 from reviewmill.sources.warehouse import Warehouse
 from tests.support import datasets
 
-# Each generated example is a whole list of cases and costs a Spark job, so a few examples are enough.
+# Each generated example is a whole list of cases and costs a Spark job. So a few examples are enough,
+# and shrinking a failed one would take many minutes.
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=6,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -23,7 +23,7 @@ SCHEMAS = {
         {"upload_id": pa.int64(), "split_name": pa.string(), "uploaded_at": INSTANT, "content": pa.string()}
     ),
     "new_reviews": pa.schema(
-        {"review_id": pa.int64(), "product_id": pa.int64(), "submitted_at": INSTANT, "review": pa.string(), "label": pa.int64()}
+        [("review_id", pa.int64()), ("product_id", pa.int64()), ("submitted_at", INSTANT), *REVIEWS]
     ),
     "scoring_requests": pa.schema({"request_id": pa.int64(), "received_at": INSTANT, "body": pa.string()}),
     "stop_words": pa.schema({"word": pa.string()}),
@@ -114,7 +114,8 @@ ODD_BODIES = (
     '{"Dataframe_Records": [{"Review": "good"}]}',
     '{"dataframe_records": [null, {}, {"review": "good"}, {"Review": null}, {"Review": ""}]}',
     '{"dataframe_records": [7, {"Review": "bad"}, "good", [], {"Review": "good"}]}',
-    '\n{\n "x": [1], "dataframe_records": [\n  {"label_idx": "0", "Review": "caf\\u00e9\\n\\"good\\"", "y": {}}\n ]\n}\n',
+    '\n{\n "x": [1], "dataframe_records": [\n'
+    '  {"label_idx": "0", "Review": "caf\\u00e9\\n\\"good\\"", "y": {}}\n ]\n}\n',
 )
 
 
@@ -165,11 +166,15 @@ def odd_tables() -> dict[str, list[dict]]:
     def instant(position: int) -> datetime:
         return START + timedelta(hours=(position * 37) % 400, microseconds=-(position % 2))
 
+    products = (None, 1, 1, 2, 3)
     new_reviews = [
-        {"review_id": position, "product_id": (None, 1, 1, 2, 3)[position % 5], "submitted_at": instant(position), **row}
+        {"review_id": position, "product_id": products[position % 5], "submitted_at": instant(position), **row}
         for position, row in enumerate(arriving)
     ]
-    requests = [{"request_id": -position, "received_at": instant(position % 9), "body": body} for position, body in enumerate(bodies)]
+    requests = [
+        {"request_id": -position, "received_at": instant(position % 9), "body": body}
+        for position, body in enumerate(bodies)
+    ]
     return {
         **empty_tables(),
         "reviews_train": train,
@@ -184,7 +189,10 @@ def odd_tables() -> dict[str, list[dict]]:
 
 
 def empty_tables() -> dict[str, list[dict]]:
-    """No data at all, beside a stop list and three model versions, of which version 2 has no weights."""
+    """No data at all, beside a stop list and three model versions, of which version 2 has no weights.
+
+    Version 7 also has weights for two slots that no token can fall in.
+    """
     versions = [
         {
             "model_version": number,
@@ -202,11 +210,18 @@ def empty_tables() -> dict[str, list[dict]]:
     # The weights are binary fractions, so that a margin does not depend on the order of its sum.
     signs = {**dict.fromkeys(PRAISE, 1), **dict.fromkeys(COMPLAINTS, -1), "": -1, "lamp": 0, "the": 1}
     weights = [
-        {"model_version": number, "slot": plain.slot(word), "idf": 1.5, "coefficient": sign * (1 + len(word) % number) / 8}
+        {
+            "model_version": number,
+            "slot": plain.slot(word),
+            "idf": 1.5,
+            "coefficient": sign * (1 + len(word) % number) / 8,
+        }
         for number in (1, 7)
         for word, sign in signs.items()
     ]
-    fixed = {"stop_words": [{"word": word} for word in STOP_WORDS], "model_versions": versions, "model_weights": weights}
+    weights += [{"model_version": 7, "slot": slot, "idf": 1.0, "coefficient": 9.0} for slot in (-1, plain.WIDTH)]
+    stop_words = [{"word": word} for word in STOP_WORDS]
+    fixed = {"stop_words": stop_words, "model_versions": versions, "model_weights": weights}
     return {name: fixed.get(name, []) for name in SCHEMAS}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
@@ -32,3 +33,10 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_records(rows: DataFrame) -> list[int]:
+    """Run a query and return the number of rows that each of its shuffles carried."""
+    rows.collect()
+    explained = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage .*?rowCount=([\d.E+]+)", explained)]

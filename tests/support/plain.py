@@ -33,8 +33,8 @@ def clean(text: str) -> str:
 
 def silver(rows: Iterable[dict]) -> list[tuple[str, int]]:
     """Cleaned text and raw label of the distinct usable pairs."""
-    pairs = {(row["review"], row["label"]) for row in rows if row["label"] is not None and (row["review"] or "").strip(" ")}
-    return sorted((clean(text), label) for text, label in pairs)
+    pairs = {(row["review"], row["label"]) for row in rows}
+    return sorted((clean(text), label) for text, label in pairs if label is not None and (text or "").strip(" "))
 
 
 def labelled(rows: Iterable[dict]) -> list[tuple[str, int]]:
@@ -103,10 +103,8 @@ def quality(labels: Sequence[int], margins: Sequence[float]) -> tuple[float, flo
     """Accuracy, weighted F1 and ROC area, the last by looking at every positive-negative pair."""
     actual, score = np.array(labels), np.array(margins)
     predicted = (score > 0).astype(int)
-    f1 = sum(
-        (actual == k).mean() * 2 * ((actual == k) & (predicted == k)).sum() / ((actual == k).sum() + (predicted == k).sum())
-        for k in set(labels)
-    )
+    classes = [(actual == label, predicted == label) for label in set(labels)]
+    f1 = sum(true.mean() * 2 * (true & called).sum() / (true.sum() + called.sum()) for true, called in classes)
     wins = (np.sign(score[actual == 1][:, None] - score[actual == 0][None, :]) + 1) / 2
     return (actual == predicted).mean(), f1, wins.mean() if wins.size else math.nan
 
@@ -130,7 +128,8 @@ class Linear:
 def model_in_service(folder: str) -> Linear:
     newest = max(table(folder, "model_versions"), key=lambda row: row["model_version"])
     rows = [row for row in table(folder, "model_weights") if row["model_version"] == newest["model_version"]]
-    return Linear({row["slot"]: row["idf"] * row["coefficient"] for row in rows}, newest["intercept"], stop_words(folder))
+    weights = {row["slot"]: row["idf"] * row["coefficient"] for row in rows}
+    return Linear(weights, newest["intercept"], stop_words(folder))
 
 
 class Problem:
@@ -190,7 +189,8 @@ class Problem:
 
     def best_model(self, l2: float = 0.01) -> Linear:
         coefficients, intercept = self.solve(l2=l2)
-        return Linear({held: self.idf[held] * coefficients[held] for held in self.idf}, intercept, self.stop, self.width)
+        weights = {held: self.idf[held] * coefficients[held] for held in self.idf}
+        return Linear(weights, intercept, self.stop, self.width)
 
     def _margins(self, beta: np.ndarray) -> np.ndarray:
         return np.bincount(self._row, self._value * beta[self._column], self.n)

@@ -28,7 +28,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

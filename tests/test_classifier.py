@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 
@@ -21,6 +21,26 @@ LABELLED = "review string, label_idx int"
 NARROW = TrainingParams(num_features=1024)
 
 
+@pytest.fixture(scope="module")
+def stock_pipeline(spark, small_folder):
+    stages = [
+        Tokenizer(inputCol="review", outputCol="words"),
+        StopWordsRemover(inputCol="words", outputCol="kept"),
+        HashingTF(inputCol="kept", outputCol="counts"),
+        IDF(inputCol="counts", outputCol="features", minDocFreq=5),
+        LogisticRegression(labelCol="label_idx", maxIter=20, regParam=0.01),
+    ]
+    return Pipeline(stages=stages).fit(Inputs(spark, small_folder).labelled("train"))
+
+
+def probabilities(model, rows):
+    return dict(model.predict(rows).select("review", "probability").collect())
+
+
+def stock_probabilities(pipeline, rows):
+    return {text: both[1] for text, both in pipeline.transform(rows).select("review", "probability").collect()}
+
+
 def test_known_slots(spark):
     slots = {"good": 113432, "bad": 145380, "terrible": 239452, "amazing!": 105358, "é": 33439, "": 249180}
     assert dict(Featurizer().with_slot(frame(spark, zip(slots), "token string")).collect()) == slots
@@ -42,7 +62,8 @@ def test_idf_counts_rows_and_ignores_rare_slots(spark):
     texts = ["six six five four"] * 4 + ["six five", "six"]
     counted = Featurizer([]).count_terms(frame(spark, zip(texts), "review string"))
     weights = {row.slot: (row.doc_freq, row.idf) for row in idf_table(counted).collect()}
-    assert [weights[plain.slot(word)] for word in ("six", "five", "four")] == [(6, 0), (5, pytest.approx(math.log(7 / 6))), (4, 0)]
+    expected = {"six": (6, 0), "five": (5, pytest.approx(math.log(7 / 6))), "four": (4, 0)}
+    assert weights == {plain.slot(word): weight for word, weight in expected.items()}
     assert list(fit_idf(counted, plain.WIDTH).slots) == sorted(map(plain.slot, ("six", "five")))
 
 
@@ -61,21 +82,25 @@ def test_sizes_that_are_sent_to_executors_are_bounded():
         Featurizer([str(number) for number in range(100_001)])
 
 
-def test_the_model_equals_a_stock_mllib_pipeline(spark, small_folder):
+def test_training_gives_the_model_of_a_stock_mllib_pipeline(spark, small_folder, stock_pipeline):
     inputs = Inputs(spark, small_folder)
-    train, test = inputs.labelled("train"), inputs.labelled("test")
-    stock = Pipeline(
-        stages=[
-            Tokenizer(inputCol="review", outputCol="words"),
-            StopWordsRemover(inputCol="words", outputCol="kept"),
-            HashingTF(inputCol="kept", outputCol="counts"),
-            IDF(inputCol="counts", outputCol="features", minDocFreq=5),
-            LogisticRegression(labelCol="label_idx", maxIter=20, regParam=0.01),
-        ]
-    ).fit(train)
-    expected = {row.review: row.probability[1] for row in stock.transform(test).select("review", "probability").collect()}
-    ours = {row.review: row.probability for row in train_classifier(train).model.predict(test).collect()}
-    assert ours == pytest.approx(expected, abs=1e-6)
+    model, test = train_classifier(inputs.labelled("train")).model, inputs.labelled("test")
+    assert probabilities(model, test) == pytest.approx(stock_probabilities(stock_pipeline, test), abs=1e-6)
+
+
+def test_a_stock_pipeline_that_is_taken_over_scores_raw_texts_as_before(spark, small_folder, stock_pipeline):
+    odd = frame(spark, zip(datasets.ODD_TEXTS), "review string")
+    texts = Inputs(spark, small_folder).raw("test").select("review").union(odd).dropna()
+    taken_over = SentimentModel.from_pipeline(stock_pipeline)
+    assert probabilities(taken_over, texts) == pytest.approx(stock_probabilities(stock_pipeline, texts), abs=1e-12)
+
+
+def test_a_pipeline_that_would_score_differently_is_refused(stock_pipeline):
+    *features, classifier = stock_pipeline.stages
+    with pytest.raises(ValueError, match="stages must be"):
+        SentimentModel.from_pipeline(PipelineModel(features))
+    with pytest.raises(ValueError, match="threshold"):
+        SentimentModel.from_pipeline(PipelineModel([*features, classifier.copy().setThreshold(0.9)]))
 
 
 def test_a_slot_in_every_row_gets_no_weight(spark):
@@ -106,12 +131,13 @@ def test_a_training_set_refuses_parameters_for_other_features(spark):
 
 def test_models_with_different_featurizers_are_scored_in_one_pass(spark):
     def model(stop_words, width):
-        return SentimentModel(Featurizer(stop_words, width), np.array([plain.slot("good", width)]), np.ones(1), np.ones(1), -1.0)
+        slots = np.array([plain.slot("good", width)])
+        return SentimentModel(Featurizer(stop_words, width), slots, np.ones(1), np.ones(1), -1.0)
 
     models = {1: model([], 64), 2: model(["good"], 64), 3: model([], 4096)}
     scored = predict_each(frame(spark, [("good good", 1), ("good", 2), (None, 3)]), models)
     assert set(bag(scored, "label", "model_version", "margin", "prediction")) == {
-        *((1, version, margin, prediction) for version, margin, prediction in ((1, 1.0, 1.0), (2, -1.0, 0.0), (3, 1.0, 1.0))),
+        *((1, *score) for score in ((1, 1.0, 1.0), (2, -1.0, 0.0), (3, 1.0, 1.0))),
         *((2, version, margin, 0.0) for version, margin in ((1, 0.0), (2, -1.0), (3, 0.0))),
         *((3, version, None, None) for version in models),
     }

@@ -66,7 +66,8 @@ def test_reports_are_logged_and_returned(warehouse, sources, odd_folder, caplog)
         reports = report_layers(warehouse)
     assert all(title in caplog.text for title in reports)
     assert [len(rows) for title, rows in reports.items() if title.endswith("sample")] == [5] * 4
-    assert sum(row.n_rows for row in reports["gold train balance"]) == len(plain.silver(plain.table(odd_folder, "reviews_train")))
+    silver = plain.silver(plain.table(odd_folder, "reviews_train"))
+    assert sum(row.n_rows for row in reports["gold train balance"]) == len(silver)
 
 
 def test_merging_overlapping_batches_equals_one_rebuild(spark, warehouse):

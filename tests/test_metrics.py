@@ -26,7 +26,10 @@ def scored(spark, labels, margins):
 def noisy(seed: int, positive_share: float, tied_share: float) -> tuple[list[int], list[float]]:
     chance = random.Random(seed)
     labels = [int(chance.random() < positive_share) for _ in range(4000)]
-    margins = [chance.choice((0.25, 0.2501)) if chance.random() < tied_share else chance.gauss(label - 0.5, 1) for label in labels]
+    margins = [
+        chance.choice((0.25, 0.2501)) if chance.random() < tied_share else chance.gauss(label - 0.5, 1)
+        for label in labels
+    ]
     return labels, margins
 
 
@@ -51,7 +54,8 @@ def test_areas_with_ties_and_imbalance(spark, positive_share, tied_share):
 
 def test_groups_are_evaluated_apart(spark):
     first, second = noisy(2, 0.5, 0.2), noisy(3, 0.2, 0)
-    both = scored(spark, *first).withColumn("group", F.lit(1)).unionByName(scored(spark, *second).withColumn("group", F.lit(2)))
+    both = scored(spark, *first).withColumn("group", F.lit(1))
+    both = both.unionByName(scored(spark, *second).withColumn("group", F.lit(2)))
     with session_settings(spark, MANY_RANGES):
         results = sorted(metrics.evaluate(both, by=["group"]).collect())
     assert [row[4:] for row in results] == [pytest.approx(plain.quality(*group)) for group in (first, second)]
@@ -61,7 +65,8 @@ def test_metrics_equal_those_of_mllib(spark):
     rows = scored(spark, *noisy(4, 0.3, 0.1))
     by_class = [MulticlassClassificationEvaluator(labelCol="label_idx", metricName=name) for name in ("accuracy", "f1")]
     area = BinaryClassificationEvaluator(labelCol="label_idx", rawPredictionCol="margin", numBins=0)
-    assert metrics.evaluate(rows).first()[3:] == pytest.approx([evaluator.evaluate(rows) for evaluator in (*by_class, area)])
+    expected = [evaluator.evaluate(rows) for evaluator in (*by_class, area)]
+    assert metrics.evaluate(rows).first()[3:] == pytest.approx(expected)
 
 
 def test_one_class_has_no_area_and_a_class_never_predicted_has_precision_zero(spark):

@@ -49,7 +49,8 @@ def test_vocabulary_estimates_are_close(spark, folder):
     stop = plain.stop_words(folder)
     assert sorted(row[0] for row in rows) == ["test", "train"]
     for split, n_tokens, distinct_tokens, distinct_slots in rows:
-        terms = [term for text, _ in plain.silver(plain.table(folder, f"reviews_{split}")) for term in plain.terms(text, stop)]
+        silver = plain.silver(plain.table(folder, f"reviews_{split}"))
+        terms = [term for text, _ in silver for term in plain.terms(text, stop)]
         assert n_tokens == len(terms)
         assert distinct_tokens == pytest.approx(len(set(terms)), rel=0.03)
         assert distinct_slots == pytest.approx(len(set(map(plain.slot, terms))), rel=0.03)

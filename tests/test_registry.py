@@ -31,7 +31,8 @@ def example(spark):
 
 
 def model(intercept: float, stop_words=("the",)) -> SentimentModel:
-    return SentimentModel(Featurizer(stop_words, 64), np.array([3, 60]), np.array([1.5, 0.1]), np.array([-0.2, 1e-9]), intercept)
+    slots, idf, coefficients = np.array([3, 60]), np.array([1.5, 0.1]), np.array([-0.2, 1e-9])
+    return SentimentModel(Featurizer(stop_words, 64), slots, idf, coefficients, intercept)
 
 
 def test_a_version_comes_back_exactly_from_what_was_stored(spark, registry, example):
@@ -63,7 +64,8 @@ def test_a_failed_registration_is_invisible_and_its_number_is_not_reused(registr
 def test_simultaneous_registrations_get_different_numbers(registry, example):
     registry.register(model(0.0), PARAMS, "first", example)
     with ThreadPoolExecutor(3) as pool:
-        numbers = list(pool.map(lambda intercept: registry.register(model(intercept), PARAMS, "run", example), (1.0, 2.0, 3.0)))
+        models = map(model, (1.0, 2.0, 3.0))
+        numbers = list(pool.map(lambda each: registry.register(each, PARAMS, "run", example), models))
     assert sorted(numbers) == [2, 3, 4]
     assert [registry.load(number).model.intercept for number in numbers] == [1.0, 2.0, 3.0]
 
@@ -82,7 +84,9 @@ def test_more_versions_than_fit_in_one_pass(spark, warehouse, tmp_path, example)
     tables = datasets.empty_tables()
     numbers = range(1, MODELS_PER_PASS + 2)
     template = tables["model_versions"][0]
-    tables["model_versions"] = [{**template, "model_version": number, "intercept": number % 2 - 0.5} for number in numbers]
+    tables["model_versions"] = [
+        {**template, "model_version": number, "intercept": number % 2 - 0.5} for number in numbers
+    ]
     registry = ModelRegistry(spark, datasets.write(tmp_path, tables))
 
     changes = compare_with_earlier_versions(registry, frame(spark, [(1, "text")], "review_id bigint, review string"))

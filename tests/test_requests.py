@@ -19,7 +19,9 @@ scalars = st.none() | st.booleans() | st.integers() | st.text(max_size=3)
 records = scalars | st.lists(scalars, max_size=2) | st.fixed_dictionaries(
     {}, optional={"Review": st.none() | st.text(max_size=8), "review": scalars, "label_idx": scalars}
 )
-requests = st.fixed_dictionaries({"dataframe_records": st.lists(records, max_size=4) | records}, optional={"x": records})
+requests = st.fixed_dictionaries(
+    {"dataframe_records": st.lists(records, max_size=4) | records}, optional={"x": records}
+)
 whole = st.builds(json.dumps, requests, indent=st.sampled_from([None, 1]), ensure_ascii=st.booleans())
 bodies = (
     whole

@@ -83,7 +83,8 @@ def test_scores_survive_a_crash(warehouse, tmp_path, model):
 
 def test_each_request_is_answered_once_despite_a_crash(warehouse, tmp_path, model):
     job = partial(scoring.start_request_serving, model=model)
-    Feed(warehouse, tmp_path, "scoring_requests", job).deliver_with_a_crash([ASKED, BROKEN], [ASKED, BROKEN, ASKED_LATE])
+    feed = Feed(warehouse, tmp_path, "scoring_requests", job)
+    feed.deliver_with_a_crash([ASKED, BROKEN], [ASKED, BROKEN, ASKED_LATE])
     assert bag(warehouse.read(scoring.RESPONSES_TABLE)) == Counter(
         [(1, '{"predictions":[1.0,0.0,null]}'), (2, None), (3, '{"predictions":[1.0]}')]
     )
@@ -91,14 +92,16 @@ def test_each_request_is_answered_once_despite_a_crash(warehouse, tmp_path, mode
 
 def test_hourly_counts_take_a_request_a_year_late_once(spark, warehouse, tmp_path, model):
     job = partial(monitors.start_hourly_monitor, model=model)
-    Feed(warehouse, tmp_path, "scoring_requests", job).deliver_with_a_crash([ASKED, BROKEN], [ASKED, *[ASKED_LATE] * 500])
+    feed = Feed(warehouse, tmp_path, "scoring_requests", job)
+    feed.deliver_with_a_crash([ASKED, BROKEN], [ASKED, *[ASKED_LATE] * 500])
     assert [row[1:] for row in warehouse.read(monitors.HOURLY_TABLE).collect()] == [(4, 2, 1, 1)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize(("forget_after", "n_reviews"), [(None, 2), ("30 days", 1)])
 def test_a_very_late_review_counts_unless_the_monitor_may_forget(warehouse, tmp_path, model, forget_after, n_reviews):
-    feed = Feed(warehouse, tmp_path, "new_reviews", partial(monitors.start_accuracy_monitor, model=model, forget_after=forget_after))
+    job = partial(monitors.start_accuracy_monitor, model=model, forget_after=forget_after)
+    feed = Feed(warehouse, tmp_path, "new_reviews", job)
     feed.deliver([GOOD, BAD])
     feed.deliver([GOOD, BAD, LATE])
     windows = {row.window_start: row[1:] for row in warehouse.read(monitors.ACCURACY_TABLE).collect()}
@@ -123,8 +126,9 @@ def test_landed_files_are_loaded_once_and_feed_the_layers(spark, warehouse, tmp_
     land("train/old copy.csv", "Label,Review\n1,restored from a backup\n", age=YEAR)
     land("test/wrong.csv", "text,stars\nfine,5\n")
     catch_up()
-    assert bag(warehouse.read("raw_train"), "review", "label") == Counter([("two\r\nlines", 2), ("restored from a backup", 1)])
-    assert bag(warehouse.read("upload_rejects"), "split_name", "reason") == Counter([("train", "bad_label"), ("test", "bad_header")])
+    loaded, rejects = warehouse.read("raw_train"), warehouse.read("upload_rejects")
+    assert bag(loaded, "review", "label") == Counter([("two\r\nlines", 2), ("restored from a backup", 1)])
+    assert bag(rejects, "split_name", "reason") == Counter([("train", "bad_label"), ("test", "bad_header")])
 
     another_session = Warehouse(spark, f"{warehouse.namespace}_again", warehouse.location)
     refresh_layers(another_session, raw_sources(another_session))

@@ -84,7 +84,8 @@ def test_tokens_equal_the_plain_rules(spark, texts):
 
 def test_tokens_equal_those_of_mllib(spark, small_folder):
     rows = frame(spark, plain.table(small_folder, "reviews_train")).dropna()
-    both = Tokenizer(inputCol="review", outputCol="theirs").transform(rows).withColumn("ours", text.tokenize(F.col("review")))
+    both = Tokenizer(inputCol="review", outputCol="theirs").transform(rows)
+    both = both.withColumn("ours", text.tokenize(F.col("review")))
     assert both.where("ours != theirs").isEmpty()
 
 
@@ -92,5 +93,6 @@ def test_stop_words_go_only_as_whole_tokens(spark):
     def kept(stop_words):
         return lambda value: text.remove_stop_words(text.tokenize(value), stop_words)
 
-    assert mapped(spark, kept(["not", "it's"]), ["Not not, good  it's good", None]) == [["not,", "good", "", "good"], None]
+    texts = ["Not not, good  it's good", None]
+    assert mapped(spark, kept(["not", "it's"]), texts) == [["not,", "good", "", "good"], None]
     assert mapped(spark, kept([]), ["not good"]) == [["not", "good"]]

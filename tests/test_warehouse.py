@@ -24,7 +24,8 @@ def forget(warehouse: Warehouse) -> Warehouse:
 def test_replace_changes_rows_and_schema(spark, warehouse):
     warehouse.replace("reviews", spark.range(3))
     warehouse.replace("reviews", frame(spark, [("good", 2)]))
-    assert [row.asDict() for row in spark.table(warehouse.qualified("reviews")).collect()] == [{"review": "good", "label": 2}]
+    rows = spark.table(warehouse.qualified("reviews")).collect()
+    assert [row.asDict() for row in rows] == [{"review": "good", "label": 2}]
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
@@ -57,6 +58,13 @@ def test_append_matches_columns_by_name(spark, warehouse):
     assert set(bag(warehouse.read("reviews"))) == {("good", 2), ("bad", 1)}
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.qualified("numbers"))
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.replace("numbers", spark.range(1))
+    assert warehouse.read("numbers").count() == 3
+
+
 def test_superseded_folders_are_listed_and_left_alone(spark, warehouse):
     for size in (1, 2, 3):
         warehouse.replace("numbers", spark.range(size))
