@@ -10,10 +10,10 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.config import DEFAULT_RUN_NAME, SPLITS, TrainingParams
+from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, SPLITS, TrainingParams
 from reviewmill.plans import scoring
 from reviewmill.plans.chain import STAGES, registry_of, run_chain
-from reviewmill.plans.layers import LAYERS, describe_layers, refresh_layers, report_layers
+from reviewmill.plans.layers import LAYERS, describe_layers, layer_table, merge_into_gold, refresh_layers, report_layers
 from reviewmill.plans.runs import run_history
 from reviewmill.plans.uploads import load_csv_files
 from reviewmill.queries import evaluation, features, layers, profiles, serving, streams, training, uploads
@@ -59,6 +59,12 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     report(spark, {"tables": describe_layers(warehouse, sources)})
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the unseen pairs in Parquet files of review, label to a gold table, which the first merge creates."""
+    rows = spark.read.parquet(args.source)
+    merge_into_gold(_warehouse(spark, args), layer_table("gold", args.split), rows, args.split)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the stages from uploaded files to a registered model: all of them, or the chosen ones."""
     stages = args.stages or (STAGES if args.uploads else STAGES[1:])
@@ -67,6 +73,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         read_uploads(spark, args.uploads) if args.uploads else None,
         stages,
         params=TrainingParams(**{field.name: getattr(args, field.name) for field in fields(TrainingParams)}),
+        model_name=args.model,
         run_name=args.run_name,
         run_id=args.run_id,
     )
@@ -79,14 +86,14 @@ def runs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score Parquet files of review_id, review into the table review_scores."""
-    warehouse = _warehouse(spark, args)
-    scoring.score_table(warehouse, registry_of(warehouse), spark.read.parquet(args.source), args.version)
+    warehouse, reviews = _warehouse(spark, args), spark.read.parquet(args.source)
+    scoring.score_table(warehouse, registry_of(warehouse, args.model), reviews, args.version)
 
 
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer Parquet files of request_id, body into the table responses."""
-    warehouse = _warehouse(spark, args)
-    scoring.serve_requests(warehouse, registry_of(warehouse), spark.read.parquet(args.source), args.version)
+    warehouse, requests = _warehouse(spark, args), spark.read.parquet(args.source)
+    scoring.serve_requests(warehouse, registry_of(warehouse, args.model), requests, args.version)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +104,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = watch_uploads(spark, args.source) if is_csv else watch_parquet(spark, args.source, SCHEMAS[kind])
     options = {"trigger": {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP}
     if "model" in inspect.signature(start).parameters:
-        options["model"] = registry_of(warehouse).load(args.version).model
+        options["model"] = registry_of(warehouse, args.model).load(args.version).model
     with session_settings(spark, listing_settings(spark)):
         run_to_end(start(warehouse, rows, **options))
 
@@ -134,7 +141,12 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{split}", required=True, metavar="TABLE", help=f"qualified name of the {split} table")
     options.add_argument("--run-id", help="repeat it after a failure to keep the tables already written")
 
+    options = command(merge)
+    options.add_argument("split", choices=SPLITS)
+    options.add_argument("source", help="file or folder to read")
+
     options = command(run)
+    options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name to register the model under")
     options.add_argument("--uploads", metavar="FOLDER", help="CSV files below train/ and test/; else the raw tables")
     options.add_argument("--stages", nargs="+", choices=STAGES)
     options.add_argument("--run-id", help="repeat it after a failure to keep the layer tables already written")
@@ -150,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("job", choices=STREAMS)
             options.add_argument("--every", metavar="INTERVAL", help='time between batches, such as "1 minute"')
         options.add_argument("source", help="file or folder to read")
+        options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the registered model")
         options.add_argument("--version", type=int, help="model version; by default the one in service")
 
     options = command(query, has_warehouse=False)

@@ -92,12 +92,9 @@ def unpack_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     A request without records, valid or not, keeps one row with a null position. The input may be a stream.
     """
-    return parse_requests(requests).select(
-        "request_id",
-        *keep,
-        F.col("texts").isNotNull().alias("is_valid"),
-        F.posexplode_outer("texts").alias("record_pos", "review"),
-    )
+    # In the same ``select`` as the generator, this test would make every record carry its whole request.
+    parsed = parse_requests(requests).withColumn("is_valid", F.col("texts").isNotNull())
+    return parsed.select("request_id", *keep, "is_valid", F.posexplode_outer("texts").alias("record_pos", "review"))
 
 
 def records_only(unpacked: DataFrame) -> DataFrame:

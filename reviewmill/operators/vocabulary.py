@@ -25,10 +25,9 @@ SKETCH_LOG_SIZE = 14
 def top_terms(labelled: DataFrame, featurizer: Featurizer, n: int = TOP_TERMS) -> DataFrame:
     """The ``n`` tokens held by most rows of each class, with their total occurrences."""
     terms = F.col("terms")
-    # A row's tokens are listed beside its distinct tokens, which are fewer, so one pass counts both.
-    marked = _with_terms(labelled, featurizer).select(
-        "label_idx", F.array_size(terms).alias("n_terms"), F.posexplode(F.concat(terms, F.array_distinct(terms)))
-    )
+    sized = _with_terms(labelled, featurizer).withColumn("n_terms", F.array_size(terms))
+    # A row's tokens are followed by its distinct tokens, so one pass counts both occurrences and rows.
+    marked = sized.select("label_idx", "n_terms", F.posexplode(F.concat(terms, F.array_distinct(terms))))
     is_occurrence = F.col("pos") < F.col("n_terms")
     counts = marked.groupBy("label_idx", F.col("col").alias("token")).agg(
         F.count_if(~is_occurrence).alias("n_rows"), F.count_if(is_occurrence).alias("n_occurrences")

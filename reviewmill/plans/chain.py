@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reviewmill.config import DEFAULT_RUN_NAME, SPLITS, TrainingParams
+from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, SPLITS, TrainingParams
 from reviewmill.operators.features import Featurizer
 from reviewmill.plans.layers import LAYERS, refresh_layers, report_layers
 from reviewmill.plans.runs import Run
@@ -18,9 +18,9 @@ from reviewmill.sources.warehouse import Warehouse
 STAGES = ("load", *LAYERS, "train")
 
 
-def registry_of(warehouse: Warehouse) -> ModelRegistry:
-    """The registry that lives beside a warehouse's tables."""
-    return ModelRegistry.named(warehouse.spark, warehouse.folder("models"))
+def registry_of(warehouse: Warehouse, model_name: str = DEFAULT_MODEL_NAME) -> ModelRegistry:
+    """The registry of a model that lives beside a warehouse's tables."""
+    return ModelRegistry.named(warehouse.spark, warehouse.folder("models"), model_name)
 
 
 def raw_sources(warehouse: Warehouse) -> dict[str, str]:
@@ -38,6 +38,7 @@ def run_chain(
     *,
     featurizer: Featurizer | None = None,
     params: TrainingParams = TrainingParams(),
+    model_name: str = DEFAULT_MODEL_NAME,
     run_name: str = DEFAULT_RUN_NAME,
     run_id: str | None = None,
 ) -> Run | None:
@@ -56,5 +57,5 @@ def run_chain(
         refresh_layers(warehouse, raw_sources(warehouse), layers, run_id=run_id)
         report_layers(warehouse, layers)
     if "train" in stages:
-        return train_evaluate_register(warehouse, registry_of(warehouse), featurizer, params, run_name)
+        return train_evaluate_register(warehouse, registry_of(warehouse, model_name), featurizer, params, run_name)
     return None

@@ -94,7 +94,10 @@ def merge_into_gold(warehouse: Warehouse, table: str, raw: DataFrame, split: str
         return
     stored = warehouse.read(table)
     if RAW_KEY not in stored.columns:
-        raise ValueError(f"{warehouse.qualified(table)} was not built by merging, so its raw texts are unknown")
+        raise ValueError(
+            f"{warehouse.qualified(table)} was not built by merging, so its raw texts are unknown; "
+            "start a new gold table by merging the raw table into it"
+        )
     with cached(pairs) as batch:
         warehouse.append(table, to_gold(clean(unseen(batch, stored, RAW_KEY)), keep=[RAW_KEY]))
 

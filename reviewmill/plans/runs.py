@@ -68,7 +68,7 @@ def evaluate_models(test: DataFrame, models: Mapping[int, SentimentModel]) -> di
 
 
 def log_runs(warehouse: Warehouse, runs: Sequence[Run], experiment: str = DEFAULT_MODEL_NAME) -> None:
-    """Append runs to the history, which keeps all earlier ones."""
+    """Append runs to the history, which keeps all earlier ones. The experiment is the name of their model."""
     entries = [{"experiment": experiment, **vars(run), **asdict(run.params), **asdict(run.metrics)} for run in runs]
     rows = local_frame(warehouse.spark, entries, StructType.fromDDL(_RUNS_SCHEMA))
     warehouse.append(RUNS_TABLE, rows.coalesce(1).withColumn("logged_at", F.current_timestamp()))
@@ -86,7 +86,7 @@ def log_registered_versions(warehouse: Warehouse, registry: ModelRegistry, test:
                 n_weighted_slots=len(version.model.slots),
                 model_version=version.number,
             )
-            log_runs(warehouse, [run])
+            log_runs(warehouse, [run], registry.name)
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

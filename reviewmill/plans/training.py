@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from threading import BoundedSemaphore
 
 from pyspark.sql import DataFrame
 
 from reviewmill.config import DEFAULT_RUN_NAME, TrainingParams
 from reviewmill.operators import metrics
-from reviewmill.operators.classifier import Fit, predict_each, train_classifier, training_set
+from reviewmill.operators.classifier import Fit, TrainingSet, predict_each, train_classifier, training_set
 from reviewmill.operators.features import Featurizer, apply_idf, fit_idf
 from reviewmill.operators.layers import select_training
 from reviewmill.plans.layers import layer_table
@@ -74,7 +75,7 @@ def train_evaluate_register(
             "test predictions": metrics.prediction_sample(scored),
             "test errors": metrics.error_sample(scored),
         }
-        run_together(spark, [partial(log_runs, warehouse, [run]), partial(report, spark, inspection)])
+        run_together(spark, [partial(log_runs, warehouse, [run], registry.name), partial(report, spark, inspection)])
     return run
 
 
@@ -85,7 +86,7 @@ def retrain(
     current = registry.load()
     fit, version = train_and_register(warehouse, registry, current.model.featurizer, params, run_name)
     both = evaluate_models(labelled_rows(warehouse, "test"), {current.number: current.model, version: fit.model})
-    log_runs(warehouse, [_run_of(fit, run_name, both[version], version)])
+    log_runs(warehouse, [_run_of(fit, run_name, both[version], version)], registry.name)
     return both
 
 
@@ -103,10 +104,16 @@ def sweep(
     for params in grid:
         by_features.setdefault((params.num_features, params.min_doc_freq), []).append(params)
 
+    free_fits = BoundedSemaphore(concurrent_fits)
+
+    def fit_one(prepared: TrainingSet, params: TrainingParams) -> Fit:
+        with free_fits:
+            return prepared.fit(params)
+
     def fit_all(num_features: int, min_doc_freq: int) -> list[Fit]:
         with training_set(train, featurizer.with_width(num_features), min_doc_freq) as prepared:
-            fits = [partial(prepared.fit, params) for params in by_features[num_features, min_doc_freq]]
-            return run_together(spark, fits, concurrent_fits)
+            settings = by_features[num_features, min_doc_freq]
+            return run_together(spark, [partial(fit_one, prepared, params) for params in settings])
 
     groups = run_together(spark, [partial(fit_all, *features) for features in by_features], concurrent_fits)
     fits = [fit for group in groups for fit in group]

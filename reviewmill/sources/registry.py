@@ -58,6 +58,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.name = folder.rstrip("/").rpartition("/")[2]
 
     @classmethod
     def named(cls, spark: SparkSession, root: str, name: str = DEFAULT_MODEL_NAME) -> ModelRegistry:
@@ -74,6 +75,8 @@ class ModelRegistry:
 
     def load(self, number: int | None = None) -> ModelVersion:
         """The given version, or the one in service."""
+        if not self._has(VERSIONS):
+            raise LookupError(f"no model version has been registered in {self.folder}")
         candidates = self.versions() if number is None else self.versions().where(F.col("model_version") == number)
         found = candidates.drop("input_example").orderBy(F.desc("model_version")).take(1)
         if not found:
@@ -102,7 +105,7 @@ class ModelRegistry:
         _, example_rows = run_together(
             self.spark,
             [
-                partial(self._write, WEIGHTS, f"v{number}", weight_rows),
+                partial(self._write, WEIGHTS, f"v{number}", weight_rows.coalesce(1)),
                 partial(example.select("review", "label_idx").take, EXAMPLE_ROWS),
             ],
         )
@@ -114,7 +117,7 @@ class ModelRegistry:
             "featurizer": asdict(model.featurizer),
             "input_example": [row.asDict() for row in example_rows],
         }
-        version_row = local_frame(self.spark, [entry], StructType.fromDDL(_SCHEMAS[VERSIONS]))
+        version_row = local_frame(self.spark, [entry], StructType.fromDDL(_SCHEMAS[VERSIONS])).coalesce(1)
         self._write(VERSIONS, f"v{number}", version_row.withColumn("registered_at", F.current_timestamp()))
         return number
 
@@ -174,7 +177,7 @@ class ModelRegistry:
         return self.spark.read.schema(_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(self._path(table))
 
     def _write(self, table: str, part: str, rows: DataFrame) -> None:
-        rows.coalesce(1).write.parquet(join(self._path(table), part))
+        rows.write.parquet(join(self._path(table), part))
 
 
 def _width_of(entry: Row) -> int:

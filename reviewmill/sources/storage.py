@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -48,8 +50,17 @@ class FileStore:
         self._fs.mkdirs(self._path(folder))
 
     def claim(self, path: str) -> bool:
-        """Create an empty marker file. False if it is already there."""
-        return self._fs.createNewFile(self._path(path))
+        """Create a marker folder. Where renaming is atomic, only one of all who try for a path gets True.
+
+        Creating a file would not do: Hadoop first checks for it and then writes it.
+        """
+        if self.exists(path):
+            return False
+        token = uuid.uuid4().hex
+        self.make_folder(join(f"{path}-{token}", token))
+        # Renamed onto a marker that another caller has just made, the folder ends up inside that marker.
+        self._fs.rename(self._path(f"{path}-{token}"), self._path(path))
+        return self.exists(join(path, token))
 
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
@@ -100,4 +111,7 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 @cache
 def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="reviewmill-")).as_uri()
+    """A temporary folder that lasts as long as this Python process."""
+    folder = tempfile.mkdtemp(prefix="reviewmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()

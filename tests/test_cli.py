@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from reviewmill.cli import QUERIES, main
+from reviewmill.plans.chain import registry_of
 from reviewmill.sources.inputs import SCHEMAS
 from tests.support import datasets, plain
 from tests.support.frames import bag, frame
@@ -59,6 +60,18 @@ def test_exports_are_loaded_and_single_stages_run_alone(warehouse, command, csv_
     assert bag(warehouse.read("gold_train"), "review", "label") == Counter(plain.silver(SPLITS["test"]))
 
 
+def test_a_named_model_is_trained_on_merged_gold_tables(spark, warehouse, command, tmp_path):
+    batches = [("train", SPLITS["train"][:120]), ("train", SPLITS["train"][80:]), ("test", SPLITS["test"])]
+    for position, (split, rows) in enumerate(batches):
+        frame(spark, rows).write.parquet(str(tmp_path / str(position)))
+        command("merge", split, tmp_path / str(position))
+    command("run", "--stages", "train", "--model", "tone", "--num-features", 1024)
+    assert bag(warehouse.read("runs"), "experiment", "n_train") == {("tone", len(plain.silver(SPLITS["train"]))): 1}
+    assert registry_of(warehouse, "tone").load().number == 1
+    with pytest.raises(LookupError, match="no model version"):
+        registry_of(warehouse).load()
+
+
 def test_a_stage_says_what_it_is_missing(command):
     with pytest.raises(LookupError, match="load raw_train and raw_test first"):
         command("run")

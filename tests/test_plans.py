@@ -63,6 +63,21 @@ def test_text_work_stays_in_the_jvm_and_is_not_repeated_in_filters(spark, odd_fo
     assert not re.search(r"Filter .*(UDF|regexp_|from_json|from_csv|split\()", plan)
 
 
+def test_no_exploded_row_carries_the_list_or_text_that_it_came_from(spark, inputs, odd_folder):
+    """That would take time and memory quadratic in the size of one request, file or review."""
+    for rows in (
+        serving.answer_requests(inputs.table("scoring_requests"), inputs.model_in_service()),
+        uploads.csv_upload_audit(spark, odd_folder),
+        features.tokenize_reviews(spark, odd_folder),
+        features.tfidf_new_reviews(spark, odd_folder),
+        features.top_terms_per_class(spark, odd_folder),
+        features.approx_vocabulary_size(spark, odd_folder),
+    ):
+        carried = re.findall(r"Generate .*, \[([^\[\]]*)\], (?:true|false), \[", plan_of(rows))
+        assert not re.search(r"\b(texts|body|lines|content|terms|review|term_counts|features)#", " ".join(carried))
+        assert "Generate " in plan_of(rows)
+
+
 def test_a_flood_of_copies_collapses_before_any_shuffle(spark, inputs):
     tasks, model = 4, inputs.model_in_service()
     flood = spark.range(0, 20_000, numPartitions=tasks).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -92,6 +93,13 @@ def test_scratch_table_lives_in_the_shared_folder_until_its_block_ends(spark):
     assert not file.parent.parent.exists()
 
 
+def test_a_contested_claim_has_exactly_one_winner(spark, tmp_path):
+    files = storage.FileStore(spark, str(tmp_path))
+    with ThreadPoolExecutor(6) as pool:
+        winners = [sum(pool.map(files.claim, [str(tmp_path / "claims" / str(number))] * 6)) for number in range(30)]
+    assert winners == [1] * 30
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str) -> SimpleNamespace:
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
