@@ -25,6 +25,9 @@ FEATURES_TABLE = "features_train"
 # Every running fit caches its own scaled copy of the vectors.
 CONCURRENT_FITS = 3
 
+# Stands for the version of a model that has not been registered yet.
+_CANDIDATE = 0
+
 
 def labelled_rows(warehouse: Warehouse, split: str) -> DataFrame:
     """Only text and class of a gold table; no other column is read."""
@@ -46,11 +49,8 @@ def train_and_register(
     run_name: str = DEFAULT_RUN_NAME,
 ) -> tuple[Fit, int]:
     """Fit on gold train and store the model, with an input example, as the registry's next version."""
-    train = labelled_rows(warehouse, "train")
-    fit = train_classifier(train, params, featurizer)
-    version = registry.register(fit.model, params, run_name, example=train)
-    log.info("registered %s as version %d, trained on %d rows", run_name, version, fit.n_train)
-    return fit, version
+    fit = train_classifier(labelled_rows(warehouse, "train"), params, featurizer)
+    return fit, _register(warehouse, registry, fit, run_name)
 
 
 def train_evaluate_register(
@@ -60,22 +60,24 @@ def train_evaluate_register(
     params: TrainingParams = TrainingParams(),
     run_name: str = DEFAULT_RUN_NAME,
 ) -> Run:
-    """Train and register a model, log its test metrics as a run, and report where it goes wrong.
+    """Train and evaluate a model, register it, log the run, and report where the model goes wrong.
 
-    The test split is scored in full once. The two samples read only as far as they need to.
+    Registering puts a model in service, so a run that fails before its metrics are known registers
+    nothing. The test split is scored in full once; the two samples read only as far as they need to.
     """
     spark = warehouse.spark
-    fit, version = train_and_register(warehouse, registry, featurizer, params, run_name)
-    scored = predict_each(labelled_rows(warehouse, "test"), {version: fit.model})
+    train, test = labelled_rows(warehouse, "train"), labelled_rows(warehouse, "test")
+    fit = train_classifier(train, params, featurizer)
+    scored = predict_each(test, {_CANDIDATE: fit.model})
     with cached(scored.select("model_version", "label_idx", "margin", "prediction")) as outcomes:
-        run = _run_of(fit, run_name, held_out_metrics(outcomes).get(version, HeldOutMetrics()), version)
-        log.info("%s: %s", run_name, run.metrics)
+        held_out = held_out_metrics(outcomes).get(_CANDIDATE, HeldOutMetrics())
         inspection = {
             "test confusion matrix": metrics.confusion_matrix(outcomes),
             "test predictions": metrics.prediction_sample(scored),
             "test errors": metrics.error_sample(scored),
         }
-        run_together(spark, [partial(log_runs, warehouse, [run], registry.name), partial(report, spark, inspection)])
+        publish = partial(_publish, warehouse, registry, fit, run_name, held_out)
+        run, _ = run_together(spark, [publish, partial(report, spark, inspection)])
     return run
 
 
@@ -84,10 +86,11 @@ def retrain(
 ) -> dict[int, HeldOutMetrics]:
     """Register a successor to the model in service, and return the test metrics of both by version."""
     current = registry.load()
-    fit, version = train_and_register(warehouse, registry, current.model.featurizer, params, run_name)
-    both = evaluate_models(labelled_rows(warehouse, "test"), {current.number: current.model, version: fit.model})
-    log_runs(warehouse, [_run_of(fit, run_name, both[version], version)], registry.name)
-    return both
+    train, test = labelled_rows(warehouse, "train"), labelled_rows(warehouse, "test")
+    fit = train_classifier(train, params, current.model.featurizer)
+    before, after = evaluate_models(test, dict(enumerate([current.model, fit.model]))).values()
+    run = _publish(warehouse, registry, fit, run_name, after)
+    return {current.number: before, run.model_version: after}
 
 
 def sweep(
@@ -123,5 +126,18 @@ def sweep(
     return runs
 
 
+def _register(warehouse: Warehouse, registry: ModelRegistry, fit: Fit, run_name: str) -> int:
+    version = registry.register(fit.model, fit.params, run_name, example=labelled_rows(warehouse, "train"))
+    log.info("registered %s as version %d, trained on %d rows", run_name, version, fit.n_train)
+    return version
+
+
+def _publish(warehouse: Warehouse, registry: ModelRegistry, fit: Fit, run_name: str, held_out: HeldOutMetrics) -> Run:
+    run = _run_of(fit, run_name, held_out, _register(warehouse, registry, fit, run_name))
+    log_runs(warehouse, [run], registry.name)
+    log.info("%s: %s", run_name, held_out)
+    return run
+
+
 def _run_of(fit: Fit, run_name: str, held_out: HeldOutMetrics, version: int | None = None) -> Run:
     return Run(run_name, fit.params, held_out, len(fit.model.slots), fit.n_train, version)

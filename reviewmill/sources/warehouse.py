@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewmill.runtime import local_frame
+from reviewmill.runtime import local_frame, session_settings
 from reviewmill.sources.storage import FileStore, join, new_folder
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _COMPLETE_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# A write publishes all finished task output that lies below this number in the table's folder. It is always 0
+# unless it is set, so an append would also publish what a crashed one left, and double those rows.
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 # A streaming file sink owns its folder and lists the committed files itself. The name sorts before any replacement.
 _STREAM_SNAPSHOT = "0-stream"
 
@@ -77,10 +82,11 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. A missing table is created."""
-        if self.exists(table):
-            rows.write.format(self.file_format).mode("append").saveAsTable(self.qualified(table))
-        else:
+        if not self.exists(table):
             self.replace(table, rows)
+            return
+        with session_settings(rows.sparkSession, {_WRITE_ATTEMPT: str(1 + secrets.randbelow(2**30))}):
+            rows.write.format(self.file_format).mode("append").saveAsTable(self.qualified(table))
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
         """Make the table readable before its first rows arrive."""

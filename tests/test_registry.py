@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,8 +12,10 @@ import pytest
 from reviewmill.config import TrainingParams
 from reviewmill.operators.classifier import MODELS_PER_PASS, SentimentModel
 from reviewmill.operators.features import Featurizer
+from reviewmill.plans.layers import store_gold
 from reviewmill.plans.runs import log_registered_versions, run_history
 from reviewmill.plans.scoring import compare_with_earlier_versions
+from reviewmill.plans.training import train_evaluate_register
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.registry import ModelRegistry
 from tests.support import datasets
@@ -61,6 +65,17 @@ def test_a_failed_registration_is_invisible_and_its_number_is_not_reused(registr
     assert len(registry.load().model.slots) == 2
 
 
+def test_a_model_that_could_not_be_evaluated_does_not_go_into_service(spark, warehouse, registry):
+    store_gold(warehouse, {"train": frame(spark, datasets.reviews(30, seed=5))})
+    warehouse.replace("gold_test", frame(spark, [("good", 1)], "review string, label_idx int"))
+    damaged = Path(urlparse(warehouse.read("gold_test").inputFiles()[0]).path)
+    damaged.write_bytes(b"damaged on purpose")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        train_evaluate_register(warehouse, registry, params=PARAMS)
+    with pytest.raises(LookupError):
+        registry.load()
+
+
 def test_simultaneous_registrations_get_different_numbers(registry, example):
     registry.register(model(0.0), PARAMS, "first", example)
     with ThreadPoolExecutor(3) as pool:

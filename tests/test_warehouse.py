@@ -59,6 +59,15 @@ def test_append_matches_columns_by_name(spark, warehouse):
     assert set(bag(warehouse.read("reviews"))) == {("good", 2), ("bad", 1)}
 
 
+def test_an_append_does_not_publish_the_files_of_one_that_crashed(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    folder = Path(urlparse(warehouse.read("numbers").inputFiles()[0]).path).parent
+    # This is where Hadoop keeps the output of a finished task until its whole job commits.
+    spark.range(1, 3).write.parquet(str(folder / "_temporary" / "0" / "task_202503030000_0001_m_000000"))
+    warehouse.append("numbers", spark.range(1, 3))
+    assert bag(warehouse.read("numbers")) == {(0,): 1, (1,): 1, (2,): 1}
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.qualified("numbers"))
     with pytest.raises(ValueError, match="managed table"):
