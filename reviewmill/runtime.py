@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -47,20 +49,61 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@dataclass
+class _Override:
+    """A setting that one or more running blocks have changed."""
+
+    value: str
+    before: str | None
+    threads: list[int]
+
+
+_overrides: dict[tuple[SparkSession, str], _Override] = {}
+_overrides_changed = threading.Condition()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then give the caller's session back as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block, then give the caller's session back as it was.
+
+    Blocks in several threads may overlap. Those that want the same value share it, and the last to end
+    restores the setting. One that wants another value waits for them.
+    """
+    thread = threading.get_ident()
+
+    def in_the_way() -> list[_Override]:
+        held = ((_overrides.get((spark, key)), value) for key, value in settings.items())
+        return [override for override, value in held if override and override.value != value]
+
+    with _overrides_changed:
+        if any(thread in override.threads for override in in_the_way()):
+            raise RuntimeError(f"an enclosing block holds other values for {', '.join(settings)}")
+        _overrides_changed.wait_for(lambda: not in_the_way())
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            if (spark, key) not in _overrides:
+                before = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+                _overrides[spark, key] = _Override(value, before, [])
+            _overrides[spark, key].threads.append(thread)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_changed:
+            for key in settings:
+                _release(spark, key, thread)
+            _overrides_changed.notify_all()
+
+
+def _release(spark: SparkSession, key: str, thread: int) -> None:
+    override = _overrides[spark, key]
+    override.threads.remove(thread)
+    if override.threads:
+        return
+    del _overrides[spark, key]
+    if override.before is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, override.before)
 
 
 @contextmanager

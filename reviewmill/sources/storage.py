@@ -66,6 +66,13 @@ class FileStore:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def application_folder(self, parent: str) -> str:
+        """A new folder below ``parent`` that is removed, with its contents, when the application ends."""
+        folder = join(parent, f"scratch-{uuid.uuid4().hex}")
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder below ``parent`` that is removed, with its contents, when the block ends."""
@@ -101,12 +108,21 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
 
     Unlike a cache, the copy outlives any executor and carries no lineage into later tasks.
     """
-    spark = rows.sparkSession
-    root = shared_folder(spark)
-    with FileStore(spark, root).temporary_folder(root) as folder:
-        path = join(folder, "rows")
-        rows.write.options(**_NO_STATISTICS).parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+    root = shared_folder(rows.sparkSession)
+    with FileStore(rows.sparkSession, root).temporary_folder(root) as folder:
+        yield _write_and_read(rows, folder)
+
+
+def lasting_table(rows: DataFrame) -> DataFrame:
+    """Like ``scratch_table``, for rows that a lazy result depends on: they stay until the application ends."""
+    root = shared_folder(rows.sparkSession)
+    return _write_and_read(rows, FileStore(rows.sparkSession, root).application_folder(root))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = join(folder, "rows")
+    rows.write.options(**_NO_STATISTICS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache
