@@ -17,9 +17,13 @@ PREDICTIONS_FIELD = "predictions"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "malformed",
 }
+_RECORD = f"struct<{TEXT_FIELD}:string>"
+
+# An escaped backslash, and the two ways to write a quote inside a JSON string.
+_ESCAPED_QUOTE = r'\\\\|\\"|\\u0022'
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -28,17 +32,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A body is valid if it is one JSON object whose records field is a list. An element of the list
     that is not an object with a text gives a null text.
     """
-    body = F.col("body")
-    typed = _records(F.col("_typed"))[TEXT_FIELD]
+    body, seal = F.col("body"), F.col("_seal")
+    typed = _records(F.col("_typed"), seal)[TEXT_FIELD]
     # One element that is not an object fails the typed parse. Only such bodies are read again.
-    untyped = F.transform(
-        _records(F.col("_untyped")), lambda record: F.try_variant_get(record, f"$.{TEXT_FIELD}", "string")
-    )
+    untyped = F.when(F.col("_typed.malformed").isNotNull(), _texts_of_mixed_records(body, seal))
     return (
-        requests.withColumn("_typed", _parse(body, f"struct<{TEXT_FIELD}:string>"))
-        .withColumn("_untyped", F.when(F.col("_typed.malformed").isNotNull(), _parse(body, "variant")))
+        requests.withColumn("_seal", F.sha2(body, 256))
+        .withColumn("_typed", _parse(body, seal, _RECORD))
         .withColumn("texts", F.coalesce(typed, untyped))
-        .drop("_typed", "_untyped")
+        .drop("_seal", "_typed")
     )
 
 
@@ -52,14 +54,35 @@ def parse_response(response: Column) -> Column:
     return F.from_json(response, f"{PREDICTIONS_FIELD} array<double>")[PREDICTIONS_FIELD]
 
 
-def _parse(body: Column, record_type: str) -> Column:
-    # ``from_json`` ignores whatever follows the first value. As the first of exactly two list items,
-    # a body has to be one complete value.
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(",null]}"))
-    schema = f"items array<struct<{RECORDS_FIELD}:array<{record_type}>>>, malformed string"
+def _parse(body: Column, seal: Column, record_type: str) -> Column:
+    """``from_json`` ignores whatever follows the first value, so the body is read as the middle of three list items.
+
+    The other two hold the body's own digest. A body cannot contain that, so it cannot close the list or open another.
+    """
+    marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), marker, F.lit(","), body, F.lit(","), marker, F.lit("]}"))
+    schema = f"items array<struct<{RECORDS_FIELD}:array<{record_type}>, seal:string>>, malformed string"
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
-def _records(parsed: Column) -> Column:
-    is_one_value = parsed["malformed"].isNull() & (F.array_size(parsed["items"]) == 2)
-    return F.when(is_one_value, F.get(parsed["items"], 0)[RECORDS_FIELD])
+def _records(parsed: Column, seal: Column) -> Column:
+    first, body, last = (F.get(parsed["items"], position) for position in range(3))
+    is_sealed = (F.array_size(parsed["items"]) == 3) & (first["seal"] == seal) & (last["seal"] == seal)
+    return F.when(parsed["malformed"].isNull() & is_sealed, body[RECORDS_FIELD])
+
+
+def _texts_of_mixed_records(body: Column, seal: Column) -> Column:
+    """Read each element as JSON text, and that text as a record.
+
+    A string that spells out a record would pass for one. It cannot once its quotes are gone, so a copy of the body
+    without escaped quotes decides which elements are records.
+    """
+
+    def elements(text: Column) -> Column:
+        return F.transform(F.array(_parse(text, seal, "string")), lambda parsed: _records(parsed, seal))[0]
+
+    def text_of(element: Column) -> Column:
+        return F.from_json(element, f"{TEXT_FIELD} string", _STRICT_JSON)[TEXT_FIELD]
+
+    unquoted = elements(F.regexp_replace(body, _ESCAPED_QUOTE, "_"))
+    return F.zip_with(elements(body), unquoted, lambda real, plain: F.when(text_of(plain).isNotNull(), text_of(real)))

@@ -22,6 +22,7 @@ SCHEMAS = {
     "review_uploads": pa.schema(
         {"upload_id": pa.int64(), "split_name": pa.string(), "uploaded_at": INSTANT, "content": pa.string()}
     ),
+    "review_exports": pa.schema({"export_id": pa.int64(), "split_name": pa.string(), "content": pa.string()}),
     "new_reviews": pa.schema(
         [("review_id", pa.int64()), ("product_id", pa.int64()), ("submitted_at", INSTANT), *REVIEWS]
     ),
@@ -116,6 +117,13 @@ ODD_BODIES = (
     '{"dataframe_records": [7, {"Review": "bad"}, "good", [], {"Review": "good"}]}',
     '\n{\n "x": [1], "dataframe_records": [\n'
     '  {"label_idx": "0", "Review": "caf\\u00e9\\n\\"good\\"", "y": {}}\n ]\n}\n',
+    '{"dataframe_records":[{"Review":"good"}]},null]} junk',
+    '{"dataframe_records":[{"Review":"good"}]},null],"x":[1',
+    '{}],"items":[{},{"dataframe_records":[{"Review":"good"}]}',
+    '{"dataframe_records":[{"Review":"good","x":1,"x":2},5]}',
+    '{"dataframe_records":["{\\"Review\\":\\"good\\"}",[{"Review":"good"}],{"Review":"\\"bad\\\\"}],"seal":[1]}',
+    '{"dataframe_records":[{"Review":"good","label_idx":' + "9" * 1200 + "}]}",
+    '{"dataframe_records":[{"Review":"good"}],"x":' + "[" * 1100 + "]" * 1100 + "}",
 )
 
 
@@ -183,6 +191,10 @@ def odd_tables() -> dict[str, list[dict]]:
             {"upload_id": position, "split_name": split, "uploaded_at": START, "content": content}
             for position, (split, content) in enumerate(files)
         ],
+        "review_exports": [
+            {"export_id": position, "split_name": split, "content": content}
+            for position, (split, content) in enumerate(files)
+        ],
         "new_reviews": new_reviews + new_reviews[::4] + new_reviews[:1] * 50,
         "scoring_requests": requests + requests[::2] + requests[-1:] * 20,
     }
