@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from reviewmill.config import SPLITS
 from reviewmill.operators.layers import stack
-from reviewmill.runtime import cached, run_together, spread
-from reviewmill.sources.csv_files import check_uploads, is_accepted, is_rejected, read_csv
+from reviewmill.runtime import cached, run_together
+from reviewmill.sources.csv_files import check_exports, check_uploads, is_accepted, is_rejected
+from reviewmill.sources.storage import scratch_table
 from reviewmill.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "upload_rejects"
+EXPORT_REJECTS_TABLE = "export_rejects"
 UNKNOWN_SPLIT_TABLE = "raw_other"
 
 
@@ -42,17 +44,24 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
 
     Bad files and records go to ``upload_rejects`` with a reason. Each file is parsed once.
     """
-    with cached(check_uploads(spread(uploads).select("upload_id", "split_name", "content"))) as checked:
+    with cached(check_uploads(uploads.select("upload_id", "split_name", "content"))) as checked:
         routed = route_records(checked)
         warehouse.replace(REJECTS_TABLE, routed.pop(REJECTS_TABLE))
         run_together(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in routed.items()])
 
 
-def load_csv_files(warehouse: Warehouse, paths: Mapping[str, str], **options: bool | str) -> None:
-    """Replace each split's raw table by the CSV files at its path. The options are those of ``read_csv``."""
-    spark = warehouse.spark
-    tables = {raw_table(split): read_csv(spark, path, **options) for split, path in paths.items()}
-    run_together(spark, [partial(warehouse.replace, table, rows) for table, rows in tables.items()])
+def load_csv_files(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
+    """Replace each split's raw table by the good records of the large CSV files at its path.
+
+    Bad files and records go to ``export_rejects`` with a reason. Each file is parsed once.
+    """
+    spark, split_name = warehouse.spark, F.col("split_name")
+    splits = [check_exports(spark, path).withColumn("split_name", F.lit(split)) for split, path in paths.items()]
+    with scratch_table(stack(splits)) as checked:
+        good = checked.where(~is_rejected())
+        tables = {raw_table(split): good.where(split_name == split).select("review", "label") for split in paths}
+        tables[EXPORT_REJECTS_TABLE] = checked.where(is_rejected()).select("file", "split_name", "reason", "rejected")
+        run_together(spark, [partial(warehouse.replace, table, rows) for table, rows in tables.items()])
 
 
 def loaded_records(warehouse: Warehouse) -> DataFrame:

@@ -1,11 +1,16 @@
-"""Labelled reviews from CSV: large exports of one known layout, and uploads that must be checked."""
+"""Labelled reviews from CSV: uploads that are taken whole, and exports that are too large for that."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reviewmill.runtime import log
+
 # The header names of a labelled file, and the CSV dialect: quotes are escaped by doubling them.
 TEXT_HEADER = "Review"
 LABEL_HEADER = "Label"
@@ -28,36 +33,40 @@ BAD_LABEL = "bad_label"
 # quantifiers keep the match linear and off the JVM's stack, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'\A(?:"[^"]*+")++\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 _PARENT_FOLDER = r"/(?:split_name=)?([^/]+)/[^/]+$"
 
-# Column order differs between files, so fields are read as text by position and typed afterwards.
-_RECORD_SCHEMA = "first string, second string, malformed string"
-_RECORD_OPTIONS = {**DIALECT, "columnNameOfCorruptRecord": "malformed"}
+_FILE = "_metadata.file_path"
+_EXPORT_COLUMNS = {"file": "string", "review": "string", "label": "bigint", "reason": "string", "rejected": "string"}
 
-# ``from_csv`` fails the whole job on a record with more fields than this. Three are enough to reject one.
-_MAX_FIELDS = 20480
-_FIRST_THREE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{0,2}}"
 
-# ``from_csv`` takes U+FFFF for the end of its input, and drops a byte-order mark that starts the first
-# record of a task. Both characters cross it percent-encoded.
-_ESCAPES = (("%", "%25"), ("\uffff", "%FF"), (_BYTE_ORDER_MARK, "%FE"))
+def check_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read large CSV files into ``file, review, label, reason, rejected``, by the rules of ``check_uploads``.
 
+    Each file's own header gives its column order and its line end, and texts stay exactly as written. A first pass
+    over the lines, split across tasks, finds that out. A file with one record per line is then split again, and a
+    line that repeats the header is skipped. Spark cannot split a file in which a text holds a line feed: such a
+    file streams through one task, with a warning, and fails if a record has more than 20,480 fields.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(F.col(_FILE).alias("file"), "value", "_metadata")
+    lines = lines.withColumn("line", F.regexp_replace("value", r"\r\z", "")).where(F.col("line") != "")
+    layouts = _layouts(lines).collect()
 
-def read_csv(
-    spark: SparkSession, path: str, *, label_first: bool = False, multiline: bool = True, **options: str
-) -> DataFrame:
-    """Read CSV files of one layout as ``review, label``, failing on a wrong header or a bad record.
+    refused = [(layout.file, BAD_HEADER, layout.header) for layout in layouts if not layout.known]
+    parts = [spark.createDataFrame(refused, "file string, reason string, rejected string")] if refused else []
+    groups = defaultdict(list)
+    for layout in (layout for layout in layouts if layout.known):
+        groups[layout.label_first, layout.line_end if layout.multiline else None].append(layout.file)
+        if layout.multiline:
+            log.warning("%s has line breaks inside texts, so one task reads all of it", layout.file)
+    for (label_first, line_end), files in groups.items():
+        records = _multiline_records(spark, path, files, line_end) if line_end else _line_records(lines, files)
+        parts.append(records.select("file", *_verdict(F.lit(label_first), F.lit(None))))
 
-    Pass ``multiline=False`` when no text holds a line break: Spark can then split a file across tasks.
-    An empty field is null, and in a file with CRLF line ends a CRLF inside a text becomes LF.
-    """
-    columns = [f"{TEXT_HEADER} string", f"{LABEL_HEADER} bigint"]
-    schema = ", ".join(reversed(columns) if label_first else columns)
-    settings = {**DIALECT, "header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": multiline}
-    rows = spark.read.schema(schema).options(**{**settings, **options}).csv(path)
-    return rows.select(F.col(TEXT_HEADER).alias("review"), F.col(LABEL_HEADER).alias("label"))
+    none = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _EXPORT_COLUMNS.items()))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts, none)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +81,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The rows of ``read_uploads`` from a batch or a stream reader."""
     files = reader.schema("value string").text(folder, wholetext=True)
-    path = F.col("_metadata.file_path")
+    path = F.col(_FILE)
     # The name is escaped once as part of a URI, and once more if Spark wrote it as a partition value.
     split_name = _percent_decoded(_percent_decoded(F.regexp_extract(path, _PARENT_FOLDER, 1)))
     return files.select(path.alias("upload_id"), split_name.alias("split_name"), F.col("value").alias("content"))
@@ -96,43 +105,16 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     content = F.col("content")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     files = uploads.select(*carried, F.regexp_extract_all(unmarked, F.lit(_RECORD), 0).alias("lines"))
-    files = files.withColumn("header", F.get("lines", 0)).withColumn("names", _fields(F.col("header")))
-
-    names = F.col("names")
-    text_first = (names["first"] == TEXT_HEADER) & (names["second"] == LABEL_HEADER)
-    label_first = (names["first"] == LABEL_HEADER) & (names["second"] == TEXT_HEADER)
-    known_header = (text_first | label_first) & names["malformed"].isNull()
-    files = files.withColumns(
-        {
-            "status": F.when(F.col("header").isNull(), EMPTY).when(known_header, OK).otherwise(BAD_HEADER),
-            "label_first": label_first,
-        }
-    )
+    files = _with_header(files.withColumn("header", F.get("lines", 0)))
+    files = files.withColumn("status", F.when(F.col("header").isNull(), EMPTY).when(F.col("known"), OK).otherwise(BAD_HEADER))
 
-    lines = F.when(F.col("status") == OK, F.slice("lines", 2, F.array_size("lines")))
-    parsed = F.transform(lines, lambda line: F.struct(line.alias("line"), _fields(line).alias("fields")))
+    is_ok = F.col("status") == OK
+    lines = F.when(is_ok, F.slice("lines", 2, F.array_size("lines")))
     records = files.select(
-        *carried, "status", "header", "label_first", F.posexplode_outer(parsed).alias("record_pos", "record")
-    )
-
-    fields = F.col("record.fields")
-    text = F.when(F.col("label_first"), fields["second"]).otherwise(fields["first"])
-    label_text = F.when(F.col("label_first"), fields["first"]).otherwise(fields["second"])
-    label = F.when(label_text.rlike(_INTEGER), label_text.try_cast("bigint"))
-    reason = (
-        F.when(F.col("status") != OK, F.col("status"))
-        .when(fields["malformed"].isNotNull(), BAD_FIELD_COUNT)
-        .when(label_text.isNotNull() & label.isNull(), BAD_LABEL)
-    )
-    return records.select(
-        *carried,
-        "status",
-        "record_pos",
-        _unescape(text).alias("review"),
-        label.alias("label"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("record.line", "header")).alias("rejected"),
+        *carried, "status", "header", "label_first", F.posexplode_outer(lines).alias("record_pos", "line")
     )
+    records = _with_fields(records.withColumn("line", F.when(is_ok, F.col("line")).otherwise(F.col("header"))), "line")
+    return records.select(*carried, "status", "record_pos", *_verdict(F.col("label_first"), F.when(~is_ok, F.col("status"))))
 
 
 def is_accepted() -> Column:
@@ -149,14 +131,71 @@ def _percent_decoded(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _fields(line: Column) -> Column:
-    line = F.when(F.octet_length(line) >= _MAX_FIELDS, F.regexp_extract(line, _FIRST_THREE_FIELDS, 0)).otherwise(line)
-    for character, escape in _ESCAPES:
-        line = F.replace(line, F.lit(character), F.lit(escape))
-    return F.from_csv(line, _RECORD_SCHEMA, _RECORD_OPTIONS)
+def _with_fields(rows: DataFrame, line: str) -> DataFrame:
+    """Add a line's ``first`` and ``second`` field, null if empty, and whether it ``has_two`` fields."""
+    rows = rows.withColumn("first", F.regexp_extract(line, rf"\A{_FIELD}", 0))
+    rows = rows.withColumn("second", F.substr(line, F.length("first") + 2))
+    has_two = (F.length("first") < F.length(line)) & F.col("second").rlike(rf"\A{_FIELD}\z")
+    return rows.withColumns({"has_two": has_two, "first": _unquoted("first"), "second": _unquoted("second")})
+
+
+def _unquoted(name: str) -> Column:
+    field = F.col(name)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.rlike(_QUOTED), inner).otherwise(field))
+
+
+def _names(first: str, second: str) -> Column:
+    return F.col("has_two") & F.col("first").eqNullSafe(first) & F.col("second").eqNullSafe(second)
 
 
-def _unescape(field: Column) -> Column:
-    for character, escape in reversed(_ESCAPES):
-        field = F.replace(field, F.lit(escape), F.lit(character))
-    return field
+def _with_header(files: DataFrame) -> DataFrame:
+    """Add whether a file's ``header`` is ``known``, and whether it puts the ``label_first``."""
+    label_first = _names(LABEL_HEADER, TEXT_HEADER)
+    known = label_first | _names(TEXT_HEADER, LABEL_HEADER)
+    return _with_fields(files, "header").withColumns({"known": known, "label_first": label_first})
+
+
+def _verdict(label_first: Column, fault_of_file: Column) -> list[Column]:
+    """``review, label, reason, rejected`` for a ``line`` with its fields."""
+    text = F.when(label_first, F.col("second")).otherwise(F.col("first"))
+    label_text = F.when(label_first, F.col("first")).otherwise(F.col("second"))
+    label = F.when(label_text.rlike(_INTEGER), label_text.try_cast("bigint"))
+    fault = F.when(~F.col("has_two"), BAD_FIELD_COUNT).when(label_text.isNotNull() & label.isNull(), BAD_LABEL)
+    reason = F.coalesce(fault_of_file, fault)
+    return [
+        F.when(reason.isNull(), text).alias("review"),
+        F.when(reason.isNull(), label).alias("label"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line")).alias("rejected"),
+    ]
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """One row per file: its header and line end, and whether a quoted field runs past the end of a line."""
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    is_open = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2 == 1
+    files = lines.withColumn("position", position).groupBy("file")
+    files = files.agg(F.min_by(F.struct("line", "value"), "position").alias("top"), F.bool_or(is_open).alias("multiline"))
+    line_end = F.when(F.col("top.value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end")
+    return _with_header(files.select("file", "multiline", F.col("top.line").alias("header"), line_end))
+
+
+def _line_records(lines: DataFrame, files: list[str]) -> DataFrame:
+    headers = [
+        f"{left}{first}{left},{right}{second}{right}"
+        for first, second in ((TEXT_HEADER, LABEL_HEADER), (LABEL_HEADER, TEXT_HEADER))
+        for left in ("", '"')
+        for right in ("", '"')
+    ]
+    return _with_fields(lines.where(F.col("file").isin(files) & ~F.col("line").isin(headers)), "line")
+
+
+def _multiline_records(spark: SparkSession, path: str, files: list[str], line_end: str) -> DataFrame:
+    """The records as Spark's CSV reader finds them. Told the line end, it leaves those inside texts alone."""
+    options = {**DIALECT, "header": True, "multiLine": True, "lineSep": line_end, "columnNameOfCorruptRecord": "raw"}
+    rows = spark.read.schema("first string, second string, raw string").options(**options).csv(path)
+    written = F.to_csv(F.struct("first", "second"), DIALECT)
+    line = F.coalesce(F.regexp_replace("raw", r"\A[\r\n]+|\r?\n\z", ""), written).alias("line")
+    rows = rows.select(F.col(_FILE).alias("file"), "first", "second", F.col("raw").isNull().alias("has_two"), line)
+    return rows.where(F.col("file").isin(files))

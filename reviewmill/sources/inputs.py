@@ -16,6 +16,7 @@ SCHEMAS = {
     "reviews_train": "review string, label bigint",
     "reviews_test": "review string, label bigint",
     "review_uploads": "upload_id bigint, split_name string, uploaded_at timestamp, content string",
+    "review_exports": "export_id bigint, split_name string, content string",
     "new_reviews": "review_id bigint, product_id bigint, submitted_at timestamp, review string, label bigint",
     "scoring_requests": "request_id bigint, received_at timestamp, body string",
     "stop_words": "word string",
