@@ -19,8 +19,8 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str, max_broadcast_keys: in
 
     Only the key column of the stored table is read, and only within the batch's key range, which
     skips most files when keys grow over time. For a small batch nothing is shuffled: its keys go to
-    the scan, and the matches, which cannot be more, come back. A large batch takes a shuffle join.
-    The batch is measured first, so it should be persisted.
+    the scan, and the matches, which cannot be more, come back. A large batch is shuffled, and the
+    stored keys too unless they are bucketed. The batch is measured first, so it should be persisted.
     """
     size, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
     if size == 0:

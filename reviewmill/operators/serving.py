@@ -25,6 +25,11 @@ def once_per_review(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select("review_id", *columns).dropDuplicates(["review_id"])
 
 
+def distinct_texts(reviews: DataFrame) -> DataFrame:
+    """``review_id`` and ``review`` without repeated deliveries. With the text in the key, Spark needs no sort."""
+    return reviews.select("review_id", "review").distinct()
+
+
 def score_reviews(reviews: DataFrame, model: SentimentModel, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``review_id`` with the ``keep`` columns and the scores of its text as it was sent."""
     return once_per_review(model.predict(reviews), *keep, *SCORE_COLUMNS)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, SPLITS, TrainingParams
+from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, LAYERS, SPLITS, TrainingParams
 from reviewmill.operators.features import Featurizer
-from reviewmill.plans.layers import LAYERS, refresh_layers, report_layers
+from reviewmill.plans.layers import refresh_layers, report_layers
 from reviewmill.plans.runs import Run
 from reviewmill.plans.training import train_evaluate_register
 from reviewmill.plans.uploads import load_uploads, raw_table

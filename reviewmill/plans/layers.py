@@ -8,30 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reviewmill.config import SPLITS
+from reviewmill.config import LAYERS, SPLITS, layer_table
 from reviewmill.operators import audits, profiles
-from reviewmill.operators.layers import (
-    RAW_PAIR,
-    clean,
-    per_split,
-    refine,
-    stack,
-    to_bronze,
-    to_gold,
-    to_silver,
-    usable_pairs,
-)
-from reviewmill.operators.merge import raw_pair_key, unseen
-from reviewmill.runtime import cached, log, report, run_together
+from reviewmill.operators.layers import per_split, refine, stack, to_bronze, to_gold, to_silver
+from reviewmill.plans.merges import merged_pairs
+from reviewmill.runtime import log, report, run_together
 from reviewmill.sources.warehouse import Warehouse
 
-LAYERS = ("bronze", "silver", "gold")
-RAW_KEY = "_raw_key"
-
-
-def layer_table(layer: str, split: str) -> str:
-    return f"{layer}_{split}"
-
 
 def read_layer(warehouse: Warehouse, layer: str, splits: Sequence[str] = SPLITS) -> dict[str, DataFrame]:
     """The stored tables of one layer, by split."""
@@ -45,6 +28,7 @@ def refresh_layers(
     *,
     run_id: str | None = None,
     stop_after: str | None = None,
+    take_over: bool = False,
 ) -> None:
     """Replace the given layers of every split, each built from the stored layer before it.
 
@@ -52,6 +36,10 @@ def refresh_layers(
     refreshed side by side. A run that stopped can simply be started again. Give both attempts the
     same ``run_id`` and the second keeps the tables that the first completed. ``stop_after`` ends the
     run at one table, in the order layer by layer and split by split.
+
+    Bronze also gets the pairs that were merged into the split, so a refresh keeps them. Layer tables
+    that another job left as managed tables are refused, unless ``take_over`` is set: their names then
+    move to the new rows, and their old files stay where they are.
     """
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"layers must be among {LAYERS}")
@@ -67,9 +55,9 @@ def refresh_layers(
                 continue
             resuming = resuming and warehouse.written_by(table) == run_id
             if resuming:
-                warehouse.reopen(table)
+                warehouse.reopen(table, take_over)
             else:
-                warehouse.replace(table, _build(warehouse, layer, split, sources[split]), run_id)
+                warehouse.replace(table, _build(warehouse, layer, split, sources[split]), run_id, take_over)
             log.info("%s %s", "kept" if resuming else "stored", warehouse.qualified(table))
 
     run_together(warehouse.spark, [partial(refresh_split, split) for split in sources])
@@ -81,27 +69,6 @@ def store_gold(warehouse: Warehouse, raw_splits: Mapping[str, DataFrame]) -> Non
     run_together(warehouse.spark, [partial(warehouse.replace, table, rows) for table, rows in tables.items()])
 
 
-def merge_into_gold(warehouse: Warehouse, table: str, raw: DataFrame, split: str) -> None:
-    """Add to a gold table the raw pairs it has not seen, without touching the rows it has.
-
-    The first merge creates the table. It has the gold columns and ``_raw_key``, because a cleaned
-    text no longer tells which raw text it came from. Key and row are committed in the same file, so
-    a batch that was merged before, wholly or in part, adds only what is missing.
-    """
-    pairs = usable_pairs(to_bronze(raw.select(*RAW_PAIR), split)).withColumn(RAW_KEY, raw_pair_key())
-    if not warehouse.exists(table):
-        warehouse.replace(table, to_gold(clean(pairs), keep=[RAW_KEY]))
-        return
-    stored = warehouse.read(table)
-    if RAW_KEY not in stored.columns:
-        raise ValueError(
-            f"{warehouse.qualified(table)} was not built by merging, so its raw texts are unknown; "
-            "start a new gold table by merging the raw table into it"
-        )
-    with cached(pairs) as batch:
-        warehouse.append(table, to_gold(clean(unseen(batch, stored, RAW_KEY)), keep=[RAW_KEY]))
-
-
 def describe_layers(warehouse: Warehouse, sources: Mapping[str, str]) -> DataFrame:
     """Rows, columns and write times of the raw tables and of every layer table."""
     layers = {"raw": {split: warehouse.spark.table(name) for split, name in sources.items()}}
@@ -125,7 +92,8 @@ def report_layers(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> dict[
 def _build(warehouse: Warehouse, layer: str, split: str, source: str) -> DataFrame:
     if layer == "bronze":
         warehouse.spark.catalog.refreshTable(source)
-        return to_bronze(warehouse.spark.table(source), split)
+        raw, merged = warehouse.spark.table(source), merged_pairs(warehouse, split)
+        return to_bronze(raw if merged is None else raw.unionByName(merged, allowMissingColumns=True), split)
     if layer == "silver":
         return to_silver(warehouse.read(layer_table("bronze", split)))
     return to_gold(warehouse.read(layer_table("silver", split)))

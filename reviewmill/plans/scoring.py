@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.layers import stack
 from reviewmill.operators.serving import SCORE_COLUMNS, answer_requests, rollback_effect, score_reviews
-from reviewmill.runtime import cached, run_together, spread
+from reviewmill.runtime import cached, run_together
 from reviewmill.sources.registry import ModelRegistry
 from reviewmill.sources.requests import parse_requests
 from reviewmill.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def score_table(warehouse: Warehouse, registry: ModelRegistry, reviews: DataFram
     """Replace ``review_scores`` by one score per review, marked with the version that gave it."""
     loaded = registry.load(version)
     used = F.lit(loaded.number).cast("bigint").alias("model_version")
-    scores = score_reviews(spread(reviews), loaded.model)
+    scores = score_reviews(reviews, loaded.model)
     warehouse.replace(SCORES_TABLE, scores.select("review_id", used, *SCORE_COLUMNS))
 
 
@@ -32,7 +32,7 @@ def serve_requests(
     warehouse: Warehouse, registry: ModelRegistry, requests: DataFrame, version: int | None = None
 ) -> None:
     """Replace ``responses`` by one response per request. An invalid request gets null and stops nothing."""
-    warehouse.replace(RESPONSES_TABLE, answer_requests(spread(requests), registry.load(version).model))
+    warehouse.replace(RESPONSES_TABLE, answer_requests(requests, registry.load(version).model))
 
 
 def unpack_request_log(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -53,5 +53,5 @@ def compare_with_earlier_versions(registry: ModelRegistry, reviews: DataFrame) -
     comparisons = []
     for group in registry.load_all():
         earlier = {version.number: version.model for version in group if version.number != current.number}
-        comparisons.append(rollback_effect(spread(reviews), current.model, earlier))
+        comparisons.append(rollback_effect(reviews, current.model, earlier))
     return stack(comparisons)

@@ -8,12 +8,11 @@ from threading import BoundedSemaphore
 
 from pyspark.sql import DataFrame
 
-from reviewmill.config import DEFAULT_RUN_NAME, TrainingParams
+from reviewmill.config import DEFAULT_RUN_NAME, TrainingParams, layer_table
 from reviewmill.operators import metrics
 from reviewmill.operators.classifier import Fit, TrainingSet, predict_each, train_classifier, training_set
 from reviewmill.operators.features import Featurizer, apply_idf, fit_idf
 from reviewmill.operators.layers import select_training
-from reviewmill.plans.layers import layer_table
 from reviewmill.plans.runs import HeldOutMetrics, Run, evaluate_models, held_out_metrics, log_runs
 from reviewmill.runtime import cached, log, report, run_together
 from reviewmill.sources.registry import ModelRegistry

@@ -12,7 +12,7 @@ from reviewmill.functions.vectors import l2_norm, nonzero_count, value_sum
 from reviewmill.operators import vocabulary
 from reviewmill.operators.features import Featurizer, SlotWeights, apply_idf, fit_idf, idf_table, vector_entries
 from reviewmill.operators.layers import per_split
-from reviewmill.operators.serving import once_per_review
+from reviewmill.operators.serving import distinct_texts
 from reviewmill.plans.training import FEATURES_TABLE, store_features
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.warehouse import Warehouse
@@ -106,7 +106,7 @@ def strongest_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_texts(inputs: Inputs) -> DataFrame:
-    return once_per_review(inputs.table("new_reviews"), "review")
+    return distinct_texts(inputs.table("new_reviews"))
 
 
 def _train_idf(inputs: Inputs, featurizer: Featurizer) -> SlotWeights:

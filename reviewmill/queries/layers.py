@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.config import LAYERS
 from reviewmill.functions.text import char_length, normalize_text
 from reviewmill.operators.audits import count_copies
 from reviewmill.operators.layers import (
@@ -20,15 +21,9 @@ from reviewmill.operators.layers import (
     to_silver,
 )
 from reviewmill.operators.profiles import bucket_totals
-from reviewmill.operators.serving import once_per_review
-from reviewmill.plans.layers import (
-    LAYERS,
-    describe_layers,
-    merge_into_gold,
-    read_layer,
-    refresh_layers,
-    report_layers,
-)
+from reviewmill.operators.serving import distinct_texts
+from reviewmill.plans.layers import describe_layers, read_layer, refresh_layers, report_layers
+from reviewmill.plans.merges import merge_into_gold
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.warehouse import Warehouse
 
@@ -66,7 +61,7 @@ def layers_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Build gold train, merge the earlier and the later half of the new reviews, and return the table.
+    """Refresh the train layers, merge the earlier and the later half of the new reviews, and return the table.
 
     The earlier half is merged a second time, as a scheduler's retry would do, which changes nothing.
     """
@@ -77,8 +72,9 @@ def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     earlier, later = arrivals.where(second < midpoint), arrivals.where(second >= midpoint)
 
     warehouse = Warehouse.fresh(spark, "merge")
-    for batch in (inputs.raw("train"), earlier, later, earlier):
-        merge_into_gold(warehouse, "gold_train", batch, "train")
+    refresh_layers(warehouse, {"train": inputs.link_raw_splits(warehouse)["train"]})
+    for batch in (earlier, later, earlier):
+        merge_into_gold(warehouse, batch, "train")
     return warehouse.read("gold_train").select(*GOLD_FEATURES)
 
 
@@ -105,7 +101,7 @@ def dedup_exact_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every new review cleaned as silver would clean it, with its length before and after."""
-    reviews = once_per_review(Inputs(spark, folder).table("new_reviews"), "review")
+    reviews = distinct_texts(Inputs(spark, folder).table("new_reviews"))
     raw = F.col("review")
     cleaned = reviews.withColumns({"clean_review": normalize_text(raw), "raw_length": char_length(raw)})
     return cleaned.drop("review").withColumns(text_measures(F.col("clean_review")))

@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -66,6 +66,12 @@ class FileStore:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remover_of_new(self, folder: str) -> Callable[[], None]:
+        """For a folder that the caller is about to write, a function that removes it again. It must not exist yet."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        return lambda: self._fs.delete(self._path(folder), True)
+
     def application_folder(self, parent: str) -> str:
         """A new folder below ``parent`` that is removed, with its contents, when the application ends."""
         folder = join(parent, f"scratch-{uuid.uuid4().hex}")

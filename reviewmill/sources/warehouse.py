@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 import secrets
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewmill.runtime import local_frame, session_settings
+from reviewmill.runtime import local_frame
 from reviewmill.sources.storage import FileStore, join, new_folder
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
+_SNAPSHOT = re.compile(r"[0-9T]+-[A-Za-z0-9_]+")
 _COMPLETE_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -30,17 +33,17 @@ class Warehouse:
 
     Spark's own overwrite of a Parquet table deletes the old files first, so a failed job leaves no
     table. Here every replacement goes to a new folder, ``<location>/<table>/<time>-<run id>``, and
-    the name moves to it once it is complete. Nothing is ever deleted; ``superseded`` lists what a
-    retention job may remove. A session whose catalog has not heard of a table finds it again from
-    its newest complete folder. Each table should have one writer at a time.
+    the name moves to it once it is complete. The newest complete folder is the table, whatever a
+    session's catalog last heard. Earlier folders stay; ``superseded`` lists what a retention job may
+    remove. Each table should have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet"):
         self.spark = spark
         self.namespace = ".".join(_identifier(part) for part in namespace.split("."))
         self.file_format = file_format
-        self._files = FileStore(spark, location)
-        self.location = self._files.qualify(location)
+        self.files = FileStore(spark, location)
+        self.location = self.files.qualify(location)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.location})
 
     @classmethod
@@ -57,13 +60,13 @@ class Warehouse:
         return join(self.location, _identifier(name))
 
     def exists(self, table: str) -> bool:
-        """Whether the table can be read. One that an earlier session stored is entered in the catalog."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        snapshot = self._newest_snapshot(table)
-        if snapshot:
+        """Whether the table can be read. If another session has stored or replaced it, the catalog catches up."""
+        entry, snapshot = self._entry(table), self.snapshot(table)
+        if entry is None and snapshot is None:
+            return False
+        if entry is None or (snapshot and _linked_snapshot(entry, table) not in (None, snapshot)):
             self.link(table, join(self.folder(table), snapshot))
-        return snapshot is not None
+        return True
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows, including those appended by other sessions and by streams."""
@@ -72,21 +75,56 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
-    def replace(self, table: str, rows: DataFrame, run_id: str | None = None) -> None:
-        """Create the table or replace its rows and schema. The rows may derive from the table itself."""
-        self._refuse_managed(table)
-        started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = join(self.folder(table), f"{started}-{_identifier(run_id or uuid.uuid4().hex)}")
-        rows.write.format(self.file_format).options(**_WRITE_MARKER).save(path)
+    def replace(
+        self, table: str, rows: DataFrame, run_id: str | None = None, take_over: bool = False
+    ) -> Callable[[], None]:
+        """Create the table or replace its rows and schema. The rows may derive from the table itself.
+
+        A managed table of that name is refused unless ``take_over`` is set, and its files stay in any case. Returns
+        a function that removes the folder just written, for a caller that goes on to supersede it.
+        """
+        if not take_over:
+            self._refuse_managed(table)
+        path = join(self.folder(table), snapshot_name(run_id))
+        remove = self.files.remover_of_new(path)
+        self.write_folder(path, rows)
+        if take_over:
+            self._release_managed(table)
         self.link(table, path, rows.schema)
+        return remove
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. A missing table is created."""
         if not self.exists(table):
             self.replace(table, rows)
             return
-        with session_settings(rows.sparkSession, {_WRITE_ATTEMPT: str(1 + secrets.randbelow(2**30))}):
-            rows.write.format(self.file_format).mode("append").saveAsTable(self.qualified(table))
+        writer = self._conformed(table, rows).write.format(self.file_format).mode("append")
+        writer.option(_WRITE_ATTEMPT, 1 + secrets.randbelow(2**30)).save(self.current_folder(table))
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def append_once(self, table: str, rows: DataFrame, token: str) -> None:
+        """Add rows to a stored table, unless a call with this token has. One that crashed is completed.
+
+        The rows are written to a hidden folder inside the table, and their files moved out once all are there.
+        """
+        current = self.current_folder(table)
+        staged = join(current, "_appends", _identifier(token))
+        attempts = (join(staged, name) for name in self.files.names_in(staged))
+        complete = next(filter(self.is_complete, attempts), None)
+        if complete is None:
+            complete = join(staged, uuid.uuid4().hex)
+            self.write_folder(complete, self._conformed(table, rows))
+        for name in self.files.names_in(complete):
+            if name.startswith("part-"):
+                self.files.move(join(complete, name), join(current, name))
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def write_folder(self, path: str, rows: DataFrame) -> None:
+        """Write rows to a new folder, and mark it once it ``is_complete``."""
+        rows.write.format(self.file_format).options(**_WRITE_MARKER).save(path)
+
+    def is_complete(self, path: str) -> bool:
+        return self.files.exists(join(path, _COMPLETE_MARKER))
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
         """Make the table readable before its first rows arrive."""
@@ -95,47 +133,103 @@ class Warehouse:
 
     def stream_folder(self, table: str, schema: StructType) -> str:
         """The folder in which a streaming file sink keeps the table. No other job may write that table."""
-        if self._newest_snapshot(table) not in (None, _STREAM_SNAPSHOT):
+        if self.snapshot(table) not in (None, _STREAM_SNAPSHOT):
             raise ValueError(f"{self.qualified(table)} was written by a batch job; a stream needs a table of its own")
         path = join(self.folder(table), _STREAM_SNAPSHOT)
-        self._files.make_folder(path)
+        self.files.make_folder(path)
         self.link(table, path, schema)
         return path
 
     def link(self, table: str, path: str, schema: StructType | None = None, file_format: str | None = None) -> None:
-        """Give existing files a table name without copying them."""
+        """Give existing files a table name without copying them.
+
+        Readers see the old files or the new ones. Only a change of schema or format hides the name for a moment.
+        """
         self._refuse_managed(table)
-        name = self.qualified(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path, file_format or self.file_format, schema)
+        name, entry, file_format = self.qualified(table), self._entry(table), file_format or self.file_format
+        schema = schema or self.spark.read.format(file_format).load(path).schema
+        if entry and entry.get("provider") == file_format and self._schema(table).simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, path, file_format, schema)
+
+    def snapshot(self, table: str) -> str | None:
+        """The name of the table's newest complete folder. Names sort by the time at which their write began."""
+        folder = self.folder(table)
+        for name in reversed(self.files.names_in(folder)):
+            if name == _STREAM_SNAPSHOT or (_SNAPSHOT.fullmatch(name) and self.is_complete(join(folder, name))):
+                return name
+        return None
+
+    def current_folder(self, table: str) -> str:
+        """The folder of a table that a batch job has stored here, and to which rows may be added."""
+        snapshot = self.snapshot(table)
+        if snapshot in (None, _STREAM_SNAPSHOT):
+            raise ValueError(f"{self.qualified(table)} was not stored by a batch job of this warehouse")
+        return join(self.folder(table), snapshot)
 
     def written_by(self, table: str) -> str | None:
         """The run id of the table's newest complete replacement."""
-        snapshot = self._newest_snapshot(table)
+        snapshot = self.snapshot(table)
         return snapshot and snapshot.partition("-")[2]
 
-    def reopen(self, table: str) -> None:
+    def reopen(self, table: str, take_over: bool = False) -> None:
         """Point the name at the newest complete replacement, in case its writer stopped just before that."""
-        self.link(table, join(self.folder(table), self._newest_snapshot(table)))
+        if take_over:
+            self._release_managed(table)
+        self.link(table, join(self.folder(table), self.snapshot(table)))
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replacements, complete or abandoned, that are older than the current one."""
-        current = self._newest_snapshot(table) or ""
+        current = self.snapshot(table) or ""
         folder = self.folder(table)
-        return [join(folder, name) for name in self._files.names_in(folder) if name < current]
+        return [join(folder, name) for name in self.files.names_in(folder) if _SNAPSHOT.fullmatch(name) and name < current]
+
+    def _entry(self, table: str) -> dict | None:
+        """What the catalog knows of a table."""
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            return None
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
+
+    def _schema(self, table: str) -> StructType:
+        return self.spark.table(self.qualified(table)).schema
+
+    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows with the column order and types of the table."""
+        schema = self.read(table).schema
+        if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, schema.names)):
+            raise ValueError(f"{self.qualified(table)} has the columns {schema.names}, not {rows.columns}")
+        return rows.to(schema)
+
+    def _is_managed(self, table: str) -> bool:
+        return (self._entry(table) or {}).get("type") == "MANAGED"
 
     def _refuse_managed(self, table: str) -> None:
-        """Moving a name drops its catalog entry, and dropping a managed table would delete its files."""
-        name, catalog = self.qualified(table), self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table that something else wrote; drop it or use another namespace")
+        if self._is_managed(table):
+            raise ValueError(f"{self.qualified(table)} is a managed table that something else wrote; take it over first")
 
-    def _newest_snapshot(self, table: str) -> str | None:
-        folder = self.folder(table)
-        for name in reversed(self._files.names_in(folder)):
-            if name == _STREAM_SNAPSHOT or self._files.exists(join(folder, name, _COMPLETE_MARKER)):
-                return name
-        return None
+    def _release_managed(self, table: str) -> None:
+        """Free the name of a managed table. Dropping one deletes its folder, so it is first given an empty one."""
+        if self._is_managed(table):
+            with self.files.temporary_folder(self.location) as empty:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_sql_string(empty)}")
+                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+
+
+def snapshot_name(run_id: str | None = None) -> str:
+    """A folder name for a write that begins now."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{_identifier(run_id or uuid.uuid4().hex)}"
+
+
+def _linked_snapshot(entry: dict, table: str) -> str | None:
+    """The folder of the table to which a catalog entry points; none if it points elsewhere."""
+    *_, parent, name = ["", "", *entry.get("location", "").rstrip("/").split("/")]
+    return name if parent == table and _SNAPSHOT.fullmatch(name) else None
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _identifier(name: str) -> str:

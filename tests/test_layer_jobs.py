@@ -7,16 +7,15 @@ from collections import Counter
 
 import pytest
 
+from reviewmill.operators.layers import GOLD_COLUMNS
 from reviewmill.operators.merge import unseen
-from reviewmill.plans.layers import (
-    describe_layers,
-    merge_into_gold,
-    refresh_layers,
-    report_layers,
-    store_gold,
-)
+from reviewmill.plans.layers import describe_layers, refresh_layers, report_layers, store_gold
+from reviewmill.plans.merges import KeyTable, merge_into_gold
+from reviewmill.queries import layers as layer_queries
 from reviewmill.runtime import session_settings
 from reviewmill.sources.inputs import Inputs
+from reviewmill.sources.storage import FileStore
+from reviewmill.sources.warehouse import Warehouse
 from tests.support import datasets, plain
 from tests.support.frames import bag, frame, plan_of
 
@@ -70,25 +69,86 @@ def test_reports_are_logged_and_returned(warehouse, sources, odd_folder, caplog)
     assert sum(row.n_rows for row in reports["gold train balance"]) == len(silver)
 
 
+def test_a_report_has_every_row_however_many_labels_there_are(spark, warehouse):
+    rows = [("x" * length, label) for label in range(15) for length in (1, 100, 500, 1000)]
+    store_gold(warehouse, dict.fromkeys(("train", "test"), frame(spark, rows)))
+    assert len(report_layers(warehouse, ["gold"])["gold train buckets"]) == 60
+
+
+@pytest.mark.parametrize(
+    ("query", "title"),
+    [
+        (layer_queries.bronze_ingest, "bronze audit"),
+        (layer_queries.silver_refresh, "silver train lengths"),
+        (layer_queries.gold_refresh, "gold train buckets"),
+    ],
+)
+def test_each_layer_query_reports_on_its_layer(spark, odd_folder, caplog, query, title):
+    with caplog.at_level(logging.INFO, logger="reviewmill"):
+        query(spark, odd_folder)
+    assert title in caplog.text
+
+
+def test_managed_layers_are_taken_over_only_on_request_and_their_files_stay(spark, warehouse, sources, odd_folder):
+    for table in ("silver_train", "gold_test", "unrelated"):
+        spark.range(3).write.saveAsTable(warehouse.qualified(table))
+    old_files = warehouse.read("gold_test").inputFiles()
+    with pytest.raises(ValueError, match="managed table"):
+        refresh_layers(warehouse, sources)
+    refresh_layers(warehouse, sources, take_over=True)
+    refresh_layers(warehouse, sources)
+    assert_gold_is_complete(warehouse, odd_folder)
+    assert spark.table(warehouse.qualified("gold_test")).columns == list(GOLD_COLUMNS)
+    assert spark.table(warehouse.qualified("unrelated")).count() == spark.read.parquet(*old_files).count() == 3
+
+
+def test_merged_rows_join_the_refreshed_table_and_outlast_the_next_refresh(spark, warehouse, sources, odd_folder):
+    stored = plain.table(odd_folder, "reviews_train")
+    batch = [*stored[:30], *datasets.reviews(30, seed=8)]
+    expected = Counter(plain.silver([*stored, *batch]))
+    refresh_layers(warehouse, sources)
+    for step in ("merge", "merge", "refresh", "merge"):
+        session = Warehouse(spark, f"{warehouse.namespace}_{step}", warehouse.location)
+        if step == "merge":
+            merge_into_gold(session, frame(spark, batch), "train")
+        else:
+            refresh_layers(session, sources)
+        assert warehouse.read("gold_train").columns == list(GOLD_COLUMNS)
+        assert bag(warehouse.read("gold_train"), "review", "label") == expected
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Warehouse, "append_once"), (FileStore, "move"), (KeyTable, "add")])
+def test_a_merge_that_crashed_is_completed_by_the_next(spark, warehouse, monkeypatch, owner, step):
+    def crash(*_):
+        raise OSError("broken on purpose")
+
+    merge_into_gold(warehouse, frame(spark, [("first", 1)]), "train")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broken on purpose"):
+        patch.setattr(owner, step, crash)
+        merge_into_gold(warehouse, frame(spark, [("second", 1), ("third", 1)]), "train")
+    merge_into_gold(warehouse, frame(spark, [("third", 1), ("fourth", 1)]), "train")
+    assert bag(warehouse.read("gold_train"), "review") == Counter([("first",), ("second",), ("third",), ("fourth",)])
+
+
 def test_merging_overlapping_batches_equals_one_rebuild(spark, warehouse):
     rows = datasets.odd_reviews(60, seed=7)
     for batch in (rows[:100], rows[50:120], [], rows[50:]):
-        merge_into_gold(warehouse, "gold_train", frame(spark, batch), "train")
+        merge_into_gold(warehouse, frame(spark, batch), "train")
     assert bag(warehouse.read("gold_train"), "review", "label") == Counter(plain.silver(rows))
 
 
 def test_merging_goes_by_the_raw_pair_and_leaves_stored_rows_alone(spark, warehouse):
-    merge_into_gold(warehouse, "gold_train", frame(spark, [("1 good", 1)]), "train")
+    merge_into_gold(warehouse, frame(spark, [("1 good", 1)]), "train")
     before = bag(warehouse.read("gold_train"))
-    merge_into_gold(warehouse, "gold_train", frame(spark, [("1 good", 1), ("1  good", 1), (" good", 11)]), "train")
+    merge_into_gold(warehouse, frame(spark, [("1 good", 1), ("1  good", 1), (" good", 11)]), "train")
     assert before < bag(warehouse.read("gold_train"))
     assert bag(warehouse.read("gold_train"), "review", "label") == {("1 good", 1): 2, ("good", 11): 1}
 
 
 def test_a_gold_table_without_raw_keys_cannot_be_merged_into(spark, warehouse):
     store_gold(warehouse, {"train": frame(spark, [("good", 2)])})
-    with pytest.raises(ValueError, match="not built by merging"):
-        merge_into_gold(warehouse, "gold_train", frame(spark, [("good", 2)]), "train")
+    with pytest.raises(ValueError, match="refresh all layers first"):
+        merge_into_gold(warehouse, frame(spark, [("good", 2)]), "train")
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [(5, True), (4, False)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
@@ -53,6 +54,30 @@ def test_tables_are_found_again_without_a_catalog(spark, warehouse):
         again.read("never_written")
 
 
+def test_a_second_catalog_sees_a_replacement_and_loses_no_append(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    other = forget(warehouse)
+    assert other.read("numbers").count() == 1
+    warehouse.replace("numbers", spark.range(10))
+    other.append("numbers", spark.range(5))
+    assert other.read("numbers").count() == warehouse.read("numbers").count() == 15
+
+
+def test_a_replacement_with_the_same_schema_never_hides_the_name(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(lambda: [warehouse.replace("numbers", spark.range(size)) for size in range(6)])
+        while not writer.done():
+            assert spark.catalog.tableExists(warehouse.qualified("numbers"))
+    assert len(writer.result()) == 6 and spark.table(warehouse.qualified("numbers")).count() == 5
+
+
+def test_an_append_with_other_columns_is_refused(spark, warehouse):
+    warehouse.append("reviews", frame(spark, [("good", 2)]))
+    with pytest.raises(ValueError, match="has the columns"):
+        warehouse.append("reviews", frame(spark, [("good",)], "review string"))
+
+
 def test_append_matches_columns_by_name(spark, warehouse):
     warehouse.append("reviews", frame(spark, [("good", 2)]))
     warehouse.append("reviews", frame(spark, [(1, "bad")], "label bigint, review string"))
@@ -83,6 +108,7 @@ def test_superseded_folders_are_listed_and_left_alone(spark, warehouse):
 
 def test_other_file_formats_and_awkward_paths(spark, tmp_path):
     warehouse = Warehouse(spark, "awkward", str(tmp_path / "it's a folder"), file_format="orc")
+    warehouse.replace("numbers", spark.range(9))
     warehouse.replace("numbers", spark.range(2))
     warehouse.append("numbers", spark.range(2))
     assert warehouse.read("numbers").count() == 4
@@ -123,3 +149,16 @@ def test_settings_are_given_back(spark):
     with session_settings(spark, {unset: "1", preset: "3"}):
         assert (spark.conf.get(unset), spark.conf.get(preset)) == ("1", "3")
     assert (spark.conf.get(unset, None), spark.conf.get(preset)) == (None, "8")
+
+
+def test_overlapping_blocks_each_see_their_own_value_and_leave_none_behind(spark):
+    key, together = "spark.sql.files.maxRecordsPerFile", threading.Barrier(6)
+
+    def seen_inside(value: str) -> set[str]:
+        together.wait()
+        with session_settings(spark, {key: value}):
+            return {spark.conf.get(key) for _ in range(20)}
+
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(seen_inside, "112233")) == [{value} for value in "112233"]
+    assert spark.conf.get(key, None) is None
