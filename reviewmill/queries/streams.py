@@ -28,7 +28,7 @@ def stream_bronze_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the new reviews into a gold table as they arrive, and return that table."""
+    """Add the new reviews to a gold table as they arrive, and return that table."""
     warehouse = _replayed(Inputs(spark, folder), "new_reviews", ingest.start_gold_intake)
     return warehouse.read(ingest.GOLD_TABLE).select(*GOLD_FEATURES)
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewmill.config import layer_table
 from reviewmill.functions.measures import utc_date
 from reviewmill.operators.audits import quality_audit
-from reviewmill.operators.layers import to_bronze
-from reviewmill.plans.layers import layer_table, merge_into_gold
+from reviewmill.operators.layers import RAW_PAIR, clean, drop_blank_text, drop_unlabelled, to_bronze, to_gold
+from reviewmill.operators.merge import raw_pair_key
 from reviewmill.plans.uploads import route_records
-from reviewmill.runtime import local_frame
 from reviewmill.sources.csv_files import check_uploads
 from reviewmill.sources.warehouse import Warehouse
-from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, append_to_table, merge_batches, publish_totals
+from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, append_to_table, append_to_tables, publish_totals
+from reviewmill.streaming.state import first_deliveries, state_on_disk, state_partitions
 
 ARRIVALS = "arrivals"
 BRONZE_TABLE = layer_table("bronze", ARRIVALS)
@@ -28,8 +27,7 @@ def start_upload_intake(
     warehouse: Warehouse, uploads: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Append the good records of each uploaded file to its raw table, and the rest to ``upload_rejects``."""
-    routed = route_records(check_uploads(uploads))
-    return [append_to_table(warehouse, table, rows, trigger) for table, rows in routed.items()]
+    return [append_to_tables(warehouse, "upload_intake", check_uploads(uploads), route_records, trigger)]
 
 
 def start_bronze_intake(
@@ -49,12 +47,11 @@ def start_bronze_intake(
 def start_gold_intake(
     warehouse: Warehouse, reviews: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP, table: str = GOLD_TABLE
 ) -> list[StreamingQuery]:
-    """Merge arriving reviews into a gold table, counting a raw pair once however far apart its copies are.
+    """Append arriving reviews to a gold table, counting a raw pair once however far apart its copies are.
 
-    The table is its own record of what was seen. A streaming ``dropDuplicates`` would hold a second
-    copy of every text in state, and would send all copies of a stock phrase to one task.
+    The state store remembers a 32-byte digest of each pair, so a batch costs the same however large the table is.
     """
-    merge = partial(merge_into_gold, warehouse, table, split=ARRIVALS)
-    if not warehouse.exists(table):
-        merge(local_frame(warehouse.spark, [], reviews.schema))
-    return [merge_batches(warehouse, table, reviews, merge, trigger)]
+    pairs = drop_unlabelled(drop_blank_text(reviews.select(*RAW_PAIR))).withColumn("digest", raw_pair_key())
+    gold = to_gold(clean(to_bronze(first_deliveries(pairs, ["digest"]), ARRIVALS)))
+    with state_on_disk(reviews.sparkSession), state_partitions(reviews.sparkSession):
+        return [append_to_table(warehouse, table, gold, trigger)]

@@ -1,15 +1,11 @@
 """Running measures of the model in service.
 
 Repeated deliveries count once and late ones count for their own time, however late. That takes one
-remembered id per record, kept on disk in RocksDB. Where repeats are known to come within a time,
-pass it as ``forget_after`` and the state stops growing; records later than that are then ignored.
+remembered id per record, kept on disk in RocksDB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,29 +14,22 @@ from reviewmill.config import NEGATIVE_LABEL, POSITIVE_LABEL
 from reviewmill.functions.measures import index_label, share, utc_date, utc_hour
 from reviewmill.operators.classifier import SentimentModel
 from reviewmill.operators.serving import records_only, unpack_requests
-from reviewmill.runtime import session_settings
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, publish_totals
+from reviewmill.streaming.state import first_deliveries, state_on_disk
 
 HOURLY_TABLE = "hourly_predictions"
 ACCURACY_TABLE = "rolling_accuracy"
 ACCURACY_WINDOW_DAYS = 7
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
-def hourly_predictions(requests: DataFrame, model: SentimentModel, forget_after: str | None = None) -> DataFrame:
+def hourly_predictions(requests: DataFrame, model: SentimentModel) -> DataFrame:
     """Records per UTC hour, by predicted class. A record without a text is unscored."""
     scored = model.predict(records_only(unpack_requests(requests, keep=["received_at"])))
     records = scored.select("request_id", "record_pos", "received_at", "prediction")
     prediction = F.col("prediction")
     return (
-        _first_deliveries(records, ["request_id", "record_pos"], "received_at", forget_after)
+        first_deliveries(records, ["request_id", "record_pos"])
         .groupBy(utc_hour(F.col("received_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_records"),
@@ -51,15 +40,13 @@ def hourly_predictions(requests: DataFrame, model: SentimentModel, forget_after:
     )
 
 
-def rolling_accuracy(
-    reviews: DataFrame, model: SentimentModel, days: int = ACCURACY_WINDOW_DAYS, forget_after: str | None = None
-) -> DataFrame:
+def rolling_accuracy(reviews: DataFrame, model: SentimentModel, days: int = ACCURACY_WINDOW_DAYS) -> DataFrame:
     """Accuracy on labelled reviews over windows of ``days`` UTC dates, one starting on every date."""
     labelled = reviews.where(F.col("label").isin(NEGATIVE_LABEL, POSITIVE_LABEL) & F.col("review").isNotNull())
     is_correct = F.col("prediction") == index_label(F.col("label"))
     outcomes = model.predict(labelled).select("review_id", "submitted_at", is_correct.alias("is_correct"))
     windows = (
-        _first_deliveries(outcomes, ["review_id"], "submitted_at", forget_after)
+        first_deliveries(outcomes, ["review_id"])
         .groupBy(F.window("submitted_at", f"{days} days", "1 day"))
         .agg(F.count("*").alias("n_reviews"), F.count_if("is_correct").alias("n_correct"))
     )
@@ -72,41 +59,16 @@ def rolling_accuracy(
 
 
 def start_hourly_monitor(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    model: SentimentModel,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    forget_after: str | None = None,
+    warehouse: Warehouse, requests: DataFrame, model: SentimentModel, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Keep the table ``hourly_predictions`` up to date."""
-    with session_settings(requests.sparkSession, _STATE_ON_DISK):
-        return [publish_totals(warehouse, HOURLY_TABLE, hourly_predictions(requests, model, forget_after), trigger)]
+    with state_on_disk(requests.sparkSession):
+        return [publish_totals(warehouse, HOURLY_TABLE, hourly_predictions(requests, model), trigger)]
 
 
 def start_accuracy_monitor(
-    warehouse: Warehouse,
-    reviews: DataFrame,
-    model: SentimentModel,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    forget_after: str | None = None,
+    warehouse: Warehouse, reviews: DataFrame, model: SentimentModel, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
     """Keep the table ``rolling_accuracy`` up to date."""
-    totals = rolling_accuracy(reviews, model, forget_after=forget_after)
-    with session_settings(reviews.sparkSession, _STATE_ON_DISK):
-        return [publish_totals(warehouse, ACCURACY_TABLE, totals, trigger)]
-
-
-def _first_deliveries(rows: DataFrame, ids: Sequence[str], event_time: str, forget_after: str | None) -> DataFrame:
-    """Drop repeated deliveries from a stream of narrow rows, in which equal ids mean equal rows."""
-
-    # A streaming ``dropDuplicates`` has no map-side step, so a storm of retries would all reach one
-    # task. No built-in can drop them earlier on a stream; Arrow does it per batch of rows.
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-    thinned = rows.mapInArrow(distinct_per_batch, rows.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(list(ids))
-    return thinned.withWatermark(event_time, forget_after).dropDuplicatesWithinWatermark(list(ids))
+    with state_on_disk(reviews.sparkSession):
+        return [publish_totals(warehouse, ACCURACY_TABLE, rolling_accuracy(reviews, model), trigger)]

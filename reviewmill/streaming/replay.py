@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewmill.runtime import session_settings, spread
-from reviewmill.sources.storage import FileStore, join
+from reviewmill.runtime import session_settings
+from reviewmill.sources.storage import join
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming.sinks import run_to_end
 from reviewmill.streaming.sources import listing_settings, watch_parquet, watch_uploads
@@ -34,24 +34,28 @@ def replay_table(warehouse: Warehouse, rows: DataFrame, job: StreamJob, deliveri
 
 
 def replay_uploads(warehouse: Warehouse, uploads: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Deliver ``split_name, content`` rows to the job as one CSV file each."""
+    """Deliver ``split_name, content`` rows to the job as one CSV file each.
+
+    Spark's text writer ends each file with a line end. CRLF is the one that can change no record: a lone LF would
+    turn a final CR, which belongs to the last field, into a line end.
+    """
 
     def stage(folder: str) -> None:
         files = _dealt(uploads, deliveries).select("delivery", "split_name", "content")
-        files.write.partitionBy("delivery", "split_name").option("maxRecordsPerFile", 1).text(folder)
+        files.write.partitionBy("delivery", "split_name").option("maxRecordsPerFile", 1).text(folder, lineSep="\r\n")
 
     with session_settings(warehouse.spark, listing_settings(warehouse.spark)):
         _replay(warehouse, stage, lambda inbox: watch_uploads(warehouse.spark, inbox), job)
 
 
 def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
-    return spread(rows).withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
+    return rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
 
 
 def _replay(
     warehouse: Warehouse, stage: Callable[[str], None], watch: Callable[[str], DataFrame], job: StreamJob
 ) -> None:
-    files = FileStore(warehouse.spark, warehouse.location)
+    files = warehouse.files
     inbox = warehouse.folder("inbox")
     files.make_folder(inbox)
     stream = watch(inbox)

@@ -1,23 +1,27 @@
-"""Three ways to keep a warehouse table current from a stream, each safe to restart."""
+"""Ways to keep warehouse tables current from a stream, each safe to restart."""
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reviewmill.runtime import is_local, session_settings
+from reviewmill.runtime import cached, run_together
 from reviewmill.sources.storage import join
 from reviewmill.sources.warehouse import Warehouse
+from reviewmill.streaming.state import state_partitions
 
 Trigger = Mapping[str, bool | str]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 POLL_SECONDS = 1
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A running total keeps this many of the folders that it wrote, so that a reader can finish an older one.
+KEPT_VERSIONS = 4
 
 
 def append_to_table(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> StreamingQuery:
@@ -26,14 +30,41 @@ def append_to_table(warehouse: Warehouse, table: str, rows: DataFrame, trigger:
     return _writer(warehouse, table, rows, trigger).format(warehouse.file_format).start(folder)
 
 
+def append_to_tables(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    route: Callable[[DataFrame], Mapping[str, DataFrame]],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Compute each batch once, and append its parts exactly once to the tables that ``route`` names."""
+    for table, part in route(rows).items():
+        warehouse.create_if_missing(table, part.schema)
+    stream_id = _stream_id(warehouse, name)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            batch.count()
+            appends = [partial(warehouse.append_once, *part, f"{stream_id}_{batch_id}") for part in route(batch).items()]
+            run_together(batch.sparkSession, appends)
+
+    return _writer(warehouse, name, rows, trigger).foreachBatch(append).start()
+
+
 def publish_totals(warehouse: Warehouse, table: str, totals: DataFrame, trigger: Trigger) -> StreamingQuery:
-    """Replace the table by a running aggregate after each batch. It must be small: a row per hour or day."""
+    """Replace the table by a running aggregate after each batch. It must be small: a row per hour or day.
+
+    Of the folders that this run of the query writes, only the newest ``KEPT_VERSIONS`` stay.
+    """
     warehouse.create_if_missing(table, totals.schema)
+    removers = deque()
 
     def publish(current: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(table, current.repartition(1))
+        removers.append(warehouse.replace(table, current.repartition(1)))
+        if len(removers) > KEPT_VERSIONS:
+            removers.popleft()()
 
-    with session_settings(totals.sparkSession, {_SHUFFLE_PARTITIONS: str(_state_partitions(totals.sparkSession))}):
+    with state_partitions(totals.sparkSession):
         return _writer(warehouse, table, totals, trigger).outputMode("complete").foreachBatch(publish).start()
 
 
@@ -58,10 +89,12 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """Each one costs a commit per batch for the life of the checkpoint, so one machine gets one per core."""
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+def _stream_id(warehouse: Warehouse, name: str) -> str:
+    """An id that lasts as long as the checkpoint, since a new checkpoint numbers its batches from 0 again."""
+    folder = join(warehouse.folder("checkpoints"), name, "stream_id")
+    if not warehouse.files.names_in(folder):
+        warehouse.files.make_folder(join(folder, uuid.uuid4().hex))
+    return warehouse.files.names_in(folder)[0]
 
 
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> DataStreamWriter:

@@ -13,9 +13,11 @@ import pytest
 
 from reviewmill.plans.chain import raw_sources
 from reviewmill.plans.layers import refresh_layers
+from reviewmill.plans.uploads import load_uploads
 from reviewmill.sources.inputs import SCHEMAS, Inputs
 from reviewmill.sources.warehouse import Warehouse
-from reviewmill.streaming import ingest, monitors, scoring
+from reviewmill.streaming import ingest, monitors, scoring, sinks
+from reviewmill.streaming.replay import replay_table, replay_uploads
 from reviewmill.streaming.sinks import run_to_end
 from reviewmill.streaming.sources import watch_parquet, watch_uploads
 from tests.support.datasets import START, request_body
@@ -29,6 +31,14 @@ def model(spark, odd_folder):
     return Inputs(spark, odd_folder).model_in_service()
 
 
+def crash_before_commit(warehouse: Warehouse) -> None:
+    """Leave the checkpoints as a crash does after the sinks have written the last batch."""
+    for commits in Path(urlparse(warehouse.folder("checkpoints")).path).glob("*/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 class Feed:
     """A watched folder with one job on it."""
 
@@ -42,17 +52,10 @@ class Feed:
     def run(self) -> None:
         run_to_end(self.job(self.warehouse, watch_parquet(self.warehouse.spark, self.folder, self.schema)))
 
-    def crash_before_commit(self) -> None:
-        """Leave the checkpoints as a crash does after the sinks have written the last batch."""
-        for commits in Path(urlparse(self.warehouse.folder("checkpoints")).path).glob("*/commits"):
-            last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
-
     def deliver_with_a_crash(self, first, second) -> None:
         self.deliver(first)
         self.deliver(second)
-        self.crash_before_commit()
+        crash_before_commit(self.warehouse)
         self.run()
 
 
@@ -98,15 +101,14 @@ def test_hourly_counts_take_a_request_a_year_late_once(spark, warehouse, tmp_pat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize(("forget_after", "n_reviews"), [(None, 2), ("30 days", 1)])
-def test_a_very_late_review_counts_unless_the_monitor_may_forget(warehouse, tmp_path, model, forget_after, n_reviews):
-    job = partial(monitors.start_accuracy_monitor, model=model, forget_after=forget_after)
+def test_a_very_late_review_counts(warehouse, tmp_path, model):
+    job = partial(monitors.start_accuracy_monitor, model=model)
     feed = Feed(warehouse, tmp_path, "new_reviews", job)
     feed.deliver([GOOD, BAD])
     feed.deliver([GOOD, BAD, LATE])
     windows = {row.window_start: row[1:] for row in warehouse.read(monitors.ACCURACY_TABLE).collect()}
     assert len(windows) == 14
-    assert windows[(START - timedelta(days=6)).date()] == (n_reviews, n_reviews, 1.0)
+    assert windows[(START - timedelta(days=6)).date()] == (2, 2, 1.0)
     assert windows[(START + YEAR).date()] == (1, 0, 0.0)
 
 
@@ -119,13 +121,16 @@ def test_landed_files_are_loaded_once_and_feed_the_layers(spark, warehouse, tmp_
         os.utime(path, (modified, modified))
 
     def catch_up() -> None:
-        run_to_end(ingest.start_upload_intake(warehouse, watch_uploads(spark, str(tmp_path))))
+        (query,) = ingest.start_upload_intake(warehouse, watch_uploads(spark, str(tmp_path)))
+        run_to_end([query])
 
     land("train/monday.csv", 'Review,Label\r\n"two\r\nlines",2\r\nbad,two\r\n')
     catch_up()
     land("train/old copy.csv", "Label,Review\n1,restored from a backup\n", age=YEAR)
     land("test/wrong.csv", "text,stars\nfine,5\n")
     catch_up()
+    crash_before_commit(warehouse)
+    catch_up()
     loaded, rejects = warehouse.read("raw_train"), warehouse.read("upload_rejects")
     assert bag(loaded, "review", "label") == Counter([("two\r\nlines", 2), ("restored from a backup", 1)])
     assert bag(rejects, "split_name", "reason") == Counter([("train", "bad_label"), ("test", "bad_header")])
@@ -135,6 +140,48 @@ def test_landed_files_are_loaded_once_and_feed_the_layers(spark, warehouse, tmp_
     assert set(bag(another_session.read("gold_train"), "review")) == {("two lines",), ("restored from a backup",)}
 
 
+def test_stream_and_batch_agree_on_a_file_that_ends_in_a_carriage_return(spark, warehouse):
+    contents = ["Review,Label\nfoo,1\r", "Label,Review\n1,foo\r", "Label,Review\r\n2,bar\r\n"]
+    uploads = frame(spark, [(i, "train", START, text) for i, text in enumerate(contents)], SCHEMAS["review_uploads"])
+    in_batch = Warehouse.fresh(spark, "batch")
+    load_uploads(in_batch, uploads)
+    replay_uploads(warehouse, uploads, ingest.start_upload_intake, deliveries=1)
+    for loaded in (in_batch, warehouse):
+        assert bag(loaded.read("raw_train"), "review", "label") == Counter([("foo\r", 1), ("bar", 2)])
+        assert bag(loaded.read("upload_rejects"), "rejected") == Counter([("foo,1\r",)])
+
+
+def test_a_replay_delivers_each_row_once_in_several_batches_with_a_restart_between(spark, warehouse):
+    starts, batches = [], []
+
+    def job(warehouse: Warehouse, rows):
+        starts.append(len(batches))
+        return [sinks.merge_batches(warehouse, "seen", rows, lambda b: batches.append(bag(b)), sinks.UNTIL_CAUGHT_UP)]
+
+    replay_table(warehouse, spark.range(0, 30, numPartitions=2), job)
+    assert starts == [0, 1, 2] and all(batches)
+    assert sum(batches, Counter()) == bag(spark.range(30))
+
+
+def test_a_running_total_leaves_a_bounded_number_of_folders(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "KEPT_VERSIONS", 2)
+    spark.range(0, 5, numPartitions=5).write.parquet(str(tmp_path / "numbers"))
+    totals = watch_parquet(spark, str(tmp_path / "numbers"), "id bigint", max_batch_bytes=1).groupBy().count()
+    query = sinks.publish_totals(warehouse, "totals", totals, sinks.UNTIL_CAUGHT_UP)
+    run_to_end([query])
+    assert query.lastProgress.batchId == 4 and warehouse.read("totals").collect() == [(5,)]
+    # The empty table that was made before the first batch, and the version before the current one.
+    assert [spark.read.parquet(path).collect() for path in warehouse.superseded("totals")] == [[], [(4,)]]
+
+
+def test_the_gold_stream_keeps_digests_in_its_state_and_never_reads_its_table(spark, warehouse, tmp_path):
+    frame(spark, [GOOD, BAD, LATE], SCHEMAS["new_reviews"]).write.parquet(str(tmp_path / "reviews"))
+    (query,) = ingest.start_gold_intake(warehouse, watch_parquet(spark, str(tmp_path / "reviews"), SCHEMAS["new_reviews"]))
+    run_to_end([query])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert query._jsq.explainInternal(False).count("FileScan") == 1
+
+
 def test_a_stream_refuses_a_table_that_a_batch_job_wrote(spark, warehouse, tmp_path):
     warehouse.replace(ingest.BRONZE_TABLE, spark.range(1))
     with pytest.raises(ValueError, match="table of its own"):
