@@ -10,16 +10,18 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, SPLITS, TrainingParams
+from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, LAYERS, SPLITS, TrainingParams
 from reviewmill.plans import scoring
 from reviewmill.plans.chain import STAGES, registry_of, run_chain
-from reviewmill.plans.layers import LAYERS, describe_layers, layer_table, merge_into_gold, refresh_layers, report_layers
+from reviewmill.plans.layers import describe_layers, refresh_layers, report_layers
+from reviewmill.plans.merges import merge_into_gold
 from reviewmill.plans.runs import run_history
 from reviewmill.plans.uploads import load_csv_files
 from reviewmill.queries import evaluation, features, layers, profiles, serving, streams, training, uploads
-from reviewmill.runtime import build_session, report, session_settings
+from reviewmill.runtime import build_session, log, report, session_settings, show_all
 from reviewmill.sources.csv_files import read_uploads
 from reviewmill.sources.inputs import SCHEMAS
+from reviewmill.sources.spark_models import export_model
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming import ingest, monitors
 from reviewmill.streaming import scoring as live_scoring
@@ -46,23 +48,23 @@ STREAMS = {
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the raw tables by large CSV exports, failing on a wrong header or a bad record."""
+    """Replace the raw tables by large CSV exports, and set bad files and records aside in export_rejects."""
     paths = {split: getattr(args, split) for split in SPLITS}
-    load_csv_files(_warehouse(spark, args), paths, label_first=args.label_first, multiline=not args.single_line)
+    load_csv_files(_warehouse(spark, args), paths)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from two raw tables of any namespace, and list the result."""
     warehouse, sources = _warehouse(spark, args), {split: getattr(args, split) for split in SPLITS}
-    refresh_layers(warehouse, sources, run_id=args.run_id)
+    refresh_layers(warehouse, sources, run_id=args.run_id, take_over=args.take_over)
     report_layers(warehouse, LAYERS)
     report(spark, {"tables": describe_layers(warehouse, sources)})
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the unseen pairs in Parquet files of review, label to a gold table, which the first merge creates."""
+    """Add the unseen pairs in Parquet files of review, label to a gold table. Later refreshes keep them."""
     rows = spark.read.parquet(args.source)
-    merge_into_gold(_warehouse(spark, args), layer_table("gold", args.split), rows, args.split)
+    merge_into_gold(_warehouse(spark, args), rows, args.split)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,8 +82,21 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def runs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the latest training runs with their parameters and test metrics."""
-    report(spark, {"runs": run_history(_warehouse(spark, args)).orderBy("logged_at", ascending=False)})
+    """Show all training runs, the latest first, with their parameters and test metrics."""
+    show_all("runs", run_history(_warehouse(spark, args)).orderBy("logged_at", ascending=False))
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that a table no longer uses, oldest first, for a retention job to remove."""
+    folders = _warehouse(spark, args).superseded(args.table)
+    for folder in folders[: max(0, len(folders) - args.keep)]:
+        print(folder)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a registered model as an MLlib pipeline that Spark can load without this library."""
+    version = registry_of(_warehouse(spark, args), args.model).load(args.version)
+    log.info("exported to %s", export_model(spark, version, args.target, args.model))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +130,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        report(spark, {args.name: result})
+        show_all(args.name, result)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -133,13 +148,12 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(load)
     for split in SPLITS:
         options.add_argument(f"--{split}", required=True, metavar="PATH", help=f"CSV file or folder of {split} rows")
-    options.add_argument("--label-first", action="store_true", help="the header is Label,Review")
-    options.add_argument("--single-line", action="store_true", help="no text has a line break, so files can be split")
 
     options = command(refresh)
     for split in SPLITS:
         options.add_argument(f"--{split}", required=True, metavar="TABLE", help=f"qualified name of the {split} table")
     options.add_argument("--run-id", help="repeat it after a failure to keep the tables already written")
+    options.add_argument("--take-over", action="store_true", help="replace managed layer tables of other jobs")
 
     options = command(merge)
     options.add_argument("split", choices=SPLITS)
@@ -156,12 +170,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(runs)
 
-    for action in (score, serve, stream):
+    options = command(superseded)
+    options.add_argument("table")
+    options.add_argument("--keep", type=int, default=1, help="how many of the newest of them to leave out")
+
+    for action in (score, serve, stream, export):
         options = command(action)
         if action is stream:
             options.add_argument("job", choices=STREAMS)
             options.add_argument("--every", metavar="INTERVAL", help='time between batches, such as "1 minute"')
-        options.add_argument("source", help="file or folder to read")
+        if action is export:
+            options.add_argument("target", help="folder below which the model is stored by name and version")
+        else:
+            options.add_argument("source", help="file or folder to read")
         options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the registered model")
         options.add_argument("--version", type=int, help="model version; by default the one in service")
 

@@ -20,6 +20,9 @@ THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 # Confusion cells by (true class, predicted class).
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
+# Margins are ranked in ranges of this fraction of 1 near zero, which widen in proportion further out.
+_RANGES_PER_UNIT = 512
+
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Rows per true and predicted class. Empty cells are absent."""
@@ -71,10 +74,12 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The area is the share of positive-negative pairs whose positive has the higher margin, with ties
     counting half; it is null if a class is missing. No pairs are formed and nothing is sorted in one
     place: rows are counted per distinct margin, which also collapses any flood of equal texts, the
-    margins are cut into ranges that are ranked in parallel, and one summary per range is combined.
+    margins are cut into fixed narrow ranges that are ranked in parallel, and one summary per range is
+    combined.
     """
     per_margin = _count_cells(scored, [*by, "margin"]).withColumns({"pos": _n_positive(), "neg": _n_negative()})
-    ranged = per_margin.repartitionByRange(*by, "margin").withColumn("part", F.spark_partition_id())
+    margin = F.col("margin")
+    ranged = per_margin.withColumn("part", F.floor(F.signum(margin) * F.log1p(F.abs(margin)) * _RANGES_PER_UNIT))
     neg_up_to = F.sum("neg").over(Window.partitionBy(*by, "part").orderBy("margin"))
     per_range = (
         ranged.withColumn("wins", F.col("pos") * (neg_up_to - F.col("neg") / 2))
@@ -149,6 +154,15 @@ def error_sample(scored: DataFrame, n: int = SAMPLE_ROWS, order_by: Sequence[str
     return prediction_sample(misclassified(scored), n, order_by)
 
 
+def prediction_and_error_samples(scored: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
+    """Both samples, marked by ``sample_kind``, from one pass. Each task passes on at most ``n`` rows of each."""
+    is_error = F.col("prediction") != F.col("label_idx")
+    kinds = F.when(is_error, F.lit(["predictions", "errors"])).otherwise(F.lit(["predictions"]))
+    rows = scored.select(F.explode(kinds).alias("sample_kind"), "review", "label_idx", "prediction", "probability")
+    number = F.row_number().over(Window.partitionBy("sample_kind").orderBy(F.hash("review", "label_idx")))
+    return rows.withColumn("number", number).where(F.col("number") <= n).drop("number")
+
+
 def _count_cells(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(
         *(

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewmill.operators import metrics
-from reviewmill.operators.layers import select_training, stack
+from reviewmill.operators.layers import select_training
 from reviewmill.plans.runs import METRIC_COLUMNS, PARAM_COLUMNS, log_registered_versions, run_history
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.warehouse import Warehouse
@@ -61,9 +60,7 @@ def misclassified_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_and_error_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Ten predictions and ten errors to read."""
-    scored = _scored(spark, folder)
-    samples = {"predictions": metrics.prediction_sample(scored), "errors": metrics.error_sample(scored)}
-    return stack([rows.select(F.lit(kind).alias("sample_kind"), "*") for kind, rows in samples.items()])
+    return metrics.prediction_and_error_samples(_scored(spark, folder))
 
 
 def run_history_append(spark: SparkSession, folder: str) -> DataFrame:

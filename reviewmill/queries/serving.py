@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewmill.config import DEFAULT_MODEL_NAME
 from reviewmill.operators import serving
 from reviewmill.plans import scoring
-from reviewmill.runtime import spread
 from reviewmill.sources.inputs import Inputs
+from reviewmill.sources.spark_models import export_model
+from reviewmill.sources.storage import new_folder
 from reviewmill.sources.warehouse import Warehouse
 
 
@@ -19,6 +24,17 @@ def score_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(scoring.SCORES_TABLE)
 
 
+def export_model_for_spark(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the model in service, and score the new reviews that have a text as a job with Spark alone would."""
+    inputs = Inputs(spark, folder)
+    path = export_model(spark, inputs.registry().load(), new_folder(spark, "exported"), DEFAULT_MODEL_NAME)
+
+    scored = PipelineModel.load(path).transform(inputs.table("new_reviews").where(F.col("review").isNotNull()))
+    version = F.lit(int(path.rpartition("/")[2])).cast("bigint").alias("model_version")
+    margin = vector_to_array("rawPrediction")[1].alias("margin")
+    return scored.select("review_id", version, margin, "prediction").dropDuplicates(["review_id"])
+
+
 def serve_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Store one JSON response per logged request, null for an invalid one, and return the stored table."""
     inputs = Inputs(spark, folder)
@@ -39,19 +55,19 @@ def invalid_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, records and faults per UTC day."""
-    return serving.request_health(spread(Inputs(spark, folder).table("scoring_requests")))
+    return serving.request_health(Inputs(spark, folder).table("scoring_requests"))
 
 
 def product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted sentiment of the new reviews per product."""
     inputs = Inputs(spark, folder)
-    return serving.product_sentiment(spread(inputs.table("new_reviews")), inputs.model_in_service())
+    return serving.product_sentiment(inputs.table("new_reviews"), inputs.model_in_service())
 
 
 def raw_vs_cleaned_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """What it costs that the model is trained on cleaned text but is given raw text."""
     inputs = Inputs(spark, folder)
-    return serving.cleaning_effect(spread(inputs.table("new_reviews")), inputs.model_in_service())
+    return serving.cleaning_effect(inputs.table("new_reviews"), inputs.model_in_service())
 
 
 def version_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ _WITH_TEXT = f"SELECT * FROM ({NEW_REVIEWS}) WHERE review IS NOT NULL"
 
 SCORE_NEW_REVIEWS = f"SELECT review_id, model_version, margin, probability, prediction FROM ({scored(NEW_REVIEWS)})"
 
+EXPORT_MODEL_FOR_SPARK = f"SELECT review_id, model_version, margin, prediction FROM ({scored(_WITH_TEXT)})"
+
 SERVE_REQUESTS = f"""
     WITH answers AS (
         SELECT request_id, string_agg(coalesce(prediction::VARCHAR, 'null'), ',' ORDER BY record_pos) AS entries

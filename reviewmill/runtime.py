@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -20,13 +20,9 @@ from pyspark.sql.types import StructType
 log = logging.getLogger("reviewmill")
 
 MAX_CONCURRENT_ACTIONS = 8
-REPORT_ROWS = 50
+PAGE_ROWS = 50
 REPORT_CELL_WIDTH = 60
 
-# A task reads whole Parquet row groups, which grow to this size. Below the second size a task is not worth starting.
-ROW_GROUP_BYTES = 128 * 2**20
-MIN_TASK_BYTES = 256 * 2**10
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -118,18 +114,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores, ahead of work that is heavy per row, such as parsing or scoring.
-
-    A table with less than a row group per core would leave cores idle, and costs little to shuffle.
-    Any larger table, or one of unknown size, stays as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
-
-
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
 ) -> list[Any]:
@@ -148,13 +132,20 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 
 def report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, list[Row]]:
-    """Compute small titled tables, log them at INFO level and return the rows that were shown."""
-    results = run_together(spark, [partial(table.take, REPORT_ROWS) for table in tables.values()])
+    """Compute titled aggregates and samples, log them at INFO level and return all their rows."""
+    results = run_together(spark, [table.collect for table in tables.values()])
     for (title, table), rows in zip(tables.items(), results):
         log.info("%s\n%s", title, _as_text(table.columns, rows))
     return dict(zip(tables, results))
 
 
+def show_all(title: str, table: DataFrame) -> None:
+    """Log every row of a table of any size, page by page, holding one partition at a time."""
+    log.info("%s", title)
+    for page in batched(table.toLocalIterator(), PAGE_ROWS):
+        log.info("%s", _as_text(table.columns, page))
+
+
 def _as_text(columns: Sequence[str], rows: Sequence[Row]) -> str:
     lines = [list(columns)] + [[_cell(value) for value in row] for row in rows]
     widths = [max(map(len, cells)) for cells in zip(*lines)]

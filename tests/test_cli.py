@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from reviewmill.cli import QUERIES, main
 from reviewmill.plans.chain import registry_of
@@ -51,9 +52,13 @@ def test_from_uploaded_files_to_answers(spark, warehouse, command, csv_folder, t
     command("score", tmp_path / "reviews")
     assert bag(warehouse.read("review_scores"), "review_id", "model_version", "prediction") == {(5, 1, 1.0): 1}
 
+    command("export", tmp_path / "exported")
+    exported = PipelineModel.load(str(tmp_path / "exported" / "sentiment" / "1"))
+    assert exported.transform(spark.read.parquet(str(tmp_path / "reviews"))).first().prediction == 1.0
+
 
 def test_exports_are_loaded_and_single_stages_run_alone(warehouse, command, csv_folder):
-    command("load", "--train", csv_folder / "train", "--test", csv_folder / "test", "--single-line")
+    command("load", "--train", csv_folder / "train", "--test", csv_folder / "test")
     command("run", "--stages", "bronze")
     assert warehouse.exists("bronze_test") and not warehouse.exists("silver_test")
     command("refresh", "--train", warehouse.qualified("raw_test"), "--test", warehouse.qualified("raw_train"))
@@ -77,6 +82,20 @@ def test_a_stage_says_what_it_is_missing(command):
         command("run")
 
 
+def test_superseded_folders_are_printed_but_for_the_newest(spark, warehouse, command, capsys):
+    for size in range(4):
+        warehouse.replace("numbers", spark.range(size))
+    command("superseded", "numbers")
+    assert capsys.readouterr().out.split() == warehouse.superseded("numbers")[:2]
+
+
+def test_a_query_shows_its_whole_result(spark, odd_folder, caplog):
+    with caplog.at_level(logging.INFO, logger="reviewmill"):
+        main(["query", "dedup_exact_pairs", odd_folder])
+    shown = [line for line in caplog.text.splitlines() if line.startswith(("train ", "test "))]
+    assert len(shown) == QUERIES["dedup_exact_pairs"](spark, odd_folder).count() > 200
+
+
 def test_a_query_stores_its_whole_result(spark, odd_folder, tmp_path):
     main(["query", "dedup_exact_pairs", odd_folder, "--output", str(tmp_path / "pairs")])
     assert bag(spark.read.parquet(str(tmp_path / "pairs"))) == bag(QUERIES["dedup_exact_pairs"](spark, odd_folder))

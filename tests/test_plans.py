@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmill import runtime
 from reviewmill.operators import layers, metrics, profiles, serving
-from reviewmill.plans.layers import merge_into_gold, store_gold
+from reviewmill.operators.merge import raw_pair_key, unseen
+from reviewmill.plans.layers import refresh_layers, store_gold
+from reviewmill.plans.merges import RAW_KEY, merge_into_gold, stored_keys
 from reviewmill.queries import evaluation, features, uploads
 from reviewmill.queries import profiles as profile_queries
 from reviewmill.queries import serving as serving_queries
-from reviewmill.runtime import session_settings, spread
+from reviewmill.runtime import session_settings
 from reviewmill.sources.inputs import Inputs
 from tests.support import datasets
 from tests.support.frames import frame, plan_of, shuffled_records
@@ -98,17 +99,30 @@ def test_a_flood_of_copies_collapses_before_any_shuffle(spark, inputs):
         assert 0 < max(shuffled_records(result)) <= tasks
 
 
-def test_only_a_table_too_small_to_fill_the_cores_is_spread(spark, inputs, monkeypatch):
-    rows = inputs.raw("train")
-    assert spread(rows) is rows
-    monkeypatch.setattr(runtime, "MIN_TASK_BYTES", 1)
-    assert spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(runtime, "ROW_GROUP_BYTES", 1)
-    assert spread(rows) is rows
+def test_a_large_batch_goes_to_the_stored_keys_and_they_stay_where_they_are(spark, inputs, warehouse):
+    refresh_layers(warehouse, inputs.link_raw_splits(warehouse))
+    batch = inputs.raw("test").withColumn(RAW_KEY, raw_pair_key())
+    with stored_keys(warehouse, "train") as keys, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(unseen(batch, spark.table(keys.name), RAW_KEY, max_broadcast_keys=0))
+    assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan
+
+
+def test_margins_are_ranked_after_one_further_shuffle_and_without_sampling(inputs):
+    plan = plan_of(metrics.evaluate(inputs.model_in_service().predict(inputs.raw("test").withColumn("label_idx", F.lit(1)))))
+    assert plan.count("Exchange hashpartitioning") == 2 and "rangepartitioning" not in plan
+
+
+def test_both_samples_come_from_one_scan(spark, odd_folder):
+    plan = plan_of(evaluation.prediction_and_error_samples(spark, odd_folder))
+    assert plan.count("FileScan") == 1 and "WindowGroupLimit" in plan
+
+
+def test_repeated_deliveries_are_dropped_without_a_sort(inputs):
+    assert "Sort" not in plan_of(serving.distinct_texts(inputs.table("new_reviews")))
 
 
 def test_a_small_merge_adds_one_file_however_many_shuffle_partitions_there_are(spark, warehouse):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         for seed in (1, 2):
-            merge_into_gold(warehouse, "gold_train", frame(spark, datasets.reviews(100, seed)), "train")
-    assert len(warehouse.read("gold_train").inputFiles()) == 2
+            merge_into_gold(warehouse, frame(spark, datasets.reviews(100, seed)), "train")
+    assert warehouse.read("gold_train").select(F.input_file_name()).distinct().count() == 2
