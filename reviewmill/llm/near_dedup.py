@@ -8,8 +8,10 @@ Every link is confirmed on the full shingle sets, without comparing all pairs in
 
 1. Documents with equal sets are linked at once and go on as one.
 2. Each member of a bucket is compared with its most typical member. That joins a family of any size in linear time.
-3. Members of a bucket that are still in different components are compared with each other, unless they share too
-   few shingles with other components to match anything. That rules out documents with only a passage in common.
+3. What still meets another component is dropped if it shares too few shingles with all other components to match
+   anything. That rules out documents with only a passage in common.
+4. The rest, mostly the outliers of families, are compared with all that they meet. That happens inside tasks, on
+   tiles of bounded size, and only links that join two components come out.
 """
 
 from __future__ import annotations
@@ -30,8 +32,13 @@ from reviewmill.sources.storage import lasting_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 
+# Shingles on each side of a tile.
+TILE_SHINGLES = 2**18
+
 _SET = ["fingerprint", "n_shingles"]
 
+Numbers = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -65,6 +72,7 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_SIMILARITY_PERCENT,
     banding: Banding = Banding(),
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Find the groups of documents that are linked, directly or through others, by similar texts.
 
@@ -91,7 +99,15 @@ def near_duplicates(
         )
         firsts = sets.where("copies > 1").select(*_SET, F.col("doc_id").alias("first"))
         copies = usable.join(firsts, _SET).select("doc_id", "first")
-        components = _components(documents, sets, copies, shingle_words, min_percent, store)
+        members = store(_with_shared_halves(sets))
+        full_sets = store(_full_sets(documents, members, shingle_words))
+        links = _confirmed(_pairs_with_leaders(members, min_percent), full_sets, min_percent).union(copies)
+        components = connected_components(store(links), store)
+
+        unsettled = _unsettled(_with_component(members, components), full_sets, min_percent, store)
+        further = store(_links_across(store(_cohorts(unsettled)), full_sets, min_percent, tile_shingles))
+        if not further.isEmpty():
+            components = connected_components(components.union(further), store)
         findings = sketches.select(*DOCUMENT_KEY, "n_shingles").dropDuplicates(list(DOCUMENT_KEY))
         findings = lasting_table(_with_component(findings, components))
     return attach(
@@ -119,19 +135,10 @@ def drop_near_duplicates(documents: DataFrame, **parameters: int | Banding) -> D
     return documents.where(F.col("doc_id").isNull()).unionByName(once)
 
 
-def _components(
-    documents: DataFrame, sets: DataFrame, copies: DataFrame, shingle_words: int, percent: int, store: Store
-) -> DataFrame:
-    members = store(_with_shared_halves(sets))
+def _full_sets(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     shingles = per_text(partial(_shingle_lists, shingle_words=shingle_words), "shingles array<bigint>")
     texts = documents.select("doc_id", "text").join(members, "doc_id", "left_semi")
-    full_sets = store(texts.select("doc_id", shingles(F.col("text"))["shingles"].alias("shingles")))
-
-    links = store(_confirmed(_pairs_with_leaders(members, percent), full_sets, percent).union(copies))
-    components = connected_components(links, store)
-    pairs = _pairs_across_components(_with_component(members, components), full_sets, percent, store)
-    further = store(_confirmed(pairs, full_sets, percent))
-    return components if further.isEmpty() else connected_components(components.union(further), store)
+    return texts.select("doc_id", shingles(F.col("text"))["shingles"].alias("shingles"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -154,7 +161,7 @@ def _buckets(members: DataFrame, *columns: str) -> DataFrame:
     return pairs.select(*columns, F.xxhash64("half", "col").alias("bucket"))
 
 
-def _can_match(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
+def _can_match(overlap: Numbers, size: Numbers, other_size: Numbers, percent: int) -> Numbers:
     """Whether two sets with this overlap reach the similarity."""
     return overlap * (100 + percent) >= (size + other_size) * percent
 
@@ -170,38 +177,88 @@ def _pairs_with_leaders(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select("doc_id", F.col("leader.doc_id").alias("other_id")).distinct()
 
 
-def _pairs_across_components(members: DataFrame, full_sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and might be similar."""
-    members = store(members)
-    buckets = _buckets(members, "doc_id", "component")
-    mixed = buckets.join(_in_several_components(buckets, "bucket"), "bucket", "left_semi")
-    unsettled = store(members.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi"))
+def _unsettled(members: DataFrame, full_sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The members that may share a bucket with another component, and have enough shingles that others have."""
+    halves = members.select("doc_id", "n_shingles", "component", F.explode("halves").alias("half"))
+    mixed = _in_several_components(halves, "half").groupBy("doc_id", "n_shingles", "component")
+    meeting = store(mixed.agg(F.collect_set("half").alias("halves")).where(F.size("halves") >= 2))
 
-    # A document's overlap with one of another component is at most the number of its shingles that any of them has.
-    shingles = full_sets.join(unsettled.select("doc_id", "component").distinct(), "doc_id")
+    shingles = full_sets.join(meeting.select("doc_id", "component"), "doc_id")
     shingles = shingles.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    foreign = shingles.join(_in_several_components(shingles, "shingle"), "shingle", "left_semi")
-    bounded = unsettled.join(foreign.groupBy("doc_id").agg(F.count("*").alias("bound")), "doc_id")
-    bounded = store(bounded.where(F.col("bound") * 100 >= F.col("n_shingles") * percent))
-
-    # Members of a bucket's largest component need not look for partners: the others find them.
-    buckets = _buckets(bounded, "doc_id", "n_shingles", "component", "bound")
-    largest = buckets.groupBy("bucket").agg(F.mode("component", deterministic=True).alias("largest"))
-    probes = buckets.join(largest, "bucket").where(F.col("component") != F.col("largest"))
-    overlap = F.least("a.bound", "b.bound", "a.n_shingles", "b.n_shingles")
-    pairs = probes.alias("a").join(
-        buckets.alias("b"),
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & ((F.col("b.component") < F.col("a.component")) | (F.col("b.component") == F.col("a.largest")))
-        & _can_match(overlap, F.col("a.n_shingles"), F.col("b.n_shingles"), percent),
-    )
-    ids = "a.doc_id", "b.doc_id"
-    return pairs.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other_id")).distinct()
+    foreign = _in_several_components(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("foreign"))
+    return store(meeting.join(foreign, "doc_id").where(F.col("foreign") * 100 >= F.col("n_shingles") * percent))
 
 
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key also occurs in another component."""
+    several = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("several")).where("several")
+    return rows.join(several, key, "left_semi")
+
+
+def _cohorts(unsettled: DataFrame) -> DataFrame:
+    """Each member with every ``cohort`` it is in: the largest component under one of its half keys.
+
+    Two members that share a bucket share a cohort, and however many buckets a family has, it has few cohorts.
+    """
+    halves = unsettled.select("doc_id", "n_shingles", "component", F.explode("halves").alias("half"))
     several = (F.min("component") != F.max("component")).alias("several")
-    return rows.groupBy(key).agg(several).where("several").select(key)
+    largest = halves.groupBy("half").agg(F.mode("component", deterministic=True).alias("cohort"), several)
+    return halves.join(largest.where("several"), "half").select("doc_id", "n_shingles", "component", "cohort").distinct()
+
+
+def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """Links between the components of each cohort. Those outside its largest probe all the others, tile by tile."""
+    is_outsider = F.col("component") != F.col("cohort")
+
+    def blocks(shingles: Column) -> Column:
+        return F.floor(F.sum(shingles) / tile_shingles).cast("int") + 1
+
+    def own(count: str) -> Column:
+        return F.pmod(F.hash("doc_id"), count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    size = F.col("n_shingles")
+    grids = cohorts.groupBy("cohort").agg(blocks(F.when(is_outsider, size)).alias("rows"), blocks(size).alias("columns"))
+    members = cohorts.join(grids, "cohort").join(full_sets, "doc_id")
+    sides = members.withColumn("probes", F.explode(F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([False]))))
+    probes = F.col("probes")
+    sides = sides.withColumn("across", F.when(probes, F.col("columns")).otherwise(F.col("rows")))
+    tiles = sides.withColumn("other", every("across")).select(
+        "cohort",
+        F.when(probes, own("rows")).otherwise(F.col("other")).alias("row"),
+        F.when(probes, F.col("other")).otherwise(own("columns")).alias("column"),
+        "probes",
+        "component",
+        "shingles",
+    )
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, percent)
+
+    return tiles.groupBy("cohort", "row", "column").applyInArrow(link, "a bigint, b bigint")
+
+
+def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Compare each probe with all other rows. A link is given only if those before it do not imply it."""
+    sets = tile["shingles"].combine_chunks()
+    codes, sizes = sets.flatten().dictionary_encode().indices.to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+    starts, is_probe, labels = np.cumsum(sizes) - sizes, tile["probes"].to_numpy(), tile["component"].to_numpy().copy()
+    partners, partner_codes = np.flatnonzero(~is_probe), codes[np.repeat(~is_probe, sizes)]
+    partner_starts = np.cumsum(sizes[partners]) - sizes[partners]
+
+    links = []
+    for probe in np.flatnonzero(is_probe):
+        if (labels[partners] != labels[probe]).any():
+            in_probe = np.zeros(len(codes), bool)
+            in_probe[codes[starts[probe] : starts[probe] + sizes[probe]]] = True
+            overlaps = np.add.reduceat(in_probe.take(partner_codes), partner_starts, dtype=np.int64)
+            similar = partners[_can_match(overlaps, sizes[probe], sizes[partners], percent)]
+            joined = np.setdiff1d(labels[similar], labels[probe])
+            links += [(labels[probe], other) for other in joined]
+            labels[np.isin(labels, joined)] = labels[probe]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:

@@ -40,14 +40,17 @@ def attach(documents: DataFrame, findings: DataFrame, added: Callable[[Column],
 
     ``added`` makes the new columns from a struct of the findings, which is null for a document without any.
     """
-    doc_id, text_hash, found = (unused_name(documents.columns, name) for name in (*DOCUMENT_KEY, "found"))
+    working = [unused_name(documents.columns, name) for name in (*DOCUMENT_KEY, "found", "own_hash")]
+    doc_id, text_hash, found, own_hash = working
     packed = findings.select(
         F.col("doc_id").alias(doc_id),
         F.col("text_hash").alias(text_hash),
         F.struct(*findings.drop(*DOCUMENT_KEY).columns).alias(found),
     )
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (_text_hash() == F.col(text_hash))
-    return documents.join(packed, same, "left").withColumns(added(F.col(found))).drop(doc_id, text_hash, found)
+    # Hashed ahead of the join, the text is shuffled only if the caller goes on to read it.
+    hashed = documents.withColumn(own_hash, _text_hash())
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
+    return hashed.join(packed, same, "left").withColumns(added(F.col(found))).drop(*working)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

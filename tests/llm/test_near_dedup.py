@@ -53,7 +53,8 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
     links = [(a, b) for a, b in combinations(ids, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     expected = smallest_reachable(ids, links)
     assert 30 < len(set(expected.values())) < len(ids) - 100
-    result = by_id(near_duplicates(documents(spark, list(enumerate(texts)))), "n_shingles", "component_id", "kept")
+    groups = near_duplicates(documents(spark, list(enumerate(texts))), tile_shingles=1000)
+    result = by_id(groups, "n_shingles", "component_id", "kept")
     assert result == {i: (len(sets[i]), expected[i], expected[i] == i) for i in ids}
 
 
