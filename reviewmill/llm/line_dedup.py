@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.llm.staging import DOCUMENT_KEY, Store, attach, keyed, staging
+from reviewmill.llm.staging import DOCUMENT_KEY, Store, attach, keyed, per_key, staging
 from reviewmill.sources.storage import lasting_table
 
 MIN_SIMILARITY_PERCENT = 80
@@ -184,7 +184,7 @@ def _similar_to_earlier(documents: DataFrame, sets: DataFrame, percent: int, sto
     tokens = store(_tokens_at(documents, suspects.select("place")))
 
     others = [name for name in suspects.columns if name not in ("token", "place")]
-    earliest = suspects.groupBy("token").agg(F.min(F.struct("place", *others)).alias("entry"))
+    earliest = per_key(suspects, "token", F.min(F.struct("place", *others)).alias("entry"))
     settled = store(_verified(suspects, earliest.select("token", "entry.*"), tokens, percent))
     still_open = suspects.join(settled, "place", "left_anti")
     return settled.unionByName(_verified(still_open, suspects, tokens, percent))

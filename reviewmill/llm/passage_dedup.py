@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.llm.spans import cut_spans
-from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, staging
+from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, per_key, staging
 from reviewmill.llm.words import Words, lists, per_text
 from reviewmill.sources.storage import lasting_table
 
@@ -59,7 +59,7 @@ def dedup_passages(
     ranked = keyed(documents.where(F.col("doc_id").isNotNull()), rank.alias("rank"), find(F.col("text")).alias("found"))
     with staging(documents.sparkSession) as store:
         units = store(ranked.select(*DOCUMENT_KEY, "rank", F.inline("found.units")))
-        repeated = units.groupBy("digest").count().where(F.col("count") > 1)
+        repeated = per_key(units, "digest", F.count("*").alias("units")).where("units > 1")
         removed = lasting_table(_later_occurrences(store(units.join(repeated, "digest", "left_semi"))))
 
     def added(found: Column) -> dict[str, Column]:
@@ -76,7 +76,7 @@ def dedup_passages(
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """For each document, the sorted ``spans`` of its units that are not the earliest of their digest."""
     order = F.struct(F.col("rank").isNull().alias("unranked"), "rank", *DOCUMENT_KEY, "start", "end")
-    earliest = units.groupBy("digest").agg(F.min(order).alias("kept"))
+    earliest = per_key(units, "digest", F.min(order).alias("kept"))
     elsewhere = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("text_hash") != F.col("kept.text_hash"))
     later = units.join(earliest, "digest").where(elsewhere | (F.col("start") >= F.col("kept.end")))
     span = F.struct("start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))

@@ -53,6 +53,16 @@ def attach(documents: DataFrame, findings: DataFrame, added: Callable[[Column],
     return hashed.join(packed, same, "left").withColumns(added(F.col(found))).drop(*working)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by an integer key, for a join back to rows of which one key may hold a large share.
+
+    Spark splits such a key across tasks only if both sides of the join come straight from a shuffle. Grouped by the
+    key itself, the aggregate would not: so it is grouped by the key's complement, and its few rows move once more.
+    """
+    groups = rows.groupBy(F.bitwise_not(key).alias("complement")).agg(*aggregates)
+    return groups.select(F.bitwise_not("complement").alias(key), *groups.columns[1:])
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing the struct once."""
     name = unused_name(rows.columns, "fields")
