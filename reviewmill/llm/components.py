@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.llm.staging import Store
+from reviewmill.llm.staging import Store, per_key
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -23,13 +23,13 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node on its smallest neighbour, if that is smaller than the node."""
-    smallest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("smallest"))
+    smallest = per_key(edges, "a", F.min("b").alias("smallest")).withColumnRenamed("a", "b")
     return edges.join(smallest, "b", "left").select("a", F.coalesce("smallest", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("smallest"))
+    smallest = per_key(edges, "a", F.min("b").alias("smallest"))
     moved = F.when(F.col("b") == F.col("smallest"), F.col("a")).otherwise(F.col("b"))
     return edges.join(smallest, "a").select(moved.alias("a"), F.col("smallest").alias("b")).distinct()
 

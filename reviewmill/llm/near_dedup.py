@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.llm.components import connected_components
-from reviewmill.llm.staging import DOCUMENT_KEY, Store, attach, keyed, staging, unused_name
+from reviewmill.llm.staging import DOCUMENT_KEY, Store, attach, keyed, per_key, staging, unused_name
 from reviewmill.llm.words import Words, lists, per_text, scramble
 from reviewmill.sources.storage import lasting_table
 
@@ -137,10 +137,15 @@ def drop_near_duplicates(documents: DataFrame, **parameters: int | Banding) -> D
 
 def _full_sets(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     shingles = per_text(partial(_shingle_lists, shingle_words=shingle_words), "shingles array<bigint>")
-    texts = documents.select("doc_id", "text").join(members, "doc_id", "left_semi")
+    texts = documents.select("doc_id", "text").join(_hashed(members), "doc_id", "left_semi")
     return texts.select("doc_id", shingles(F.col("text"))["shingles"].alias("shingles"))
 
 
+def _hashed(ids: DataFrame) -> DataFrame:
+    """Narrow rows that grow with the corpus, for a join with texts or sets: never broadcast, and those not sorted."""
+    return ids.hint("shuffle_hash")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
@@ -149,7 +154,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _with_shared_halves(sets: DataFrame) -> DataFrame:
     """The sets that have at least two half keys in common with other sets, with only those."""
     halves = sets.select("doc_id", "n_shingles", "copies", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
+    shared = per_key(halves, "half", F.count("*").alias("sets")).where("sets > 1")
     members = halves.join(shared, "half", "left_semi").groupBy("doc_id", "n_shingles", "copies")
     return members.agg(F.sort_array(F.collect_set("half")).alias("halves")).where(F.size("halves") >= 2)
 
@@ -170,7 +175,7 @@ def _pairs_with_leaders(members: DataFrame, percent: int) -> DataFrame:
     """Each member with the leader of each of its buckets: the one that shares most half keys, then most copies."""
     ranked = members.withColumn("rank", -F.shiftleft(F.size("halves").cast("bigint"), 40) - F.col("copies"))
     buckets = _buckets(ranked, "doc_id", "n_shingles", "rank")
-    leaders = buckets.groupBy("bucket").agg(F.min(F.struct("rank", "doc_id", "n_shingles")).alias("leader"))
+    leaders = per_key(buckets, "bucket", F.min(F.struct("rank", "doc_id", "n_shingles")).alias("leader"))
     sizes = F.col("n_shingles"), F.col("leader.n_shingles")
     pairs = buckets.join(leaders, "bucket").where(F.col("doc_id") != F.col("leader.doc_id"))
     pairs = pairs.where(_can_match(F.least(*sizes), *sizes, percent))
@@ -183,7 +188,7 @@ def _unsettled(members: DataFrame, full_sets: DataFrame, percent: int, store: St
     mixed = _in_several_components(halves, "half").groupBy("doc_id", "n_shingles", "component")
     meeting = store(mixed.agg(F.collect_set("half").alias("halves")).where(F.size("halves") >= 2))
 
-    shingles = full_sets.join(meeting.select("doc_id", "component"), "doc_id")
+    shingles = full_sets.join(_hashed(meeting.select("doc_id", "component")), "doc_id")
     shingles = shingles.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     foreign = _in_several_components(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("foreign"))
     return store(meeting.join(foreign, "doc_id").where(F.col("foreign") * 100 >= F.col("n_shingles") * percent))
@@ -191,8 +196,11 @@ def _unsettled(members: DataFrame, full_sets: DataFrame, percent: int, store: St
 
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key also occurs in another component."""
-    several = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("several")).where("several")
-    return rows.join(several, key, "left_semi")
+    return rows.join(per_key(rows, key, _several_components()).where("several"), key, "left_semi")
+
+
+def _several_components() -> Column:
+    return (F.min("component") != F.max("component")).alias("several")
 
 
 def _cohorts(unsettled: DataFrame) -> DataFrame:
@@ -201,9 +209,8 @@ def _cohorts(unsettled: DataFrame) -> DataFrame:
     Two members that share a bucket share a cohort, and however many buckets a family has, it has few cohorts.
     """
     halves = unsettled.select("doc_id", "n_shingles", "component", F.explode("halves").alias("half"))
-    several = (F.min("component") != F.max("component")).alias("several")
-    largest = halves.groupBy("half").agg(F.mode("component", deterministic=True).alias("cohort"), several)
-    return halves.join(largest.where("several"), "half").select("doc_id", "n_shingles", "component", "cohort").distinct()
+    largest = per_key(halves, "half", F.mode("component", deterministic=True).alias("cohort"), _several_components())
+    return halves.join(largest.where("several"), "half").drop("half", "several").distinct()
 
 
 def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
@@ -220,8 +227,8 @@ def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_s
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     size = F.col("n_shingles")
-    grids = cohorts.groupBy("cohort").agg(blocks(F.when(is_outsider, size)).alias("rows"), blocks(size).alias("columns"))
-    members = cohorts.join(grids, "cohort").join(full_sets, "doc_id")
+    grids = per_key(cohorts, "cohort", blocks(F.when(is_outsider, size)).alias("rows"), blocks(size).alias("columns"))
+    members = _hashed(cohorts.join(grids, "cohort")).join(full_sets, "doc_id")
     sides = members.withColumn("probes", F.explode(F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([False]))))
     probes = F.col("probes")
     sides = sides.withColumn("across", F.when(probes, F.col("columns")).otherwise(F.col("rows")))
