@@ -87,7 +87,9 @@ def plan_mix(
         }
     )
     with staging(documents.sparkSession) as store:
-        cells = store(lined_up.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("rows"), F.sum(size).alias("words")))
+        cells = store(
+            lined_up.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("rows"), F.sum(size).alias("words"))
+        )
         places = lasting_table(_places(cells, weights, budget_ratio, max_repeats)).toDF(cell, place)
 
     source_size, target = F.col(place)["source_size"], F.col(place)["target"]

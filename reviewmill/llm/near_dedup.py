@@ -250,7 +250,8 @@ def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_s
 def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Compare each probe with all other rows. A link is given only if those before it do not imply it."""
     sets = tile["shingles"].combine_chunks()
-    codes, sizes = sets.flatten().dictionary_encode().indices.to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+    codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
     starts, is_probe, labels = np.cumsum(sizes) - sizes, tile["probes"].to_numpy(), tile["component"].to_numpy().copy()
     partners, partner_codes = np.flatnonzero(~is_probe), codes[np.repeat(~is_probe, sizes)]
     partner_starts = np.cumsum(sizes[partners]) - sizes[partners]

@@ -58,7 +58,8 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher for better texts. Texts count whole, and a null is scored as the empty text."""
-        return per_text(lambda texts: {"score": sigmoid(self.margins(text_features(texts)))}, "score double")(text)["score"]
+        scored = per_text(lambda texts: {"score": sigmoid(self.margins(text_features(texts)))}, "score double")
+        return scored(text)["score"]
 
 
 def fit_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:

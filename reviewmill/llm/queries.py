@@ -124,7 +124,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         scaled = x.cast("double") * VECTOR_SCALE
         return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", rounded_down).alias("vector"))
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", rounded_down).alias("vector"))
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     found = PivotIndex.build(vectors).search(queries, NEIGHBOURS, skip_own_id=True)
     return found.withColumn("score", F.col("score").try_cast("bigint"))

@@ -72,7 +72,8 @@ class TextCnn:
 
     def inputs(self, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """For each word, the sum of its two embeddings and then its two fixed inputs."""
-        return np.hstack([self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0), evidence])
+        words, stems = (self.embeddings.take(column, axis=0) for column in rows.T)
+        return np.hstack([words + stems, evidence])
 
     def pool(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest activation over a text, at least 0, and the word at which it has that."""
@@ -88,7 +89,7 @@ class TextCnn:
 
 
 def windows(inputs: np.ndarray, count: int, width: int) -> np.ndarray:
-    """For the first ``count`` words, the inputs of ``width`` words from there in one row. Zeros follow the last word."""
+    """For the first ``count`` words, the inputs of ``width`` words from there in one row. Zeros follow the text."""
     padded = np.zeros((count + width - 1, inputs.shape[1]), np.float32)
     padded[: len(inputs)] = inputs
     return np.ndarray((count, width * inputs.shape[1]), np.float32, padded, strides=padded.strides).copy()

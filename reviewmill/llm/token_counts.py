@@ -81,7 +81,9 @@ class PieceAutomaton:
         entries = [line.split()[0] for line in file.read_bytes().splitlines() if line.strip()]
         if file.suffix == ".tiktoken":
             return cls.of(map(base64.b64decode, entries))
-        return cls.of(e.removeprefix(_CONTINUATION) if e.startswith(_CONTINUATION) else _WORD_START + e for e in entries)
+        return cls.of(
+            e.removeprefix(_CONTINUATION) if e.startswith(_CONTINUATION) else _WORD_START + e for e in entries
+        )
 
     def count(self, word: bytes) -> int:
         """The number of pieces of a word, or 0 if some part of it matches no piece."""

@@ -46,7 +46,9 @@ def url_tokens(url: Column) -> Column:
         runs = F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{mark}:"), run))
 
-    return F.array_distinct(F.concat(marked("host", url_host(url)), marked("path", url_path(url)), marked("query", query)))
+    return F.array_distinct(
+        F.concat(marked("host", url_host(url)), marked("path", url_path(url)), marked("query", query))
+    )
 
 
 def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
@@ -59,7 +61,9 @@ def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
         F.col("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
     )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    urls = _distinct_urls(pages).select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    urls = _distinct_urls(pages).select(
+        "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
+    )
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
     fitting = urls.withColumn("domain", F.explode(domains)).join(rules, "domain")
     rule = F.concat("domain", "prefix")
@@ -112,7 +116,9 @@ def mine_rules(
         candidates = members.groupBy("tokens").agg(F.min_by("token", F.struct("spread", "token")).alias("key"))
 
         measured = _satisfied(baskets, store(candidates)).groupBy("tokens", "key")
-        measured = measured.agg(F.sum("unwanted").alias("support"), (F.sum("unwanted") / F.sum("urls")).alias("confidence"))
+        measured = measured.agg(
+            F.sum("unwanted").alias("support"), (F.sum("unwanted") / F.sum("urls")).alias("confidence")
+        )
         rules = store(measured.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
         shorter = rules.select("tokens", F.explode("tokens").alias("token"))
         shorter = shorter.select("tokens", F.array_remove("tokens", F.col("token")).alias("shorter"))

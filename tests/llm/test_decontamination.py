@@ -49,7 +49,9 @@ def test_hits_equal_those_of_a_scan(spark, sizes):
         rows.append((doc_id, rng.choice([" ", ", ", "_\n"]).join(words)))
 
     found = find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK), **sizes)
-    result = by_id(found.withColumn("rest", text_without_hits()), "n_words", "n_hit", "item_ids", "contaminated", "spans", "rest")
+    result = by_id(
+        found.withColumn("rest", text_without_hits()), "n_words", "n_hit", "item_ids", "contaminated", "spans", "rest"
+    )
     for doc_id, text in rows:
         words, hit, item_ids = hits_by_scanning(text, items)
         *counts, spans, rest = result[doc_id]

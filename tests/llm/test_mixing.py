@@ -30,7 +30,9 @@ def test_targets_equal_repeated_resharing(spark, ratio):
     rng = random.Random(3)
     sizes = {f"s{number}": rng.choice([0, 10, 100, 1000, 5000]) for number in range(30)}
     weights = {source: rng.choice([0.0, 1.0, 2.0, 3.0]) for source in sizes}
-    sources = frame(spark, [(s, sizes[s], weights[s]) for s in sizes], "source string, source_size bigint, weight double")
+    sources = frame(
+        spark, [(s, sizes[s], weights[s]) for s in sizes], "source string, source_size bigint, weight double"
+    )
     targets = dict(source_targets(sources, ratio, 2).select("source", "target").collect())
     assert targets == pytest.approx(reshared(sizes, weights, ratio * sum(sizes.values()), 2))
 
@@ -51,7 +53,9 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
     by_source = defaultdict(list)
     for row in planned.collect():
         by_source[row.source].append(row)
-    assert sum(members[0].target for members in by_source.values()) == pytest.approx(0.75 * sum(len(r[1]) for r in rows))
+    assert sum(
+        members[0].target for members in by_source.values()
+    ) == pytest.approx(0.75 * sum(len(r[1]) for r in rows))
     for members in by_source.values():
         size, target = members[0].source_size, members[0].target
         assert size == sum(len(row.text.split()) for row in members)
@@ -61,7 +65,9 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
 
     again = plan_mix(corpus.repartition(7), cyclic_weights(corpus, (3, 1, 2)), stripes=4)
     assert bag(again) == bag(planned)
-    expected = Counter((row.doc_id, n + 1) for members in by_source.values() for row in members for n in range(row.copies))
+    expected = Counter(
+        (row.doc_id, n + 1) for members in by_source.values() for row in members for n in range(row.copies)
+    )
     assert bag(emit_copies(planned), "doc_id", "copy") == expected
 
 

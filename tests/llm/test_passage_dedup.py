@@ -12,7 +12,9 @@ from tests.support.frames import bag
 def test_lines_go_as_with_a_set_of_those_seen(spark):
     rng = random.Random(1)
     pool = [prose(rng, rng.randint(1, 8)) for _ in range(40)]
-    spellings = [str, lambda line: line.replace("w", "W"), lambda line: f" {line}\r", lambda line: line.replace(" ", "\t ")]
+    spellings = [
+        str, lambda line: line.replace("w", "W"), lambda line: f" {line}\r", lambda line: line.replace(" ", "\t ")
+    ]
     rows = [(i, "\n".join(rng.choice(spellings)(rng.choice(pool)) for _ in range(4))) for i in range(40)]
     result = by_id(dedup_passages(documents(spark, rows), min_words=3, passage_words=None), "text", "removed_spans")
 
@@ -31,7 +33,9 @@ def test_lines_go_as_with_a_set_of_those_seen(spark):
 def test_a_passage_is_found_wherever_it_is_pasted(spark):
     rng = random.Random(2)
     passages = [prose(rng, 50 + number % 3 * 20) for number in range(20)]
-    rows = [(i, f"{prose(rng, rng.randint(0, 60))} {passages[i % 20]} {prose(rng, rng.randint(0, 60))}") for i in range(60)]
+    rows = [
+        (i, f"{prose(rng, rng.randint(0, 60))} {passages[i % 20]} {prose(rng, rng.randint(0, 60))}") for i in range(60)
+    ]
     rows += [(i, prose(rng, 200) + "\n" + " ".join(passages[0].split()[:31])) for i in range(60, 63)]
     result = by_id(dedup_passages(documents(spark, rows)), "text", "removed_chars", "removed_spans")
 

@@ -47,7 +47,9 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.union(docs.where("doc_id = 3")).union(frame(spark, [(None,) * 5], SCHEMAS["documents"]))
     docs = with_clashing_columns(docs, "score", "removed_lines", "kept", "spans", "contaminated")
-    losses = {"toxicity": {TOXIC, *range(0, 300, 4)}, "line_dedup": {COPY}, "near_dedup": {REFLOWED}, "decontamination": {LEAK}}
+    losses = {
+        "toxicity": {TOXIC, *range(0, 300, 4)}, "line_dedup": {COPY}, "near_dedup": {REFLOWED}, "decontamination": {LEAK}
+    }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = lasting_table(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes

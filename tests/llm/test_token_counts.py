@@ -26,7 +26,9 @@ def greedy_count(word: bytes, pieces: set[bytes]) -> int:
 
 
 @settings(max_examples=500)
-@given(st.sets(st.from_regex(rb" ?[ab]{1,5}| ", fullmatch=True), max_size=20), st.from_regex(rb"[ab]{1,20}", fullmatch=True))
+@given(
+    st.sets(st.from_regex(rb" ?[ab]{1,5}| ", fullmatch=True), max_size=20), st.from_regex(rb"[ab]{1,20}", fullmatch=True)
+)
 def test_the_automaton_counts_like_a_greedy_search(pieces, word):
     assert PieceAutomaton.of(pieces).count(word) == greedy_count(word, pieces)
 

@@ -13,7 +13,8 @@ from reviewmill.llm.url_rules import judge_urls, mine_rules, seed_labels
 from tests.llm.corpus import assert_kept_own_columns, with_clashing_columns
 from tests.support.frames import bag, frame
 
-LIST, LABELLED, PAGES = "verdict string, host string, path string", "url string, label int", "page_id bigint, url string"
+LIST, LABELLED = "verdict string, host string, path string", "url string, label int"
+PAGES = "page_id bigint, url string"
 MINED = "tokens array<string>, key string, support bigint, confidence double"
 
 
@@ -44,7 +45,9 @@ def test_rules_equal_those_of_trying_all_combinations_and_hold_for_new_urls(spar
     assert ("host:free", "path:win") in found
 
     pages = frame(spark, [(label, url) for url, _, label in sites[600:]], PAGES)
-    assert set(bag(judge_urls(pages, frame(spark, [], LIST), mined), "page_id", "verdict")) == {(0, "allow"), (1, "block")}
+    assert set(
+        bag(judge_urls(pages, frame(spark, [], LIST), mined), "page_id", "verdict")
+    ) == {(0, "allow"), (1, "block")}
 
 
 def test_the_list_comes_first_and_its_longest_rule_wins(spark):

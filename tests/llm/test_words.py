@@ -21,7 +21,9 @@ many_examples = settings(max_examples=200)
 def test_words_have_equal_hashes_just_if_they_are_equal(texts, alphanumeric):
     encoded = [text.encode() for text in texts]
     words = Words.of(encoded, ALPHANUMERIC) if alphanumeric else Words.of(encoded)
-    expected = [words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") if alphanumeric else words_of(text) for text in texts]
+    expected = [
+        words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+") if alphanumeric else words_of(text) for text in texts
+    ]
     flat = [word for text in expected for word in text]
     assert words.counts.tolist() == [len(text) for text in expected]
     assert len(set(zip(flat, words.hashes.tolist()))) == len(set(flat)) == len(set(words.hashes.tolist()))
