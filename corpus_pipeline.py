@@ -49,7 +49,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as the weight of its source asks, with its ``size`` and the number of the ``copy``."""
+    """Emit each document as often as the weight of its source asks, with its ``size`` and ``copy`` number."""
     mixed = emit_copies(plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
     return mixed.drop("source_size", "target", "copies", "taken")
 
