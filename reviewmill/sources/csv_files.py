@@ -106,7 +106,9 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     files = uploads.select(*carried, F.regexp_extract_all(unmarked, F.lit(_RECORD), 0).alias("lines"))
     files = _with_header(files.withColumn("header", F.get("lines", 0)))
-    files = files.withColumn("status", F.when(F.col("header").isNull(), EMPTY).when(F.col("known"), OK).otherwise(BAD_HEADER))
+    files = files.withColumn(
+        "status", F.when(F.col("header").isNull(), EMPTY).when(F.col("known"), OK).otherwise(BAD_HEADER)
+    )
 
     is_ok = F.col("status") == OK
     lines = F.when(is_ok, F.slice("lines", 2, F.array_size("lines")))
@@ -114,7 +116,9 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         *carried, "status", "header", "label_first", F.posexplode_outer(lines).alias("record_pos", "line")
     )
     records = _with_fields(records.withColumn("line", F.when(is_ok, F.col("line")).otherwise(F.col("header"))), "line")
-    return records.select(*carried, "status", "record_pos", *_verdict(F.col("label_first"), F.when(~is_ok, F.col("status"))))
+    return records.select(
+        *carried, "status", "record_pos", *_verdict(F.col("label_first"), F.when(~is_ok, F.col("status")))
+    )
 
 
 def is_accepted() -> Column:
@@ -176,7 +180,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     is_open = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2 == 1
     files = lines.withColumn("position", position).groupBy("file")
-    files = files.agg(F.min_by(F.struct("line", "value"), "position").alias("top"), F.bool_or(is_open).alias("multiline"))
+    files = files.agg(
+        F.min_by(F.struct("line", "value"), "position").alias("top"), F.bool_or(is_open).alias("multiline")
+    )
     line_end = F.when(F.col("top.value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end")
     return _with_header(files.select("file", "multiline", F.col("top.line").alias("header"), line_end))
 

@@ -148,7 +148,8 @@ class Warehouse:
         self._refuse_managed(table)
         name, entry, file_format = self.qualified(table), self._entry(table), file_format or self.file_format
         schema = schema or self.spark.read.format(file_format).load(path).schema
-        if entry and entry.get("provider") == file_format and self._schema(table).simpleString() == schema.simpleString():
+        same_format = entry is not None and entry.get("provider") == file_format
+        if same_format and self._schema(table).simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -184,7 +185,9 @@ class Warehouse:
         """Folders of replacements, complete or abandoned, that are older than the current one."""
         current = self.snapshot(table) or ""
         folder = self.folder(table)
-        return [join(folder, name) for name in self.files.names_in(folder) if _SNAPSHOT.fullmatch(name) and name < current]
+        return [
+            join(folder, name) for name in self.files.names_in(folder) if _SNAPSHOT.fullmatch(name) and name < current
+        ]
 
     def _entry(self, table: str) -> dict | None:
         """What the catalog knows of a table."""
@@ -207,7 +210,9 @@ class Warehouse:
 
     def _refuse_managed(self, table: str) -> None:
         if self._is_managed(table):
-            raise ValueError(f"{self.qualified(table)} is a managed table that something else wrote; take it over first")
+            raise ValueError(
+                f"{self.qualified(table)} is a managed table that something else wrote; take it over first"
+            )
 
     def _release_managed(self, table: str) -> None:
         """Free the name of a managed table. Dropping one deletes its folder, so it is first given an empty one."""

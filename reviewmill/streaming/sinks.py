@@ -45,7 +45,9 @@ def append_to_tables(
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             batch.count()
-            appends = [partial(warehouse.append_once, *part, f"{stream_id}_{batch_id}") for part in route(batch).items()]
+            appends = [
+                partial(warehouse.append_once, *part, f"{stream_id}_{batch_id}") for part in route(batch).items()
+            ]
             run_together(batch.sparkSession, appends)
 
     return _writer(warehouse, name, rows, trigger).foreachBatch(append).start()

@@ -102,13 +102,16 @@ def test_a_flood_of_copies_collapses_before_any_shuffle(spark, inputs):
 def test_a_large_batch_goes_to_the_stored_keys_and_they_stay_where_they_are(spark, inputs, warehouse):
     refresh_layers(warehouse, inputs.link_raw_splits(warehouse))
     batch = inputs.raw("test").withColumn(RAW_KEY, raw_pair_key())
-    with stored_keys(warehouse, "train") as keys, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with stored_keys(warehouse, "train") as keys, session_settings(spark, no_broadcast):
         plan = plan_of(unseen(batch, spark.table(keys.name), RAW_KEY, max_broadcast_keys=0))
     assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan
 
 
 def test_margins_are_ranked_after_one_further_shuffle_and_without_sampling(inputs):
-    plan = plan_of(metrics.evaluate(inputs.model_in_service().predict(inputs.raw("test").withColumn("label_idx", F.lit(1)))))
+    plan = plan_of(
+        metrics.evaluate(inputs.model_in_service().predict(inputs.raw("test").withColumn("label_idx", F.lit(1))))
+    )
     assert plan.count("Exchange hashpartitioning") == 2 and "rangepartitioning" not in plan
 
 

@@ -176,7 +176,9 @@ def test_a_running_total_leaves_a_bounded_number_of_folders(spark, warehouse, tm
 
 def test_the_gold_stream_keeps_digests_in_its_state_and_never_reads_its_table(spark, warehouse, tmp_path):
     frame(spark, [GOOD, BAD, LATE], SCHEMAS["new_reviews"]).write.parquet(str(tmp_path / "reviews"))
-    (query,) = ingest.start_gold_intake(warehouse, watch_parquet(spark, str(tmp_path / "reviews"), SCHEMAS["new_reviews"]))
+    (query,) = ingest.start_gold_intake(
+        warehouse, watch_parquet(spark, str(tmp_path / "reviews"), SCHEMAS["new_reviews"])
+    )
     run_to_end([query])
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
     assert query._jsq.explainInternal(False).count("FileScan") == 1
