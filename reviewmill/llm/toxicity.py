@@ -74,7 +74,12 @@ def fit_toxicity(
         texts = keyed(documents, F.col("text").cast("binary")).join(F.broadcast(sample), list(DOCUMENT_KEY))
         examples = texts.select(luck.alias("luck"), "label", "text").distinct().toArrow().sort_by("luck")
         unseen = lasting_table(labelled.join(sample, list(DOCUMENT_KEY), "left_anti").select(*DOCUMENT_KEY, "label"))
-    return ToxicityModel(train_cnn(*_without_near_copies(examples), shape), unseen)
+    network = train_cnn(*_without_near_copies(examples), shape)
+
+    # Arrow would hold on to the memory of the fit for the rest of the application.
+    del examples
+    pa.default_memory_pool().release_unused()
+    return ToxicityModel(network, unseen)
 
 
 def language_thresholds(scored: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES) -> DataFrame:
