@@ -98,7 +98,8 @@ def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
     counts = tokens.groupBy(bucket(F.col("token")).alias("bucket")).count().toArrow()
     levels = np.zeros(buckets, np.int8)
     levels[counts["bucket"].to_numpy()] = np.minimum(3 * np.log2(counts["count"].to_numpy()), 127)
-    table = F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<tinyint>")
+    numerals = np.array([str(level) for level in range(128)], object)
+    table = F.split(F.lit(",".join(numerals[levels])), ",").cast("array<tinyint>")
 
     def sort_key(token: Column) -> Column:
         level = F.coalesce(F.get(table, bucket(token)).cast("bigint"), F.lit(0).cast("bigint"))
