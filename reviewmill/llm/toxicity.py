@@ -6,6 +6,7 @@ read. The thresholds come from all labelled documents that the fit has not seen.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,13 +73,9 @@ def fit_toxicity(
         sample = store(sample.withColumn("spent", spent).where(F.col("spent") <= max_example_bytes))
 
         texts = keyed(documents, F.col("text").cast("binary")).join(F.broadcast(sample), list(DOCUMENT_KEY))
-        examples = texts.select(luck.alias("luck"), "label", "text").distinct().toArrow().sort_by("luck")
+        examples = texts.select(luck.alias("luck"), "label", "text").distinct()
+        network = _train(examples, shape)
         unseen = lasting_table(labelled.join(sample, list(DOCUMENT_KEY), "left_anti").select(*DOCUMENT_KEY, "label"))
-    network = train_cnn(*_without_near_copies(examples), shape)
-
-    # Arrow would hold on to the memory of the fit for the rest of the application.
-    del examples
-    pa.default_memory_pool().release_unused()
     return ToxicityModel(network, unseen)
 
 
@@ -127,6 +124,19 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.where(~F.col("rejected")).select("row.*")
 
 
+def _train(examples: DataFrame, shape: CnnShape) -> TextCnn:
+    """Fit the network to the bounded sample in a task. Training takes many times the memory of the network it gives."""
+
+    def train(sample: pa.Table) -> pa.Table:
+        network = train_cnn(*_without_near_copies(sample.sort_by("luck")), shape)
+        # Arrow would hold on to the memory of the fit for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return pa.table({"network": [pickle.dumps(vars(network))]})
+
+    trained = examples.groupBy().applyInArrow(train, "network binary").collect()
+    return TextCnn(**pickle.loads(trained[0].network)) if trained else train_cnn([], np.empty(0, np.int64), shape)
+
+
 def _without_near_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """The hashed words and labels of the examples, but for those that have most of their text from an earlier one.
 
