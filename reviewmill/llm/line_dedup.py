@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,19 +94,27 @@ def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
         return F.hash(token).bitwiseAND(buckets - 1)
 
     tokens = documents.select(F.explode(_tokens(F.col("text"))).alias("token"))
-    counts = tokens.groupBy(bucket(F.col("token")).alias("bucket")).count().toArrow()
-    levels = np.zeros(buckets, np.int8)
-    levels[counts["bucket"].to_numpy()] = np.minimum(3 * np.log2(counts["count"].to_numpy()), 127)
-    numerals = np.array([str(level) for level in range(128)], object)
-    table = F.split(F.lit(",".join(numerals[levels])), ",").cast("array<tinyint>")
+    counts = tokens.groupBy(bucket(F.col("token")).alias("bucket")).count()
+    table = F.lit(_levels(counts, buckets))
 
     def sort_key(token: Column) -> Column:
-        level = F.coalesce(F.get(table, bucket(token)).cast("bigint"), F.lit(0).cast("bigint"))
+        level = F.coalesce(F.ascii(F.substring(table, bucket(token) + 1, 1)), F.lit(0)).cast("bigint")
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
 
     return sort_key
 
 
+def _levels(counts: DataFrame, buckets: int) -> bytes:
+    """One byte below 128 for each bucket, which grows with its count. As an array, each would be a JVM object."""
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
+    placed = F.call_function("shiftleft", level, (7 - F.col("bucket") % 8) * 8)
+    words = counts.groupBy(F.shiftright("bucket", 3).alias("word")).agg(F.sum(placed).alias("levels"))
+    table = bytearray(max(buckets, 8))
+    for word, levels in words.collect():
+        table[8 * word : 8 * word + 8] = levels.to_bytes(8, "big")
+    return bytes(table)
+
+
 def _distinct_sets(
     documents: DataFrame, sort_key: Callable[[Column], Column], percent: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
