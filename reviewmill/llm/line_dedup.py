@@ -14,6 +14,8 @@ parity bitmaps (Sandes et al., 2017). None of them can lose a match.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ RARITY_BUCKETS = 2**20
 
 # A prefix is one token longer for every so many tokens of the line, and a match must then share one token more.
 _TOKENS_PER_EXTRA = 64
+_OTHER_BLANKS = "\t\v\f\r"
 _SUMMARY = ("fingerprint", "size", "even_bits", "odd_bits")
 _REMOVED = "array<struct<line: int, match_doc_id: bigint, match_line: int>>"
 
@@ -70,8 +73,17 @@ def dedup_lines(
     )
 
 
-def _tokens(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+def _lines(documents: DataFrame) -> DataFrame:
+    """The ``place`` and ``content`` of every line."""
+    lines = documents.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    return lines.select(F.struct(*DOCUMENT_KEY, "line").alias("place"), "content")
+
+
+def _tokens(line: Column) -> Column:
+    """Splitting at one character needs no pattern matching, so the rare other blanks are first made spaces."""
+    has_others = reduce(or_, (line.contains(blank) for blank in _OTHER_BLANKS))
+    spaced = F.when(has_others, F.translate(line, _OTHER_BLANKS, " " * len(_OTHER_BLANKS))).otherwise(line)
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def _with_lines(function: Callable[[Column], Column]) -> Column:
@@ -88,18 +100,18 @@ def _without_lines(numbers: Column) -> Column:
 
 
 def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
-    """A function from a token to its sort key: the logarithm of its bucket's count, then 56 bits of its hash."""
+    """A function from a token's hash to its sort key: the logarithm of its bucket's count, then 56 bits of the hash."""
 
-    def bucket(token: Column) -> Column:
-        return F.hash(token).bitwiseAND(buckets - 1)
+    def bucket(hashed: Column) -> Column:
+        return hashed.bitwiseAND(F.lit(buckets - 1).cast("bigint"))
 
-    tokens = documents.select(F.explode(_tokens(F.col("text"))).alias("token"))
-    counts = tokens.groupBy(bucket(F.col("token")).alias("bucket")).count()
+    tokens = _lines(documents).select(F.explode(_tokens(F.col("content"))).alias("token"))
+    counts = tokens.groupBy(bucket(F.xxhash64("token")).alias("bucket")).count()
     table = F.lit(_levels(counts, buckets))
 
-    def sort_key(token: Column) -> Column:
-        level = F.coalesce(F.ascii(F.substring(table, bucket(token) + 1, 1)), F.lit(0)).cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
+    def sort_key(hashed: Column) -> Column:
+        level = F.coalesce(F.ascii(F.substring(table, bucket(hashed).cast("int") + 1, 1)), F.lit(0)).cast("bigint")
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     return sort_key
 
@@ -107,7 +119,7 @@ def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
 def _levels(counts: DataFrame, buckets: int) -> bytes:
     """One byte below 128 for each bucket, which grows with its count. As an array, each would be a JVM object."""
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    placed = F.call_function("shiftleft", level, (7 - F.col("bucket") % 8) * 8)
+    placed = F.call_function("shiftleft", level, ((7 - F.col("bucket") % 8) * 8).cast("int"))
     words = counts.groupBy(F.shiftright("bucket", 3).alias("word")).agg(F.sum(placed).alias("levels"))
     table = bytearray(max(buckets, 8))
     for word, levels in words.collect():
@@ -119,11 +131,9 @@ def _distinct_sets(
     documents: DataFrame, sort_key: Callable[[Column], Column], percent: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """Each distinct token set at the place where it first occurs, and all later places with that first one."""
-    lines = documents.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    ordered = lines.where(F.col("content").rlike(r"\S")).select(
-        F.struct(*DOCUMENT_KEY, "line").alias("place"),
-        F.sort_array(F.array_distinct(F.transform(_tokens(F.col("content")), sort_key))).alias("keys"),
-    )
+    hashes = F.transform(_tokens(F.col("content")), lambda token: F.xxhash64(token))
+    keys = F.sort_array(F.array_distinct(F.transform(hashes, sort_key)))
+    ordered = _lines(documents).select("place", keys.alias("keys"))
     size = F.size("keys")
     prefix_length = F.floor(size.cast("bigint") * (100 - percent) / 100) + _shared_needed(size)
     summaries = ordered.select(
@@ -135,7 +145,8 @@ def _distinct_sets(
         F.transform(F.slice("keys", 1, prefix_length.cast("int")), lambda key: F.hash(key)).alias("prefix"),
     )
     with staging(documents.sparkSession) as briefly:
-        summaries = briefly(summaries).withColumn("even_bits", F.col("all_bits").bitwiseXOR(F.col("odd_bits")))
+        summaries = briefly(summaries).where(F.col("size") > 0)
+        summaries = summaries.withColumn("even_bits", F.col("all_bits").bitwiseXOR(F.col("odd_bits")))
         sets = store(
             summaries.groupBy(*_SUMMARY).agg(
                 F.min("place").alias("place"), F.count("*").alias("lines"), F.first("prefix").alias("prefix")

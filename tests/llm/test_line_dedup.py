@@ -71,5 +71,11 @@ def test_odd_rows(spark):
     assert_kept_own_columns(result, "line", "place")
 
 
+def test_every_ascii_blank_parts_tokens_and_no_other_does(spark):
+    rows = [(1, "a b c d e"), (2, " A\tb\vc\fd\re "), (3, "a\u00a0b\u2003c\x1fd\x85e"), (4, "\v\f\n\v\f")]
+    result = dedup_lines(documents(spark, rows))
+    assert bag(result, "doc_id", "text") == bag(documents(spark, [rows[0], (2, ""), *rows[2:]]))
+
+
 def test_no_rows(spark):
     assert dedup_lines(documents(spark, []), rarity_buckets=BUCKETS).collect() == []
