@@ -19,6 +19,9 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 # Once a step is stored nothing reads its shuffle files again, but Spark keeps them until a garbage collection.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Texts go to Python in batches of this size, or one by one if longer. Both sides keep buffers for the largest batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Store]:
@@ -26,7 +29,7 @@ def staging(spark: SparkSession) -> Iterator[Store]:
 
     A job made of such steps needs disk for its largest shuffle only, and a lost executor costs at most one step.
     """
-    with session_settings(spark, _DROP_SHUFFLE_FILES), ExitStack() as tables:
+    with session_settings(spark, _DROP_SHUFFLE_FILES | _SMALL_BATCHES), ExitStack() as tables:
         yield lambda rows: tables.enter_context(scratch_table(rows))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewmill.llm.learning import binary_labels, bounded_sample
 from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, staging, unused_name
 from reviewmill.llm.text_cnn import CnnShape, TextCnn, hashed_words, train_cnn
-from reviewmill.llm.words import per_text, scramble
+from reviewmill.llm.words import per_text, release_memory, scramble
 from reviewmill.sources.storage import lasting_table
 
 # The fit sees at most so many documents of each class, and so many bytes of their texts.
@@ -129,8 +129,7 @@ def _train(examples: DataFrame, shape: CnnShape) -> TextCnn:
 
     def train(sample: pa.Table) -> pa.Table:
         network = train_cnn(*_without_near_copies(sample.sort_by("luck")), shape)
-        # Arrow would hold on to the memory of the fit for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.table({"network": [pickle.dumps(vars(network))]})
 
     trained = examples.groupBy().applyInArrow(train, "network binary").collect()

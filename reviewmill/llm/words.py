@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import string
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -134,6 +136,7 @@ def per_text(
             values = function([text or b"" for text in columns[0][rows].to_pylist()], *(c[rows] for c in columns[1:]))
             arrays = [_as_arrow(values[field.name], field.type) for field in struct]
             parts.append(pa.StructArray.from_arrays(arrays, fields=list(struct)))
+        release_memory()
         return pa.concat_arrays(parts)
 
     # The mark keeps the optimizer from running the function once more for each filter on its result.
@@ -141,6 +144,13 @@ def per_text(
     return lambda text, *others: udf(text.cast("binary"), *others)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each would keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
