@@ -41,7 +41,14 @@ def collapse_whitespace(text: Column) -> Column:
 
 def normalize_text(text: Column) -> Column:
     """The text without tags, with single spaces between words and none around them."""
-    return F.trim(collapse_whitespace(strip_tags(text)))
+    # Most texts have neither tags nor odd spacing, and a plain search shows that much faster than a pattern does.
+    needs_cleaning = text.contains(">") | text.contains("  ") | _has_other_whitespace(text)
+    return F.trim(F.when(needs_cleaning, collapse_whitespace(strip_tags(text))).otherwise(text))
+
+
+def _has_other_whitespace(text: Column) -> Column:
+    """Whether the text holds whitespace other than spaces."""
+    return reduce(or_, map(text.contains, WHITESPACE_CHARACTERS.replace(" ", "")))
 
 
 def char_length(text: Column) -> Column:
@@ -62,10 +69,9 @@ def tokenize(text: Column) -> Column:
     ``Tokenizer``, which cannot take nulls and lower-cases by the locale of the JVM.
     """
     # Most texts, and all cleaned ones, can be cut at plain spaces, which spares the regex engine.
-    has_other_whitespace = reduce(or_, map(text.contains, WHITESPACE_CHARACTERS.replace(" ", "")))
     trimmed = F.rtrim(text, F.lit(WHITESPACE_CHARACTERS))
     return (
-        F.when(~has_other_whitespace & ~text.endswith(" "), F.split(F.lower(text), " "))
+        F.when(~_has_other_whitespace(text) & ~text.endswith(" "), F.split(F.lower(text), " "))
         .when(trimmed == "", no_tokens())
         .otherwise(F.split(F.lower(trimmed), r"\s"))
     )
