@@ -112,8 +112,9 @@ def _catch_up(warehouse: Warehouse, split: str, keys: KeyTable) -> None:
     pairs = _read_batches(warehouse, split, waiting)
     pairs = (pairs.distinct() if len(waiting) > 1 else pairs).withColumn(RAW_KEY, raw_pair_key())
     with cached(unseen(pairs, warehouse.spark.table(keys.name), RAW_KEY)) as new:
-        warehouse.append_once(table, to_gold(clean(to_bronze(new, split))), waiting[-1].replace("-", "_"))
-        keys.add(new)
+        if new.count():
+            warehouse.append_once(table, to_gold(clean(to_bronze(new, split))), waiting[-1].replace("-", "_"))
+            keys.add(new)
     warehouse.files.make_folder(join(marks, waiting[-1]))
 
 
