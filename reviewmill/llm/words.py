@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import string
 import ctypes
+import string
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
