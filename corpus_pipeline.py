@@ -31,7 +31,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` follows the shortened text. A document that had no words to begin with stays.
     """
-    cleaned = dedup_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    # Spark does not prune the fields of a struct before a join, so a text left in there would be shuffled twice.
+    others = F.struct("*").withField("text", F.lit(""))
+    cleaned = dedup_lines(docs.select(others.alias("row"), "doc_id", "text"))
     shortened = F.size("removed_lines") > 0
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
