@@ -1,19 +1,20 @@
 """Allow or block URLs by a list of host and path rules, and by association rules mined from labelled URLs.
 
 FP-growth finds the token combinations that are frequent among unwanted URLs. Those that are rare among the others
-become rules. A rule is filed under its rarest token, so a URL is compared only with rules that it may satisfy.
+become rules. The combinations of URLs with too many tokens to list every subset are searched level by level, so no
+rule is missed. A rule is filed under its rarest token, so a URL is compared only with rules that it may satisfy.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.llm.staging import staging, unused_name
+from reviewmill.llm.staging import Store, staging, unused_name
 from reviewmill.sources.storage import lasting_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -24,6 +25,7 @@ MIN_EXAMPLES = 3
 MIN_CONFIDENCE = 0.95
 
 # FP-growth lists every subset of a frequent basket, so it is given only the most telling tokens of each URL.
+# What longer baskets hold besides is found level by level: this number divides the work and changes no rule.
 MAX_BASKET_TOKENS = 8
 
 
@@ -108,10 +110,14 @@ def mine_rules(
         tokens = tokens.agg(F.sum("urls").alias("spread"), F.sum("unwanted").alias("hits"))
         tokens = store(tokens.where(F.col("hits") >= needed))
 
-        transactions = store(_transactions(baskets, tokens, max_basket_tokens))
+        frequent = store(_frequent_items(baskets, tokens))
+        transactions = store(_transactions(frequent, max_basket_tokens))
         growth = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(n_unwanted, 1)))
         growth.setNumPartitions(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         combinations = growth.fit(transactions).freqItemsets.select(F.sort_array("items").alias("tokens"))
+        for level in _levels(frequent, max_basket_tokens, needed, store):
+            confident = level.where(F.col("support") / (F.col("support") + F.col("wanted")) >= min_confidence)
+            combinations = combinations.union(confident.select("tokens"))
         members = combinations.withColumn("token", F.explode("tokens")).join(tokens, "token")
         candidates = members.groupBy("tokens").agg(F.min_by("token", F.struct("spread", "token")).alias("key"))
 
@@ -120,8 +126,7 @@ def mine_rules(
             F.sum("unwanted").alias("support"), (F.sum("unwanted") / F.sum("urls")).alias("confidence")
         )
         rules = store(measured.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
-        shorter = rules.select("tokens", F.explode("tokens").alias("token"))
-        shorter = shorter.select("tokens", F.array_remove("tokens", F.col("token")).alias("shorter"))
+        shorter = _with_shorter(rules.select("tokens"))
         redundant = shorter.join(rules.select(F.col("tokens").alias("shorter")), "shorter", "left_semi")
         return lasting_table(rules.join(redundant, "tokens", "left_anti"))
 
@@ -159,12 +164,16 @@ def _distinct_urls(pages: DataFrame) -> DataFrame:
     return pages.select("url").where(F.col("url").isNotNull()).distinct()
 
 
-def _transactions(baskets: DataFrame, tokens: DataFrame, max_tokens: int) -> DataFrame:
-    """The ``items`` of each unwanted URL: its frequent tokens, those most often unwanted first."""
-    members = baskets.where("unwanted > 0").withColumn("token", F.explode("basket"))
-    members = members.select(F.xxhash64("basket").alias("basket"), "unwanted", "token").join(tokens, "token")
+def _frequent_items(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The ``items`` of each basket: its frequent tokens, those most often unwanted first."""
+    members = baskets.select(F.xxhash64("basket").alias("id"), "urls", "unwanted", F.explode("basket").alias("token"))
     ordered = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("spread"), "token")))["token"]
-    distinct = members.groupBy("basket", "unwanted").agg(F.slice(ordered, 1, max_tokens).alias("items"))
+    return members.join(tokens, "token").groupBy("id", "urls", "unwanted").agg(ordered.alias("items"))
+
+
+def _transactions(frequent: DataFrame, max_tokens: int) -> DataFrame:
+    """The first ``items`` of each unwanted URL."""
+    distinct = frequent.where("unwanted > 0").withColumn("items", F.slice("items", 1, max_tokens))
 
     # A basket stands for all its URLs. They are written out in runs, so that no array holds a whole large site.
     run = 1024
@@ -173,6 +182,51 @@ def _transactions(baskets: DataFrame, tokens: DataFrame, max_tokens: int) -> Dat
     return runs.hint("rebalance").select(F.explode(F.array_repeat("items", length)).alias("items"))
 
 
+def _levels(frequent: DataFrame, max_tokens: int, needed: float, store: Store) -> Iterator[DataFrame]:
+    """Length by length, the frequent combinations that occur in an unwanted basket of more than ``max_tokens``.
+
+    Each has its ``support`` and the number of ``wanted`` URLs, counted over all baskets. One is dropped if some token
+    in it excludes no wanted URL. That loses no rule: it, and any longer one, is as confident without that token.
+    """
+    is_long = (F.col("unwanted") > 0) & (F.size("items") > max_tokens)
+    if frequent.where(is_long).isEmpty():
+        return
+    basket = ["id", "urls", "unwanted", "long"]
+    rows = frequent.withColumns({"long": is_long, "stem": F.array().cast("array<string>"), "endings": F.col("items")})
+    growing = None
+    while growing is None or not growing.isEmpty():
+        grown = rows.select(*basket, "stem", F.explode("endings").alias("token"))
+        grown = grown.withColumn("tokens", F.array_append("stem", F.col("token")))
+        level = grown.groupBy("tokens").agg(
+            F.sum("unwanted").alias("support"),
+            F.sum(F.col("urls") - F.col("unwanted")).alias("wanted"),
+            F.bool_or("long").alias("long"),
+        )
+        level = level.where(F.col("long") & (F.col("support") >= needed)).drop("long")
+        if growing is not None:
+            before = growing.select(F.col("tokens").alias("shorter"), F.col("wanted").alias("before"))
+            narrower = _with_shorter(level).join(before, "shorter").where(F.col("wanted") < F.col("before"))
+            level = narrower.groupBy(*level.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+        level = store(level)
+        yield level
+
+        # Two combinations of a basket that differ in their last token only make one for the next level.
+        growing = level.where("wanted > 0")
+        siblings = grown.join(growing, "tokens", "left_semi").groupBy(*basket, "stem")
+        siblings = store(siblings.agg(F.sort_array(F.collect_list("token")).alias("endings")))
+        rows = siblings.select("*", F.posexplode("endings").alias("at", "token")).select(
+            *basket,
+            F.array_append("stem", F.col("token")).alias("stem"),
+            F.slice("endings", F.col("at") + 2, F.size("endings")).alias("endings"),
+        )
+
+
+def _with_shorter(combinations: DataFrame) -> DataFrame:
+    """Each row once for each of its ``tokens``, with the others as ``shorter``."""
+    members = combinations.withColumn("token", F.explode("tokens"))
+    return members.withColumn("shorter", F.array_remove("tokens", F.col("token"))).drop("token")
+
+
 def _satisfied(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row that has a ``basket`` of tokens, with each rule whose tokens are all in it."""
     keys = rows.withColumn("key", F.explode("basket"))

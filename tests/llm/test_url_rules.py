@@ -50,6 +50,37 @@ def test_rules_equal_those_of_trying_all_combinations_and_hold_for_new_urls(spar
     ) == {(0, "allow"), (1, "block")}
 
 
+def test_rules_of_urls_with_many_frequent_tokens_equal_those_of_trying_all_combinations(spark):
+    rng = random.Random(3)
+    # The eight shared words are each more telling than 'bets' or 'org', but only those two together mark a URL.
+    sites = [("bets", "org", "abcdefgh", 1)] * 40 + [("news", "org", "abcdefgh", 0)] * 10
+    sites += [("bets", "com", "abcdefgh", 0)] * 10 + [("bets", "com", "", 0), ("news", "org", "", 0)] * 100
+    for _ in range(120):
+        words = rng.sample("ijklmnopqrs", rng.choice([3, 8, 9]))
+        sites.append(("shop", "net", words, int(set("ijk") <= set(words)) ^ (rng.random() < 0.05)))
+    fits, unwanted, labelled = Counter(), Counter(), []
+    for number, (name, ending, words, label) in enumerate(sites):
+        labelled.append((f"x://{name}.{ending}/{'-'.join(words)}/{number}", label))
+        tokens = sorted([f"host:{name}", f"host:{ending}", *(f"path:{word}" for word in words)])
+        subsets = [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
+        fits.update(subsets)
+        unwanted.update(subsets * label)
+    rules = {rule for rule, count in unwanted.items() if count >= 20 and count / fits[rule] >= 0.95}
+    shortest = {rule for rule in rules if not rules.intersection(combinations(rule, len(rule) - 1))}
+
+    mined = mine_rules(frame(spark, labelled, LABELLED), min_examples=20)
+    found = {tuple(row.tokens): (row.support, row.confidence) for row in mined.collect()}
+    assert ("host:bets", "host:org") in found
+    assert found == {rule: (unwanted[rule], pytest.approx(unwanted[rule] / fits[rule])) for rule in shortest}
+
+
+def test_many_tokens_that_wanted_urls_share_do_not_explode(spark):
+    path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    hosts = [("bets.org", path, 1), ("bets.com", path, 0), ("news.org", path, 0), ("bets.com", "", 0), ("a.org", "", 0)]
+    labelled = [(f"x://{host}/{words}/{number}", label) for host, words, label in hosts for number in range(5)]
+    assert [row.tokens for row in mine_rules(frame(spark, labelled, LABELLED)).collect()] == [["host:bets", "host:org"]]
+
+
 def test_the_list_comes_first_and_its_longest_rule_wins(spark):
     long_path = "/en/" + "x/" * 100_000 + "bets"
     expected = [
