@@ -3,7 +3,8 @@
 Each unit is normalised and reduced to a digest, digests are grouped over the whole corpus, and every occurrence
 but the earliest goes. A passage that is pasted into the middle of a line changes that line's digest, so windows
 of words are units too. They are chosen by their content (winnowing: Schleimer et al., 2003), which finds the same
-ones wherever a passage stands and takes only about one in ten.
+ones wherever a passage stands and takes only about one in ten. A second pass hashes every window near a chosen one
+that repeats, so that a passage goes from its first word to its last.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmill.llm.spans import cut_spans
+from reviewmill.llm.spans import cut_spans, merge_spans
 from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, per_key, staging
-from reviewmill.llm.words import Words, lists, per_text
+from reviewmill.llm.words import Words, lists, per_text, ranges
 from reviewmill.sources.storage import lasting_table
 
 MIN_UNIT_WORDS = 32
@@ -25,7 +26,7 @@ PASSAGE_WORDS = 50
 
 # The number of line feeds between two words that makes the second start a new unit.
 _BREAKS = {"line": 1, "paragraph": 2}
-_UNITS = "units array<struct<digest: bigint, start: int, end: int>>"
+_UNITS = "units array<struct<digest: bigint, start: int, end: int, is_window: boolean>>"
 _REMOVED = "array<struct<start: int, end: int, kept_doc_id: bigint, kept_start: int>>"
 
 
@@ -40,11 +41,12 @@ def dedup_passages(
 
     Units are the lines or paragraphs of at least ``min_words`` words, compared without regard to whitespace and
     the case of A-Z. Unless ``passage_words`` is None, windows of ``min_words`` words are units too, enough of them
-    that every repeat of ``passage_words`` words is found wherever it starts; fewer than their difference may
-    remain at each end. Occurrences are ordered by ``rank`` (nulls last), then by id and position.
+    that every repeat of ``passage_words`` words is found wherever it starts, and goes whole.
+    Occurrences are ordered by ``rank`` (nulls last), then by id and position.
 
     Adds ``removed_chars`` and ``removed_spans``: the ``start`` and ``end`` of each removed unit, in code points of
-    the original text, with the ``kept_doc_id`` and ``kept_start`` of its earliest occurrence. Spans may overlap.
+    the original text, with the ``kept_doc_id`` and ``kept_start`` of its earliest occurrence. Units that overlap
+    alike in both places make one span. Other spans may overlap.
 
     A null or empty text, and a row with a null id, take no part and stay as they are. Texts of any length count
     whole. Repeated rows are one document and get the same result; different texts under one id are ordered by
@@ -56,11 +58,16 @@ def dedup_passages(
         raise ValueError("min_words must lie between 1 and passage_words")
     find = per_text(partial(_units, breaks=_BREAKS[unit], min_words=min_words, passage_words=passage_words), _UNITS)
     rank = F.lit(0) if rank is None else rank
-    ranked = keyed(documents.where(F.col("doc_id").isNotNull()), rank.alias("rank"), find(F.col("text")).alias("found"))
+    ranked = keyed(documents.where(F.col("doc_id").isNotNull()), rank.alias("rank"), "text")
     with staging(documents.sparkSession) as store:
-        units = store(ranked.select(*DOCUMENT_KEY, "rank", F.inline("found.units")))
-        repeated = per_key(units, "digest", F.count("*").alias("units")).where("units > 1")
-        removed = lasting_table(_later_occurrences(store(units.join(repeated, "digest", "left_semi"))))
+        with staging(documents.sparkSession) as store_briefly:
+            units = store_briefly(_unit_rows(ranked, find(F.col("text"))))
+            repeated = per_key(units, "digest", F.count("*").alias("units")).where("units > 1")
+            matched = store(units.join(repeated, "digest", "left_semi"))
+        if passage_words:
+            around = store(_windows_around(ranked, matched.where("is_window"), min_words, passage_words - min_words))
+            matched = matched.where("NOT is_window").unionByName(around)
+        removed = lasting_table(_joined_spans(store(_later_occurrences(matched))))
 
     def added(found: Column) -> dict[str, Column]:
         rest = cut_spans(F.col("text"), found["spans"])
@@ -73,14 +80,41 @@ def dedup_passages(
     return attach(documents, removed, added)
 
 
+def _unit_rows(ranked: DataFrame, found: Column) -> DataFrame:
+    return ranked.withColumn("found", found).select(*DOCUMENT_KEY, "rank", F.inline("found.units"))
+
+
+def _windows_around(ranked: DataFrame, anchors: DataFrame, width: int, reach: int) -> DataFrame:
+    """Every window within ``reach`` words of an anchor.
+
+    Any ``width + reach`` words that repeat hold the same anchor in each place, so none of their windows is left out.
+    """
+    spans = anchors.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("anchors"))
+    find = per_text(partial(_near_units, width=width, reach=reach), _UNITS)
+    found = find(F.col("text"), F.col("anchors.start"), F.col("anchors.end"))
+    return _unit_rows(ranked.join(spans, list(DOCUMENT_KEY)), found)
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """For each document, the sorted ``spans`` of its units that are not the earliest of their digest."""
+    """The units that are not the earliest of their digest, with the ``shift`` from their start to that of the kept."""
     order = F.struct(F.col("rank").isNull().alias("unranked"), "rank", *DOCUMENT_KEY, "start", "end")
     earliest = per_key(units, "digest", F.min(order).alias("kept"))
     elsewhere = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("text_hash") != F.col("kept.text_hash"))
     later = units.join(earliest, "digest").where(elsewhere | (F.col("start") >= F.col("kept.end")))
-    span = F.struct("start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
-    return later.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).cast(_REMOVED).alias("spans"))
+    shift = (F.col("kept.start") - F.col("start")).alias("shift")
+    return later.select(*DOCUMENT_KEY, "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), shift)
+
+
+def _joined_spans(later: DataFrame) -> DataFrame:
+    """For each document, its sorted ``spans``. Units that overlap, with one kept document and shift, become one."""
+    match = [*DOCUMENT_KEY, "kept_doc_id", "shift"]
+    in_order = Window.partitionBy(*match).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = later.repartition(*DOCUMENT_KEY).withColumn("opens", F.col("start") > reach)
+    runs = runs.withColumn("run", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy(*match, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    span = F.struct("start", "end", "kept_doc_id", (F.col("start") + F.col("shift")).alias("kept_start"))
+    return runs.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(span)).cast(_REMOVED).alias("spans"))
 
 
 def _covered(spans: Column) -> Column:
@@ -100,10 +134,31 @@ def _units(texts: list[bytes], breaks: int, min_words: int, passage_words: int |
     if passage_words:
         found.append(_chosen_windows(words, min_words, passage_words - min_words + 1))
     begins, ends, digests = map(np.concatenate, zip(*found))
+    return _listed(words, begins, ends, digests, np.arange(len(begins)) >= len(found[0][0]))
+
+
+def _near_units(texts: list[bytes], starts: pa.Array, ends: pa.Array, width: int, reach: int) -> dict[str, pa.Array]:
+    words = Words.of(texts)
+    every = np.arange(len(words.hashes))
+    places = (words.text_of(every) << 32) + words.character_span(every, every + 1)[0]
+    text = np.repeat(np.arange(len(texts)), starts.value_lengths().to_numpy())
+    first, end = (np.searchsorted(places, (text << 32) + edge.flatten().to_numpy()) for edge in (starts, ends))
+    first, end = np.maximum(first - reach, words.first[text]), np.minimum(end + reach, words.first[text + 1])
+    first, end = merge_spans(first, end - width + 1)
+    begins = ranges(first, end - first)
+    digests = words.run_hashes(begins, begins + width)
+    order = np.argsort(digests, kind="stable")
+    begins, ends, digests = _occurrences(begins[order], digests[order], width, reach + 1)
+    return _listed(words, begins, ends, digests, np.ones(len(begins), bool))
+
+
+def _listed(
+    words: Words, begins: np.ndarray, ends: np.ndarray, digests: np.ndarray, is_window: np.ndarray
+) -> dict[str, pa.Array]:
     order = np.argsort(begins, kind="stable")
-    start, end = words.character_span(begins[order], ends[order])
-    units = pa.StructArray.from_arrays([digests[order].view(np.int64), start, end], ["digest", "start", "end"])
-    return {"units": lists(units, np.bincount(words.text_of(begins), minlength=len(texts)))}
+    fields = [digests[order].view(np.int64), *words.character_span(begins[order], ends[order]), is_window[order]]
+    units = pa.StructArray.from_arrays(fields, ["digest", "start", "end", "is_window"])
+    return {"units": lists(units, np.bincount(words.text_of(begins), minlength=len(words.counts)))}
 
 
 def _whole_units(words: Words, breaks: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,10 +180,14 @@ def _chosen_windows(words: Words, width: int, stride: int) -> tuple[np.ndarray,
     least = _running(np.minimum, np.pad(digests, stride - 1, constant_values=np.iinfo(np.uint64).max), stride)
     at_edge = (np.diff(begins, prepend=-2) != 1) | (np.diff(begins, append=-2) != 1)
     chosen = (_running(np.maximum, least, stride) == digests) | at_edge
-    begins, digests = begins[chosen], digests[chosen]
+    return _occurrences(begins[chosen], digests[chosen], width, stride)
+
 
-    # Where a few words repeat on and on, so does a window. Such a run counts as one occurrence.
-    opens = np.concatenate([[True], (digests[1:] != digests[:-1]) | (np.diff(begins) >= width)])
+def _occurrences(
+    begins: np.ndarray, digests: np.ndarray, width: int, stride: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where up to ``stride`` words repeat on and on, so does a window. Such a run counts as one occurrence."""
+    opens = np.concatenate([[True], (digests[1:] != digests[:-1]) | (np.diff(begins) > min(stride, width - 1))])
     return begins[opens], begins[np.roll(opens, -1)] + width, digests[opens]
 
 

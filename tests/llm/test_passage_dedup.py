@@ -49,6 +49,26 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark):
             assert len(words_of(text)) - len(words_of(rest)) >= len(words_of(passages[doc_id % 20])) - 2 * 18
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    rng = random.Random(3)
+    rows, expected = [], {}
+    for number in range(10):
+        passage = [f"p{number}é{position}" for position in range(rng.randint(90, 130))]
+        # The earliest document has only the middle, so the last must take the ends from the second.
+        for part, left in ((passage[10:-10], passage[10:-10]), (passage, passage[:10] + passage[-10:]), (passage, [])):
+            before, after = ([f"{side}{len(rows)}x{i}" for i in range(rng.randint(0, 40))] for side in "ab")
+            expected[len(rows)] = before + left + after
+            rows.append((len(rows), " ".join(before + part + after)))
+    result = by_id(dedup_passages(documents(spark, rows)), "text", "removed_chars")
+    assert {doc_id: text.split() for doc_id, (text, _) in result.items()} == expected
+    assert all(len(text) - len(result[doc_id][0]) == result[doc_id][1] for doc_id, text in rows)
+
+
+def test_a_sentence_that_repeats_on_and_on_goes_to_the_end(spark):
+    sentence = [f"s{position}" for position in range(25)]
+    assert by_id(dedup_passages(documents(spark, [(1, " ".join(sentence * 10))])), "text")[1].split() == sentence * 2
+
+
 def test_paragraphs_and_ranks(spark):
     rows = [(1, "a b\nc d\n\ne f g", 2), (2, "A b c\nd\n \ne f\ng h", 1), (3, "e f g", None)]
     ranked = documents(spark, rows, "doc_id bigint, text string, trust int")
