@@ -22,6 +22,7 @@ from reviewmill.llm.words import Words, lists, per_text, ranges
 from reviewmill.sources.storage import lasting_table
 
 MIN_UNIT_WORDS = 32
+WINDOW_WORDS = 32
 PASSAGE_WORDS = 50
 
 # The number of line feeds between two words that makes the second start a new unit.
@@ -36,13 +37,14 @@ def dedup_passages(
     min_words: int = MIN_UNIT_WORDS,
     passage_words: int | None = PASSAGE_WORDS,
     rank: Column | None = None,
+    window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
     """Take out of ``text`` every unit that also occurs earlier in the corpus.
 
-    Units are the lines or paragraphs of at least ``min_words`` words, compared without regard to whitespace and
-    the case of A-Z. Unless ``passage_words`` is None, windows of ``min_words`` words are units too, enough of them
-    that every repeat of ``passage_words`` words is found wherever it starts, and goes whole.
-    Occurrences are ordered by ``rank`` (nulls last), then by id and position.
+    Units are the lines or paragraphs of at least ``min_words`` words, and each whole text however short, compared
+    without regard to whitespace and the case of A-Z. Unless ``passage_words`` is None, windows of ``window_words``
+    words are units too, enough of them that every repeat of ``passage_words`` words is found wherever it starts,
+    and goes whole. Occurrences are ordered by ``rank`` (nulls last), then by id and position.
 
     Adds ``removed_chars`` and ``removed_spans``: the ``start`` and ``end`` of each removed unit, in code points of
     the original text, with the ``kept_doc_id`` and ``kept_start`` of its earliest occurrence. Units that overlap
@@ -54,9 +56,12 @@ def dedup_passages(
     """
     if unit not in _BREAKS:
         raise ValueError(f"unit must be one of {', '.join(_BREAKS)}")
-    if min_words < 1 or (passage_words or min_words) < min_words:
-        raise ValueError("min_words must lie between 1 and passage_words")
-    find = per_text(partial(_units, breaks=_BREAKS[unit], min_words=min_words, passage_words=passage_words), _UNITS)
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    if passage_words and not 1 <= window_words <= passage_words:
+        raise ValueError("window_words must lie between 1 and passage_words")
+    sizes = {"min_words": min_words, "window_words": window_words, "passage_words": passage_words}
+    find = per_text(partial(_units, breaks=_BREAKS[unit], **sizes), _UNITS)
     rank = F.lit(0) if rank is None else rank
     ranked = keyed(documents.where(F.col("doc_id").isNotNull()), rank.alias("rank"), "text")
     with staging(documents.sparkSession) as store:
@@ -65,8 +70,8 @@ def dedup_passages(
             repeated = per_key(units, "digest", F.count("*").alias("units")).where("units > 1")
             matched = store(units.join(repeated, "digest", "left_semi"))
         if passage_words:
-            around = store(_windows_around(ranked, matched.where("is_window"), min_words, passage_words - min_words))
-            matched = matched.where("NOT is_window").unionByName(around)
+            around = _windows_around(ranked, matched.where("is_window"), window_words, passage_words - window_words)
+            matched = matched.where("NOT is_window").unionByName(store(around))
         removed = lasting_table(_joined_spans(store(_later_occurrences(matched))))
 
     def added(found: Column) -> dict[str, Column]:
@@ -128,11 +133,13 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.struct(F.lit(0).alias("count"), F.lit(0).alias("reach")), add)["count"]
 
 
-def _units(texts: list[bytes], breaks: int, min_words: int, passage_words: int | None) -> dict[str, pa.Array]:
+def _units(
+    texts: list[bytes], breaks: int, min_words: int, window_words: int, passage_words: int | None
+) -> dict[str, pa.Array]:
     words = Words.of(texts)
     found = [_whole_units(words, breaks, min_words)]
     if passage_words:
-        found.append(_chosen_windows(words, min_words, passage_words - min_words + 1))
+        found.append(_chosen_windows(words, window_words, passage_words - window_words + 1))
     begins, ends, digests = map(np.concatenate, zip(*found))
     return _listed(words, begins, ends, digests, np.arange(len(begins)) >= len(found[0][0]))
 
@@ -162,11 +169,15 @@ def _listed(
 
 
 def _whole_units(words: Words, breaks: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and digest of the lines or paragraphs that are long enough."""
+    """First word, end and digest of the lines or paragraphs that are long enough, and of each whole text."""
     word_after_feed = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     bounds = np.union1d(np.flatnonzero(np.bincount(word_after_feed) >= breaks), words.first)
     long_enough = np.diff(bounds) >= min_words
     begins, ends = bounds[:-1][long_enough], bounds[1:][long_enough]
+    text = words.text_of(begins)
+    missing = words.counts > 0
+    missing[text[ends - begins == words.counts[text]]] = False
+    begins, ends = np.append(begins, words.first[:-1][missing]), np.append(ends, words.first[1:][missing])
     return begins, ends, words.run_hashes(begins, ends)
 
 

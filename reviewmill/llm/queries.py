@@ -75,8 +75,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the long lines and passages that occurred earlier, and where those stood."""
-    cleaned = dedup_passages(read_table(spark, folder, "documents"))
+    """Each document without the lines and long passages that occurred earlier, and where those stood."""
+    cleaned = dedup_passages(read_table(spark, folder, "documents"), min_words=1)
     has_repeats = (F.col("removed_chars") > 0).alias("has_repeats")
     return cleaned.select("doc_id", has_repeats, "removed_chars", "removed_spans", "text")
 

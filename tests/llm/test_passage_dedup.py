@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from reviewmill.llm.passage_dedup import dedup_passages
+from reviewmill.llm.queries import SCHEMAS, deduplicated_passages
 from tests.llm.corpus import assert_kept_own_columns, by_id, documents, prose, with_clashing_columns, words_of
 from tests.support.frames import bag
 
@@ -64,6 +65,19 @@ def test_a_passage_goes_from_its_first_word_to_its_last(spark):
     assert all(len(text) - len(result[doc_id][0]) == result[doc_id][1] for doc_id, text in rows)
 
 
+def test_a_copy_of_a_short_text_goes(spark):
+    rows = [(1, "a b\nc"), (2, "A b c"), (3, "a b\nc"), (4, "a b"), (5, " "), (6, " ")]
+    assert by_id(dedup_passages(documents(spark, rows)), "text") == dict(rows) | {2: "", 3: ""}
+
+
+def test_the_query_removes_repeated_lines_of_any_length_but_no_words_within_a_line(spark, tmp_path):
+    texts = ["home\nfirst story\nread more", "home\nsecond story\nread more", "go home and read more"]
+    rows = [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)]
+    documents(spark, rows, SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
+    result = by_id(deduplicated_passages(spark, str(tmp_path)), "has_repeats", "text")
+    assert result == {0: (False, texts[0]), 1: (True, "\nsecond story\n"), 2: (False, texts[2])}
+
+
 def test_a_sentence_that_repeats_on_and_on_goes_to_the_end(spark):
     sentence = [f"s{position}" for position in range(25)]
     assert by_id(dedup_passages(documents(spark, [(1, " ".join(sentence * 10))])), "text")[1].split() == sentence * 2
