@@ -5,23 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reviewmill.runtime import log
-
-# The header names of a labelled file, and the CSV dialect: quotes are escaped by doubling them.
+# The header names of a labelled file. In its fields, quotes are escaped by doubling them.
 TEXT_HEADER = "Review"
 LABEL_HEADER = "Label"
-DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    # Left unset, this is the NUL character, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
 OK = "ok"
 EMPTY = "empty"
@@ -33,6 +23,8 @@ BAD_LABEL = "bad_label"
 # quantifiers keep the match linear and off the JVM's stack, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A line that begins between records and ends within a quoted field. Only a quote at the start of a field opens one.
+_LEFT_OPEN = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
 _QUOTED = r'\A(?:"[^"]*+")++\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -45,24 +37,25 @@ _EXPORT_COLUMNS = {"file": "string", "review": "string", "label": "bigint", "rea
 def check_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read large CSV files into ``file, review, label, reason, rejected``, by the rules of ``check_uploads``.
 
-    Each file's own header gives its column order and its line end, and texts stay exactly as written. A first pass
-    over the lines, split across tasks, finds that out. A file with one record per line is then split again, and a
-    line that repeats the header is skipped. Spark cannot split a file in which a text holds a line feed: such a
-    file streams through one task, with a warning, and fails if a record has more than 20,480 fields.
+    Each file's own header gives its column order, lines end in LF or CRLF, and texts stay exactly as written.
+    A first pass over the lines, split across tasks, finds the layouts. A file with one record per line is then split
+    again, and a line that repeats the header is skipped. A file in which a text holds a line feed is split as well,
+    and its lines are shuffled to put each record together. A single record must fit in a task.
     """
-    lines = spark.read.text(path, lineSep="\n").select(F.col(_FILE).alias("file"), "value", "_metadata")
-    lines = lines.withColumn("line", F.regexp_replace("value", r"\r\z", "")).where(F.col("line") != "")
-    layouts = _layouts(lines).collect()
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col(_FILE).alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
+    )
+    lines = lines.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+    filled = lines.where(F.col("line") != "")
+    layouts = _layouts(filled).collect()
 
     refused = [(layout.file, BAD_HEADER, layout.header) for layout in layouts if not layout.known]
     parts = [spark.createDataFrame(refused, "file string, reason string, rejected string")] if refused else []
     groups = defaultdict(list)
     for layout in (layout for layout in layouts if layout.known):
-        groups[layout.label_first, layout.line_end if layout.multiline else None].append(layout.file)
-        if layout.multiline:
-            log.warning("%s has line breaks inside texts, so one task reads all of it", layout.file)
-    for (label_first, line_end), files in groups.items():
-        records = _multiline_records(spark, path, files, line_end) if line_end else _line_records(lines, files)
+        groups[layout.label_first, layout.multiline].append(layout.file)
+    for (label_first, multiline), files in groups.items():
+        records = _multiline_records(lines, files) if multiline else _line_records(filled, files)
         parts.append(records.select("file", *_verdict(F.lit(label_first), F.lit(None))))
 
     none = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _EXPORT_COLUMNS.items()))
@@ -176,15 +169,10 @@ def _verdict(label_first: Column, fault_of_file: Column) -> list[Column]:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its header and line end, and whether a quoted field runs past the end of a line."""
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    is_open = (F.length("line") - F.length(F.replace("line", F.lit('"')))) % 2 == 1
-    files = lines.withColumn("position", position).groupBy("file")
-    files = files.agg(
-        F.min_by(F.struct("line", "value"), "position").alias("top"), F.bool_or(is_open).alias("multiline")
-    )
-    line_end = F.when(F.col("top.value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end")
-    return _with_header(files.select("file", "multiline", F.col("top.line").alias("header"), line_end))
+    """One row per file: its header, and whether a quoted field runs past the end of a line."""
+    files = lines.withColumn("position", F.struct("block", F.monotonically_increasing_id())).groupBy("file")
+    is_open = F.col("line").rlike(_LEFT_OPEN)
+    return _with_header(files.agg(F.min_by("line", "position").alias("header"), F.bool_or(is_open).alias("multiline")))
 
 
 def _line_records(lines: DataFrame, files: list[str]) -> DataFrame:
@@ -197,11 +185,60 @@ def _line_records(lines: DataFrame, files: list[str]) -> DataFrame:
     return _with_fields(lines.where(F.col("file").isin(files) & ~F.col("line").isin(headers)), "line")
 
 
-def _multiline_records(spark: SparkSession, path: str, files: list[str], line_end: str) -> DataFrame:
-    """The records as Spark's CSV reader finds them. Told the line end, it leaves those inside texts alone."""
-    options = {**DIALECT, "header": True, "multiLine": True, "lineSep": line_end, "columnNameOfCorruptRecord": "raw"}
-    rows = spark.read.schema("first string, second string, raw string").options(**options).csv(path)
-    written = F.to_csv(F.struct("first", "second"), DIALECT)
-    line = F.coalesce(F.regexp_replace("raw", r"\A[\r\n]+|\r?\n\z", ""), written).alias("line")
-    rows = rows.select(F.col(_FILE).alias("file"), "first", "second", F.col("raw").isNull().alias("has_two"), line)
-    return rows.where(F.col("file").isin(files))
+def _multiline_records(lines: DataFrame, files: list[str]) -> DataFrame:
+    """The records after each file's header, put together from lines that many tasks have read.
+
+    A block of a file cannot know whether it begins inside quotes, so it counts its records for both cases. One row
+    per block then tells which case holds, and how many records came before.
+    """
+    line = F.col("line")
+    lines = lines.where(F.col("file").isin(files)).select(
+        "file",
+        "block",
+        "value",
+        F.monotonically_increasing_id().alias("position"),
+        (line != "").alias("filled"),
+        line.rlike(_LEFT_OPEN).alias("from_outside"),
+        F.concat(F.lit('"'), line).rlike(_LEFT_OPEN).alias("from_inside"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("position")
+    lines = _chain_quotes(lines, in_block)
+    ends = {side: F.col("filled") & ~F.col(f"from_{side}") for side in ("outside", "inside")}
+
+    blocks = lines.groupBy("file", "block").agg(
+        *(F.max_by(f"from_{side}", "position").alias(f"from_{side}") for side in ends),
+        *(F.count_if(ends[side]).alias(side) for side in ends),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _chain_quotes(blocks, in_file).withColumn("quoted", F.lag("from_outside", 1, False).over(in_file))
+    earlier = _sum_before(F.when(F.col("quoted"), F.col("inside")).otherwise(F.col("outside")), in_file)
+    starts = blocks.select("file", "block", "quoted", earlier.alias("earlier"))
+    lines = lines.join(F.broadcast(starts), ["file", "block"])
+
+    is_end = F.when(F.col("quoted"), ends["inside"]).otherwise(ends["outside"])
+    lines = lines.withColumn("record", F.col("earlier") + _sum_before(is_end.cast("int"), in_block))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"]
+    records = lines.where("record > 0").groupBy("file", "record").agg(F.array_join(pieces, "\n").alias("text"))
+    # The pattern drops empty lines and the line end, and parts the lines after a quote that is never closed.
+    found = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_RECORD), 0)
+    return _with_fields(records.select("file", F.explode(found).alias("line")), "line")
+
+
+def _chain_quotes(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make ``from_outside`` and ``from_inside`` hold for all rows up to each one, not for that row alone.
+
+    They say whether a stretch of text ends inside quotes if it begins outside or inside them. Where they agree a
+    row settles the state, and otherwise it keeps or flips it.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    rows = rows.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+    flipped = F.col("flipped")
+    rows = rows.withColumn("settled", F.last(F.when(outside == inside, outside != flipped), True).over(so_far))
+    began = {"from_outside": False, "from_inside": True}
+    states = {name: F.coalesce("settled", F.lit(quoted)) != flipped for name, quoted in began.items()}
+    return rows.withColumns(states).drop("flipped", "settled")
+
+
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
