@@ -11,13 +11,17 @@ from pyspark.sql.types import StructType
 
 from reviewmill.llm import url_rules
 from reviewmill.llm.decontamination import find_contamination
+from reviewmill.llm.encoding import TextEncoder
+from reviewmill.llm.infilling import fill_in_middle, restore
 from reviewmill.llm.learning import is_held_out
 from reviewmill.llm.line_dedup import dedup_lines
 from reviewmill.llm.mixing import cyclic_weights, plan_mix
 from reviewmill.llm.near_dedup import near_duplicates
+from reviewmill.llm.packing import cut_pieces, pack
 from reviewmill.llm.passage_dedup import dedup_passages
 from reviewmill.llm.pivot_search import PivotIndex
 from reviewmill.llm.quality import fit_quality, score_quality
+from reviewmill.llm.resampling import draw, fit_importance, weigh
 from reviewmill.llm.token_counts import PieceAutomaton, count_tokens
 from reviewmill.llm.toxicity import fit_toxicity, score_toxicity
 from reviewmill.runtime import local_frame
@@ -152,6 +156,33 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document looks like the benchmark, and the ranks of the quarter that is drawn by that."""
+    documents = read_table(spark, folder, "documents")
+    weighted = weigh(documents, fit_importance(documents, read_table(spark, folder, "benchmark")))
+    drawn = draw(weighted.select("doc_id", "n_words", "n_features", "weight"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and of the text restored from it."""
+    return fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands among the training sequences, with a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), TextEncoder.from_file())
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def _predictions(scored: DataFrame, threshold: float, *further: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted, *further)

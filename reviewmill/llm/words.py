@@ -144,6 +144,14 @@ def per_text(
     return lambda text, *others: udf(text.cast("binary"), *others)
 
 
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The binary first column of a task's batches, in lists as ``per_text`` makes them."""
+    for batch in batches:
+        for rows in _chunks(batch[0], CHUNK_BYTES):
+            yield [text or b"" for text in batch[0][rows].to_pylist()]
+    release_memory()
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and each would keep the most that it ever needed."""
     pa.default_memory_pool().release_unused()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import shutil
+import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,7 @@ from reviewmill.llm import queries, queries_sql
 from reviewmill.llm.learning import is_held_out
 from tests.llm.corpus import by_id
 from tests.llm.test_decontamination import hits_by_scanning
+from tests.llm.test_packing import best_fit, fills_of, pieces_of
 from tests.support.sql import assert_matches_sql
 
 
@@ -31,6 +34,21 @@ def test_nearest_vectors_match_their_sql(spark, medium_folder):
     assert_matches_sql(queries.nearest_vectors(spark, medium_folder), queries_sql.NEAREST_VECTORS, medium_folder)
 
 
+def test_the_importance_sample_matches_its_sql(spark, medium_folder):
+    assert_matches_sql(queries.importance_sample(spark, medium_folder), queries_sql.IMPORTANCE_SAMPLE, medium_folder)
+
+
+def test_infilling_examples_match_their_sql(spark, medium_folder):
+    assert_matches_sql(queries.infilling_examples(spark, medium_folder), queries_sql.INFILLING_EXAMPLES, medium_folder)
+
+
+def test_packed_pieces_hold_every_id_in_as_many_sequences_as_plain_best_fit_needs(spark, medium_folder):
+    packed = queries.packed_pieces(spark, medium_folder).collect()
+    expected = pieces_of(rows_of(medium_folder, "documents", "doc_id", "text"), 2048)
+    assert Counter(tuple(row[:5]) for row in packed) == Counter((*piece, zlib.crc32(ids)) for *piece, ids in expected)
+    assert fills_of(packed) == best_fit([row.length for row in packed], 2048)
+
+
 def test_benchmark_overlap_equals_a_scan(spark, small_folder):
     result = by_id(queries.benchmark_overlap(spark, small_folder), "n_words", "n_hit", "n_items", "items_sha256")
     items = rows_of(small_folder, "benchmark", "item_id", "text")
