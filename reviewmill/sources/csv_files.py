@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reviewmill.sources.csv_records import FILE_PATH, RecordPatterns, join_records, read_lines
+from reviewmill.sources.storage import lasting_table
+
 # The header names of a labelled file. In its fields, quotes are escaped by doubling them.
 TEXT_HEADER = "Review"
 LABEL_HEADER = "Label"
@@ -19,47 +19,33 @@ BAD_HEADER = "bad_header"
 BAD_FIELD_COUNT = "bad_field_count"
 BAD_LABEL = "bad_label"
 
-# A record ends at the first LF or CRLF outside quotes; empty lines are no records. The possessive
-# quantifiers keep the match linear and off the JVM's stack, however long a field is.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-# A line that begins between records and ends within a quoted field. Only a quote at the start of a field opens one.
-_LEFT_OPEN = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
+_PATTERNS = RecordPatterns.of()
 _QUOTED = r'\A(?:"[^"]*+")++\z'
 _INTEGER = r"\A-?[0-9]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 _PARENT_FOLDER = r"/(?:split_name=)?([^/]+)/[^/]+$"
 
-_FILE = "_metadata.file_path"
-_EXPORT_COLUMNS = {"file": "string", "review": "string", "label": "bigint", "reason": "string", "rejected": "string"}
-
 
 def check_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read large CSV files into ``file, review, label, reason, rejected``, by the rules of ``check_uploads``.
 
     Each file's own header gives its column order, lines end in LF or CRLF, and texts stay exactly as written.
-    A first pass over the lines, split across tasks, finds the layouts. A file with one record per line is then split
-    again, and a line that repeats the header is skipped. A file in which a text holds a line feed is split as well,
-    and its lines are shuffled to put each record together. A single record must fit in a task.
+    A first pass over the lines, split across tasks, stores a table of the layouts. A file with one record per line
+    is then split again. A file in which a text holds a line feed is split as well, and its lines are shuffled to put
+    each record together. A single record must fit in a task.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col(_FILE).alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
-    )
-    lines = lines.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
-    filled = lines.where(F.col("line") != "")
-    layouts = _layouts(filled).collect()
+    lines, line = read_lines(spark, path), F.col("line")
+    layouts = lasting_table(_layouts(lines.where(line != "")))
+    refused = layouts.where("NOT known").select("file", F.lit(BAD_HEADER).alias("reason"), "header")
+    lines = lines.join(layouts.where("known").drop("known"), "file")
 
-    refused = [(layout.file, BAD_HEADER, layout.header) for layout in layouts if not layout.known]
-    parts = [spark.createDataFrame(refused, "file string, reason string, rejected string")] if refused else []
-    groups = defaultdict(list)
-    for layout in (layout for layout in layouts if layout.known):
-        groups[layout.label_first, layout.multiline].append(layout.file)
-    for (label_first, multiline), files in groups.items():
-        records = _multiline_records(lines, files) if multiline else _line_records(filled, files)
-        parts.append(records.select("file", *_verdict(F.lit(label_first), F.lit(None))))
-
-    none = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _EXPORT_COLUMNS.items()))
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts, none)
+    # Only its position tells the header from a record that reads the same, so such lines are put in order too.
+    needs_order = F.col("multiline") | (line == F.col("header"))
+    ordered = join_records(lines.where(needs_order), _PATTERNS, ["label_first"]).where("NOT is_header")
+    single = lines.where(~needs_order & (line != "")).select("file", "label_first", "line")
+    records = _with_fields(single.unionByName(ordered.drop("is_header")), "line")
+    checked = records.select("file", *_verdict(F.col("label_first"), F.lit(None)))
+    return checked.unionByName(refused.withColumnRenamed("header", "rejected"), allowMissingColumns=True)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +60,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The rows of ``read_uploads`` from a batch or a stream reader."""
     files = reader.schema("value string").text(folder, wholetext=True)
-    path = F.col(_FILE)
+    path = F.col(FILE_PATH)
     # The name is escaped once as part of a URI, and once more if Spark wrote it as a partition value.
     split_name = _percent_decoded(_percent_decoded(F.regexp_extract(path, _PARENT_FOLDER, 1)))
     return files.select(path.alias("upload_id"), split_name.alias("split_name"), F.col("value").alias("content"))
@@ -97,7 +83,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     carried = [name for name in uploads.columns if name != "content"]
     content = F.col("content")
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    files = uploads.select(*carried, F.regexp_extract_all(unmarked, F.lit(_RECORD), 0).alias("lines"))
+    files = uploads.select(*carried, F.regexp_extract_all(unmarked, F.lit(_PATTERNS.record), 0).alias("lines"))
     files = _with_header(files.withColumn("header", F.get("lines", 0)))
     files = files.withColumn(
         "status", F.when(F.col("header").isNull(), EMPTY).when(F.col("known"), OK).otherwise(BAD_HEADER)
@@ -130,9 +116,9 @@ def _percent_decoded(name: Column) -> Column:
 
 def _with_fields(rows: DataFrame, line: str) -> DataFrame:
     """Add a line's ``first`` and ``second`` field, null if empty, and whether it ``has_two`` fields."""
-    rows = rows.withColumn("first", F.regexp_extract(line, rf"\A{_FIELD}", 0))
+    rows = rows.withColumn("first", F.regexp_extract(line, rf"\A{_PATTERNS.field}", 0))
     rows = rows.withColumn("second", F.substr(line, F.length("first") + 2))
-    has_two = (F.length("first") < F.length(line)) & F.col("second").rlike(rf"\A{_FIELD}\z")
+    has_two = (F.length("first") < F.length(line)) & F.col("second").rlike(rf"\A{_PATTERNS.field}\z")
     return rows.withColumns({"has_two": has_two, "first": _unquoted("first"), "second": _unquoted("second")})
 
 
@@ -170,75 +156,8 @@ def _verdict(label_first: Column, fault_of_file: Column) -> list[Column]:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its header, and whether a quoted field runs past the end of a line."""
-    files = lines.withColumn("position", F.struct("block", F.monotonically_increasing_id())).groupBy("file")
-    is_open = F.col("line").rlike(_LEFT_OPEN)
-    return _with_header(files.agg(F.min_by("line", "position").alias("header"), F.bool_or(is_open).alias("multiline")))
-
-
-def _line_records(lines: DataFrame, files: list[str]) -> DataFrame:
-    headers = [
-        f"{left}{first}{left},{right}{second}{right}"
-        for first, second in ((TEXT_HEADER, LABEL_HEADER), (LABEL_HEADER, TEXT_HEADER))
-        for left in ("", '"')
-        for right in ("", '"')
-    ]
-    return _with_fields(lines.where(F.col("file").isin(files) & ~F.col("line").isin(headers)), "line")
-
-
-def _multiline_records(lines: DataFrame, files: list[str]) -> DataFrame:
-    """The records after each file's header, put together from lines that many tasks have read.
-
-    A block of a file cannot know whether it begins inside quotes, so it counts its records for both cases. One row
-    per block then tells which case holds, and how many records came before.
-    """
-    line = F.col("line")
-    lines = lines.where(F.col("file").isin(files)).select(
-        "file",
-        "block",
-        "value",
-        F.monotonically_increasing_id().alias("position"),
-        (line != "").alias("filled"),
-        line.rlike(_LEFT_OPEN).alias("from_outside"),
-        F.concat(F.lit('"'), line).rlike(_LEFT_OPEN).alias("from_inside"),
+    files = lines.groupBy("file").agg(
+        F.min_by("line", F.struct("block", "position")).alias("header"),
+        F.bool_or(F.col("line").rlike(_PATTERNS.left_open)).alias("multiline"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    lines = _chain_quotes(lines, in_block)
-    ends = {side: F.col("filled") & ~F.col(f"from_{side}") for side in ("outside", "inside")}
-
-    blocks = lines.groupBy("file", "block").agg(
-        *(F.max_by(f"from_{side}", "position").alias(f"from_{side}") for side in ends),
-        *(F.count_if(ends[side]).alias(side) for side in ends),
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _chain_quotes(blocks, in_file).withColumn("quoted", F.lag("from_outside", 1, False).over(in_file))
-    earlier = _sum_before(F.when(F.col("quoted"), F.col("inside")).otherwise(F.col("outside")), in_file)
-    starts = blocks.select("file", "block", "quoted", earlier.alias("earlier"))
-    lines = lines.join(F.broadcast(starts), ["file", "block"])
-
-    is_end = F.when(F.col("quoted"), ends["inside"]).otherwise(ends["outside"])
-    lines = lines.withColumn("record", F.col("earlier") + _sum_before(is_end.cast("int"), in_block))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"]
-    records = lines.where("record > 0").groupBy("file", "record").agg(F.array_join(pieces, "\n").alias("text"))
-    # The pattern drops empty lines and the line end, and parts the lines after a quote that is never closed.
-    found = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_RECORD), 0)
-    return _with_fields(records.select("file", F.explode(found).alias("line")), "line")
-
-
-def _chain_quotes(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make ``from_outside`` and ``from_inside`` hold for all rows up to each one, not for that row alone.
-
-    They say whether a stretch of text ends inside quotes if it begins outside or inside them. Where they agree a
-    row settles the state, and otherwise it keeps or flips it.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    rows = rows.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-    flipped = F.col("flipped")
-    rows = rows.withColumn("settled", F.last(F.when(outside == inside, outside != flipped), True).over(so_far))
-    began = {"from_outside": False, "from_inside": True}
-    states = {name: F.coalesce("settled", F.lit(quoted)) != flipped for name, quoted in began.items()}
-    return rows.withColumns(states).drop("flipped", "settled")
-
-
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return _with_header(files).select("file", "header", "multiline", "known", "label_first")
