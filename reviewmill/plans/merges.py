@@ -63,9 +63,9 @@ def merge_into_gold(warehouse: Warehouse, raw: DataFrame, split: str) -> None:
 
 
 def merged_pairs(warehouse: Warehouse, split: str) -> DataFrame | None:
-    """The raw pairs of all batches that were ever merged into the split; none if there was no merge."""
+    """Each raw pair that was ever merged into the split, once however often it came; none if there was no merge."""
     batches = _batches(warehouse, split)
-    return _read_batches(warehouse, split, batches) if batches else None
+    return _read_batches(warehouse, split, batches).distinct() if batches else None
 
 
 @contextmanager
