@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewmill.config import NEGATIVE_LABEL, POSITIVE_LABEL
@@ -20,11 +20,13 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 def quality_audit(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Rows, null labels and empty texts, in one scan. Works on a stream too."""
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("label").isNull()).alias("null_labels"),
-        F.count_if(is_empty(F.col("review"))).alias("empty_reviews"),
-    )
+    return rows.groupBy(*by).agg(*_quality_counts())
+
+
+def observe_quality(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and the counts of ``quality_audit`` as the first action on them will find them in passing."""
+    observation = Observation()
+    return rows.observe(observation, *_quality_counts()), observation
 
 
 def label_check(raw: DataFrame) -> DataFrame:
@@ -91,3 +93,11 @@ def raw_table_audit(records: DataFrame) -> DataFrame:
         F.count_if(F.col("label").isNull()).alias("null_labels"),
         F.count_if(F.col("review").isNull()).alias("null_reviews"),
     )
+
+
+def _quality_counts() -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("label").isNull()).alias("null_labels"),
+        F.count_if(is_empty(F.col("review"))).alias("empty_reviews"),
+    ]

@@ -7,14 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewmill.config import LAYERS, SPLITS, layer_table
 from reviewmill.operators import audits, profiles
 from reviewmill.operators.layers import per_split, refine, stack, to_bronze, to_gold, to_silver
 from reviewmill.plans.merges import merged_pairs
-from reviewmill.runtime import log, report, run_together
+from reviewmill.runtime import local_frame, log, report, run_together
 from reviewmill.sources.warehouse import Warehouse
 
+_AUDIT_SCHEMA = "_split string, n_rows bigint, null_labels bigint, empty_reviews bigint"
+
 
 def read_layer(warehouse: Warehouse, layer: str, splits: Sequence[str] = SPLITS) -> dict[str, DataFrame]:
     """The stored tables of one layer, by split."""
@@ -29,7 +32,7 @@ def refresh_layers(
     run_id: str | None = None,
     stop_after: str | None = None,
     take_over: bool = False,
-) -> None:
+) -> DataFrame:
     """Replace the given layers of every split, each built from the stored layer before it.
 
     ``sources`` maps a split to the qualified name of its raw table. Splits never meet, so they are
@@ -40,6 +43,8 @@ def refresh_layers(
     Bronze also gets the pairs that were merged into the split, so a refresh keeps them. Layer tables
     that another job left as managed tables are refused, unless ``take_over`` is set: their names then
     move to the new rows, and their old files stay where they are.
+
+    Returns the quality audit of each bronze table of the run, counted while it was written.
     """
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"layers must be among {LAYERS}")
@@ -47,6 +52,8 @@ def refresh_layers(
     if stop_after is not None:
         tables = tables[: tables.index(stop_after) + 1]
 
+    found = {}
+
     def refresh_split(split: str) -> None:
         resuming = run_id is not None
         for layer in LAYERS:
@@ -56,11 +63,19 @@ def refresh_layers(
             resuming = resuming and warehouse.written_by(table) == run_id
             if resuming:
                 warehouse.reopen(table, take_over)
+                if layer == "bronze":
+                    found[split] = audits.quality_audit(warehouse.read(table)).first().asDict()
+            elif layer == "bronze":
+                rows, observation = audits.observe_quality(_build(warehouse, layer, split, sources[split]))
+                warehouse.replace(table, rows, run_id, take_over)
+                found[split] = observation.get
             else:
                 warehouse.replace(table, _build(warehouse, layer, split, sources[split]), run_id, take_over)
             log.info("%s %s", "kept" if resuming else "stored", warehouse.qualified(table))
 
     run_together(warehouse.spark, [partial(refresh_split, split) for split in sources])
+    audit = [{"_split": split, **found[split]} for split in sources if split in found]
+    return local_frame(warehouse.spark, audit, StructType.fromDDL(_AUDIT_SCHEMA))
 
 
 def store_gold(warehouse: Warehouse, raw_splits: Mapping[str, DataFrame]) -> None:
@@ -81,11 +96,18 @@ def describe_layers(warehouse: Warehouse, sources: Mapping[str, str]) -> DataFra
     )
 
 
-def report_layers(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> dict[str, list[Row]]:
-    """Log, and return, what a person looks at after a refresh of these layers."""
+def report_layers(
+    warehouse: Warehouse, layers: Sequence[str] = LAYERS, audit: DataFrame | None = None
+) -> dict[str, list[Row]]:
+    """Log, and return, what a person looks at after a refresh of these layers.
+
+    Given the ``audit`` that the refresh returned, bronze is not scanned again.
+    """
     tables = {}
     for layer in layers:
         tables |= _REPORTS[layer](read_layer(warehouse, layer))
+    if audit is not None and "bronze" in layers:
+        tables["bronze audit"] = audit
     return report(warehouse.spark, tables)
 
 

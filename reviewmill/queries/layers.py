@@ -33,6 +33,12 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed_up_to(spark, folder, "bronze", [*RAW_PAIR, "_split"])
 
 
+def bronze_write_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both raw splits as bronze, and return the rows, null labels and empty texts counted during the writes."""
+    warehouse = Warehouse.fresh(spark, "layers")
+    return refresh_layers(warehouse, Inputs(spark, folder).link_raw_splits(warehouse), ["bronze"])
+
+
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store bronze and silver, report on silver, and return its rows: deduplicated, cleaned and measured."""
     return _refreshed_up_to(spark, folder, "silver", ["_split", *RAW_PAIR, "review_length", "word_count", "label_idx"])
@@ -110,6 +116,5 @@ def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
 def _refreshed_up_to(spark: SparkSession, folder: str, layer: str, columns: Sequence[str]) -> DataFrame:
     warehouse = Warehouse.fresh(spark, "layers")
     sources = Inputs(spark, folder).link_raw_splits(warehouse)
-    refresh_layers(warehouse, sources, LAYERS[: LAYERS.index(layer) + 1])
-    report_layers(warehouse, [layer])
+    report_layers(warehouse, [layer], refresh_layers(warehouse, sources, LAYERS[: LAYERS.index(layer) + 1]))
     return stack([rows.select(*columns) for rows in read_layer(warehouse, layer).values()])

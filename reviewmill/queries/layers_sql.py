@@ -10,9 +10,12 @@ from reviewmill.queries.common_sql import (
     cleaned,
     gold,
 )
+from reviewmill.queries.profiles_sql import BRONZE_QUALITY_AUDIT
 
 BRONZE_INGEST = f"SELECT review, label, _split FROM ({BOTH_SPLITS})"
 
+BRONZE_WRITE_AUDIT = BRONZE_QUALITY_AUDIT
+
 SILVER_REFRESH = f"SELECT _split, review, label, review_length, word_count, label_idx FROM ({GOLD_SPLITS})"
 
 GOLD_REFRESH = f"SELECT {GOLD_FEATURES}, _split FROM ({GOLD_SPLITS})"

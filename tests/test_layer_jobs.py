@@ -117,6 +117,28 @@ def test_merged_rows_join_the_refreshed_table_and_outlast_the_next_refresh(spark
         assert bag(warehouse.read("gold_train"), "review", "label") == expected
 
 
+def test_a_retried_batch_reaches_bronze_once(spark, warehouse):
+    warehouse.replace("raw", frame(spark, [("a", 1), ("a", 1), ("b", 2)]))
+    sources = {"train": warehouse.qualified("raw")}
+    refresh_layers(warehouse, sources)
+    for _ in range(3):
+        merge_into_gold(warehouse, frame(spark, [("c", 1), ("d", 2)]), "train")
+    assert refresh_layers(warehouse, sources, ["bronze"]).collect() == [("train", 5, 0, 0)]
+
+
+def test_bronze_is_audited_by_the_one_job_that_writes_it(spark, warehouse):
+    warehouse.replace("raw", frame(spark, [("a", 1), ("", None), (None, 2), ("  ", None), ("b", None)]))
+    sources, context = {"train": warehouse.qualified("raw")}, spark.sparkContext
+    context.setJobGroup(warehouse.namespace, "refresh")
+    try:
+        audit = refresh_layers(warehouse, sources, ["bronze"], run_id="once").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert audit == [("train", 5, 3, 2)]
+    assert len(context.statusTracker().getJobIdsForGroup(warehouse.namespace)) == 1
+    assert refresh_layers(warehouse, sources, ["bronze"], run_id="once").collect() == audit
+
+
 @pytest.mark.parametrize(("owner", "step"), [(Warehouse, "append_once"), (FileStore, "move"), (KeyTable, "add")])
 def test_a_merge_that_crashed_is_completed_by_the_next(spark, warehouse, monkeypatch, owner, step):
     def crash(*_):
