@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import BoundedSemaphore
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,13 @@ PIPELINE_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticReg
 MIN_ENTRIES_PER_TASK_AND_SLOT = 2
 GRADIENTS_PER_REDUCER = 64
 
+# Every running fit caches its own scaled copy of the vectors.
+CONCURRENT_FITS = 3
+
+
+class LabelError(ValueError):
+    """The training rows have labels that the model cannot learn."""
+
 
 @dataclass(frozen=True, eq=False)
 class SentimentModel:
@@ -67,6 +76,13 @@ class SentimentModel:
         featurizer = Featurizer(stop_words, hasher.getNumFeatures())
         return cls(featurizer, slots, idf[slots], classifier.coefficients.toArray()[slots], classifier.intercept)
 
+    @classmethod
+    def from_coefficient_table(cls, table: DataFrame, featurizer: Featurizer) -> SentimentModel:
+        """The reverse of ``coefficient_table``."""
+        rows = table.toArrow().sort_by("slot")
+        arrays = (rows[name][1:].to_numpy() for name in ("slot", "idf", "coefficient"))
+        return cls(featurizer, *arrays, rows["coefficient"][0].as_py())
+
     @property
     def token_weights(self) -> SlotWeights:
         """What one occurrence of a token adds to the margin."""
@@ -96,6 +112,8 @@ def predicted_class(margin: Column) -> Column:
 
 def with_margins(rows: DataFrame, models: Mapping[str, SentimentModel], text: str = "review") -> DataFrame:
     """Add one margin column per model, named by its key. Models with equal featurizers share the hashing."""
+    if not all(isinstance(model, SentimentModel) for model in models.values()):
+        raise TypeError("only a model of two classes has a single margin")
     featurizers = dict.fromkeys(model.featurizer for model in models.values())
     counts = {featurizer: f"_counts_{position}" for position, featurizer in enumerate(featurizers)}
     for featurizer, column in counts.items():
@@ -150,20 +168,23 @@ class TrainingSet:
             raise ValueError("the parameters ask for other features than this training set holds")
         if not 0 < self.n_positive < self.n_rows:
             return self._constant_fit(params)
+        solved = self.solve(params, "binomial", F.col("label_idx"))
+        model = self._model(solved.coefficients.toArray()[self.idf.slots], solved.intercept)
+        return Fit(model, params, self.n_rows, solved.summary.objectiveHistory)
 
+    def solve(self, params: TrainingParams, family: str, label: Column) -> LogisticRegressionModel:
+        """Run MLlib's solver on the vectors, with classes that ``label`` numbers from 0."""
         worthwhile_tasks = math.ceil(self.n_entries / (MIN_ENTRIES_PER_TASK_AND_SLOT * params.num_features))
-        vectors = self.vectors.coalesce(max(worthwhile_tasks, 1))
+        vectors = self.vectors.withColumn("label_idx", label).coalesce(max(worthwhile_tasks, 1))
         solver = LogisticRegression(
             labelCol="label_idx",
-            family="binomial",
+            family=family,
             maxIter=params.max_iter,
             regParam=params.reg_param,
             elasticNetParam=params.elastic_net,
             aggregationDepth=_merge_depth(vectors.rdd.getNumPartitions()),
         )
-        solved = solver.fit(vectors)
-        model = self._model(solved.coefficients.toArray()[self.idf.slots], solved.intercept)
-        return Fit(model, params, self.n_rows, solved.summary.objectiveHistory)
+        return solver.fit(vectors)
 
     def _constant_fit(self, params: TrainingParams) -> Fit:
         """With a class missing the loss has no minimum, so predict the smoothed class share for every text."""
@@ -205,5 +226,37 @@ def train_classifier(
         return prepared.fit(params)
 
 
+def train_classifiers(
+    labelled: DataFrame, grid: Sequence[TrainingParams], featurizer: Featurizer, concurrent_fits: int = CONCURRENT_FITS
+) -> list[Fit]:
+    """One fit for each setting, in order. Those that differ only in penalty or iterations share their vectors."""
+    spark, free_fits = labelled.sparkSession, BoundedSemaphore(concurrent_fits)
+    by_features = defaultdict(list)
+    for params in dict.fromkeys(grid):
+        by_features[params.num_features, params.min_doc_freq].append(params)
+
+    def fit_one(prepared: TrainingSet, params: TrainingParams) -> Fit:
+        with free_fits:
+            return prepared.fit(params)
+
+    def fit_all(num_features: int, min_doc_freq: int) -> list[Fit]:
+        with training_set(labelled, featurizer.with_width(num_features), min_doc_freq) as prepared:
+            settings = by_features[num_features, min_doc_freq]
+            return run_together(spark, [partial(fit_one, prepared, params) for params in settings])
+
+    groups = run_together(spark, [partial(fit_all, *features) for features in by_features], concurrent_fits)
+    fits = {fit.params: fit for group in groups for fit in group}
+    return [fits[params] for params in grid]
+
+
+def check_binary_labels(labelled: DataFrame) -> None:
+    """Raise a ``LabelError`` if any ``label_idx`` is not 0 or 1. No other column is read."""
+    label = F.col("label_idx")
+    others = labelled.where(label.isNull() | ~label.isin(0, 1))
+    n_rows, lowest, highest = others.agg(F.count("*"), F.min(label), F.max(label)).first()
+    if n_rows:
+        raise LabelError(f"{n_rows} training rows have a class other than 0 and 1, from {lowest} to {highest}")
+
+
 def _merge_depth(n_tasks: int) -> int:
     return max(2, math.ceil(math.log(max(n_tasks, 1), GRADIENTS_PER_REDUCER)))

@@ -1,5 +1,6 @@
-"""How good a classifier is, from scored rows with ``label_idx`` 0 or 1, ``margin`` and ``prediction``.
+"""How good a classifier is, from scored rows with ``label_idx``, ``margin`` and ``prediction``.
 
+The confusion matrix, accuracy, F1 and the metrics per class take any number of classes; the others need 0 and 1.
 Every function reads the scored rows once and returns a lazy DataFrame, so none needs them cached.
 """
 
@@ -26,33 +27,50 @@ _RANGES_PER_UNIT = 512
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Rows per true and predicted class. Empty cells are absent."""
-    cells = ("label_idx", "prediction")
-    return scored.groupBy(*cells).agg(F.count("*").alias("n_rows")).orderBy(*cells)
+    return _cells(scored).orderBy("label_idx", "prediction")
+
+
+def class_counts(confusion: DataFrame) -> DataFrame:
+    """``label_idx, n_true, n_predicted, n_correct`` for each class of a confusion matrix, true or predicted."""
+    actual, predicted, n_rows = F.col("label_idx").cast("int"), F.col("prediction").cast("int"), F.col("n_rows")
+    cells = confusion.where(actual.isNotNull() & predicted.isNotNull())
+    each = F.col("each")
+    return (
+        cells.withColumn("each", F.explode(F.array_distinct(F.array(actual, predicted))))
+        .groupBy(each)
+        .agg(
+            total(F.when(actual == each, n_rows)).alias("n_true"),
+            total(F.when(predicted == each, n_rows)).alias("n_predicted"),
+            total(F.when(actual == predicted, n_rows)).alias("n_correct"),
+        )
+        .withColumnRenamed("each", "label_idx")
+    )
+
+
+def summarize_classes(counts: DataFrame) -> DataFrame:
+    """``n_rows, accuracy, weighted_f1`` from ``class_counts``. Each class's F1 is weighted by its true size."""
+    n_rows = total(F.col("n_true"))
+    return counts.agg(
+        n_rows.alias("n_rows"),
+        share(F.sum("n_correct"), n_rows).alias("accuracy"),
+        share(F.sum(F.col("n_true") * _class_f1()), n_rows).alias("weighted_f1"),
+    )
 
 
 def accuracy_and_f1(scored: DataFrame) -> DataFrame:
-    """``n_rows, accuracy, weighted_f1``. Each class's F1 is weighted by its true size."""
-    return _count_cells(scored).select(_n_rows().alias("n_rows"), _accuracy(), _weighted_f1())
+    """``n_rows, accuracy, weighted_f1`` over all classes."""
+    return summarize_classes(class_counts(_cells(scored)))
 
 
 def per_class_metrics(scored: DataFrame) -> DataFrame:
     """Precision, recall and F1 of each class that occurs. A class never predicted has precision 0."""
-
-    def counts(label_idx: int, correct: str, missed: str, claimed: str) -> Column:
-        return F.struct(
-            F.lit(label_idx).alias("label_idx"),
-            (F.col(correct) + F.col(missed)).alias("n_true"),
-            (F.col(correct) + F.col(claimed)).alias("n_predicted"),
-            F.col(correct).alias("n_correct"),
-        )
-
-    classes = _count_cells(scored).select(F.inline(F.array(counts(0, "tn", "fp", "fn"), counts(1, "tp", "fn", "fp"))))
     n_true, n_predicted, n_correct = F.col("n_true"), F.col("n_predicted"), F.col("n_correct")
+    classes = class_counts(_cells(scored))
     return classes.where(n_true > 0).withColumns(
         {
             "class_precision": F.coalesce(share(n_correct, n_predicted), F.lit(0.0)),
             "class_recall": share(n_correct, n_true),
-            "class_f1": share(2 * n_correct, n_true + n_predicted),
+            "class_f1": _class_f1(),
         }
     )
 
@@ -163,6 +181,14 @@ def prediction_and_error_samples(scored: DataFrame, n: int = SAMPLE_ROWS) -> Dat
     return rows.withColumn("number", number).where(F.col("number") <= n).drop("number")
 
 
+def _cells(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("label_idx", "prediction").agg(F.count("*").alias("n_rows"))
+
+
+def _class_f1() -> Column:
+    return share(2 * F.col("n_correct"), F.col("n_true") + F.col("n_predicted"))
+
+
 def _count_cells(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(
         *(

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, fields
 from functools import cached_property, partial, reduce
 from operator import or_
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_NUM_FEATURES, TrainingParams
 from reviewmill.operators.classifier import MODELS_PER_PASS, SentimentModel
 from reviewmill.operators.features import Featurizer
+from reviewmill.operators.multiclass import MulticlassModel
 from reviewmill.runtime import local_frame, run_together
 from reviewmill.sources.storage import FileStore, join
 
@@ -29,9 +31,10 @@ _SCHEMAS = {
         model_version bigint, run_name string, registered_at timestamp, num_features int, max_iter int,
         reg_param double, elastic_net double, min_doc_freq int, intercept double,
         featurizer struct<stop_words: array<string>, num_features: int>,
-        input_example array<struct<review: string, label_idx: int>>
+        input_example array<struct<review: string, label_idx: int>>,
+        classes array<struct<label_idx: int, intercept: double>>
     """,
-    WEIGHTS: "model_version bigint, slot bigint, idf double, coefficient double",
+    WEIGHTS: "model_version bigint, slot bigint, idf double, coefficient double, class_coefficients array<double>",
     STOP_WORDS: "word string",
 }
 
@@ -43,7 +46,7 @@ class ModelVersion:
     number: int
     run_name: str
     params: TrainingParams
-    model: SentimentModel
+    model: SentimentModel | MulticlassModel
 
 
 class ModelRegistry:
@@ -52,7 +55,8 @@ class ModelRegistry:
     ``model_versions.parquet`` has a row per version and ``model_weights.parquet`` a row per version
     and weighted slot. A version registered here records its own stop words and hash width, so it
     scores the same wherever it is loaded. A version without that record uses the standard width and
-    the folder's ``stop_words.parquet``.
+    the folder's ``stop_words.parquet``. A multiclass version has ``classes`` and ``class_coefficients``
+    in place of ``intercept`` and ``coefficient``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -73,6 +77,13 @@ class ModelRegistry:
         """The training rows stored with a version to show what it takes."""
         return self.versions().where(F.col("model_version") == number).select(F.inline("input_example"))
 
+    def number_in_service(self) -> int:
+        """The highest version, found without reading any weights."""
+        highest = self._highest()
+        if highest is None:
+            raise LookupError(f"no model version has been registered in {self.folder}")
+        return highest
+
     def load(self, number: int | None = None) -> ModelVersion:
         """The given version, or the one in service."""
         if not self._has(VERSIONS):
@@ -92,35 +103,21 @@ class ModelRegistry:
             later = ascending.where(F.col("model_version") > group[-1].model_version)
             group = later.take(MODELS_PER_PASS) if len(group) == MODELS_PER_PASS else []
 
-    def register(self, model: SentimentModel, params: TrainingParams, run_name: str, example: DataFrame) -> int:
-        """Store a model as the next version, with the first rows of ``example``, and return its number.
-
-        The version row is written last, so a version that can be seen is complete.
-        """
+    def register(
+        self, model: SentimentModel | MulticlassModel, params: TrainingParams, run_name: str, example: DataFrame
+    ) -> int:
+        """Store a model as the next version, with the first rows of ``example``, and return its number."""
         number = self._claim_next_number()
-        weights = pa.table({"slot": model.slots, "idf": model.idf, "coefficient": model.coefficients})
-        weight_rows = self.spark.createDataFrame(weights).select(
-            F.lit(number).cast("bigint").alias("model_version"), F.col("slot").cast("bigint"), "idf", "coefficient"
-        )
-        _, example_rows = run_together(
-            self.spark,
-            [
-                partial(self._write, WEIGHTS, f"v{number}", weight_rows.coalesce(1)),
-                partial(example.select("review", "label_idx").take, EXAMPLE_ROWS),
-            ],
-        )
-        entry = {
-            "model_version": number,
-            "run_name": run_name,
-            **asdict(params),
-            "intercept": model.intercept,
-            "featurizer": asdict(model.featurizer),
-            "input_example": [row.asDict() for row in example_rows],
-        }
-        version_row = local_frame(self.spark, [entry], StructType.fromDDL(_SCHEMAS[VERSIONS])).coalesce(1)
-        self._write(VERSIONS, f"v{number}", version_row.withColumn("registered_at", F.current_timestamp()))
+        self._store(ModelVersion(number, run_name, params, model), example)
         return number
 
+    def promote(self, source: ModelRegistry, number: int) -> None:
+        """Take a version of another registry, such as one for staging, into service here under the same number."""
+        version, highest = source.load(number), self._highest()
+        if (highest is not None and highest >= number) or not self._claim(number):
+            raise ValueError(f"{self.folder} already has version {number} or a higher one")
+        self._store(version, source.input_example(number))
+
     def copy_to(self, folder: str) -> ModelRegistry:
         """Start a new registry that holds all versions of this one."""
         copy = ModelRegistry(self.spark, folder)
@@ -139,6 +136,30 @@ class ModelRegistry:
     def _standard_featurizer(self) -> Featurizer:
         return Featurizer.from_table(self._read(STOP_WORDS))
 
+    def _store(self, version: ModelVersion, example: DataFrame) -> None:
+        """The version row is written last, so a version that can be seen is complete."""
+        model, part = version.model, f"v{version.number}"
+        entry = {"model_version": version.number, "run_name": version.run_name, **asdict(version.params)}
+        weights = {"slot": model.slots.astype(np.int64), "idf": model.idf}
+        if isinstance(model, MulticlassModel):
+            entry["classes"] = list(zip(model.classes, model.intercepts.tolist()))
+            weights["class_coefficients"] = pa.array(model.coefficients.T.tolist(), pa.list_(pa.float64()))
+        else:
+            entry["intercept"], weights["coefficient"] = model.intercept, model.coefficients
+
+        number = F.lit(version.number).cast("bigint").alias("model_version")
+        weight_rows = self.spark.createDataFrame(pa.table(weights)).select(number, "*")
+        _, example_rows = run_together(
+            self.spark,
+            [
+                partial(self._write, WEIGHTS, part, weight_rows.coalesce(1)),
+                partial(example.select("review", "label_idx").take, EXAMPLE_ROWS),
+            ],
+        )
+        entry |= {"featurizer": asdict(model.featurizer), "input_example": [row.asDict() for row in example_rows]}
+        version_row = local_frame(self.spark, [entry], StructType.fromDDL(_SCHEMAS[VERSIONS])).coalesce(1)
+        self._write(VERSIONS, part, version_row.withColumn("registered_at", F.current_timestamp()))
+
     def _with_weights(self, entries: Sequence[Row]) -> list[ModelVersion]:
         # No token falls in a slot outside the hash width, so the rows fetched per version cannot exceed it.
         widths = {entry.model_version: _width_of(entry) for entry in entries}
@@ -150,23 +171,29 @@ class ModelRegistry:
         loaded = []
         for entry, featurizer in zip(entries, featurizers):
             own = weights.filter(pc.field("model_version") == entry.model_version).sort_by("slot")
-            arrays = (own[name].to_numpy() for name in ("slot", "idf", "coefficient"))
-            model = SentimentModel(featurizer, *arrays, entry.intercept)
             params = TrainingParams(**{field.name: entry[field.name] for field in fields(TrainingParams)})
-            loaded.append(ModelVersion(entry.model_version, entry.run_name, params, model))
+            loaded.append(ModelVersion(entry.model_version, entry.run_name, params, _model_of(entry, featurizer, own)))
         return loaded
 
     def _featurizer_of(self, entry: Row) -> Featurizer:
         return Featurizer(*entry.featurizer) if entry.featurizer else self._standard_featurizer
 
+    def _highest(self) -> int | None:
+        if not self._has(VERSIONS):
+            return None
+        newest = self.versions().select("model_version").orderBy(F.desc("model_version")).first()
+        return newest and newest.model_version
+
     def _claim_next_number(self) -> int:
-        # A claimed number is never reused, so weights left by a failed registration belong to no version.
-        highest = self.versions().agg(F.max("model_version")).first()[0] if self._has(VERSIONS) else None
-        number = (highest or 0) + 1
-        while not self._files.claim(join(self.folder, "claims", f"v{number}")):
+        number = (self._highest() or 0) + 1
+        while not self._claim(number):
             number += 1
         return number
 
+    def _claim(self, number: int) -> bool:
+        """A claimed number is never reused, so weights left by a failed registration belong to no version."""
+        return self._files.claim(join(self.folder, "claims", f"v{number}"))
+
     def _path(self, table: str) -> str:
         return join(self.folder, f"{table}.parquet")
 
@@ -180,5 +207,14 @@ class ModelRegistry:
         rows.write.parquet(join(self._path(table), part))
 
 
+def _model_of(entry: Row, featurizer: Featurizer, weights: pa.Table) -> SentimentModel | MulticlassModel:
+    slots, idf = weights["slot"].to_numpy(), weights["idf"].to_numpy()
+    if entry.classes is None:
+        return SentimentModel(featurizer, slots, idf, weights["coefficient"].to_numpy(), entry.intercept)
+    classes, intercepts = zip(*entry.classes)
+    coefficients = pc.list_flatten(weights["class_coefficients"]).to_numpy().reshape(len(slots), len(classes))
+    return MulticlassModel(featurizer, classes, slots, idf, coefficients.T, np.array(intercepts))
+
+
 def _width_of(entry: Row) -> int:
     return entry.featurizer.num_features if entry.featurizer else DEFAULT_NUM_FEATURES

@@ -7,18 +7,19 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.feature import HashingTF, IDFModel, StopWordsRemover, Tokenizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Matrices, Matrix, Vector, Vectors
 from pyspark.sql import SparkSession
 
 from reviewmill.operators.classifier import SentimentModel
+from reviewmill.operators.multiclass import MulticlassModel
 from reviewmill.sources.registry import ModelVersion
 from reviewmill.sources.storage import join
 
 
-def to_pipeline(spark: SparkSession, model: SentimentModel, text: str = "review") -> PipelineModel:
+def to_pipeline(spark: SparkSession, model: SentimentModel | MulticlassModel, text: str = "review") -> PipelineModel:
     """The model as stock MLlib stages, the reverse of ``SentimentModel.from_pipeline``.
 
-    The margin is the second entry of ``rawPrediction``. MLlib's tokenizer fails on a null text.
+    A binary model's margin is the second entry of ``rawPrediction``. MLlib's tokenizer fails on a null text.
     """
     context, jvm, width = spark.sparkContext, spark._jvm.org.apache.spark, model.featurizer.num_features
 
@@ -29,9 +30,11 @@ def to_pipeline(spark: SparkSession, model: SentimentModel, text: str = "review"
     no_counts = context._gateway.new_array(spark._jvm.long, 0)
     idf = jvm.mllib.feature.IDFModel(jvm.mllib.linalg.Vectors.fromML(vector(model.idf)).toDense(), no_counts, 0)
     weigher = IDFModel(jvm.ml.feature.IDFModel("idf", idf))
-    classifier = LogisticRegressionModel(
-        jvm.ml.classification.LogisticRegressionModel("logistic", vector(model.coefficients), float(model.intercept))
-    )
+    if isinstance(model, MulticlassModel):
+        weights = (*(_py2java(context, part) for part in _class_weights(model)), len(model.classes), True)
+    else:
+        weights = vector(model.coefficients), float(model.intercept)
+    classifier = LogisticRegressionModel(jvm.ml.classification.LogisticRegressionModel("logistic", *weights))
     stop_words = list(model.featurizer.stop_words)
     return PipelineModel(
         [
@@ -52,3 +55,13 @@ def export_model(spark: SparkSession, version: ModelVersion, root: str, name: st
     path = join(root, name, str(version.number))
     to_pipeline(spark, version.model).save(path)
     return path
+
+
+def _class_weights(model: MulticlassModel) -> tuple[Matrix, Vector]:
+    n_classes, width = len(model.classes), model.featurizer.num_features
+    if model.classes != tuple(range(max(n_classes, 2))):
+        raise ValueError(f"MLlib numbers two or more classes from 0 without gaps, but the model has {model.classes}")
+    column_starts = n_classes * np.searchsorted(model.slots, np.arange(width + 1))
+    rows = np.tile(np.arange(n_classes), len(model.slots))
+    matrix = Matrices.sparse(n_classes, width, column_starts, rows, model.coefficients.ravel("F"))
+    return matrix, Vectors.dense(model.intercepts)

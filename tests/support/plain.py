@@ -192,6 +192,39 @@ class Problem:
         weights = {held: self.idf[held] * coefficients[held] for held in self.idf}
         return Linear(weights, intercept, self.stop, self.width)
 
+    def best_class_models(self, l2: float = 0.01) -> dict[int, Linear]:
+        """For each label that occurs, its margin at the minimum of the multinomial loss."""
+        classes = np.unique(self.labels)
+        scale = np.divide(1, self.deviation, out=np.zeros(len(self.idf)), where=self.deviation > 0)
+
+        def margins(point: np.ndarray) -> np.ndarray:
+            return np.array([self._margins(beta) - self._mean @ beta for beta in point[:, :-1] * scale]) + point[:, -1:]
+
+        def pulled_back(errors: np.ndarray) -> np.ndarray:
+            slopes = [self._per_feature(self._value * each[self._row]) - self._mean * each.sum() for each in errors]
+            return np.column_stack([np.array(slopes) * scale, errors.sum(axis=1)]) / self.n
+
+        direction = np.ones((1, len(scale) + 1))
+        for _ in range(30):
+            direction = pulled_back(margins(direction / np.linalg.norm(direction)))
+        step = 1 / (0.55 * np.linalg.norm(direction) + l2)
+        momentum = (1 - math.sqrt(l2 * step)) / (1 + math.sqrt(l2 * step))
+
+        point = ahead = np.zeros((len(classes), len(scale) + 1))
+        for _ in range(5000):
+            scores = margins(ahead)
+            shares = np.exp(scores - np.logaddexp.reduce(scores))
+            moved = ahead - step * pulled_back(shares - (self.labels == classes[:, None]))
+            moved[:, :-1] /= 1 + step * l2
+            if np.linalg.norm(moved - ahead) < 1e-5 * step:
+                betas, idf = moved[:, :-1] * scale, np.array(list(self.idf.values()))
+                return {
+                    int(label): Linear(dict(zip(self.idf, idf * beta)), bias - self._mean @ beta, self.stop, self.width)
+                    for label, beta, bias in zip(classes, betas, moved[:, -1])
+                }
+            point, ahead = moved, moved + momentum * (moved - point)
+        raise AssertionError("the descent did not converge")
+
     def _margins(self, beta: np.ndarray) -> np.ndarray:
         return np.bincount(self._row, self._value * beta[self._column], self.n)
 
