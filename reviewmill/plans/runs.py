@@ -1,9 +1,16 @@
-"""The run history: one row of parameters and test metrics for every model that was evaluated."""
+"""The run history: the parameters of every training run from before its fit, and how it ended.
+
+Nothing is ever updated. ``run_events`` gains a row when a run starts and when it fails, ``runs`` gains one with its
+metrics when it finishes, and ``run_history`` folds both into one row per run.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -13,20 +20,34 @@ from pyspark.sql.types import StructType
 from reviewmill.config import DEFAULT_MODEL_NAME, TrainingParams
 from reviewmill.operators.classifier import MODELS_PER_PASS, SentimentModel, predict_each
 from reviewmill.operators.metrics import evaluate
-from reviewmill.runtime import local_frame
+from reviewmill.runtime import local_frame, log
 from reviewmill.sources.registry import ModelRegistry
 from reviewmill.sources.warehouse import Warehouse
 
 RUNS_TABLE = "runs"
+EVENTS_TABLE = "run_events"
 PARAM_COLUMNS = ("num_features", "max_iter", "reg_param", "elastic_net", "min_doc_freq")
 METRIC_COLUMNS = ("test_accuracy", "test_f1", "test_auc_roc")
 
-_RUNS_SCHEMA = """
-    experiment string, run_name string, model_version bigint,
-    num_features int, max_iter int, reg_param double, elastic_net double, min_doc_freq int,
-    n_train bigint, n_weighted_slots bigint, n_test bigint,
-    test_accuracy double, test_f1 double, test_auc_roc double
-"""
+# Of a run's events the one latest in this list is its status, so no two clocks are ever compared.
+STATUSES = RUNNING, KILLED, FAILED, FINISHED = ("running", "killed", "failed", "finished")
+
+# Spark's messages can run to megabytes of stack traces and plans.
+MAX_ERROR_LENGTH = 4000
+
+PARAMS_SCHEMA = "num_features int, max_iter int, reg_param double, elastic_net double, min_doc_freq int"
+_SCHEMAS = {
+    RUNS_TABLE: f"""
+        experiment string, run_name string, model_version bigint, {PARAMS_SCHEMA},
+        n_train bigint, n_weighted_slots bigint, n_test bigint,
+        test_accuracy double, test_f1 double, test_auc_roc double, run_id string
+    """,
+    EVENTS_TABLE: f"run_id string, experiment string, run_name string, status string, {PARAMS_SCHEMA}, error string",
+}
+
+
+def _new_run_id() -> str:
+    return uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
@@ -39,9 +60,18 @@ class HeldOutMetrics:
     test_auc_roc: float | None = None
 
 
+@dataclass(frozen=True)
+class OpenRun:
+    """What is known of a run before it starts."""
+
+    run_name: str
+    params: TrainingParams
+    run_id: str = field(default_factory=_new_run_id)
+
+
 @dataclass(frozen=True)
 class Run:
-    """One entry of the history. A model that was not registered has no version."""
+    """A finished run. A model that was not registered has no version."""
 
     run_name: str
     params: TrainingParams
@@ -49,6 +79,7 @@ class Run:
     n_weighted_slots: int
     n_train: int | None = None
     model_version: int | None = None
+    run_id: str = field(default_factory=_new_run_id)
 
 
 def held_out_metrics(scored: DataFrame) -> dict[int, HeldOutMetrics]:
@@ -67,11 +98,47 @@ def evaluate_models(test: DataFrame, models: Mapping[int, SentimentModel]) -> di
     return metrics
 
 
+@contextmanager
+def tracking(warehouse: Warehouse, runs: Sequence[OpenRun], experiment: str = DEFAULT_MODEL_NAME) -> Iterator[None]:
+    """Show runs as running for the length of a block, which finishes each by logging a ``Run`` with its id.
+
+    If the block raises, those that it has not finished are marked failed, or killed after an interrupt, with the
+    error. The error is raised again.
+    """
+
+    def record(status: str, error: str | None = None) -> None:
+        events = [{**vars(run), **asdict(run.params), "status": status, "error": error} for run in runs]
+        warehouse.append(EVENTS_TABLE, _entries(warehouse, EVENTS_TABLE, events, experiment))
+
+    record(RUNNING)
+    try:
+        yield
+    except BaseException as error:
+        try:
+            message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+            record(FAILED if isinstance(error, Exception) else KILLED, message)
+        except Exception:
+            log.exception("the failure could not be recorded, so the history still shows the run as running")
+        raise
+
+
 def log_runs(warehouse: Warehouse, runs: Sequence[Run], experiment: str = DEFAULT_MODEL_NAME) -> None:
-    """Append runs to the history, which keeps all earlier ones. The experiment is the name of their model."""
-    entries = [{"experiment": experiment, **vars(run), **asdict(run.params), **asdict(run.metrics)} for run in runs]
-    rows = local_frame(warehouse.spark, entries, StructType.fromDDL(_RUNS_SCHEMA))
-    warehouse.append(RUNS_TABLE, rows.coalesce(1).withColumn("logged_at", F.current_timestamp()))
+    """Append finished runs to the history, which keeps all earlier ones. The experiment is the name of their model."""
+    _give_ids(warehouse)
+    entries = [{**vars(run), **asdict(run.params), **asdict(run.metrics)} for run in runs]
+    warehouse.append(RUNS_TABLE, _entries(warehouse, RUNS_TABLE, entries, experiment))
+
+
+def close_abandoned(warehouse: Warehouse, age: timedelta) -> None:
+    """Mark as killed the runs that have been running for longer than this. A process that dies records nothing.
+
+    Should one of them finish after all, that stands.
+    """
+    is_old = F.col("started_at") <= F.current_timestamp() - F.make_dt_interval(secs=F.lit(int(age.total_seconds())))
+    abandoned = run_history(warehouse).where((F.col("status") == RUNNING) & is_old)
+    verdict = {"status": F.lit(KILLED), "error": F.lit(f"no end within {age}"), "logged_at": F.current_timestamp()}
+    columns = _stored(warehouse, EVENTS_TABLE).columns
+    warehouse.append(EVENTS_TABLE, abandoned.withColumns(verdict).select(*columns).coalesce(1))
 
 
 def log_registered_versions(warehouse: Warehouse, registry: ModelRegistry, test: DataFrame) -> None:
@@ -90,7 +157,35 @@ def log_registered_versions(warehouse: Warehouse, registry: ModelRegistry, test:
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:
-    """All runs logged so far."""
-    if not warehouse.exists(RUNS_TABLE):
-        log_runs(warehouse, [])
-    return warehouse.read(RUNS_TABLE)
+    """One row for every run: its ``status``, parameters and ``started_at``, and what its last event says.
+
+    Only a finished run has metrics and a model version, and only a failed or killed one an ``error``.
+    """
+    finished = _with_ids(_stored(warehouse, RUNS_TABLE)).withColumn("status", F.lit(FINISHED))
+    events = _stored(warehouse, EVENTS_TABLE).unionByName(finished, allowMissingColumns=True)
+    progress = F.array_position(F.lit(list(STATUSES)), F.col("status"))
+    folded = events.groupBy("run_id").agg(
+        F.max_by(F.struct("*"), progress).alias("last"), F.min("logged_at").alias("started_at")
+    )
+    return folded.select("last.*", "started_at")
+
+
+def _entries(warehouse: Warehouse, table: str, entries: Sequence[Mapping], experiment: str | None = None) -> DataFrame:
+    entries = [{**entry, "experiment": experiment} for entry in entries]
+    rows = local_frame(warehouse.spark, entries, StructType.fromDDL(_SCHEMAS[table]))
+    return rows.coalesce(1).withColumn("logged_at", F.current_timestamp())
+
+
+def _stored(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table) if warehouse.exists(table) else _entries(warehouse, table, [])
+
+
+def _with_ids(runs: DataFrame) -> DataFrame:
+    """A table from before runs had ids gets them from its content."""
+    return runs if "run_id" in runs.columns else runs.withColumn("run_id", F.hex(F.xxhash64(*runs.columns)))
+
+
+def _give_ids(warehouse: Warehouse) -> None:
+    stored = _stored(warehouse, RUNS_TABLE)
+    if "run_id" not in stored.columns:
+        warehouse.replace(RUNS_TABLE, _with_ids(stored))

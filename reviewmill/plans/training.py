@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from threading import BoundedSemaphore
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reviewmill.config import DEFAULT_RUN_NAME, TrainingParams, layer_table
 from reviewmill.operators import metrics
-from reviewmill.operators.classifier import Fit, TrainingSet, predict_each, train_classifier, training_set
+from reviewmill.operators.classifier import (
+    CONCURRENT_FITS,
+    Fit,
+    check_binary_labels,
+    predict_each,
+    train_classifier,
+    train_classifiers,
+)
 from reviewmill.operators.features import Featurizer, apply_idf, fit_idf
 from reviewmill.operators.layers import select_training
-from reviewmill.plans.runs import HeldOutMetrics, Run, evaluate_models, held_out_metrics, log_runs
-from reviewmill.runtime import cached, log, report, run_together
+from reviewmill.operators.multiclass import MulticlassFit, train_multiclass
+from reviewmill.plans.runs import HeldOutMetrics, OpenRun, Run, evaluate_models, held_out_metrics, log_runs, tracking
+from reviewmill.runtime import cached, local_frame, log, report, run_together, show_all
 from reviewmill.sources.registry import ModelRegistry
 from reviewmill.sources.storage import scratch_table
 from reviewmill.sources.warehouse import Warehouse
 
 FEATURES_TABLE = "features_train"
-
-# Every running fit caches its own scaled copy of the vectors.
-CONCURRENT_FITS = 3
+CONFUSION_TABLE = "multiclass_confusion"
+CLASSES_TABLE = "multiclass_classes"
 
 # Stands for the version of a model that has not been registered yet.
 _CANDIDATE = 0
@@ -48,8 +55,9 @@ def train_and_register(
     run_name: str = DEFAULT_RUN_NAME,
 ) -> tuple[Fit, int]:
     """Fit on gold train and store the model, with an input example, as the registry's next version."""
-    fit = train_classifier(labelled_rows(warehouse, "train"), params, featurizer)
-    return fit, _register(warehouse, registry, fit, run_name)
+    train = labelled_rows(warehouse, "train")
+    fit = train_classifier(train, params, featurizer)
+    return fit, _register(registry, fit, run_name, train)
 
 
 def train_evaluate_register(
@@ -58,15 +66,32 @@ def train_evaluate_register(
     featurizer: Featurizer | None = None,
     params: TrainingParams = TrainingParams(),
     run_name: str = DEFAULT_RUN_NAME,
+    strict_labels: bool = False,
 ) -> Run:
-    """Train and evaluate a model, register it, log the run, and report where the model goes wrong.
+    """Enter a run in the history and then ``complete_run``. A failure leaves its parameters and its error there."""
+    opened = OpenRun(run_name, params)
+    with tracking(warehouse, [opened], registry.name):
+        return complete_run(warehouse, registry, opened, featurizer, strict_labels)
+
 
+def complete_run(
+    warehouse: Warehouse,
+    registry: ModelRegistry,
+    opened: OpenRun,
+    featurizer: Featurizer | None = None,
+    strict_labels: bool = False,
+) -> Run:
+    """Train and evaluate a model, register it, finish the run, and report where the model goes wrong.
+
+    Training rows with a label off the scale are left out, or with ``strict_labels`` raise a ``LabelError``.
     Registering puts a model in service, so a run that fails before its metrics are known registers
     nothing. The test split is scored in full once; the two samples read only as far as they need to.
     """
     spark = warehouse.spark
+    if strict_labels:
+        check_binary_labels(warehouse.read(layer_table("gold", "train")))
     train, test = labelled_rows(warehouse, "train"), labelled_rows(warehouse, "test")
-    fit = train_classifier(train, params, featurizer)
+    fit = train_classifier(train, opened.params, featurizer)
     scored = predict_each(test, {_CANDIDATE: fit.model})
     with cached(scored.select("model_version", "label_idx", "margin", "prediction")) as outcomes:
         held_out = held_out_metrics(outcomes).get(_CANDIDATE, HeldOutMetrics())
@@ -75,20 +100,51 @@ def train_evaluate_register(
             "test predictions": metrics.prediction_sample(scored),
             "test errors": metrics.error_sample(scored),
         }
-        publish = partial(_publish, warehouse, registry, fit, run_name, held_out)
+        publish = partial(_publish, warehouse, registry, opened, fit, held_out, train)
         run, _ = run_together(spark, [publish, partial(report, spark, inspection)])
     return run
 
 
+def train_evaluate_multiclass(
+    warehouse: Warehouse,
+    registry: ModelRegistry,
+    train: DataFrame,
+    test: DataFrame,
+    featurizer: Featurizer | None = None,
+    params: TrainingParams = TrainingParams(),
+    run_name: str = DEFAULT_RUN_NAME,
+) -> Run:
+    """Train, evaluate and register a model of all classes among the ``review, label_idx`` rows of ``train``.
+
+    The test rows are scored once, into the confusion matrix ``multiclass_confusion``. ``multiclass_classes`` gets
+    the training, test, predicted and correct rows of each class. The run has accuracy and F1, but no ROC area.
+    """
+    opened = OpenRun(run_name, params)
+    with tracking(warehouse, [opened], registry.name):
+        fit = train_multiclass(train, params, featurizer)
+        with scratch_table(metrics.confusion_matrix(fit.model.predict(test))) as confusion:
+            show_all("test confusion matrix", confusion.orderBy("label_idx", "prediction"))
+            tested = metrics.class_counts(confusion)
+            sizes = [{"label_idx": label_idx, "n_train": size} for label_idx, size in fit.class_sizes.items()]
+            trained = local_frame(warehouse.spark, sizes, StructType.fromDDL("label_idx int, n_train bigint"))
+            classes = trained.join(tested.withColumnRenamed("n_true", "n_test"), "label_idx", "full").fillna(0)
+            warehouse.replace(CONFUSION_TABLE, confusion)
+            warehouse.replace(CLASSES_TABLE, classes)
+            held_out = HeldOutMetrics(*metrics.summarize_classes(tested).first())
+        return _publish(warehouse, registry, opened, fit, held_out, train)
+
+
 def retrain(
     warehouse: Warehouse, registry: ModelRegistry, run_name: str, params: TrainingParams = TrainingParams()
 ) -> dict[int, HeldOutMetrics]:
     """Register a successor to the model in service, and return the test metrics of both by version."""
-    current = registry.load()
-    train, test = labelled_rows(warehouse, "train"), labelled_rows(warehouse, "test")
-    fit = train_classifier(train, params, current.model.featurizer)
-    before, after = evaluate_models(test, dict(enumerate([current.model, fit.model]))).values()
-    run = _publish(warehouse, registry, fit, run_name, after)
+    opened = OpenRun(run_name, params)
+    with tracking(warehouse, [opened], registry.name):
+        current = registry.load()
+        train, test = labelled_rows(warehouse, "train"), labelled_rows(warehouse, "test")
+        fit = train_classifier(train, params, current.model.featurizer)
+        before, after = evaluate_models(test, dict(enumerate([current.model, fit.model]))).values()
+        run = _publish(warehouse, registry, opened, fit, after, train)
     return {current.number: before, run.model_version: after}
 
 
@@ -100,43 +156,34 @@ def sweep(
     Settings that differ only in the penalty or the iterations share one set of vectors, and all
     models are evaluated in one pass over the test split.
     """
-    spark = warehouse.spark
-    train = labelled_rows(warehouse, "train")
-    by_features: dict[tuple[int, int], list[TrainingParams]] = {}
-    for params in grid:
-        by_features.setdefault((params.num_features, params.min_doc_freq), []).append(params)
-
-    free_fits = BoundedSemaphore(concurrent_fits)
-
-    def fit_one(prepared: TrainingSet, params: TrainingParams) -> Fit:
-        with free_fits:
-            return prepared.fit(params)
-
-    def fit_all(num_features: int, min_doc_freq: int) -> list[Fit]:
-        with training_set(train, featurizer.with_width(num_features), min_doc_freq) as prepared:
-            settings = by_features[num_features, min_doc_freq]
-            return run_together(spark, [partial(fit_one, prepared, params) for params in settings])
-
-    groups = run_together(spark, [partial(fit_all, *features) for features in by_features], concurrent_fits)
-    fits = [fit for group in groups for fit in group]
-    results = evaluate_models(labelled_rows(warehouse, "test"), dict(enumerate(fit.model for fit in fits)))
-    runs = [_run_of(fit, f"sweep_{position + 1}", results[position]) for position, fit in enumerate(fits)]
-    log_runs(warehouse, runs)
+    opened = [OpenRun(f"sweep_{position + 1}", params) for position, params in enumerate(grid)]
+    with tracking(warehouse, opened):
+        fits = train_classifiers(labelled_rows(warehouse, "train"), grid, featurizer, concurrent_fits)
+        results = evaluate_models(labelled_rows(warehouse, "test"), dict(enumerate(fit.model for fit in fits)))
+        runs = list(map(_run_of, opened, fits, results.values()))
+        log_runs(warehouse, runs)
     return runs
 
 
-def _register(warehouse: Warehouse, registry: ModelRegistry, fit: Fit, run_name: str) -> int:
-    version = registry.register(fit.model, fit.params, run_name, example=labelled_rows(warehouse, "train"))
+def _register(registry: ModelRegistry, fit: Fit | MulticlassFit, run_name: str, train: DataFrame) -> int:
+    version = registry.register(fit.model, fit.params, run_name, example=train)
     log.info("registered %s as version %d, trained on %d rows", run_name, version, fit.n_train)
     return version
 
 
-def _publish(warehouse: Warehouse, registry: ModelRegistry, fit: Fit, run_name: str, held_out: HeldOutMetrics) -> Run:
-    run = _run_of(fit, run_name, held_out, _register(warehouse, registry, fit, run_name))
+def _publish(
+    warehouse: Warehouse,
+    registry: ModelRegistry,
+    opened: OpenRun,
+    fit: Fit | MulticlassFit,
+    held_out: HeldOutMetrics,
+    train: DataFrame,
+) -> Run:
+    run = _run_of(opened, fit, held_out, _register(registry, fit, opened.run_name, train))
     log_runs(warehouse, [run], registry.name)
-    log.info("%s: %s", run_name, held_out)
+    log.info("%s: %s", opened.run_name, held_out)
     return run
 
 
-def _run_of(fit: Fit, run_name: str, held_out: HeldOutMetrics, version: int | None = None) -> Run:
-    return Run(run_name, fit.params, held_out, len(fit.model.slots), fit.n_train, version)
+def _run_of(opened: OpenRun, fit: Fit | MulticlassFit, held_out: HeldOutMetrics, version: int | None = None) -> Run:
+    return Run(opened.run_name, fit.params, held_out, len(fit.model.slots), fit.n_train, version, opened.run_id)
