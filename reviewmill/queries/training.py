@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,20 @@ from pyspark.sql.types import StructType
 
 from reviewmill.config import TrainingParams
 from reviewmill.functions.measures import sigmoid
-from reviewmill.operators.classifier import INTERCEPT_SLOT, Fit, predicted_class, train_classifier, with_margins
+from reviewmill.operators.classifier import (
+    INTERCEPT_SLOT,
+    Fit,
+    LabelError,
+    predicted_class,
+    train_classifier,
+    with_margins,
+)
 from reviewmill.operators.layers import RAW_PAIR
 from reviewmill.operators.serving import once_per_review
-from reviewmill.plans import training
+from reviewmill.plans import training, tuning
 from reviewmill.plans.chain import registry_of
 from reviewmill.plans.layers import store_gold
-from reviewmill.plans.runs import METRIC_COLUMNS, PARAM_COLUMNS, run_history
+from reviewmill.plans.runs import METRIC_COLUMNS, PARAM_COLUMNS, OpenRun, run_history, tracking
 from reviewmill.plans.scoring import RESPONSES_TABLE, serve_requests
 from reviewmill.runtime import local_frame
 from reviewmill.sources.inputs import Inputs
@@ -29,6 +37,8 @@ SWEEP_GRID = tuple(
     for reg_param in (0.01, 0.1, 1.0)
 )
 
+PENALTY_GRID = tuple(TrainingParams(reg_param=reg_param) for reg_param in (0.01, 0.1, 1.0))
+
 # The solver for an L1 penalty needs more steps than the one for L2.
 SPARSE_MODEL_PARAMS = TrainingParams(elastic_net=0.5, max_iter=30)
 
@@ -41,6 +51,22 @@ def train_evaluate_register(spark: SparkSession, folder: str) -> DataFrame:
     return run_history(warehouse).select("run_name", *PARAM_COLUMNS, "n_train", "n_test", *METRIC_COLUMNS)
 
 
+def training_run_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Train once on all rows, which fails on any label off the scale, and once without those. Returns the history."""
+    inputs = Inputs(spark, folder)
+    warehouse, featurizer = _with_gold(spark, inputs.raw_splits()), inputs.featurizer()
+    attempts = []
+    for attempt, strict_labels in enumerate((True, False), 1):
+        opened = OpenRun(f"attempt_{attempt}", TrainingParams())
+        with suppress(LabelError), tracking(warehouse, [opened]):
+            shown = run_history(warehouse).where(F.col("run_id") == opened.run_id).first()
+            attempts.append({"run_id": opened.run_id, "attempt": attempt, "status_before_fit": shown.status})
+            training.complete_run(warehouse, registry_of(warehouse), opened, featurizer, strict_labels)
+    made = local_frame(spark, attempts, StructType.fromDDL("run_id string, attempt int, status_before_fit string"))
+    outcome = ("status", *PARAM_COLUMNS, "model_version", *METRIC_COLUMNS, "error")
+    return run_history(warehouse).join(made, "run_id").select("attempt", "status_before_fit", *outcome)
+
+
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """IDF and coefficient of every slot that the default model weighs, with its intercept as slot -1."""
     return _fit(Inputs(spark, folder)).model.coefficient_table(spark)
@@ -97,6 +123,15 @@ def parameter_sweep_runs(spark: SparkSession, folder: str) -> DataFrame:
     return run_history(warehouse).select("num_features", "reg_param", "n_weighted_slots", *METRIC_COLUMNS)
 
 
+def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean ROC area of three penalties over three folds of the train split, and the test accuracy of the best."""
+    inputs = Inputs(spark, folder)
+    warehouse = _with_gold(spark, inputs.raw_splits())
+    winner = tuning.cross_validate(warehouse, registry_of(warehouse), PENALTY_GRID, inputs.featurizer()).run
+    accuracy = F.when(F.col("is_best"), winner.metrics.test_accuracy).cast("double").alias("test_accuracy")
+    return warehouse.read(tuning.RESULTS_TABLE).select("reg_param", "n_train", "mean_auc_roc", "is_best", accuracy)
+
+
 def retrain_and_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain with the labelled new reviews added, and set the result beside the model in service.
 
