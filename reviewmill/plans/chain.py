@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,9 @@ from reviewmill.operators.features import Featurizer
 from reviewmill.plans.layers import refresh_layers, report_layers
 from reviewmill.plans.runs import Run
 from reviewmill.plans.training import train_evaluate_register
-from reviewmill.plans.uploads import load_uploads, raw_table
+from reviewmill.plans.uploads import DIALECT_REJECTS_TABLE, load_dialect_files, load_uploads, raw_table
+from reviewmill.runtime import report
+from reviewmill.sources.csv_dialects import REVIEW_COLUMNS, CsvDialect
 from reviewmill.sources.registry import ModelRegistry
 from reviewmill.sources.warehouse import Warehouse
 
@@ -31,6 +33,23 @@ def raw_sources(warehouse: Warehouse) -> dict[str, str]:
     return {split: warehouse.qualified(raw_table(split)) for split in SPLITS}
 
 
+def csv_to_silver(
+    warehouse: Warehouse, paths: Mapping[str, str], dialect: CsvDialect, declared: str = REVIEW_COLUMNS
+) -> DataFrame:
+    """Take the CSV files of each split through raw and bronze to silver, with all their columns.
+
+    ``declared`` must include the text and the label. Reports what was set aside, and the audit of bronze, which it
+    also returns.
+    """
+    load_dialect_files(warehouse, paths, dialect, declared)
+    sources = {split: warehouse.qualified(raw_table(split)) for split in paths}
+    audit = refresh_layers(warehouse, sources, ("bronze", "silver"))
+    causes = ("split_name", "reason", "bad_column")
+    set_aside = warehouse.read(DIALECT_REJECTS_TABLE).groupBy(*causes).count().orderBy(*causes)
+    report(warehouse.spark, {"records set aside": set_aside, "bronze audit": audit})
+    return audit
+
+
 def run_chain(
     warehouse: Warehouse,
     uploads: DataFrame | None = None,
@@ -41,6 +60,7 @@ def run_chain(
     model_name: str = DEFAULT_MODEL_NAME,
     run_name: str = DEFAULT_RUN_NAME,
     run_id: str | None = None,
+    strict_labels: bool = False,
 ) -> Run | None:
     """Run all stages, or the chosen ones, in order, and return the training run if there was one.
 
@@ -54,8 +74,8 @@ def run_chain(
         load_uploads(warehouse, uploads)
     layers = [layer for layer in LAYERS if layer in stages]
     if layers:
-        refresh_layers(warehouse, raw_sources(warehouse), layers, run_id=run_id)
-        report_layers(warehouse, layers)
+        report_layers(warehouse, layers, refresh_layers(warehouse, raw_sources(warehouse), layers, run_id=run_id))
     if "train" in stages:
-        return train_evaluate_register(warehouse, registry_of(warehouse, model_name), featurizer, params, run_name)
+        registry = registry_of(warehouse, model_name)
+        return train_evaluate_register(warehouse, registry, featurizer, params, run_name, strict_labels)
     return None

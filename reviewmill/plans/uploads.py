@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from reviewmill.config import SPLITS
 from reviewmill.operators.layers import stack
 from reviewmill.runtime import cached, run_together
+from reviewmill.sources.csv_dialects import REVIEW_COLUMNS, CsvDialect, read_csv
 from reviewmill.sources.csv_files import check_exports, check_uploads, is_accepted, is_rejected
 from reviewmill.sources.storage import scratch_table
 from reviewmill.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "upload_rejects"
 EXPORT_REJECTS_TABLE = "export_rejects"
+DIALECT_REJECTS_TABLE = "csv_rejects"
 UNKNOWN_SPLIT_TABLE = "raw_other"
 
 
@@ -64,6 +67,23 @@ def load_csv_files(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
         run_together(spark, [partial(warehouse.replace, table, rows) for table, rows in tables.items()])
 
 
+def load_dialect_files(
+    warehouse: Warehouse, paths: Mapping[str, str], dialect: CsvDialect, declared: str = REVIEW_COLUMNS
+) -> None:
+    """Replace each split's raw table by the records at its path that fit the ``declared`` columns.
+
+    Further columns are kept, with the name and type that the files give them. The other records go to
+    ``csv_rejects`` with a reason. All splits are parsed before any table is replaced.
+    """
+    spark = warehouse.spark
+    with ExitStack() as reading:
+        loads = {split: reading.enter_context(read_csv(spark, paths[split], dialect, declared)) for split in paths}
+        tables = {raw_table(split): load.accepted for split, load in loads.items()}
+        rejects = [load.rejected.withColumn("split_name", F.lit(split)) for split, load in loads.items()]
+        tables[DIALECT_REJECTS_TABLE] = stack(rejects)
+        run_together(spark, [partial(warehouse.replace, table, rows) for table, rows in tables.items()])
+
+
 def loaded_records(warehouse: Warehouse) -> DataFrame:
     """``upload_id, split_name, review, label`` of everything the uploads put in the raw tables."""
     splits = [warehouse.read(raw_table(split)).withColumn("split_name", F.lit(split)) for split in SPLITS]
