@@ -1,4 +1,4 @@
-"""Score reviews and answer requests as they arrive. A new model takes over at the next restart."""
+"""Score reviews and answer requests as they arrive, with one given model. ``rollout`` follows a registry."""
 
 from __future__ import annotations
 

@@ -40,17 +40,22 @@ def append_to_tables(
     """Compute each batch once, and append its parts exactly once to the tables that ``route`` names."""
     for table, part in route(rows).items():
         warehouse.create_if_missing(table, part.schema)
-    stream_id = _stream_id(warehouse, name)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, _batch_id: int, token: str) -> None:
         with cached(batch):
             batch.count()
-            appends = [
-                partial(warehouse.append_once, *part, f"{stream_id}_{batch_id}") for part in route(batch).items()
-            ]
+            appends = [partial(warehouse.append_once, *part, token) for part in route(batch).items()]
             run_together(batch.sparkSession, appends)
 
-    return _writer(warehouse, name, rows, trigger).foreachBatch(append).start()
+    return write_batches(warehouse, name, rows, append, trigger)
+
+
+def write_batches(
+    warehouse: Warehouse, name: str, rows: DataFrame, write: Callable[[DataFrame, int, str], None], trigger: Trigger
+) -> StreamingQuery:
+    """Hand each batch to ``write``, with its number and a token for ``append_once`` that a replay gets again."""
+    stream_id, writer = _stream_id(warehouse, name), _writer(warehouse, name, rows, trigger)
+    return writer.foreachBatch(lambda batch, batch_id: write(batch, batch_id, f"{stream_id}_{batch_id}")).start()
 
 
 def publish_totals(warehouse: Warehouse, table: str, totals: DataFrame, trigger: Trigger) -> StreamingQuery:
@@ -91,9 +96,13 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    return join(warehouse.folder("checkpoints"), name)
+
+
 def _stream_id(warehouse: Warehouse, name: str) -> str:
     """An id that lasts as long as the checkpoint, since a new checkpoint numbers its batches from 0 again."""
-    folder = join(warehouse.folder("checkpoints"), name, "stream_id")
+    folder = join(checkpoint_folder(warehouse, name), "stream_id")
     if not warehouse.files.names_in(folder):
         warehouse.files.make_folder(join(folder, uuid.uuid4().hex))
     return warehouse.files.names_in(folder)[0]
@@ -102,6 +111,6 @@ def _stream_id(warehouse: Warehouse, name: str) -> str:
 def _writer(warehouse: Warehouse, table: str, rows: DataFrame, trigger: Trigger) -> DataStreamWriter:
     return (
         rows.writeStream.queryName(warehouse.qualified(table))
-        .option("checkpointLocation", join(warehouse.folder("checkpoints"), table))
+        .option("checkpointLocation", checkpoint_folder(warehouse, table))
         .trigger(**trigger)
     )
