@@ -17,6 +17,7 @@ from reviewmill.sources.storage import FileStore, join, new_folder
 
 _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _SNAPSHOT = re.compile(r"[0-9T]+-[A-Za-z0-9_]+")
+_VIEW_OF_FILES = re.compile(r"SELECT .* FROM (?:parquet|orc)\.`(.*)`", re.DOTALL)
 _COMPLETE_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -36,20 +37,27 @@ class Warehouse:
     the name moves to it once it is complete. The newest complete folder is the table, whatever a
     session's catalog last heard. Earlier folders stay; ``superseded`` lists what a retention job may
     remove. Each table should have one writer at a time.
+
+    A catalog table must be dropped to change its schema, which hides its name for a moment. With ``as_views`` names
+    are views of their folders instead, and readers never miss them. Each read then looks up the schema in one file.
+    A name that has become a view stays one, whoever writes it.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, namespace: str, location: str, file_format: str = "parquet", as_views: bool = False
+    ):
         self.spark = spark
         self.namespace = ".".join(_identifier(part) for part in namespace.split("."))
         self.file_format = file_format
+        self.as_views = as_views
         self.files = FileStore(spark, location)
         self.location = self.files.qualify(location)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.location})
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> Warehouse:
+    def fresh(cls, spark: SparkSession, purpose: str, as_views: bool = False) -> Warehouse:
         """An empty warehouse of its own in the shared folder, for a run that has no fixed target."""
-        return cls(spark, f"{purpose}_{uuid.uuid4().hex}", new_folder(spark, purpose))
+        return cls(spark, f"{purpose}_{uuid.uuid4().hex}", new_folder(spark, purpose), as_views=as_views)
 
     def qualified(self, table: str) -> str:
         """The name under which any SQL or DataFrame code of the session can read the table."""
@@ -137,23 +145,20 @@ class Warehouse:
             raise ValueError(f"{self.qualified(table)} was written by a batch job; a stream needs a table of its own")
         path = join(self.folder(table), _STREAM_SNAPSHOT)
         self.files.make_folder(path)
-        self.link(table, path, schema)
+        self._refuse_managed(table)
+        self._link_table(table, path, schema, self.file_format)
         return path
 
     def link(self, table: str, path: str, schema: StructType | None = None, file_format: str | None = None) -> None:
         """Give existing files a table name without copying them.
 
-        Readers see the old files or the new ones. Only a change of schema or format hides the name for a moment.
+        Readers see the old files or the new ones.
         """
         self._refuse_managed(table)
-        name, entry, file_format = self.qualified(table), self._entry(table), file_format or self.file_format
+        file_format = file_format or self.file_format
         schema = schema or self.spark.read.format(file_format).load(path).schema
-        same_format = entry is not None and entry.get("provider") == file_format
-        if same_format and self._schema(table).simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path, file_format, schema)
+        is_view = self.as_views or (self._entry(table) or {}).get("type") == "VIEW"
+        (self._link_view if is_view else self._link_table)(table, path, schema, file_format)
 
     def snapshot(self, table: str) -> str | None:
         """The name of the table's newest complete folder. Names sort by the time at which their write began."""
@@ -189,6 +194,29 @@ class Warehouse:
             join(folder, name) for name in self.files.names_in(folder) if _SNAPSHOT.fullmatch(name) and name < current
         ]
 
+    def _link_table(self, table: str, path: str, schema: StructType, file_format: str) -> None:
+        name, entry = self.qualified(table), self._entry(table)
+        same_format = entry is not None and entry.get("provider") == file_format
+        if same_format and self._schema(table).simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, path, file_format, schema)
+
+    def _link_view(self, table: str, path: str, schema: StructType, file_format: str) -> None:
+        name, entry = self.qualified(table), self._entry(table) or {}
+        query = f"SELECT {', '.join(map(_sql_name, schema.names))} FROM {file_format}.{_sql_name(path)}"
+        if not _VIEW_OF_FILES.fullmatch(query):
+            raise ValueError(f"a view needs files that hold their own schema, which {file_format} files do not")
+        if entry.get("type") != "VIEW":
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
+        elif _location(entry):
+            # This is one step in the catalog. CREATE OR REPLACE VIEW drops the name and then creates it.
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            raise ValueError(f"{name} is a view that something else defined")
+
     def _entry(self, table: str) -> dict | None:
         """What the catalog knows of a table."""
         if not self.spark.catalog.tableExists(self.qualified(table)):
@@ -229,10 +257,19 @@ def snapshot_name(run_id: str | None = None) -> str:
 
 def _linked_snapshot(entry: dict, table: str) -> str | None:
     """The folder of the table to which a catalog entry points; none if it points elsewhere."""
-    *_, parent, name = ["", "", *entry.get("location", "").rstrip("/").split("/")]
+    *_, parent, name = ["", "", *_location(entry).rstrip("/").split("/")]
     return name if parent == table and _SNAPSHOT.fullmatch(name) else None
 
 
+def _location(entry: dict) -> str:
+    viewed = _VIEW_OF_FILES.fullmatch(entry.get("view_text", ""))
+    return viewed[1] if viewed else entry.get("location", "")
+
+
+def _sql_name(text: str) -> str:
+    return "`" + text.replace("`", "``") + "`"
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -162,3 +162,56 @@ def test_overlapping_blocks_each_see_their_own_value_and_leave_none_behind(spark
     with ThreadPoolExecutor(6) as pool:
         assert list(pool.map(seen_inside, "112233")) == [{value} for value in "112233"]
     assert spark.conf.get(key, None) is None
+
+
+def test_a_polling_reader_never_misses_a_view_whose_schema_changes(spark):
+    warehouse, done, seen = Warehouse.fresh(spark, "views", as_views=True), threading.Event(), set()
+    shapes = [spark.range(3), spark.range(5).selectExpr("string(id) AS `a b`", "array(id) AS `c.d`")]
+    warehouse.replace("table", shapes[0])
+    reader, name = spark.newSession(), warehouse.qualified("table")
+
+    def read() -> None:
+        while not done.is_set():
+            rows = reader.table(name)
+            seen.add((len(rows.columns), rows.count()))
+
+    def look_up() -> None:
+        catalog = reader._jsparkSession.sharedState().externalCatalog()
+        while not done.is_set():
+            assert catalog.tableExists(warehouse.namespace, "table")
+
+    with ThreadPoolExecutor() as pool:
+        readers = [pool.submit(read), pool.submit(look_up)]
+        try:
+            for step in range(1, 12):
+                warehouse.replace("table", shapes[step % 2])
+        finally:
+            done.set()
+    assert [each.result() for each in readers] == [None, None]
+    assert seen == {(1, 3), (2, 5)}
+
+
+def test_a_view_outlasts_a_failed_write_and_follows_other_writers(spark, tmp_path):
+    location = str(tmp_path / "with space")
+    views = Warehouse(spark, "viewed", location, as_views=True)
+    views.replace("numbers", spark.range(0))
+    views.append("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        views.replace("numbers", spark.range(9).select(F.assert_true(F.col("id") < 8).cast("string").alias("other")))
+    assert spark.table("viewed.numbers").count() == 3
+
+    Warehouse(spark, "viewed", location).replace("numbers", spark.range(4).toDF("renamed"))
+    assert spark.catalog.getTable("viewed.numbers").tableType == "VIEW"
+    forget(views).replace("numbers", spark.range(5).toDF("elsewhere"))
+    assert (views.read("numbers").columns, views.read("numbers").count()) == (["elsewhere"], 5)
+
+
+def test_a_table_can_become_a_view_but_the_view_of_another_is_left_alone(spark, warehouse):
+    warehouse.replace("ours", spark.range(1))
+    spark.sql(f"CREATE VIEW {warehouse.qualified('theirs')} AS SELECT 1 AS one")
+    views = Warehouse(spark, warehouse.namespace, warehouse.location, as_views=True)
+    views.replace("ours", spark.range(2))
+    assert spark.catalog.getTable(views.qualified("ours")).tableType == "VIEW"
+    with pytest.raises(ValueError, match="something else defined"):
+        views.replace("theirs", spark.range(2))
+    assert spark.table(warehouse.qualified("theirs")).collect() == [(1,)]
