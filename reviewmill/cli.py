@@ -7,23 +7,28 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, LAYERS, SPLITS, TrainingParams
-from reviewmill.plans import scoring
-from reviewmill.plans.chain import STAGES, registry_of, run_chain
-from reviewmill.plans.layers import describe_layers, refresh_layers, report_layers
+from reviewmill.plans import scoring, tuning
+from reviewmill.plans.chain import STAGES, csv_to_silver, registry_of, run_chain
+from reviewmill.plans.layers import describe_layers, read_layer, refresh_layers, report_layers
 from reviewmill.plans.merges import merge_into_gold
-from reviewmill.plans.runs import run_history
+from reviewmill.plans.runs import close_abandoned, run_history
+from reviewmill.plans.training import train_evaluate_multiclass
 from reviewmill.plans.uploads import load_csv_files
 from reviewmill.queries import evaluation, features, layers, profiles, serving, streams, training, uploads
 from reviewmill.runtime import build_session, log, report, session_settings, show_all
+from reviewmill.sources.csv_dialects import ENCODINGS, REVIEW_COLUMNS, CsvDialect
 from reviewmill.sources.csv_files import read_uploads
 from reviewmill.sources.inputs import SCHEMAS
-from reviewmill.sources.spark_models import export_model
+from reviewmill.sources.published import PublishedModel, publish_model
 from reviewmill.sources.warehouse import Warehouse
-from reviewmill.streaming import ingest, monitors
+from reviewmill.streaming import ingest, monitors, rollout
 from reviewmill.streaming import scoring as live_scoring
 from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, run_to_end
 from reviewmill.streaming.sources import listing_settings, watch_parquet, watch_uploads
@@ -42,6 +47,8 @@ STREAMS = {
     "gold": (ingest.start_gold_intake, "new_reviews"),
     "scores": (live_scoring.start_review_scoring, "new_reviews"),
     "responses": (live_scoring.start_request_serving, "scoring_requests"),
+    "versioned-scores": (rollout.start_versioned_scoring, "new_reviews"),
+    "versioned-responses": (rollout.start_versioned_serving, "scoring_requests"),
     "hourly-predictions": (monitors.start_hourly_monitor, "scoring_requests"),
     "rolling-accuracy": (monitors.start_accuracy_monitor, "new_reviews"),
 }
@@ -53,11 +60,19 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_csv_files(_warehouse(spark, args), paths)
 
 
+def intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take CSV files of any dialect, with all their columns, up to silver. Bad records go to csv_rejects."""
+    paths = {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
+    if not paths:
+        raise SystemExit("give --train, --test or both")
+    dialect = CsvDialect(args.separator, args.quote, args.escape, args.encoding, not args.single_line)
+    csv_to_silver(_warehouse(spark, args), paths, dialect, args.columns)
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from two raw tables of any namespace, and list the result."""
     warehouse, sources = _warehouse(spark, args), {split: getattr(args, split) for split in SPLITS}
-    refresh_layers(warehouse, sources, run_id=args.run_id, take_over=args.take_over)
-    report_layers(warehouse, LAYERS)
+    report_layers(warehouse, LAYERS, refresh_layers(warehouse, sources, run_id=args.run_id, take_over=args.take_over))
     report(spark, {"tables": describe_layers(warehouse, sources)})
 
 
@@ -74,16 +89,45 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         _warehouse(spark, args),
         read_uploads(spark, args.uploads) if args.uploads else None,
         stages,
-        params=TrainingParams(**{field.name: getattr(args, field.name) for field in fields(TrainingParams)}),
+        params=TrainingParams(*_settings(args)),
         model_name=args.model,
         run_name=args.run_name,
         run_id=args.run_id,
+        strict_labels=args.strict_labels,
     )
 
 
+def multiclass(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train, test and register a model of all labels in the gold tables, or of the chosen ones."""
+    warehouse = _warehouse(spark, args)
+    wanted = F.col("label").isin(args.labels) if args.labels else F.col("label_idx").isNotNull()
+    train, test = (gold.where(wanted).select("review", "label_idx") for gold in read_layer(warehouse, "gold").values())
+    registry, params = registry_of(warehouse, args.model), TrainingParams(*_settings(args))
+    train_evaluate_multiclass(warehouse, registry, train, test, params=params, run_name=args.run_name)
+
+
+def tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cross-validate every combination of the given settings on gold train, and test the best on gold test."""
+    warehouse, grid = _warehouse(spark, args), [TrainingParams(*values) for values in product(*_settings(args))]
+    registry = registry_of(warehouse, args.model)
+    tuned = tuning.cross_validate(warehouse, registry, grid, folds=args.folds, register=args.register)
+    show_all("cross-validation", warehouse.read(tuning.RESULTS_TABLE).orderBy(F.desc("mean_auc_roc")))
+    log.info("the best has %s and is stored in %s", tuned.run.metrics, tuned.fitted_path)
+
+
 def runs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show all training runs, the latest first, with their parameters and test metrics."""
-    show_all("runs", run_history(_warehouse(spark, args)).orderBy("logged_at", ascending=False))
+    """Show all training runs, the latest first, with their status, parameters and test metrics or error."""
+    warehouse = _warehouse(spark, args)
+    if args.close_after is not None:
+        close_abandoned(warehouse, timedelta(hours=args.close_after))
+    show_all("runs", run_history(warehouse).orderBy("logged_at", ascending=False))
+
+
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a version of one model into service under another model's name, keeping its number."""
+    warehouse = _warehouse(spark, args)
+    source = registry_of(warehouse, args.model)
+    registry_of(warehouse, args.target).promote(source, args.version or source.number_in_service())
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,9 +138,16 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a registered model as an MLlib pipeline that Spark can load without this library."""
-    version = registry_of(_warehouse(spark, args), args.model).load(args.version)
-    log.info("exported to %s", export_model(spark, version, args.target, args.model))
+    """Publish a registered model as an MLlib pipeline that Spark can load alone, with its signature and example."""
+    registry = registry_of(_warehouse(spark, args), args.model)
+    version = registry.load(args.version)
+    log.info("exported to %s", publish_model(version, registry.input_example(version.number), args.target, args.model))
+
+
+def apply(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score Parquet files with an exported model, unless they do not fit its signature."""
+    published = PublishedModel.load(spark, args.exports, args.model, args.version)
+    published.score(spark.read.parquet(args.source)).write.parquet(args.output)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +171,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"trigger": {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP}
     if "model" in inspect.signature(start).parameters:
         options["model"] = registry_of(warehouse, args.model).load(args.version).model
+    if "registry" in inspect.signature(start).parameters:
+        if args.version is not None:
+            raise SystemExit(f"{args.job} follows the registry, so it takes no --version")
+        options["registry"] = registry_of(warehouse, args.model)
     with session_settings(spark, listing_settings(spark)):
         run_to_end(start(warehouse, rows, **options))
 
@@ -143,12 +198,23 @@ def build_parser() -> argparse.ArgumentParser:
         if has_warehouse:
             options.add_argument("--namespace", required=True, help="catalog namespace of the tables")
             options.add_argument("--location", required=True, help="shared folder of tables, models and checkpoints")
+            options.add_argument("--views", action="store_true", help="name tables by views, which readers never miss")
         return options
 
     options = command(load)
     for split in SPLITS:
         options.add_argument(f"--{split}", required=True, metavar="PATH", help=f"CSV file or folder of {split} rows")
 
+    options = command(intake)
+    for split in SPLITS:
+        options.add_argument(f"--{split}", metavar="PATH", help=f"CSV file or folder of {split} rows")
+    options.add_argument("--columns", default=REVIEW_COLUMNS, help="declared names and types; others are inferred")
+    options.add_argument("--separator", default=CsvDialect.separator)
+    options.add_argument("--quote", default=CsvDialect.quote)
+    options.add_argument("--escape", help="stands before a quote inside quotes; by default that is doubled")
+    options.add_argument("--encoding", default=CsvDialect.encoding, choices=ENCODINGS)
+    options.add_argument("--single-line", action="store_true", help="promise that no text holds a line feed")
+
     options = command(refresh)
     for split in SPLITS:
         options.add_argument(f"--{split}", required=True, metavar="TABLE", help=f"qualified name of the {split} table")
@@ -165,22 +231,39 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--stages", nargs="+", choices=STAGES)
     options.add_argument("--run-id", help="repeat it after a failure to keep the layer tables already written")
     options.add_argument("--run-name", default=DEFAULT_RUN_NAME)
-    for field in fields(TrainingParams):
-        options.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default), default=field.default)
+    options.add_argument("--strict-labels", action="store_true", help="fail on training labels other than 1 and 2")
+    _add_settings(options)
+
+    options = command(multiclass)
+    options.add_argument("--model", required=True, help="name to register the model under")
+    options.add_argument("--labels", type=int, nargs="+", help="the raw labels that are classes")
+    options.add_argument("--run-name", default=DEFAULT_RUN_NAME)
+    _add_settings(options)
 
-    command(runs)
+    options = command(tune)
+    options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the model that the run belongs to")
+    options.add_argument("--folds", type=int, default=tuning.FOLDS)
+    options.add_argument("--register", action="store_true", help="put the best model in service")
+    _add_settings(options, several=True)
+
+    command(runs).add_argument("--close-after", type=float, metavar="HOURS", help="mark older open runs as killed")
 
     options = command(superseded)
     options.add_argument("table")
     options.add_argument("--keep", type=int, default=1, help="how many of the newest of them to leave out")
 
-    for action in (score, serve, stream, export):
-        options = command(action)
+    for action in (score, serve, stream, promote, export, apply):
+        options = command(action, has_warehouse=action is not apply)
         if action is stream:
             options.add_argument("job", choices=STREAMS)
             options.add_argument("--every", metavar="INTERVAL", help='time between batches, such as "1 minute"')
+        if action is apply:
+            options.add_argument("exports", help="folder that the model was exported to")
+            options.add_argument("--output", required=True, metavar="PATH", help="new folder for the scored rows")
         if action is export:
             options.add_argument("target", help="folder below which the model is stored by name and version")
+        elif action is promote:
+            options.add_argument("target", help="name of the model that gains the version")
         else:
             options.add_argument("source", help="file or folder to read")
         options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the registered model")
@@ -201,7 +284,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.namespace, args.location)
+    return Warehouse(spark, args.namespace, args.location, as_views=args.views)
+
+
+def _add_settings(options: argparse.ArgumentParser, several: bool = False) -> None:
+    for field in fields(TrainingParams):
+        values = {"nargs": "+", "default": [field.default]} if several else {"default": field.default}
+        options.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default), **values)
+
+
+def _settings(args: argparse.Namespace) -> list:
+    return [getattr(args, field.name) for field in fields(TrainingParams)]
 
 
 if __name__ == "__main__":

@@ -9,7 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from reviewmill.cli import QUERIES, main
+from reviewmill.operators.classifier import LabelError
 from reviewmill.plans.chain import registry_of
+from reviewmill.plans.runs import run_history
 from reviewmill.sources.inputs import SCHEMAS
 from tests.support import datasets, plain
 from tests.support.frames import bag, frame
@@ -99,3 +101,34 @@ def test_a_query_shows_its_whole_result(spark, odd_folder, caplog):
 def test_a_query_stores_its_whole_result(spark, odd_folder, tmp_path):
     main(["query", "dedup_exact_pairs", odd_folder, "--output", str(tmp_path / "pairs")])
     assert bag(spark.read.parquet(str(tmp_path / "pairs"))) == bag(QUERIES["dedup_exact_pairs"](spark, odd_folder))
+
+
+def test_from_semicolon_files_of_three_classes_to_an_applied_export(spark, warehouse, command, tmp_path):
+    for split, rows in SPLITS.items():
+        unsure = [{"review": f"unsure {split} {number}", "label": 3} for number in range(len(rows) // 4)]
+        (tmp_path / split).write_text(datasets.csv_content([*rows, *unsure], delimiter=";"), newline="")
+    command("intake", "--train", tmp_path / "train", "--test", tmp_path / "test", "--separator", ";", "--views")
+    command("run", "--stages", "gold")
+    with pytest.raises(LabelError):
+        command("run", "--stages", "train", "--strict-labels")
+    command("multiclass", "--model", "candidate", "--num-features", 1024)
+    assert bag(run_history(warehouse), "experiment", "status") == Counter(
+        [("sentiment", "failed"), ("candidate", "finished")]
+    )
+
+    reviews, exports, scored = (str(tmp_path / name) for name in ("reviews", "exports", "scored"))
+    frame(spark, [(5, "great"), (6, "unsure")], "review_id bigint, review string").write.parquet(reviews)
+    command("promote", "stars", "--model", "candidate")
+    command("stream", "versioned-scores", reviews, "--model", "stars")
+    command("export", exports, "--model", "stars")
+    main(["apply", exports, reviews, "--model", "stars", "--output", scored])
+    for result in (warehouse.read("versioned_scores"), spark.read.parquet(scored)):
+        assert dict(result.select("review_id", "prediction").collect()) == {5: 1.0, 6: 2.0}
+
+
+def test_tuning_can_put_its_winner_in_service(warehouse, command, csv_folder):
+    command("run", "--uploads", csv_folder, "--stages", "load", "bronze", "silver", "gold")
+    command("tune", "--num-features", 1, 1024, "--folds", 2, "--max-iter", 5, "--register")
+    assert bag(warehouse.read("cross_validation"), "num_features", "is_best") == Counter([(1, False), (1024, True)])
+    assert registry_of(warehouse).load().params.num_features == 1024
+    assert bag(run_history(warehouse), "status", "num_features", "model_version") == {("finished", 1024, 1): 1}
