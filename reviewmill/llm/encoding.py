@@ -1,19 +1,22 @@
 """Turn texts into the token ids of a ``tokenizers`` file, inside Python workers.
 
-Byte-level BPE never merges across a word's end, so most words need to be encoded only once per task.
+That library tracks the offset of every byte, which takes most of its time. So where a file describes plain byte-level
+BPE, its vocabulary is handed to ``tiktoken``, which gives the same ids about five times as fast. Whatever the two
+could read differently is still left to ``tokenizers``.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import struct
-from collections.abc import Sequence
+import re
+import unicodedata
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -21,15 +24,14 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids are kept as unsigned little-endian numbers of this size, one after the other.
 ID_BYTES = 4
 
-# A task forgets its words once they take about this much memory. Each takes its bytes, its ids and an overhead.
-_MEMORY_BYTES = 96 * 2**20
-_ENTRY_BYTES = 140
+# How byte-level BPE splits a text before merging. The group lets all but the look-ahead run without backtracking.
+_SPLIT_PATTERN = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
-# Words encoded in one call. The library holds about a kilobyte for each.
-_WORDS_PER_CALL = 4096
+# No token reaches across the end of a word, so a long text is encoded in stretches of about this many characters.
+_STRETCH = 2**16
+_WORD_END = re.compile(r"\S(?=[ \n])")
 
-# No UTF-8 text holds this byte.
-_CUT = 0xFF
+_ASCII = bytes(range(128))
 
 
 def vocabulary_file(path: str | None, default: str) -> Path:
@@ -42,69 +44,91 @@ def vocabulary_file(path: str | None, default: str) -> Path:
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, f"<u{ID_BYTES}").tobytes()
 
 
 class TextEncoder:
-    """Gives the ids that the tokenizer would give for each whole text, without padding or added special tokens.
+    """Gives the ids that the tokenizer would give for a whole text, without padding or added special tokens.
 
     The definition travels with the tasks, so executors need not see the file.
     """
 
     def __init__(self, definition: str):
+        parsed = json.loads(definition)
         self._definition = definition
-        self._is_cut = _safe_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._held_bytes = 0
+        self._added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self._ranks = _merge_ranks(parsed, Tokenizer.from_str(definition)) if _is_plain_byte_level(parsed) else None
 
     @classmethod
     def from_file(cls, path: str | None = None) -> TextEncoder:
         """Read a tokenizer's JSON file, by default ``DEFAULT_TOKENIZER`` as ``vocabulary_file`` finds it."""
         return cls(vocabulary_file(path, DEFAULT_TOKENIZER).read_text("utf-8"))
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ``id_bytes`` of each UTF-8 text."""
-        if self._held_bytes > _MEMORY_BYTES:
-            self._known, self._held_bytes = {}, 0
-        split = list(map(self._split, texts))
-        for new in batched(set().union(*split).difference(self._known), _WORDS_PER_CALL):
-            spelled = [word.decode(errors="replace") for word in new]
-            ids = [id_bytes(each.ids) for each in self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-            self._known.update(zip(new, ids))
-            self._held_bytes += sum(map(len, new)) + sum(map(len, ids)) + _ENTRY_BYTES * len(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def encode(self, text: str) -> bytes:
+        """The ``id_bytes`` of a text."""
+        if self._ranks is None:
+            return self._by_definition(text)
+        return b"".join(
+            self._by_ranks(stretch) if self._reads_alike(stretch) else self._by_definition(stretch)
+            for stretch in _stretches(text)
+        )
+
+    def _reads_alike(self, stretch: str) -> bool:
+        """No added token, no run that could overflow a regex stack, and no character that is new to Unicode."""
+        if len(stretch) > 2 * _STRETCH or any(token in stretch for token in self._added_tokens):
+            return False
+        return "Cn" not in map(unicodedata.category, set(stretch.encode().translate(None, _ASCII).decode()))
+
+    def _by_definition(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _by_ranks(self, text: str) -> bytes:
+        return id_bytes(self._encoding.encode_to_numpy(text, disallowed_special=()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _split(self, text: bytes) -> list[bytes]:
-        data = np.frombuffer(text, np.uint8)
-        cuts = np.flatnonzero(self._is_cut[data[:-1], data[1:]]) + 1
-        return np.insert(data, cuts, _CUT).tobytes().split(bytes([_CUT]))
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        # Without any special token the library would search each text for the empty one, character by character.
+        unused = {"<|unused|>": max(self._ranks.values()) + 1}
+        return tiktoken.Encoding("bytes", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=unused)
+
+
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while word := _WORD_END.search(text, start + _STRETCH):
+        yield text[start : word.end()]
+        start = word.end()
+    yield text[start:]
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    for token in definition["added_tokens"]:
+        extras += [token["lstrip"], token["rstrip"], token["single_word"], _WORD_END.search(token["content"])]
+    return (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel") and not any(extras)
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """For every two bytes, whether a text can be cut between them without changing its ids.
+def _merge_ranks(definition: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging by lowest id is the same as merging by the list.
 
-    Under the standard byte-level pattern that holds where whitespace follows a visible ASCII character, and where
-    ASCII punctuation follows a letter or digit, except within an added token. Other tokenizers get whole texts.
+    It is if ids follow the order of the merges, and every token's own bytes merge into it.
     """
-    is_cut = np.zeros((256, 256), bool)
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    is_standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if is_standard and not (splitter["add_prefix_space"] or definition.get("normalizer") or looks_around):
-        visible = range(0x21, 0x7F)
-        alphanumeric = [byte for byte in visible if chr(byte).isalnum()]
-        is_cut[np.ix_(visible, list(b" \n"))] = True
-        is_cut[np.ix_(alphanumeric, [byte for byte in visible if byte not in alphanumeric])] = True
-        for token in added:
-            for pair in pairwise(token["content"].encode()):
-                is_cut[pair] = False
-    return is_cut
+    # The file spells a printable byte as itself, and the others as the characters from U+0100 on.
+    byte_of = {chr(byte): byte for byte in range(0x21, 0x100) if chr(byte).isprintable()}
+    byte_of |= {chr(0x100 + n): byte for n, byte in enumerate(sorted({*range(0x100)} - {*byte_of.values()}))}
+
+    vocabulary = definition["model"]["vocab"]
+    merged = ["".join(pair).replace(" ", "") for pair in definition["model"]["merges"]]
+    ids = [vocabulary[token] for token in merged]
+    is_reached = (len(tokenizer.model.tokenize(token)) == 1 for token in merged)
+    if ids != sorted(set(ids)) or not byte_of.keys() <= vocabulary.keys() or not all(is_reached):
+        return None
+    return {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}

@@ -147,8 +147,8 @@ def _plan_table(spark: SparkSession, plan: list[Slots], histogram: Mapping[int,
 
 def _pieces(texts: list[bytes], encoder: TextEncoder, capacity: int, end_id: int) -> dict[str, pa.Array]:
     pieces, counts = [], []
-    for encoded in encoder.encode(texts):
-        ids = encoded + id_bytes([end_id])
+    for text in texts:
+        ids = encoder.encode(text.decode(errors="replace")) + id_bytes([end_id])
         ends = range(len(ids) // ID_BYTES, 0, -capacity)[::-1]
         for number, end in enumerate(ends):
             start = max(end - capacity, 0)

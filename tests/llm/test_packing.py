@@ -20,6 +20,7 @@ PIECE = ("doc_id", "piece", "start", "length", "ids")
 
 # Made-up scraps of text that meet at every kind of boundary between tokens.
 SCRAPS = [*"as1'.|é中😀 \n\t\r\u00a0\u2003\x1f\x85\x00", "  ", "'ll", "'s", "The", "...", "<|endoftext|>", "<|"]
+SCRAPS += ["<|unused|>", "\U000e0080"]
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
@@ -63,14 +64,25 @@ def fills_of(packed: list[Row]) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
-    monkeypatch.setattr(encoding, "_MEMORY_BYTES", 500_000)
+def test_ids_are_those_of_the_tokenizer_wherever_stretches_end(monkeypatch, name):
+    monkeypatch.setattr(encoding, "_STRETCH", 8)
     rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path(name))
     encoder = TextEncoder.from_file(tokenizer_path(name))
-    for _ in range(10):
-        texts = ["".join(rng.choices(SCRAPS, k=rng.randint(0, 12))) for _ in range(2000)]
-        expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
-        assert encoder.encode([text.encode() for text in texts]) == expected
+    for _ in range(20_000):
+        text = "".join(rng.choices(SCRAPS, k=rng.randint(0, 20)))
+        assert encoder.encode(text) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_ids_are_those_of_the_tokenizer_in_every_script_and_for_endless_runs():
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path()), TextEncoder.from_file()
+    characters = map(chr, [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, 0x20000, 5)])
+    for text in [*(f"a{c}'s 1{c}{c}.  {c} " for c in characters), " " * 1_100_000 + "a", "ab" * 200_000]:
+        assert encoder.encode(text) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_ordinary_text_never_takes_the_slow_way(monkeypatch):
+    monkeypatch.delattr(TextEncoder, "_by_definition")
+    assert TextEncoder.from_file().encode("It's 12 € for a café 😀\n" * 50_000)
 
 
 def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
