@@ -7,16 +7,15 @@ links, as in LinMaxMatch (Song et al., 2021), and each link knows how many piece
 from __future__ import annotations
 
 import base64
-import os
 from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.llm.encoding import vocabulary_file
 from reviewmill.llm.staging import with_fields
 from reviewmill.llm.words import per_text
 
@@ -77,7 +76,7 @@ class PieceAutomaton:
 
         The default is ``DEFAULT_VOCABULARY`` in the folder that the environment variable TOKENIZER_DIR names.
         """
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        file = vocabulary_file(path, DEFAULT_VOCABULARY)
         entries = [line.split()[0] for line in file.read_bytes().splitlines() if line.strip()]
         if file.suffix == ".tiktoken":
             return cls.of(map(base64.b64decode, entries))
