@@ -1,7 +1,8 @@
 """Find the passages of a benchmark in a training corpus.
 
-Each task cuts its documents into shards, builds an FM-index of a shard's words, searches it backwards for all test
-phrases at once, locates their occurrences and merges them into spans. The corpus is read once and never shuffled.
+Each task cuts its documents into shards, builds an FM-index of a shard's words, searches it backwards for the test
+phrases, locates their occurrences and merges them into spans. The phrases pass each index block by block, so however
+large the benchmark is, the corpus is read and indexed once and is never shuffled or stored.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +21,20 @@ from reviewmill.llm.fm_index import FmIndex
 from reviewmill.llm.spans import cut_spans, merge_spans
 from reviewmill.llm.staging import unused_name, with_fields
 from reviewmill.llm.words import ALPHANUMERIC, Words, lists, per_text
-from reviewmill.sources.storage import lasting_table
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
 # Text per index. A longer document is a shard of its own.
-SHARD_BYTES = 2**20
+SHARD_BYTES = 2 * 2**20
 
-# Benchmark text that is sent to the tasks at once. A larger benchmark takes one pass over the corpus per block.
+# Benchmark text in one broadcast. Executors keep the blocks on disk, and a task holds one at a time.
 BLOCK_BYTES = 8 * 2**20
 
+# Symbols of an index, which keeps 0 for its own end.
 _BETWEEN_DOCUMENTS = 1
+_FIRST_WORD = 2
+
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: int' for name in _SPAN_FIELDS)}>>"
 
@@ -52,6 +55,40 @@ class _Phrases:
         begins, ends, runs = words.windows(window_words)
         return cls(words.hashes, begins, ends, np.repeat(np.arange(len(runs)), runs), items["item_id"].combine_chunks())
 
+    @classmethod
+    def read(cls, block: Broadcast) -> _Phrases:
+        """From the broadcast's file where it has one, since its ``value`` would stay in memory for good."""
+        return cls(**(block.load_from_path(block._path) if block._path else block.value))
+
+
+class _Shard:
+    """The index of the words of some texts."""
+
+    def __init__(self, words: Words):
+        codes, distinct = pd.factorize(words.hashes)
+        self._first, self._vocabulary = words.first, pd.Index(distinct)
+        self._index = FmIndex(np.insert(codes + _FIRST_WORD, words.first[1:], _BETWEEN_DOCUMENTS))
+
+    def find(self, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """First word and end of the merged occurrences of the phrases, and the pairs of a text and an item in it."""
+        codes = self._vocabulary.get_indexer(phrases.hashes)
+        unknown_before = np.concatenate([[0], np.cumsum(codes < 0)])
+        possible = unknown_before[phrases.ends] == unknown_before[phrases.begins]
+        begins, ends = phrases.begins[possible], phrases.ends[possible]
+        low, high = self._index.search(codes + _FIRST_WORD, begins, ends)
+
+        # Equal phrases, of one item or of many, are located once.
+        found = pd.DataFrame({"low": low, "high": high, "length": ends - begins, "item": phrases.item[possible]})
+        found = found[low < high].drop_duplicates()
+        found["phrase"] = found.groupby(["low", "length"], sort=False).ngroup()
+        low, high, length = found.drop_duplicates("phrase")[["low", "high", "length"]].to_numpy().T
+        phrase, positions = np.repeat(np.arange(len(low)), high - low), self._index.locate(low, high)
+
+        text = np.searchsorted(self._first + np.arange(len(self._first)), positions, side="right") - 1
+        pairs = pd.DataFrame({"text": text, "phrase": phrase}).drop_duplicates().merge(found, on="phrase")
+        owners, items = pairs[["text", "item"]].drop_duplicates().to_numpy().T
+        return *merge_spans(positions - text, positions - text + length[phrase]), owners, phrases.item_ids.take(items)
+
 
 def find_contamination(
     documents: DataFrame,
@@ -74,15 +111,11 @@ def find_contamination(
     A null or empty text, of a document or an item, has no words. Texts of any length are searched whole. Every row
     is judged by its text alone, so ids may be null or repeat. An item with a null id hits words but is not listed.
     """
-    state = unused_name(documents.columns, "found")
     id_list = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
     fields = f"n_words bigint, n_hit bigint, item_ids {id_list}, spans {_SPANS}"
-    rows = documents.withColumn(state, F.lit(None).cast(f"struct<{fields}>"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        search = per_text(partial(_search, phrases=_Phrases.of(block.toArrow(), window_words)), fields, shard_bytes)
-        found = search(F.col("text"), F.col(state)["spans"], F.col(state)["item_ids"])
-        rows = (lasting_table(rows) if number else rows).withColumn(state, found)
-    rows = with_fields(rows, F.col(state)).drop(state)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    blocks = [broadcast(vars(_Phrases.of(items.toArrow(), window_words))) for items in _blocks(benchmark, block_bytes)]
+    rows = with_fields(documents, per_text(partial(_search, blocks=blocks), fields, shard_bytes)(F.col("text")))
     hit = F.col("n_hit")
     return rows.withColumns(
         {
@@ -112,21 +145,16 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block) for block in range(count)]
 
 
-def _search(texts: list[bytes], known_spans: pa.Array, known_items: pa.Array, phrases: _Phrases) -> dict:
-    """Search one shard for one block of phrases, and add what is found to what earlier blocks found."""
+def _search(texts: list[bytes], blocks: list[Broadcast]) -> dict:
+    """Index one shard, and search it for every block of phrases."""
     words = Words.of(texts, ALPHANUMERIC)
-    begins, ends, owners, items = _occurrences(words, phrases)
+    shard = _Shard(words)
+    *arrays, item_ids = zip(*(shard.find(_Phrases.read(block)) for block in blocks))
+    (begins, ends, owners), item_ids = map(np.concatenate, arrays), pa.concat_arrays(item_ids)
 
-    origin, known = words.first[pc.list_parent_indices(known_spans).to_numpy()], known_spans.flatten()
-    begins, ends = merge_spans(
-        np.concatenate([begins, origin + known.field("first_word").to_numpy()]),
-        np.concatenate([ends, origin + known.field("end_word").to_numpy()]),
-    )
+    begins, ends = merge_spans(begins, ends)
     text = words.text_of(begins)
     spans = [begins - words.first[text], ends - words.first[text], *words.character_span(begins, ends)]
-
-    owners = np.concatenate([owners, pc.list_parent_indices(known_items).to_numpy()])
-    item_ids = pa.concat_arrays([phrases.item_ids.take(items), known_items.flatten()])
     listed = np.flatnonzero(item_ids.is_valid().to_numpy(zero_copy_only=False))
     listed = listed[np.argsort(owners[listed], kind="stable")]
     return {
@@ -135,23 +163,3 @@ def _search(texts: list[bytes], known_spans: pa.Array, known_items: pa.Array, ph
         "item_ids": lists(item_ids.take(listed), np.bincount(owners[listed], minlength=len(texts))),
         "spans": lists(pa.StructArray.from_arrays(spans, _SPAN_FIELDS), np.bincount(text, minlength=len(texts))),
     }
-
-
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word and end of every occurrence of a phrase, and the distinct pairs of a text and an item in it."""
-    symbols = pd.factorize(np.concatenate([words.hashes, phrases.hashes]))[0] + _BETWEEN_DOCUMENTS + 1
-    shard, patterns = np.split(symbols, [len(words.hashes)])
-    index = FmIndex(np.insert(shard, words.first[1:], _BETWEEN_DOCUMENTS))
-    low, high = index.search(patterns, phrases.begins, phrases.ends)
-
-    # Equal phrases, of one item or of many, are located once.
-    found = pd.DataFrame({"low": low, "high": high, "length": phrases.ends - phrases.begins, "item": phrases.item})
-    found = found[low < high].drop_duplicates()
-    found["phrase"] = found.groupby(["low", "length"], sort=False).ngroup()
-    low, high, length = found.drop_duplicates("phrase")[["low", "high", "length"]].to_numpy().T
-    phrase, positions = np.repeat(np.arange(len(low)), high - low), index.locate(low, high)
-
-    text = np.searchsorted(words.first + np.arange(len(words.first)), positions, side="right") - 1
-    pairs = pd.DataFrame({"text": text, "phrase": phrase}).drop_duplicates().merge(found, on="phrase")
-    owners, items = pairs[["text", "item"]].drop_duplicates().to_numpy().T
-    return positions - text, positions - text + length[phrase], owners, items

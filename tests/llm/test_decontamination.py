@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from reviewmill.llm import decontamination
 from reviewmill.llm.decontamination import drop_contaminated, find_contamination, text_without_hits
 from tests.llm.corpus import (
     assert_kept_own_columns,
@@ -61,6 +62,15 @@ def test_hits_equal_those_of_a_scan(spark, sizes):
         assert words_of(rest, WORD) == [word for position, word in enumerate(words) if position not in hit]
 
 
+def test_many_blocks_need_one_index_for_each_shard_and_no_copy_of_the_texts(spark, monkeypatch):
+    built, build = spark.sparkContext.accumulator(0), decontamination.FmIndex
+    monkeypatch.setattr(decontamination, "FmIndex", lambda symbols: built.add(1) or build(symbols))
+    items = [(number, f"item number {number}") for number in range(30)]
+    found = find_contamination(documents(spark, items), frame(spark, items, BENCHMARK), block_bytes=200)
+    assert by_id(found, "item_ids") == {number: [number] for number in range(30)}
+    assert built.value == 3 and found.inputFiles() == []
+
+
 def test_odd_rows(spark):
     benchmark = frame(spark, [*[(1, "Open sesame")] * 2, (None, "hush")], BENCHMARK)
     rows = [(1, None), (2, ""), *[(3, "open, SESAME!")] * 2, (None, "hush" + " x" * 19), (4, "hush" + " x" * 20)]
