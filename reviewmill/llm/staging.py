@@ -38,6 +38,11 @@ def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select("doc_id", _text_hash().alias("text_hash"), *columns)
 
 
+def optional_text(documents: DataFrame, name: str) -> Column:
+    """A string column of the documents, or nulls if they have none of that name."""
+    return F.col(name) if name in map(str.lower, documents.columns) else F.lit(None).cast("string").alias(name)
+
+
 def attach(documents: DataFrame, findings: DataFrame, added: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add columns to documents from ``findings``, which has at most one row for each ``DOCUMENT_KEY``.
 

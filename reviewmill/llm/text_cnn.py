@@ -27,12 +27,11 @@ _BATCH = 16
 
 @dataclass(frozen=True)
 class CnnShape:
-    """Size of the network and length of its training. ``max_hashes`` bounds the model that tasks are sent."""
+    """Size of the network and length of its training."""
 
     dimensions: int = 6
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    max_hashes: int = 2**18
     epochs: int = 3
     min_steps: int = 600
     seed: int = 0
@@ -101,7 +100,7 @@ def train_cnn(examples: Sequence[np.ndarray], labels: np.ndarray, shape: CnnShap
     With only one class, or none, there is nothing to tell apart: every text then gets the smoothed share of positives.
     """
     random = np.random.default_rng(shape.seed)
-    counts = _Counts(examples, labels, shape.max_hashes)
+    counts = _Counts(examples, labels)
     model, reach = _initial(counts, shape, random)
     if len(set(labels.tolist())) < 2:
         model.output[:] = 0
@@ -147,16 +146,15 @@ def gradients(model: TextCnn, rows: np.ndarray, evidence: np.ndarray, label: int
 
 
 class _Counts:
-    """In how many examples of each class the most widespread hashes occur."""
+    """In how many examples of each class a hash occurs, for all that occur in more than one."""
 
-    def __init__(self, examples: Sequence[np.ndarray], labels: np.ndarray, max_hashes: int):
+    def __init__(self, examples: Sequence[np.ndarray], labels: np.ndarray):
         present = [np.empty(0, np.uint64), *(pc.unique(example.ravel()).to_numpy() for example in examples)]
         is_positive = np.repeat(labels == 1, [len(hashes) for hashes in present[1:]])
         encoded = pa.array(np.concatenate(present)).dictionary_encode()
         codes, size = encoded.indices.to_numpy(), len(encoded.dictionary)
         positive, negative = (np.bincount(codes[side], minlength=size) for side in (is_positive, ~is_positive))
-        kept = np.argsort(-(positive + negative), kind="stable")[:max_hashes]
-        kept = kept[(positive + negative)[kept] > 1]
+        kept = np.flatnonzero(positive + negative > 1)
         self.hashes = encoded.dictionary.to_numpy()[kept]
 
         balance = (positive.sum() + 1) / (negative.sum() + 1)

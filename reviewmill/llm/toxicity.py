@@ -1,13 +1,14 @@
 """Score documents for toxicity with a convolutional network, and reject them by a threshold for their language.
 
 The network is fitted on a bounded sample of the labelled documents and then scores every whole text where it is
-read. The thresholds come from all labelled documents that the fit has not seen.
+read. The thresholds come from all labelled documents, each scored by a network that has not seen it.
 """
 
 from __future__ import annotations
 
 import pickle
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.llm.learning import binary_labels, bounded_sample
-from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, staging, unused_name
+from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, optional_text, staging, unused_name
 from reviewmill.llm.text_cnn import CnnShape, TextCnn, hashed_words, train_cnn
-from reviewmill.llm.words import per_text, release_memory, scramble
+from reviewmill.llm.words import per_text, scramble, text_chunks
 from reviewmill.sources.storage import lasting_table
 
 # The fit sees at most so many documents of each class, and so many bytes of their texts.
@@ -26,19 +27,26 @@ MAX_EXAMPLE_BYTES = 8 * 2**20
 
 DEFAULT_THRESHOLD = 0.5
 
-# A language gets a threshold of its own once this many of its documents of each class were left out of the fit.
-MIN_CALIBRATION_EXAMPLES = 20
+# Each language borrows this many documents' worth from all languages together. That decides its threshold while it
+# has few labels of its own, and counts for less and less as it gets more.
+BORROWED_EXAMPLES = 20
 
-_CALIBRATION_FOLDS = 8
+_CALIBRATION_FOLDS = 3
+_NO_FOLD = -1
 _THRESHOLD_STEPS = 100
 _COPY_SKETCH = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, and the labelled documents by ``DOCUMENT_KEY`` that it has not seen."""
+    """A network, and the ``label`` of the documents by ``DOCUMENT_KEY`` that it has and has not seen.
+
+    Those that it has ``seen`` come with the ``fold_score`` of a network that was fitted without them. Near copies
+    among those count once.
+    """
 
     network: TextCnn
+    seen: DataFrame
     unseen: DataFrame
 
     def score(self, text: Column) -> Column:
@@ -56,16 +64,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the network to ``labels``, a table of ``doc_id`` and ``label`` (1 toxic, 0 not).
 
-    Null and other labels are ignored, and so are ids with both labels. An eighth of the labelled documents is always
-    left for calibration. Of copies and near copies in the sample only one is used. With labels of one class or none,
-    all texts get the same score, which is below 0.5 unless that class is toxic.
+    Null and other labels are ignored, and so are ids with both labels. Of copies and near copies in the sample only one
+    is used. With labels of one class or none, all texts get the same score, which is below 0.5 unless that class is
+    toxic.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
     luck = F.xxhash64(*DOCUMENT_KEY)
     with staging(documents.sparkSession) as store:
         labelled = store(keyed(documents, size).join(binary_labels(labels), "doc_id").distinct())
-        eligible = labelled.where(F.pmod(F.hash("doc_id"), _CALIBRATION_FOLDS) != 0)
-        eligible = eligible.where(F.col("bytes") <= max_example_bytes)
+        eligible = labelled.where(F.col("bytes") <= max_example_bytes)
         sample = eligible.limit(0)
         for label, count in eligible.groupBy("label").count().collect():
             sample = sample.union(bounded_sample(eligible.where(F.col("label") == label), count, max_examples, luck))
@@ -73,81 +80,108 @@ def fit_toxicity(
         sample = store(sample.withColumn("spent", spent).where(F.col("spent") <= max_example_bytes))
 
         texts = keyed(documents, F.col("text").cast("binary")).join(F.broadcast(sample), list(DOCUMENT_KEY))
-        examples = texts.select(luck.alias("luck"), "label", "text").distinct()
-        network = _train(examples, shape)
+        fits = store(_fit_folds(texts.select(luck.alias("luck"), "label", "text").distinct(), shape))
+        whole = fits.select("network").dropna().first()
+        network = TextCnn(**pickle.loads(whole.network)) if whole else train_cnn([], np.empty(0, np.int64), shape)
+        seen = lasting_table(sample.join(fits, luck == F.col("luck")).select(*DOCUMENT_KEY, "label", "fold_score"))
         unseen = lasting_table(labelled.join(sample, list(DOCUMENT_KEY), "left_anti").select(*DOCUMENT_KEY, "label"))
-    return ToxicityModel(network, unseen)
+    return ToxicityModel(network, seen, unseen)
 
 
-def language_thresholds(scored: DataFrame, min_examples: int = MIN_CALIBRATION_EXAMPLES) -> DataFrame:
-    """From rows of ``lang``, ``score`` and ``label``, the ``threshold`` with the best F1 for each language.
+def language_thresholds(scored: DataFrame, borrowed: float = BORROWED_EXAMPLES) -> tuple[DataFrame, float]:
+    """From rows of ``lang``, ``score`` and ``label``, a ``threshold`` for each language, and one for all together.
 
-    Thresholds are multiples of 0.01, and of equally good ones the nearest to 0.5 is taken. Null is a language like
-    any other. One with fewer than ``min_examples`` of either class gets no row.
+    It is the multiple of 0.01 nearest to 0.5 whose F1 comes within a standard error of every other. A language counts
+    its own rows, and all rows weighted so that they add up to ``borrowed``. Null is a language like any other.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).cast("int").alias("step")
     counts = scored.groupBy("lang", step).agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
     candidates = counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
     above = (F.col("step") >= F.col("cut")).cast("int")
-    outcomes = candidates.groupBy("lang", "cut").agg(
-        F.try_divide(2 * F.sum(above * F.col("toxic")), F.sum(above * F.col("rows") + F.col("toxic"))).alias("f1"),
-        F.least(F.sum("toxic"), F.sum(F.col("rows") - F.col("toxic"))).alias("examples"),
+    own = candidates.groupBy("lang", "cut").agg(
+        F.sum(above * F.col("toxic")).alias("caught"),
+        F.sum(above * F.col("rows") + F.col("toxic")).alias("at_stake"),
+        F.sum("rows").alias("rows"),
     )
-    threshold = F.col("cut") / _THRESHOLD_STEPS
-    best = F.max_by(threshold, F.struct("f1", -F.abs(threshold - DEFAULT_THRESHOLD), "cut"))
-    return outcomes.where(F.col("examples") >= min_examples).groupBy("lang").agg(best.alias("threshold"))
+    pooled = own.groupBy("cut").agg(F.struct(*(F.sum(name).alias(name) for name in own.columns[2:])).alias("pooled"))
+    overall = _choose_thresholds(pooled.select(F.lit("").alias("lang"), "cut", "pooled.*")).first()
+    loans = {name: borrowed * F.col("pooled")[name] / F.col("pooled.rows") for name in ("caught", "at_stake")}
+    blended = own.join(F.broadcast(pooled), "cut").withColumns({name: F.col(name) + loans[name] for name in loans})
+    return _choose_thresholds(blended), overall.threshold if overall else DEFAULT_THRESHOLD
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the ``threshold`` for the document's ``lang``, and ``rejected``: whether the score reaches it.
 
     The score depends on the text alone, so ids may be null or repeat; a null text is scored as an empty one, and
-    long texts count whole. Thresholds are calibrated on the labelled documents among these that the model has not
-    seen. A language with too few of them gets 0.5.
+    long texts count whole. Thresholds are calibrated on the labelled documents among these. A language without any
+    gets the threshold of all languages, which is 0.5 if no document is labelled.
     """
     with staging(documents.sparkSession) as store:
         scored = store(keyed(documents, "lang", model.score(F.col("text")).alias("score")))
-        thresholds = language_thresholds(scored.join(model.unseen, list(DOCUMENT_KEY)).distinct())
+        labelled = scored.join(model.seen.unionByName(model.unseen, allowMissingColumns=True), list(DOCUMENT_KEY))
+        labelled = store(labelled.withColumn("score", F.coalesce("fold_score", "score")).distinct())
+        thresholds, overall = language_thresholds(labelled)
         thresholds = lasting_table(thresholds)
         scores = lasting_table(scored.groupBy(*DOCUMENT_KEY).agg(F.max("score").alias("score")))
 
     rows = attach(documents, scores, lambda found: {"score": found["score"]})
     lang, own = (unused_name(rows.columns, name) for name in ("lang", "threshold"))
     rows = rows.join(thresholds.toDF(lang, own), F.col("lang").eqNullSafe(F.col(lang)), "left")
-    threshold = F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
+    threshold = F.coalesce(own, F.lit(overall))
     return rows.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold}).drop(lang, own)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that ``score_toxicity`` does not reject, unchanged."""
-    judged = score_toxicity(documents.select(F.struct("*").alias("row"), "doc_id", "text", "lang"), model)
-    return judged.where(~F.col("rejected")).select("row.*")
+    """The rows that ``score_toxicity`` does not reject, unchanged. Without a ``lang`` all have one language."""
+    given = documents.select(F.struct("*").alias("row"), "doc_id", "text", optional_text(documents, "lang"))
+    return score_toxicity(given, model).where(~F.col("rejected")).select("row.*")
+
 
+def _choose_thresholds(outcomes: DataFrame) -> DataFrame:
+    """Each row has the toxic documents ``caught`` at a ``cut``, and the toxic plus the rejected ones ``at_stake``."""
+    f1 = F.coalesce(F.try_divide(2 * F.col("caught"), F.col("at_stake")), F.lit(0.0))
+    error = F.coalesce(F.sqrt(F.try_divide(f1 * F.abs(1 - f1), F.col("at_stake"))), F.lit(0.0))
+    good = outcomes.withColumn("bar", F.max(f1 - error).over(Window.partitionBy("lang"))).where(f1 >= F.col("bar"))
+    threshold, distance = F.col("cut") / _THRESHOLD_STEPS, F.abs(F.col("cut") - DEFAULT_THRESHOLD * _THRESHOLD_STEPS)
+    return good.groupBy("lang").agg(F.min_by(threshold, F.struct(distance, "cut")).alias("threshold"))
 
-def _train(examples: DataFrame, shape: CnnShape) -> TextCnn:
-    """Fit the network to the bounded sample in a task. Training takes many times the memory of the network it gives."""
 
-    def train(sample: pa.Table) -> pa.Table:
-        network = train_cnn(*_without_near_copies(sample.sort_by("luck")), shape)
-        release_memory()
-        return pa.table({"network": [pickle.dumps(vars(network))]})
+def _fit_folds(examples: DataFrame, shape: CnnShape) -> DataFrame:
+    """A row with the ``network`` of the whole bounded sample, and one with the ``fold_score`` of each example.
+
+    Each fit runs in a task of its own, since training takes many times the memory of the network it gives.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        fold = sample["fold"][0].as_py()
+        sample, hashed = _without_near_copies(sample.sort_by("luck"))
+        learnt = sample["luck"].to_numpy() % _CALIBRATION_FOLDS != fold
+        network = train_cnn(list(compress(hashed, learnt)), sample["label"].to_numpy()[learnt], shape)
+        held = sample.filter(~learnt)
+        scores = [score for texts in text_chunks(held.select(["text"]).to_batches()) for score in network.scores(texts)]
+        rows = [{"luck": luck, "fold_score": score} for luck, score in zip(held["luck"].to_pylist(), scores)]
+        rows += [{"network": pickle.dumps(vars(network))}] if fold == _NO_FOLD else []
+        return pa.Table.from_pylist(rows, pa.schema({"luck": "int64", "fold_score": "double", "network": "binary"}))
 
-    trained = examples.groupBy().applyInArrow(train, "network binary").collect()
-    return TextCnn(**pickle.loads(trained[0].network)) if trained else train_cnn([], np.empty(0, np.int64), shape)
+    folds = examples.withColumn("fold", F.explode(F.sequence(F.lit(_NO_FOLD), F.lit(_CALIBRATION_FOLDS - 1))))
+    folds = folds.repartition(4 * _CALIBRATION_FOLDS, "fold")
+    return folds.groupBy("fold").applyInArrow(fit, "luck bigint, fold_score double, network binary")
 
 
-def _without_near_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The hashed words and labels of the examples, but for those that have most of their text from an earlier one.
+def _without_near_copies(examples: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    """The examples, but for those that have most of their text from an earlier one, and their hashed words.
 
-    A toxic document that was copied a hundred times would make all its rare words look toxic.
+    A toxic document that was copied a hundred times would make all its rare words look toxic, and would stand in
+    every fold.
     """
-    hashed, labels, seen = [], [], set()
+    hashed, is_new, seen = [], [], set()
     for text, label in zip(examples["text"].to_pylist(), examples["label"].to_pylist()):
         hashes = hashed_words([text or b""])[0]
         runs = scramble(scramble(scramble(hashes[:-2, 0]) + hashes[1:-1, 0]) + hashes[2:, 0])
         sketch = {(label, run) for run in np.sort(runs)[:_COPY_SKETCH].tolist()}
-        if 2 * len(sketch & seen) <= len(sketch):
+        is_new.append(2 * len(sketch & seen) <= len(sketch))
+        if is_new[-1]:
             hashed.append(hashes)
-            labels.append(label)
         seen |= sketch
-    return hashed, np.array(labels, np.int64)
+    return examples.filter(is_new), hashed

@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import string
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -144,7 +144,7 @@ def per_text(
     return lambda text, *others: udf(text.cast("binary"), *others)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[bytes]]:
     """The binary first column of a task's batches, in lists as ``per_text`` makes them."""
     for batch in batches:
         for rows in _chunks(batch[0], CHUNK_BYTES):

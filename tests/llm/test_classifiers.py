@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -11,9 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmill.llm import text_cnn
+from reviewmill.llm import quality, text_cnn
 from reviewmill.llm.learning import binary_labels, is_held_out
-from reviewmill.llm.quality import fit_quality, score_quality
+from reviewmill.llm.quality import QualityModel, fit_quality, minimise_risk, score_quality
 from reviewmill.llm.text_cnn import CnnShape, gradients, hashed_words, train_cnn
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity, language_thresholds, score_toxicity
 from tests.llm.corpus import (
@@ -73,6 +74,33 @@ def test_quality_is_learnt_without_bad_examples(spark, good_share):
     assert np.mean([(scores[i] >= 0.3) == good[i] for i in range(1200, 2500)]) > 0.97
 
 
+@pytest.mark.parametrize(("shift", "goes_negative"), [(0.0, False), (1.5, True)])
+def test_the_fit_descends_the_non_negative_risk(monkeypatch, shift, goes_negative):
+    """Trusted texts that are better than any in the corpus would drive the estimated risk of the bad below zero."""
+    rng, prior = np.random.default_rng(22), 0.6
+    good = rng.normal(0.3 + shift, size=(150, 3))
+    mixed = np.vstack([good - shift, rng.normal(-0.3, size=(100, 3))])
+    mean, spread = mixed.mean(axis=0), mixed.std(axis=0) + 0.02
+    of_the_bad = []
+
+    def risk(theta: np.ndarray) -> float:
+        margins = ((rows - mean) / spread @ theta[:3] + theta[3] for rows in (good, mixed))
+        on_good, on_mixed = (np.mean(1 / (1 + np.exp(-each))) for each in margins)
+        of_the_bad.append((on_mixed - prior * on_good) / (1 - prior))
+        return 1 - on_good + max(of_the_bad[-1], 0) + 0.001 * theta[:3] @ theta[:3]
+
+    theta, squares = np.append(spread, -np.quantile((mixed - mean).sum(axis=1), 1 - prior)), 1e-3
+    for _ in range(30):
+        slope = np.array([risk(theta + step) - risk(theta - step) for step in 1e-6 * np.eye(4)]) / 2e-6
+        squares += slope**2
+        theta -= 0.2 * slope / np.sqrt(squares)
+
+    monkeypatch.setattr(quality, "_STEPS", 30)
+    model = minimise_risk(good, mixed, prior, QualityModel(np.ones(3), 0.0, 0.5))
+    assert model.margins(mixed) == pytest.approx((mixed - mean) / spread @ theta[:3] + theta[3], abs=1e-5)
+    assert (min(of_the_bad) < 0) == goes_negative
+
+
 def test_quality_of_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(3, "a few plain words")] * 2, (None, "a few plain words"), (4, "$ " * 600_000)]
     corpus = with_clashing_columns(documents(spark, rows), "score", "features", "trusted")
@@ -109,6 +137,22 @@ def test_gradients_equal_finite_differences():
         assert (loss(name, step) - loss(name, -step)) / 0.004 == pytest.approx(np.linalg.norm(gradient), rel=0.05)
 
 
+def test_scores_equal_a_convolution_in_plain_loops(toxicity_model):
+    network, rng = toxicity_model.network, random.Random(21)
+    row_of = {hashed: row for row, hashed in enumerate(network.hashes.tolist())}
+    texts = [b"", b"never-seen", *(rude_or_not(rng, rude).encode() for rude in (True, False))]
+    expected = []
+    for text in texts:
+        rows = [[row_of.get(hashed, -1) for hashed in pair] for pair in hashed_words([text])[0].tolist()]
+        inputs = [[*network.embeddings[pair].sum(axis=0), *network.evidence[pair]] for pair in rows]
+        windows = [sum(inputs[start : start + 3], []) for start in range(len(inputs))]
+        margin = network.output[-1]
+        for weights, bias, weight in zip(network.filters, network.filter_bias, network.output):
+            margin += weight * max([0, *(bias + sum(a * b for a, b in zip(weights, window)) for window in windows)])
+        expected.append(1 / (1 + math.exp(-margin)))
+    assert network.scores(texts) == pytest.approx(expected, rel=1e-4)
+
+
 def test_wide_filters_learn_word_order():
     rng = random.Random(16)
     texts = [f"{prose(rng, 3)} {'you fool' if i % 2 else 'fool you'} {prose(rng, 3)}".encode() for i in range(600)]
@@ -135,7 +179,42 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     levels = {"strict": (0.055, 0.205), "lax": (0.805, 0.955), None: (0.105, 0.905)}
     rows = [(lang, score, label) for lang, scores in levels.items() for label, score in enumerate(scores)] * 20
     scored = frame(spark, [*rows, ("rare", 0.0, 0), ("rare", 1.0, 1)], "lang string, score double, label int")
-    assert dict(language_thresholds(scored).collect()) == {"strict": 0.2, "lax": 0.81, None: 0.5}
+    alone, _ = language_thresholds(scored, borrowed=0)
+    assert dict(alone.collect()) == {"strict": 0.2, "lax": 0.81, None: 0.5, "rare": 0.5}
+
+    # A language with hardly any labels follows the others.
+    blended, overall = language_thresholds(scored.where("lang IN ('lax', 'rare')"))
+    assert dict(blended.collect()) == {"lax": 0.81, "rare": 0.81} and overall == 0.81
+
+
+def test_thresholds_equal_those_of_trying_each_in_turn(spark):
+    rng, kinds = random.Random(19), {"large": (600, 9), "medium": (60, 2), "small": (6, 4)}
+    labels = [(lang, int(rng.random() < 0.2)) for lang, (size, _) in kinds.items() for _ in range(size)]
+    rows = [(lang, rng.betavariate(1 + 4 * label, kinds[lang][1]), label) for lang, label in labels]
+
+    def f1_and_error(wanted: str, cut: int) -> tuple[float, float]:
+        weighted = [((lang == wanted) + 20 / len(rows), score >= cut / 100, label) for lang, score, label in rows]
+        at_stake = sum(weight * (rejected + label) for weight, rejected, label in weighted)
+        f1 = 2 * sum(weight for weight, rejected, label in weighted if rejected and label) / at_stake
+        return f1, math.sqrt(f1 * (1 - f1) / at_stake)
+
+    found = dict(language_thresholds(frame(spark, rows, "lang string, score double, label int"))[0].collect())
+    for lang in kinds:
+        tried = {cut: f1_and_error(lang, cut) for cut in range(1, 100)}
+        bar = max(f1 - error for f1, error in tried.values())
+        assert found[lang] == min((abs(cut - 50), cut) for cut, (f1, _) in tried.items() if f1 >= bar)[1] / 100
+    assert len(set(found.values())) == 3
+
+
+def test_examples_are_calibrated_by_networks_that_never_saw_them(spark):
+    # Only words of its own tell the label of a text. A network can learn them from its twin, which two thirds have.
+    rng = random.Random(20)
+    rows = [(i, f"{prose(rng, 5)} {i // 2:04}own {prose(rng, 5)}", "aa") for i in range(300)]
+    model = fit_toxicity(documents(spark, rows, SCHEMA), frame(spark, [(i, i // 2 % 2) for i in range(300)], LABELS))
+    fold_scores = by_id(model.seen, "fold_score")
+    own_scores = model.network.scores([text.encode() for _, text, _ in rows])
+    right = [np.mean([(scores[i] >= 0.5) == i // 2 % 2 for i in range(300)]) for scores in (own_scores, fold_scores)]
+    assert right[0] > 0.97 and right[1] < 0.9
 
 
 def test_toxicity_of_odd_rows(spark, toxicity_model):
