@@ -1,14 +1,18 @@
 """Allow or block URLs by a list of host and path rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the token combinations that are frequent among unwanted URLs. Those that are rare among the others
-become rules. The combinations of URLs with too many tokens to list every subset are searched level by level, so no
-rule is missed. A rule is filed under its rarest token, so a URL is compared only with rules that it may satisfy.
+FP-growth counts the frequent combinations of tokens, with the label as one more item. Those that nearly always come
+with the label become rules. A rule is filed under its rarest token, so a URL is compared only with rules that it may
+satisfy.
+
+FP-growth lists every subset of what is frequent, so it is spared what cannot change the rules: tokens that always
+occur together are one item, and an item that is a rule by itself is left out.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -24,9 +28,11 @@ MIN_SUPPORT = 0.001
 MIN_EXAMPLES = 3
 MIN_CONFIDENCE = 0.95
 
-# FP-growth lists every subset of a frequent basket, so it is given only the most telling tokens of each URL.
-# What longer baskets hold besides is found level by level: this number divides the work and changes no rule.
-MAX_BASKET_TOKENS = 8
+# Support is raised until labels that have nothing to do with the URLs give any rule with at most this chance.
+CHANCE_OF_FALSE_RULES = 0.05
+
+# The item that stands for the label. All others are hashes.
+_UNWANTED = 0
 
 
 def url_host(url: Column) -> Column:
@@ -89,46 +95,46 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_examples: int = MIN_EXAMPLES,
-    max_basket_tokens: int = MAX_BASKET_TOKENS,
+    chance: float = CHANCE_OF_FALSE_RULES,
 ) -> DataFrame:
     """From rows of ``url`` and ``label`` (1 unwanted, 0 not), the token combinations that mark unwanted URLs.
 
     Returns ``tokens``, their rarest as ``key``, ``support`` (the unwanted URLs that have them all) and
-    ``confidence`` (their share of all URLs that do), both counted over every labelled URL and all its tokens. A
-    combination is left out if one with a token fewer is a rule. Repeated rows count once; null URLs and other labels
-    are ignored. Without unwanted URLs there are no rules.
+    ``confidence`` (their share of all URLs that do), both counted over every labelled URL and all its tokens. Where
+    tokens always occur together nothing tells which of them matters, so a rule asks for them all. A combination is
+    left out if one of its tokens, or all but one, make a rule. The support needed is also at least what luck would
+    reach with the given ``chance``.
+
+    Repeated rows count once; null URLs and other labels are ignored. Without unwanted URLs there are no rules.
     """
     examples = labelled.where(F.col("url").isNotNull() & F.col("label").isin(0, 1)).select("url", "label").distinct()
     baskets = examples.groupBy(F.sort_array(url_tokens(F.col("url"))).alias("basket")).agg(
         F.count("*").alias("urls"), F.sum(F.col("label").cast("int")).alias("unwanted")
     )
     with staging(labelled.sparkSession) as store:
-        baskets = store(baskets)
+        baskets = store(baskets.withColumn("id", F.xxhash64("basket")))
         n_urls, n_unwanted = (count or 0 for count in baskets.agg(F.sum("urls"), F.sum("unwanted")).first())
-        needed = max(min_examples, min_support * n_urls, 1)
-        tokens = baskets.select(F.explode("basket").alias("token"), "urls", "unwanted").groupBy("token")
-        tokens = tokens.agg(F.sum("urls").alias("spread"), F.sum("unwanted").alias("hits"))
-        tokens = store(tokens.where(F.col("hits") >= needed))
-
-        frequent = store(_frequent_items(baskets, tokens))
-        transactions = store(_transactions(frequent, max_basket_tokens))
-        growth = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(n_unwanted, 1)))
-        growth.setNumPartitions(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        combinations = growth.fit(transactions).freqItemsets.select(F.sort_array("items").alias("tokens"))
-        for level in _levels(frequent, max_basket_tokens, needed, store):
-            confident = level.where(F.col("support") / (F.col("support") + F.col("wanted")) >= min_confidence)
-            combinations = combinations.union(confident.select("tokens"))
-        members = combinations.withColumn("token", F.explode("tokens")).join(tokens, "token")
-        candidates = members.groupBy("tokens").agg(F.min_by("token", F.struct("spread", "token")).alias("key"))
-
-        measured = _satisfied(baskets, store(candidates)).groupBy("tokens", "key")
-        measured = measured.agg(
-            F.sum("unwanted").alias("support"), (F.sum("unwanted") / F.sum("urls")).alias("confidence")
+        needed = max(min_examples, math.ceil(min_support * n_urls), 1)
+        items = _frequent_items(baskets, needed, store)
+        is_confident = F.col("support") / F.col("spread") >= min_confidence
+        open_baskets = store(_as_items(baskets, items.where(~is_confident)))
+
+        subsets = open_baskets.where("unwanted > 0").agg(F.sum(F.pow(2, F.size("items")) - 1)).first()[0] or 0
+        tried = min(items.count() + subsets, 2.0**1000)
+        needed = max(needed, _support_beyond_luck(tried / chance, n_unwanted / max(n_urls, 1), min_confidence))
+        alone = items.select(F.array("item").alias("items"), "support", "spread")
+        combined = _combinations(open_baskets, needed, store)
+        rules = store(alone.unionByName(combined).where(is_confident & (F.col("support") >= needed)))
+
+        members = rules.withColumn("item", F.explode("items"))
+        shorter = rules.select(F.col("items").alias("shorter"))
+        redundant = members.join(shorter, F.array_remove("items", F.col("item")) == F.col("shorter"), "left_semi")
+        named = items.select("item", "tokens", F.struct("spread", F.col("tokens")[0].alias("token")).alias("rarity"))
+        spelled = members.join(redundant.select("items"), "items", "left_anti").join(named, "item")
+        spelled = spelled.groupBy("items", "support", "spread").agg(
+            F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"), F.min("rarity")["token"].alias("key")
         )
-        rules = store(measured.where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence)))
-        shorter = _with_shorter(rules.select("tokens"))
-        redundant = shorter.join(rules.select(F.col("tokens").alias("shorter")), "shorter", "left_semi")
-        return lasting_table(rules.join(redundant, "tokens", "left_anti"))
+        return lasting_table(spelled.selectExpr("tokens", "key", "support", "support / spread AS confidence"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -164,67 +170,61 @@ def _distinct_urls(pages: DataFrame) -> DataFrame:
     return pages.select("url").where(F.col("url").isNotNull()).distinct()
 
 
-def _frequent_items(baskets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The ``items`` of each basket: its frequent tokens, those most often unwanted first."""
-    members = baskets.select(F.xxhash64("basket").alias("id"), "urls", "unwanted", F.explode("basket").alias("token"))
-    ordered = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("spread"), "token")))["token"]
-    return members.join(tokens, "token").groupBy("id", "urls", "unwanted").agg(ordered.alias("items"))
+def _frequent_items(baskets: DataFrame, needed: int, store: Store) -> DataFrame:
+    """The ``tokens`` that occur in just the same baskets, as an ``item`` with its ``support`` and ``spread``.
 
+    Those are the unwanted URLs and all URLs that have it. An item is the hash of its first token.
+    """
+    members = baskets.select(F.explode("basket").alias("token"), "id", "urls", "unwanted")
+    tokens = members.groupBy("token").agg(
+        F.bit_xor("id").alias("baskets"), F.sum("unwanted").alias("support"), F.sum("urls").alias("spread")
+    )
+    groups = tokens.where(F.col("support") >= needed).groupBy("baskets", "support", "spread")
+    items = groups.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return store(items.withColumn("item", F.xxhash64(F.col("tokens")[0])))
 
-def _transactions(frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """The first ``items`` of each unwanted URL."""
-    distinct = frequent.where("unwanted > 0").withColumn("items", F.slice("items", 1, max_tokens))
 
-    # A basket stands for all its URLs. They are written out in runs, so that no array holds a whole large site.
-    run = 1024
-    runs = distinct.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("unwanted") - 1, F.lit(run))))
-    length = F.least(F.col("unwanted") - F.col("start"), F.lit(run)).cast("int")
-    return runs.hint("rebalance").select(F.explode(F.array_repeat("items", length)).alias("items"))
+def _as_items(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Each distinct set of the given ``items`` that a basket holds, with its ``urls`` and how many are ``unwanted``."""
+    members = baskets.withColumn("token", F.explode("basket")).drop("basket").withColumn("item", F.xxhash64("token"))
+    held = members.join(items, "item", "left_semi").groupBy("id", "urls", "unwanted")
+    sets = held.agg(F.sort_array(F.collect_list("item")).alias("items")).groupBy("items")
+    return sets.agg(F.sum("urls").alias("urls"), F.sum("unwanted").alias("unwanted"))
 
 
-def _levels(frequent: DataFrame, max_tokens: int, needed: float, store: Store) -> Iterator[DataFrame]:
-    """Length by length, the frequent combinations that occur in an unwanted basket of more than ``max_tokens``.
+def _support_beyond_luck(odds: float, base_rate: float, confidence: float) -> int:
+    """The support at which labels drawn at the base rate reach the confidence once in ``odds`` times, or less.
 
-    Each has its ``support`` and the number of ``wanted`` URLs, counted over all baskets. One is dropped if some token
-    in it excludes no wanted URL. That loses no rule: it, and any longer one, is as confident without that token.
+    This is the Chernoff bound. Where the base rate itself reaches the confidence it says nothing, and gives 0.
     """
-    is_long = (F.col("unwanted") > 0) & (F.size("items") > max_tokens)
-    if frequent.where(is_long).isEmpty():
-        return
-    basket = ["id", "urls", "unwanted", "long"]
-    rows = frequent.withColumns({"long": is_long, "stem": F.array().cast("array<string>"), "endings": F.col("items")})
-    growing = None
-    while growing is None or not growing.isEmpty():
-        grown = rows.select(*basket, "stem", F.explode("endings").alias("token"))
-        grown = grown.withColumn("tokens", F.array_append("stem", F.col("token")))
-        level = grown.groupBy("tokens").agg(
-            F.sum("unwanted").alias("support"),
-            F.sum(F.col("urls") - F.col("unwanted")).alias("wanted"),
-            F.bool_or("long").alias("long"),
-        )
-        level = level.where(F.col("long") & (F.col("support") >= needed)).drop("long")
-        if growing is not None:
-            before = growing.select(F.col("tokens").alias("shorter"), F.col("wanted").alias("before"))
-            narrower = _with_shorter(level).join(before, "shorter").where(F.col("wanted") < F.col("before"))
-            level = narrower.groupBy(*level.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
-        level = store(level)
-        yield level
-
-        # Two combinations of a basket that differ in their last token only make one for the next level.
-        growing = level.where("wanted > 0")
-        siblings = grown.join(growing, "tokens", "left_semi").groupBy(*basket, "stem")
-        siblings = store(siblings.agg(F.sort_array(F.collect_list("token")).alias("endings")))
-        rows = siblings.select("*", F.posexplode("endings").alias("at", "token")).select(
-            *basket,
-            F.array_append("stem", F.col("token")).alias("stem"),
-            F.slice("endings", F.col("at") + 2, F.size("endings")).alias("endings"),
-        )
-
-
-def _with_shorter(combinations: DataFrame) -> DataFrame:
-    """Each row once for each of its ``tokens``, with the others as ``shorter``."""
-    members = combinations.withColumn("token", F.explode("tokens"))
-    return members.withColumn("shorter", F.array_remove("tokens", F.col("token"))).drop("token")
+    if not 0 < base_rate < confidence or odds <= 1:
+        return 0
+    shares = ((confidence, base_rate), (1 - confidence, 1 - base_rate))
+    divergence = sum(seen * math.log(seen / expected) for seen, expected in shares if seen > 0)
+    return math.ceil(confidence * math.log(odds) / divergence)
+
+
+def _combinations(baskets: DataFrame, needed: int, store: Store) -> DataFrame:
+    """By FP-growth, the ``support`` and ``spread`` of all sets of several ``items`` with the needed support."""
+    label = F.lit(_UNWANTED).cast("bigint")
+    kinds = F.array(
+        F.struct(F.array_append("items", label).alias("items"), F.col("unwanted").alias("copies")),
+        F.struct("items", (F.col("urls") - F.col("unwanted")).alias("copies")),
+    )
+    # A basket stands for all its URLs. They are written out in runs, so that no task writes a whole large site.
+    run, distinct = 1024, baskets.select(F.inline(kinds)).where("copies > 0")
+    runs = distinct.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(run))))
+    length = F.least(F.col("copies") - F.col("start"), F.lit(run)).cast("int")
+    transactions = store(runs.hint("rebalance").select(F.explode(F.array_repeat("items", length)).alias("items")))
+
+    growth = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(transactions.count(), 1)))
+    growth.setNumPartitions(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    frequent = growth.fit(transactions).freqItemsets
+    has_label, unlabelled = F.array_contains("items", label), F.sort_array(F.array_remove("items", label))
+    counts = frequent.groupBy(unlabelled.alias("combination")).agg(
+        F.max(F.when(has_label, F.col("freq"))).alias("support"), F.max("freq").alias("spread")
+    )
+    return counts.withColumnRenamed("combination", "items").where(F.size("items") > 1)
 
 
 def _satisfied(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -81,6 +82,28 @@ def test_many_tokens_that_wanted_urls_share_do_not_explode(spark):
     assert [row.tokens for row in mine_rules(frame(spark, labelled, LABELLED)).collect()] == [["host:bets", "host:org"]]
 
 
+@pytest.mark.parametrize(("n_words", "expected"), [(14, []), (26, []), (26, [["path:a", "path:b"]])])
+def test_among_many_shared_words_a_true_rule_is_found_and_random_labels_give_none(spark, n_words, expected):
+    rng, labelled = random.Random(n_words), []
+    for number in range(600):
+        words = rng.sample(string.ascii_lowercase[:n_words], 5 * n_words // 8)
+        label = {"a", "b"} <= set(words) if expected else rng.random() < 0.5
+        labelled.append((f"x://site.test/{'-'.join(words)}/{number}", int(label)))
+    assert [row.tokens for row in mine_rules(frame(spark, labelled, LABELLED)).collect()] == expected
+
+
+def test_a_rule_asks_for_all_tokens_that_always_occur_together(spark):
+    labelled = [(f"x://{'x.bets' if number < 10 else 'news'}.test/{number}", int(number < 10)) for number in range(99)]
+    assert mine_rules(frame(spark, labelled, LABELLED)).collect() == [(["host:bets", "host:x"], "host:bets", 10, 1.0)]
+
+
+def test_between_listed_rules_of_one_length_the_longer_host_wins_and_then_block(spark):
+    listed = [("block", "test", "/abc"), ("allow", "a.test", "/a"), ("allow", "b.test", "/"), ("block", "b.test", "/")]
+    pages = frame(spark, [(1, "x://a.test/abc"), (2, "x://b.test/")], PAGES)
+    judged = judge_urls(pages, frame(spark, listed, LIST), frame(spark, [], MINED))
+    assert bag(judged, "rule", "verdict") == Counter([("a.test/a", "allow"), ("b.test/", "block")])
+
+
 def test_the_list_comes_first_and_its_longest_rule_wins(spark):
     long_path = "/en/" + "x/" * 100_000 + "bets"
     expected = [
