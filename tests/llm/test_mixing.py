@@ -43,6 +43,20 @@ def test_weights_follow_code_points_with_null_last(spark):
     assert weights == {"B": 3, "b": 1, "\uffff": 2, "😀": 3, None: 1}
 
 
+def test_copies_are_those_of_one_running_sum_along_each_source(spark):
+    rng = random.Random(5)
+    rows = [(i, "w " * rng.randint(0, 40), rng.choice(["a", "a", "b", "c", None])) for i in range(600)]
+    corpus = documents(spark, rows, SCHEMA)
+    planned = plan_mix(corpus, cyclic_weights(corpus, (3, 1, 2)), budget_ratio=1.1, seed=9, stripes=4)
+    drawn = planned.selectExpr("*", "xxhash64(doc_id, text, 9) AS luck", "xxhash64(source, 9) AS start").collect()
+
+    sums = {row.source: (row.start % 2**64 >> 32) / 2**32 for row in drawn}
+    for row in sorted(drawn, key=lambda row: (int(8 * math.log(row.size + 1, 2)), row.luck % 4, row.size, row.luck)):
+        before, sums[row.source] = sums[row.source], sums[row.source] + row.target / row.source_size
+        assert row.copies == math.floor(sums[row.source]) - math.floor(before)
+    assert {row.copies for row in drawn} == {0, 1, 2}
+
+
 def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark):
     rng = random.Random(4)
     sources = ["hot"] * 5 + ["a", "b", "c", None]
