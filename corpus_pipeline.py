@@ -4,21 +4,24 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 and works on all that the stage before it kept. All but the last return the columns that they were given.
 
 In every stage null, empty and very long texts, null and repeated ids, further columns and an empty table are
-allowed; the docstrings of the operators say what becomes of them.
+allowed; the docstrings of the operators say what becomes of them. Only ``doc_id`` and ``text`` must be there.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.llm.decontamination import drop_contaminated
 from reviewmill.llm.line_dedup import dedup_lines
 from reviewmill.llm.mixing import cyclic_weights, emit_copies, plan_mix
-from reviewmill.llm.near_dedup import drop_near_duplicates
+from reviewmill.llm.near_dedup import MIN_SIMILARITY_PERCENT, drop_near_duplicates
 from reviewmill.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
+from reviewmill.llm.staging import optional_text, staging
 from reviewmill.llm.toxicity import drop_toxic, fit_toxicity
-from reviewmill.sources.storage import lasting_table
+from reviewmill.sources.storage import lasting_table, scratch_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,17 +30,19 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that this leaves without a word.
+    """Remove the lines that nearly repeat an earlier one, and the documents of which that leaves only a scrap.
 
-    ``n_chars`` follows the shortened text. A document that had no words to begin with stays.
+    A document that loses three quarters of its text, or its last word, was a near copy, and the next stage could no
+    longer tell that from the rest. One that had no words to begin with stays. ``n_chars`` follows the shortened text.
     """
     # Spark does not prune the fields of a struct before a join, so a text left in there would be shuffled twice.
-    others = F.struct("*").withField("text", F.lit(""))
-    cleaned = dedup_lines(docs.select(others.alias("row"), "doc_id", "text"))
-    shortened = F.size("removed_lines") > 0
-    n_chars = F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(~shortened | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    others, size = F.struct("*").withField("text", F.lit("")), F.octet_length("text").cast("bigint")
+    cleaned = dedup_lines(docs.select(others.alias("row"), size.alias("whole"), "doc_id", "text"))
+    shortened, row = F.size("removed_lines") > 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars")))
+    is_scrap = (100 * (F.col("whole") - size) >= MIN_SIMILARITY_PERCENT * F.col("whole")) | ~F.col("text").rlike(r"\S")
+    return cleaned.where(~(shortened & is_scrap)).select(row.alias("row")).select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +56,14 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as the weight of its source asks, with its ``size`` and ``copy`` number."""
-    mixed = emit_copies(plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
-    return mixed.drop("source_size", "target", "copies", "taken")
+    """Emit each document as often as the weight of its source asks, with its ``size`` and ``copy`` number.
+
+    Those two replace columns of the same name; all others stay. Without a ``source`` all documents have the same.
+    """
+    given = docs.select(F.struct("*").alias("row"), "doc_id", "text", optional_text(docs, "source"))
+    mixed = emit_copies(plan_mix(given, cyclic_weights(given, SOURCE_WEIGHTS)))
+    row = F.col("row").withField("size", F.col("size")).withField("copy", F.col("copy"))
+    return mixed.select(row.alias("row")).select("row.*")
 
 
 STAGES = [
@@ -66,8 +76,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing the result of each as Parquet in the shared folder."""
+    """Apply all stages to the folder's documents, storing the result of each as Parquet in the shared folder.
+
+    A stage's table is removed once the next has been stored. The last stays until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = lasting_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with staging(spark), ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(scratch_table(stage(spark, docs, sf_dir)))
+        return lasting_table(last(spark, docs, sf_dir))
