@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from reviewmill.llm.queries import SCHEMAS
 from reviewmill.sources.storage import lasting_table
-from tests.llm.corpus import assert_kept_own_columns, by_id, prose, with_clashing_columns
+from tests.llm.corpus import assert_kept_own_columns, by_id, documents, prose, with_clashing_columns
 from tests.llm.test_classifiers import rude_or_not
 from tests.support.frames import bag, frame
 
-TOXIC, COPY, BOILERPLATE, REFLOWED, LEAK = 1000, 1001, 1002, 1003, 1004
+TOXIC, COPY, BOILERPLATE, REFLOWED, LEAK, SCRAP, LONG = 1000, 1001, 1002, 1003, 1004, 1007, 1008
+CLASHING = ("score", "removed_lines", "whole", "kept", "spans", "contaminated", "target", "copies", "taken")
+OWN_LINE = " ".join(f"own{number}" for number in range(200))
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +30,8 @@ def folder(spark, tmp_path_factory) -> str:
         999: " ".join(original),
         TOXIC: rude_or_not(rng, True),
         COPY: texts[1],
-        BOILERPLATE: f"{texts[2]}\nits own line",
+        BOILERPLATE: f"{texts[2]}\n{OWN_LINE}",
+        SCRAP: f"{' '.join(original)}\nits own line",
         REFLOWED: "\n".join(" ".join(original[start : start + 40]) for start in range(0, 200, 40)),
         LEAK: f"{prose(rng, 50)} {item}",
         1005: None,
@@ -46,23 +51,52 @@ def folder(spark, tmp_path_factory) -> str:
 def test_each_stage_removes_its_own_case_and_nothing_else(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.union(docs.where("doc_id = 3")).union(frame(spark, [(None,) * 5], SCHEMAS["documents"]))
-    docs = with_clashing_columns(docs, "score", "removed_lines", "kept", "spans", "contaminated")
+    docs = with_clashing_columns(docs, *CLASHING)
     losses = {
-        "toxicity": {TOXIC, *range(0, 300, 4)}, "line_dedup": {COPY}, "near_dedup": {REFLOWED}, "decontamination": {LEAK}
+        "toxicity": {TOXIC, *range(0, 300, 4)},
+        "line_dedup": {COPY, SCRAP},
+        "near_dedup": {REFLOWED},
+        "decontamination": {LEAK},
     }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = lasting_table(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         assert set(by_id(docs, "text")) - set(by_id(kept, "text")) == losses[name]
         docs = kept
-    assert by_id(docs, "text", "n_chars")[BOILERPLATE] == ("its own line", 12)
+    assert by_id(docs, "text", "n_chars")[BOILERPLATE] == (OWN_LINE, len(OWN_LINE))
     assert set(bag(docs, "doc_id").values()) == {1}
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert set(bag(mixed, "doc_id").values()) <= {1, 2}
     words = sum(len((text or "").split()) for text in by_id(docs, "text").values())
     assert mixed.groupBy().sum("size").first()[0] == pytest.approx(1.5 * words, rel=0.02)
-    assert_kept_own_columns(mixed, "score", "removed_lines", "kept", "spans", "contaminated")
+    assert_kept_own_columns(mixed, *CLASHING)
+
+
+def test_a_run_keeps_a_very_long_text_whole_and_only_the_table_it_reads(spark, folder, monkeypatch):
+    long_text = "\n".join(f"line{number} of{number} many{number}" for number in range(60_000))
+    read, inputs = corpus_pipeline.read_table, []
+
+    def with_long_text(session, path: str, table: str):
+        rows = read(session, path, table)
+        is_documents = table == "documents"
+        return rows.select("doc_id", "text").union(documents(spark, [(LONG, long_text)])) if is_documents else rows
+
+    def watched(stage):
+        def run(session, docs, path):
+            assert not any(earlier.exists() for earlier in inputs[1:])
+            inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+            return stage(session, docs, path)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "read_table", with_long_text)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    result = corpus_pipeline.run(spark, folder)
+    texts = by_id(result, "text")
+    assert result.columns == ["doc_id", "text", "size", "copy"] and texts[LONG] == long_text
+    assert set(texts) == {*(i for i in range(300) if i % 4), 999, BOILERPLATE, 1005, 1006, LONG}
+    assert [path.exists() for path in inputs] == [True, False, False, False, False]
 
 
 def test_a_run_on_no_documents(spark, tmp_path):
