@@ -18,7 +18,7 @@ from reviewmill.operators.estimator import PARAM_NAMES, ReviewClassifier
 from reviewmill.operators.features import Featurizer
 from reviewmill.plans.runs import PARAMS_SCHEMA, HeldOutMetrics, OpenRun, Run, held_out_metrics, log_runs, tracking
 from reviewmill.plans.training import labelled_rows
-from reviewmill.runtime import local_frame
+from reviewmill.runtime import local_frame, log
 from reviewmill.sources.registry import ModelRegistry
 from reviewmill.sources.storage import join
 from reviewmill.sources.warehouse import Warehouse
@@ -26,6 +26,7 @@ from reviewmill.sources.warehouse import Warehouse
 RESULTS_TABLE = "cross_validation"
 FOLDS = 3
 
+_FOLD_KEY = "length(review)"
 _RESULTS_SCHEMA = f"{PARAMS_SCHEMA}, n_train bigint, mean_auc_roc double, std_auc_roc double, is_best boolean"
 
 
@@ -55,7 +56,7 @@ def tuning_workflow(grid: Sequence[TrainingParams], featurizer: Featurizer, fold
         foldCol="fold",
         parallelism=len(grid),
     )
-    assign_folds = SQLTransformer(statement=f"SELECT *, length(review) % {folds} AS fold FROM __THIS__")
+    assign_folds = SQLTransformer(statement=f"SELECT *, {_FOLD_KEY} % {folds} AS fold FROM __THIS__")
     return Pipeline(stages=[assign_folds, search])
 
 
@@ -76,11 +77,16 @@ def cross_validate(
     unfitted, fitted = (join(warehouse.folder("workflows"), opened.run_id, state) for state in ("unfitted", "fitted"))
     with tracking(warehouse, [opened], registry.name):
         train, test = labelled_rows(warehouse, "train"), labelled_rows(warehouse, "test")
-        tuning_workflow(grid, featurizer or Featurizer(), folds).save(unfitted)
+        planned = tuning_workflow(grid, featurizer or Featurizer(), folds)
+        fold_sizes = dict(train.groupBy(F.expr(_FOLD_KEY) % folds).count().collect())
+        if len(fold_sizes) < folds:
+            log.warning("the texts have too few lengths to fill %d folds, so rows are dealt at random", folds)
+            planned.getStages()[-1].setFoldCol("").setSeed(0)
+        planned.save(unfitted)
         Pipeline.load(unfitted).fit(train).save(fitted)
         workflow = PipelineModel.load(fitted)
 
-        search, n_train = workflow.stages[-1], train.count()
+        search, n_train = workflow.stages[-1], sum(fold_sizes.values())
         winner, best = search.bestModel.model, grid.index(search.bestModel.training_params())
         figures = zip(grid, search.avgMetrics, search.stdMetrics)
         results = [
