@@ -69,13 +69,15 @@ class CsvDialect:
             raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}")
 
     def parser_options(self, line_end: str) -> dict[str, str]:
-        # Unless it is told the line end, the parser rewrites those inside quoted texts.
         return {
             "sep": self.separator.replace("\\", "\\\\"),
             "quote": self.quote,
             "escape": self.escape or self.quote,
+            # Left unset this is NUL, which would then vanish wherever it stands before a quote.
+            "charToEscapeQuoteEscaping": self.escape or self.quote,
             "encoding": self.encoding,
             "multiLine": str(self.multiline),
+            # Unless it is told the line end, the parser rewrites those inside quoted texts.
             "lineSep": line_end,
             "columnNameOfCorruptRecord": _CORRUPT,
         }

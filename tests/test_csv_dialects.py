@@ -18,7 +18,7 @@ from reviewmill.sources.csv_dialects import MAX_WHOLE_FILE_BYTES, CsvDialect, re
 from tests.support.frames import bag
 
 SEMICOLONS = CsvDialect(";")
-SCRAPS = [*"ab;,|\t'\"\"\\#é \n\r", "\r\n", "\\N", "null", "Review;Label"]
+SCRAPS = [*"ab;,|\t'\"\"\\#é \n\r\x00", "\r\n", "\\N", "null", "Review;Label"]
 
 
 @pytest.fixture(params=[MAX_WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
