@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructType
 
 from reviewmill.sources.registry import EXAMPLE_ROWS, ModelVersion
 from reviewmill.sources.signatures import WRONG_TYPE, Signature, SignatureError
-from reviewmill.sources.spark_models import to_pipeline
+from reviewmill.sources.spark_models import export_model
 from reviewmill.sources.storage import FileStore, join
 
 _EXAMPLE = "example"
@@ -38,7 +38,7 @@ def publish_model(version: ModelVersion, example: DataFrame, root: str, name: st
         raise SignatureError(WRONG_TYPE, text, f"the example's column {text} is not text")
     remove = FileStore(spark, root).remover_of_new(path)
     try:
-        to_pipeline(spark, version.model, text).save(path)
+        export_model(spark, version, root, name, text)
         example.limit(EXAMPLE_ROWS).write.parquet(join(path, _EXAMPLE))
         spark.range(1, numPartitions=1).select(F.lit(signature.inputs.json())).write.text(join(path, _SIGNATURE))
     except BaseException:

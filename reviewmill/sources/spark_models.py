@@ -47,13 +47,13 @@ def to_pipeline(spark: SparkSession, model: SentimentModel | MulticlassModel, te
     )
 
 
-def export_model(spark: SparkSession, version: ModelVersion, root: str, name: str) -> str:
+def export_model(spark: SparkSession, version: ModelVersion, root: str, name: str, text: str = "review") -> str:
     """Store a version as ``<root>/<name>/<number>`` for ``PipelineModel.load``, and return that path.
 
     A version never changes, so an earlier export of it is not overwritten: that fails.
     """
     path = join(root, name, str(version.number))
-    to_pipeline(spark, version.model).save(path)
+    to_pipeline(spark, version.model, text).save(path)
     return path
 
 
