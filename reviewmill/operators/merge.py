@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Up to this many keys of fixed size, some tens of megabytes, are sent to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Up to this many keys are named in the filter of the scan.
+MAX_LISTED_KEYS = 256
+
 
 def raw_pair_key() -> Column:
     """SHA-256 of a row's raw label and text: 32 bytes that still identify the pair once it is cleaned."""
@@ -18,7 +21,8 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str, max_broadcast_keys: in
     """The rows of ``batch`` whose key is not in ``stored``. Keys must be unique on both sides.
 
     Only the key column of the stored table is read, and only within the batch's key range, which
-    skips most files when keys grow over time. For a small batch nothing is shuffled: its keys go to
+    skips most files when keys grow over time. Digests have no narrow range, but a few keys are looked
+    for in their own buckets alone. For a small batch nothing is shuffled: its keys go to
     the scan, and the matches, which cannot be more, come back. A large batch is shuffled, and the
     stored keys too unless they are bucketed. The batch is measured first, so it should be persisted.
     """
@@ -26,6 +30,8 @@ def unseen(batch: DataFrame, stored: DataFrame, key: str, max_broadcast_keys: in
     if size == 0:
         return batch
     known = stored.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if size <= MAX_LISTED_KEYS:
+        known = known.where(F.col(key).isin([row[0] for row in batch.select(key).collect()]))
     if size <= max_broadcast_keys:
         known = F.broadcast(known.join(F.broadcast(batch.select(key)), key, "left_semi"))
     return batch.join(known, key, "left_anti").select(*batch.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reviewmill.config import LAYERS, layer_table
 from reviewmill.operators.layers import RAW_PAIR, clean, drop_blank_text, drop_unlabelled, refine, to_bronze, to_gold
 from reviewmill.operators.merge import raw_pair_key, unseen
-from reviewmill.runtime import cached
+from reviewmill.runtime import cached, session_settings
 from reviewmill.sources.storage import join
 from reviewmill.sources.warehouse import Warehouse, snapshot_name
 
@@ -30,6 +30,9 @@ KEYS_PER_BUCKET = 4_000_000
 _JOURNAL_SCHEMA = "review string, label bigint"
 _SEEDED = "_seeded"
 
+# Spark otherwise forgets the buckets wherever no join needs them, and then cannot skip any.
+_KEEP_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 # The run id of a gold table that began empty, with no bronze behind it.
 _BEGUN_BY_MERGE = "first_merge"
 
@@ -80,13 +83,15 @@ def stored_keys(warehouse: Warehouse, split: str) -> Iterator[KeyTable]:
         files.make_folder(join(parent, folder))
 
     keys = KeyTable(warehouse.qualified(f"keys_{uuid.uuid4().hex}"), buckets=int(folder.partition("-")[0]))
-    layout = f"({RAW_KEY} binary) USING parquet CLUSTERED BY ({RAW_KEY}) INTO {keys.buckets} BUCKETS"
+    buckets = f"CLUSTERED BY ({RAW_KEY}) SORTED BY ({RAW_KEY}) INTO {keys.buckets} BUCKETS"
+    layout = f"({RAW_KEY} binary) USING parquet {buckets}"
     spark.sql(f"CREATE TABLE {keys.name} {layout} LOCATION :path", {"path": join(parent, folder)})
     try:
         if seed is not None:
             keys.add(_usable(seed).select(raw_pair_key().alias(RAW_KEY)).distinct())
             files.make_folder(join(parent, folder, _SEEDED))
-        yield keys
+        with session_settings(spark, _KEEP_BUCKETS):
+            yield keys
     finally:
         spark.sql(f"DROP TABLE {keys.name}")
 

@@ -108,6 +108,15 @@ def test_a_large_batch_goes_to_the_stored_keys_and_they_stay_where_they_are(spar
     assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan
 
 
+def test_a_few_keys_are_looked_for_in_their_own_buckets_alone(spark, inputs, warehouse):
+    refresh_layers(warehouse, inputs.link_raw_splits(warehouse))
+    batch = frame(spark, [(datasets.STOCK_TEXT, 2), ("never seen", 1)]).withColumn(RAW_KEY, raw_pair_key())
+    with stored_keys(warehouse, "train") as keys:
+        new = unseen(batch, spark.table(keys.name), RAW_KEY)
+        assert re.search(rf"SelectedBucketsCount: [12] out of {keys.buckets}", plan_of(new))
+        assert [row.review for row in new.collect()] == ["never seen"]
+
+
 def test_margins_are_ranked_after_one_further_shuffle_and_without_sampling(inputs):
     plan = plan_of(
         metrics.evaluate(inputs.model_in_service().predict(inputs.raw("test").withColumn("label_idx", F.lit(1))))
