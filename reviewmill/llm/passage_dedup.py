@@ -1,10 +1,13 @@
-"""Remove long passages that occurred earlier in the corpus, by hashing lines or paragraphs.
+"""Remove lines, paragraphs and long passages that occurred earlier in the corpus, by hashing them.
 
 Each unit is normalised and reduced to a digest, digests are grouped over the whole corpus, and every occurrence
-but the earliest goes. A passage that is pasted into the middle of a line changes that line's digest, so windows
-of words are units too. They are chosen by their content (winnowing: Schleimer et al., 2003), which finds the same
-ones wherever a passage stands and takes only about one in ten. A second pass hashes every window near a chosen one
-that repeats, so that a passage goes from its first word to its last.
+but the earliest goes. A passage that is pasted into the middle of a line changes that line's digest, so every window
+of so many words is a unit too.
+
+A row for each window would be a row for each word. But neighbouring windows mostly have the same anchor, their half
+with the least digest (Roberts et al., 2004), and such a run of windows travels as one row. A run that repeats an
+earlier one goes whole. Windows are compared one by one only where different runs share an anchor, which is at the
+ends of repeated passages. The result is that of comparing all windows.
 """
 
 from __future__ import annotations
@@ -16,38 +19,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmill.llm.spans import cut_spans, merge_spans
+from reviewmill.llm.spans import cut_spans
 from reviewmill.llm.staging import DOCUMENT_KEY, attach, keyed, per_key, staging
 from reviewmill.llm.words import Words, lists, per_text, ranges
 from reviewmill.sources.storage import lasting_table
 
-MIN_UNIT_WORDS = 32
-WINDOW_WORDS = 32
 PASSAGE_WORDS = 50
 
 # The number of line feeds between two words that makes the second start a new unit.
 _BREAKS = {"line": 1, "paragraph": 2}
-_UNITS = "units array<struct<digest: bigint, start: int, end: int, is_window: boolean>>"
+_UNITS = "units array<struct<digest: bigint, anchor: bigint, start: int, end: int, is_run: boolean>>"
 _REMOVED = "array<struct<start: int, end: int, kept_doc_id: bigint, kept_start: int>>"
 
 
 def dedup_passages(
     documents: DataFrame,
     unit: str = "line",
-    min_words: int = MIN_UNIT_WORDS,
+    min_words: int = 1,
     passage_words: int | None = PASSAGE_WORDS,
     rank: Column | None = None,
-    window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
-    """Take out of ``text`` every unit that also occurs earlier in the corpus.
+    """Take out of ``text`` every unit that also occurs earlier in the corpus, unless it overlaps its earliest copy.
 
-    Units are the lines or paragraphs of at least ``min_words`` words, and each whole text however short, compared
-    without regard to whitespace and the case of A-Z. Unless ``passage_words`` is None, windows of ``window_words``
-    words are units too, enough of them that every repeat of ``passage_words`` words is found wherever it starts,
-    and goes whole. Occurrences are ordered by ``rank`` (nulls last), then by id and position.
+    Units are each whole text, the lines or paragraphs of at least ``min_words`` words, and every window of
+    ``passage_words`` words unless that is None. They are compared without regard to whitespace and the case of A-Z.
+    So a repeat of that many words goes from its first word to its last, and a shorter one only as a whole line.
+    Occurrences are ordered by ``rank`` (nulls last), then by id and position, never by the order of the rows.
 
     Adds ``removed_chars`` and ``removed_spans``: the ``start`` and ``end`` of each removed unit, in code points of
-    the original text, with the ``kept_doc_id`` and ``kept_start`` of its earliest occurrence. Units that overlap
+    the original text, with the ``kept_doc_id`` and ``kept_start`` of an earlier occurrence. Units that overlap
     alike in both places make one span. Other spans may overlap.
 
     A null or empty text, and a row with a null id, take no part and stay as they are. Texts of any length count
@@ -56,23 +56,21 @@ def dedup_passages(
     """
     if unit not in _BREAKS:
         raise ValueError(f"unit must be one of {', '.join(_BREAKS)}")
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    if passage_words and not 1 <= window_words <= passage_words:
-        raise ValueError("window_words must lie between 1 and passage_words")
-    sizes = {"min_words": min_words, "window_words": window_words, "passage_words": passage_words}
-    find = per_text(partial(_units, breaks=_BREAKS[unit], **sizes), _UNITS)
+    if min_words < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("min_words and passage_words must be at least 1")
+    find = per_text(partial(_units, breaks=_BREAKS[unit], min_words=min_words, passage_words=passage_words), _UNITS)
     rank = F.lit(0) if rank is None else rank
     ranked = keyed(documents.where(F.col("doc_id").isNotNull()), rank.alias("rank"), "text")
     with staging(documents.sparkSession) as store:
         with staging(documents.sparkSession) as store_briefly:
-            units = store_briefly(_unit_rows(ranked, find(F.col("text"))))
-            repeated = per_key(units, "digest", F.count("*").alias("units")).where("units > 1")
-            matched = store(units.join(repeated, "digest", "left_semi"))
+            matched = store(_sharing_an_anchor(store_briefly(_unit_rows(ranked, find(F.col("text"))))))
+        compared = store(_compared_with_earliest(matched))
         if passage_words:
-            around = _windows_around(ranked, matched.where("is_window"), window_words, passage_words - window_words)
-            matched = matched.where("NOT is_window").unionByName(store(around))
-        removed = lasting_table(_joined_spans(store(_later_occurrences(matched))))
+            open_runs = _sharing_an_anchor(store(compared.where("is_run AND NOT is_later").distinct()))
+            with staging(documents.sparkSession) as store_briefly:
+                windows = store_briefly(_windows_of(ranked, open_runs, passage_words))
+                compared = compared.unionByName(store(_compared_with_earliest(windows).where("is_later")))
+        removed = lasting_table(_joined_spans(compared.where("is_later")))
 
     def added(found: Column) -> dict[str, Column]:
         rest = cut_spans(F.col("text"), found["spans"])
@@ -89,25 +87,31 @@ def _unit_rows(ranked: DataFrame, found: Column) -> DataFrame:
     return ranked.withColumn("found", found).select(*DOCUMENT_KEY, "rank", F.inline("found.units"))
 
 
-def _windows_around(ranked: DataFrame, anchors: DataFrame, width: int, reach: int) -> DataFrame:
-    """Every window within ``reach`` words of an anchor.
+def _sharing_an_anchor(units: DataFrame) -> DataFrame:
+    """The units whose anchor is not theirs alone. No other can repeat, whole or in part."""
+    repeated = per_key(units, "anchor", F.count("*").alias("units")).where("units > 1")
+    return units.join(repeated, "anchor", "left_semi")
 
-    Any ``width + reach`` words that repeat hold the same anchor in each place, so none of their windows is left out.
-    """
-    spans = anchors.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("anchors"))
-    find = per_text(partial(_near_units, width=width, reach=reach), _UNITS)
-    found = find(F.col("text"), F.col("anchors.start"), F.col("anchors.end"))
+
+def _windows_of(ranked: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """Each window of the given runs as a unit of its own."""
+    spans = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    find = per_text(partial(_single_windows, width=width), _UNITS)
+    found = find(F.col("text"), F.col("runs.start"), F.col("runs.end"))
     return _unit_rows(ranked.join(spans, list(DOCUMENT_KEY)), found)
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The units that are not the earliest of their digest, with the ``shift`` from their start to that of the kept."""
+def _compared_with_earliest(units: DataFrame) -> DataFrame:
+    """Whether each unit ``is_later`` than the earliest of its digest, and the ``shift`` between their starts."""
     order = F.struct(F.col("rank").isNull().alias("unranked"), "rank", *DOCUMENT_KEY, "start", "end")
     earliest = per_key(units, "digest", F.min(order).alias("kept"))
     elsewhere = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("text_hash") != F.col("kept.text_hash"))
-    later = units.join(earliest, "digest").where(elsewhere | (F.col("start") >= F.col("kept.end")))
-    shift = (F.col("kept.start") - F.col("start")).alias("shift")
-    return later.select(*DOCUMENT_KEY, "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), shift)
+    return units.join(earliest, "digest").select(
+        *(*DOCUMENT_KEY, "anchor", "start", "end", "is_run"),
+        (elsewhere | (F.col("start") >= F.col("kept.end"))).alias("is_later"),
+        F.col("kept.doc_id").alias("kept_doc_id"),
+        (F.col("kept.start") - F.col("start")).alias("shift"),
+    )
 
 
 def _joined_spans(later: DataFrame) -> DataFrame:
@@ -133,39 +137,34 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.struct(F.lit(0).alias("count"), F.lit(0).alias("reach")), add)["count"]
 
 
-def _units(
-    texts: list[bytes], breaks: int, min_words: int, window_words: int, passage_words: int | None
-) -> dict[str, pa.Array]:
+def _units(texts: list[bytes], breaks: int, min_words: int, passage_words: int | None) -> dict[str, pa.Array]:
     words = Words.of(texts)
-    found = [_whole_units(words, breaks, min_words)]
+    begins, ends, digests = _whole_units(words, breaks, min_words)
+    found = [(begins, ends, digests, digests, np.zeros(len(begins), bool))]
     if passage_words:
-        found.append(_chosen_windows(words, window_words, passage_words - window_words + 1))
-    begins, ends, digests = map(np.concatenate, zip(*found))
-    return _listed(words, begins, ends, digests, np.arange(len(begins)) >= len(found[0][0]))
+        begins, ends, anchors = _runs(words, passage_words)
+        found.append((begins, ends, words.run_hashes(begins, ends), anchors, np.ones(len(begins), bool)))
+    return _listed(words, *map(np.concatenate, zip(*found)))
 
 
-def _near_units(texts: list[bytes], starts: pa.Array, ends: pa.Array, width: int, reach: int) -> dict[str, pa.Array]:
+def _single_windows(texts: list[bytes], starts: pa.Array, ends: pa.Array, width: int) -> dict[str, pa.Array]:
     words = Words.of(texts)
     every = np.arange(len(words.hashes))
     places = (words.text_of(every) << 32) + words.character_span(every, every + 1)[0]
     text = np.repeat(np.arange(len(texts)), starts.value_lengths().to_numpy())
     first, end = (np.searchsorted(places, (text << 32) + edge.flatten().to_numpy()) for edge in (starts, ends))
-    first, end = np.maximum(first - reach, words.first[text]), np.minimum(end + reach, words.first[text + 1])
-    first, end = merge_spans(first, end - width + 1)
-    begins = ranges(first, end - first)
+    begins = ranges(first, end - first - width + 1)
     digests = words.run_hashes(begins, begins + width)
-    order = np.argsort(digests, kind="stable")
-    begins, ends, digests = _occurrences(begins[order], digests[order], width, reach + 1)
-    return _listed(words, begins, ends, digests, np.ones(len(begins), bool))
+    return _listed(words, begins, begins + width, digests, np.zeros_like(digests), np.zeros(len(begins), bool))
 
 
 def _listed(
-    words: Words, begins: np.ndarray, ends: np.ndarray, digests: np.ndarray, is_window: np.ndarray
+    words: Words, begins: np.ndarray, ends: np.ndarray, digests: np.ndarray, anchors: np.ndarray, is_run: np.ndarray
 ) -> dict[str, pa.Array]:
-    order = np.argsort(begins, kind="stable")
-    fields = [digests[order].view(np.int64), *words.character_span(begins[order], ends[order]), is_window[order]]
-    units = pa.StructArray.from_arrays(fields, ["digest", "start", "end", "is_window"])
-    return {"units": lists(units, np.bincount(words.text_of(begins), minlength=len(words.counts)))}
+    fields = [digests.view(np.int64), anchors.view(np.int64), *words.character_span(begins, ends), is_run]
+    units = pa.StructArray.from_arrays(fields, ["digest", "anchor", "start", "end", "is_run"])
+    counts = np.bincount(words.text_of(begins), minlength=len(words.counts))
+    return {"units": lists(units.take(np.argsort(begins, kind="stable")), counts)}
 
 
 def _whole_units(words: Words, breaks: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,31 +180,25 @@ def _whole_units(words: Words, breaks: int, min_words: int) -> tuple[np.ndarray,
     return begins, ends, words.run_hashes(begins, ends)
 
 
-def _chosen_windows(words: Words, width: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every ``stride`` consecutive windows those with the least digest, and the first and last of each text."""
-    begins, ends, _ = words.windows(width)
-    begins = begins[ends - begins == width]
-    digests = words.run_hashes(begins, begins + width)
-    if not len(begins):
-        return begins, begins, digests
-    least = _running(np.minimum, np.pad(digests, stride - 1, constant_values=np.iinfo(np.uint64).max), stride)
-    at_edge = (np.diff(begins, prepend=-2) != 1) | (np.diff(begins, append=-2) != 1)
-    chosen = (_running(np.maximum, least, stride) == digests) | at_edge
-    return _occurrences(begins[chosen], digests[chosen], width, stride)
-
+def _runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and anchor of each run of neighbouring windows whose anchor stands in the same place.
 
-def _occurrences(
-    begins: np.ndarray, digests: np.ndarray, width: int, stride: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where up to ``stride`` words repeat on and on, so does a window. Such a run counts as one occurrence."""
-    opens = np.concatenate([[True], (digests[1:] != digests[:-1]) | (np.diff(begins) > min(stride, width - 1))])
-    return begins[opens], begins[np.roll(opens, -1)] + width, digests[opens]
+    Of a window's halves with the least digest the first is taken, so the anchor depends on that window alone.
+    """
+    begins, ends, _ = words.windows(width)
+    begins, half = begins[ends - begins == width], (width + 1) // 2
+    positions = np.arange(len(words.hashes) - half + 1)
+    digests = words.run_hashes(positions, positions + half)
+    least = _running_minimum(digests.view(np.int64) >> 32 << 32 | positions, width - half + 1)
+    anchors = least[begins] & (2**32 - 1)
+    opens = np.diff(anchors, prepend=-1) != 0
+    return begins[opens], begins[np.roll(opens, -1)] + width, digests[anchors[opens]]
 
 
-def _running(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values, by doubling."""
+def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values, by doubling."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = extreme(values[:-step], values[step:]), covered + step
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values

@@ -1,15 +1,56 @@
 from __future__ import annotations
 
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewmill.llm.passage_dedup import dedup_passages
 from reviewmill.llm.queries import SCHEMAS, deduplicated_passages
-from tests.llm.corpus import assert_kept_own_columns, by_id, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import assert_kept_own_columns, by_id, documents, edited, prose, with_clashing_columns, words_of
 from tests.support.frames import bag
 
 
+def by_comparing_everything(rows: list[tuple[int, str]], width: int) -> dict[int, str]:
+    """Each text without the characters of every text, line and window that stood earlier."""
+    seen, left = {}, {}
+    for doc_id, text in sorted(rows):
+        words, places, gone = words_of(text), list(re.finditer(r"\S+", text, re.ASCII)), set()
+        breaks = [len(words_of(text[: feed.start()])) for feed in re.finditer("\n", text)]
+        units = [("line", *bounds) for bounds in [(0, len(words)), *zip([0, *breaks], [*breaks, len(words)])]]
+        units += [("window", first, first + width) for first in range(len(words) - width + 1)]
+        for kind, first, end in (unit for unit in units if unit[1] < unit[2]):
+            kept_id, kept_end = seen.setdefault((kind, *words[first:end]), (doc_id, end))
+            if kept_id != doc_id or first >= kept_end:
+                gone.update(range(places[first].start(), places[end - 1].end()))
+        left[doc_id] = "".join(character for position, character in enumerate(text) if position not in gone)
+    return left
+
+
+def patchwork(rng: random.Random, width: int) -> list[tuple[int, str]]:
+    """Texts of new prose, of edited pieces of earlier texts around the width, and of phrases that go on and on."""
+    texts = [prose(rng, 4 * width)]
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            piece = rng.choice(texts).split(" ")[rng.randint(0, width) :][: rng.randint(width // 2, 3 * width)]
+            phrase = prose(rng, rng.randint(1, width)).split()
+            words += rng.choice([piece, piece, edited(rng, piece, 1), phrase, (phrase * 3 * width)[: 3 * width]])
+        texts.append(rng.choice([" ".join(words), " ".join(words).replace(" w2", "\nW2"), rng.choice(texts)]))
+    return list(zip(rng.sample(range(1000), len(texts)), texts))
+
+
+@pytest.mark.parametrize("settings", [{}, {"passage_words": 7}, {"passage_words": 1}], ids=str)
+def test_any_row_order_gives_what_comparing_every_window_gives(spark, settings):
+    width = settings.get("passage_words", 50)
+    rows = patchwork(random.Random(width), width)
+    result = dedup_passages(documents(spark, rows), **settings)
+    assert by_id(result, "text") == by_comparing_everything(rows, width)
+    reordered = dedup_passages(documents(spark, rows[::-1]).coalesce(1), **settings)
+    assert by_id(reordered, "text", "removed_spans") == by_id(result, "text", "removed_spans")
+
+
 def test_lines_go_as_with_a_set_of_those_seen(spark):
     rng = random.Random(1)
     pool = [prose(rng, rng.randint(1, 8)) for _ in range(40)]
@@ -38,7 +79,7 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark):
         (i, f"{prose(rng, rng.randint(0, 60))} {passages[i % 20]} {prose(rng, rng.randint(0, 60))}") for i in range(60)
     ]
     rows += [(i, prose(rng, 200) + "\n" + " ".join(passages[0].split()[:31])) for i in range(60, 63)]
-    result = by_id(dedup_passages(documents(spark, rows)), "text", "removed_chars", "removed_spans")
+    result = by_id(dedup_passages(documents(spark, rows), min_words=32), "text", "removed_chars", "removed_spans")
 
     for doc_id, text in rows:
         rest, removed, spans = result[doc_id]
@@ -47,7 +88,7 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark):
         for start, end, kept_id, kept_start in spans:
             assert kept_id < doc_id and rows[kept_id][1][kept_start:].startswith(text[start:end])
         if spans:
-            assert len(words_of(text)) - len(words_of(rest)) >= len(words_of(passages[doc_id % 20])) - 2 * 18
+            assert len(words_of(text)) - len(words_of(rest)) >= len(words_of(passages[doc_id % 20]))
 
 
 def test_a_passage_goes_from_its_first_word_to_its_last(spark):
@@ -67,7 +108,7 @@ def test_a_passage_goes_from_its_first_word_to_its_last(spark):
 
 def test_a_copy_of_a_short_text_goes(spark):
     rows = [(1, "a b\nc"), (2, "A b c"), (3, "a b\nc"), (4, "a b"), (5, " "), (6, " ")]
-    assert by_id(dedup_passages(documents(spark, rows)), "text") == dict(rows) | {2: "", 3: ""}
+    assert by_id(dedup_passages(documents(spark, rows), min_words=32), "text") == dict(rows) | {2: "", 3: ""}
 
 
 def test_the_query_removes_repeated_lines_of_any_length_but_no_words_within_a_line(spark, tmp_path):
@@ -92,10 +133,10 @@ def test_paragraphs_and_ranks(spark):
 
 def test_odd_rows(spark):
     long_text = " ".join(f"t{number}" for number in range(300_000))
-    unchanged = [*[(1, long_text)] * 2, (2, None), (3, ""), (None, long_text), (4, "again " * 5000), (4, "short")]
-    rows = documents(spark, [*unchanged, *[(5, long_text.replace("t100 ", "t100\n"))] * 2])
+    unchanged = [*[(1, long_text)] * 2, (2, None), (3, ""), (None, long_text), (4, "again " * 99), (4, "short")]
+    rows = documents(spark, [*unchanged, (6, "more " * 5000), *[(5, long_text.replace("t100 ", "t100\n"))] * 2])
     result = dedup_passages(with_clashing_columns(rows, "removed_spans", "rank"))
-    assert bag(result, "doc_id", "text") == bag(documents(spark, [*unchanged, *[(5, "")] * 2]))
+    assert bag(result, "doc_id", "text") == bag(documents(spark, [*unchanged, (6, "more " * 50 + " "), *[(5, "")] * 2]))
     assert_kept_own_columns(result, "rank")
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 import shutil
 import zlib
 from collections import Counter
@@ -18,6 +20,7 @@ from reviewmill.llm.learning import is_held_out
 from tests.llm.corpus import by_id
 from tests.llm.test_decontamination import hits_by_scanning
 from tests.llm.test_packing import best_fit, fills_of, pieces_of
+from tests.llm.test_passage_dedup import by_comparing_everything
 from tests.support.sql import assert_matches_sql
 
 
@@ -74,6 +77,40 @@ def test_classifiers_are_right_on_labels_that_they_never_read(spark, medium_fold
     assert scores == pytest.approx({doc_id: row[1] for doc_id, row in result.items()}, abs=1e-6)
 
 
+def test_most_held_out_toxic_texts_are_caught_and_every_language_is_calibrated(spark):
+    folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    result = by_id(queries.toxicity_scores(spark, folder), "held_out", "predicted", "rejected", "threshold")
+    labels = rows_of(folder, "labels", "doc_id", "toxic")
+    held_out = np.array([(toxic, *result[doc_id][1:3]) for doc_id, toxic in labels if result[doc_id][0]])
+    is_toxic = held_out[:, 0] == 1
+    assert (held_out[is_toxic].mean(axis=0) > 0.85).all() and (held_out[~is_toxic].mean(axis=0) < 0.02).all()
+    thresholds = {(lang, result[doc_id][3]) for doc_id, lang in rows_of(folder, "documents", "doc_id", "lang")}
+    assert len(thresholds) == 4 and len({threshold for _, threshold in thresholds}) > 1
+
+
+def test_deduplicated_passages_equal_comparing_every_window(spark, small_folder):
+    expected = by_comparing_everything(rows_of(small_folder, "documents", "doc_id", "text"), 50)
+    assert by_id(queries.deduplicated_passages(spark, small_folder), "text") == expected
+
+
+def test_url_verdicts_equal_trying_every_rule(spark, medium_folder):
+    result = {row.page_id: row for row in queries.url_verdicts(spark, medium_folder).collect()}
+    mined = {frozenset(row.mined_rule.split()) for row in result.values() if row.mined_rule}
+    assert mined
+    for page_id, url in rows_of(medium_folder, "pages", "page_id", "url"):
+        parts = re.search(r"://([^/?#]*)([^?#]*)\??([^#]*)|$", url or "").groups("")
+        host, path = parts[0].lower(), parts[1]
+        marked = zip(("host", "path", "query"), parts)
+        tokens = {f"{mark}:{run}" for mark, part in marked for run in re.findall(r"[^\W\d_]+", part.lower())}
+        fitting = [
+            (domain + prefix, verdict)
+            for verdict, domain, prefix in queries.URL_LIST
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        by_mining = (None, "block" if any(rule <= tokens for rule in mined) else "allow")
+        assert result[page_id][1:5] == (host, path, *max(fitting, key=lambda rule: len(rule[0]), default=by_mining))
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [
