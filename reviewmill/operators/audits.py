@@ -11,6 +11,7 @@ from reviewmill.config import NEGATIVE_LABEL, POSITIVE_LABEL
 from reviewmill.functions.measures import total
 from reviewmill.functions.text import has_content, is_empty, normalize_text
 from reviewmill.operators.layers import RAW_PAIR, TIME_COLUMNS, drop_blank_text, drop_unlabelled
+from reviewmill.runtime import in_own_session
 from reviewmill.sources.csv_files import OK, is_accepted, is_rejected
 
 
@@ -26,7 +27,8 @@ def quality_audit(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame
 def observe_quality(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The same rows, and the counts of ``quality_audit`` as the first action on them will find them in passing."""
     observation = Observation()
-    return rows.observe(observation, *_quality_counts()), observation
+    # In Spark 4.1 a session that has made an observation can no longer apply a freshly fitted MLlib regression.
+    return in_own_session(rows).observe(observation, *_quality_counts()), observation
 
 
 def label_check(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -114,6 +115,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a new session with the same settings, so that running them leaves no trace in the caller's."""
+    spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
 ) -> list[Any]:

@@ -6,6 +6,9 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from reviewmill.operators.layers import GOLD_COLUMNS
 from reviewmill.operators.merge import unseen
@@ -139,6 +142,14 @@ def test_bronze_is_audited_by_the_one_job_that_writes_it(spark, warehouse):
     assert refresh_layers(warehouse, sources, ["bronze"], run_id="once").collect() == audit
 
 
+def test_the_audited_write_follows_the_settings_of_the_session_and_leaves_it_fit_for_mllib(spark, warehouse, sources):
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        refresh_layers(warehouse, sources, ["bronze"])
+    assert warehouse.read("bronze_train").inputFiles()[0].endswith(".gz.parquet")
+    points = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(points).transform(points).collect()) == 2
+
+
 @pytest.mark.parametrize(("owner", "step"), [(Warehouse, "append_once"), (FileStore, "move"), (KeyTable, "add")])
 def test_a_merge_that_crashed_is_completed_by_the_next(spark, warehouse, monkeypatch, owner, step):
     def crash(*_):
