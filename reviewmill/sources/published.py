@@ -2,7 +2,7 @@
 
     <root>/<name>/<version>/             what ``PipelineModel.load`` reads
     <root>/<name>/<version>/example/     a few input rows, as Parquet
-    <root>/<name>/<version>/signature/   their schema in Spark's JSON form, written last
+    <root>/<name>/<version>/signature/   their schema in Spark's JSON form
 
 Spark alone can read all three.
 """
@@ -30,20 +30,21 @@ _SIGNATURE = "signature"
 def publish_model(version: ModelVersion, example: DataFrame, root: str, name: str, text: str = "review") -> str:
     """Publish a version with the first rows of ``example``, and return its path. Only the ``text`` column is required.
 
-    A version never changes, so publishing it again fails. An attempt that fails leaves nothing behind.
+    A version never changes, so publishing it again fails. It is moved into place once complete, so an attempt that
+    fails leaves nothing behind.
     """
     spark, path = example.sparkSession, join(root, name, str(version.number))
     signature = Signature.of(example, required=[text])
     if not isinstance(example.schema[text].dataType, StringType):
         raise SignatureError(WRONG_TYPE, text, f"the example's column {text} is not text")
-    remove = FileStore(spark, root).remover_of_new(path)
-    try:
-        export_model(spark, version, root, name, text)
-        example.limit(EXAMPLE_ROWS).write.parquet(join(path, _EXAMPLE))
-        spark.range(1, numPartitions=1).select(F.lit(signature.inputs.json())).write.text(join(path, _SIGNATURE))
-    except BaseException:
-        remove()
-        raise
+    files = FileStore(spark, root)
+    if files.exists(path):
+        raise FileExistsError(path)
+    with files.temporary_folder(join(root, name)) as scratch:
+        staged = export_model(spark, version, scratch, name, text)
+        example.limit(EXAMPLE_ROWS).write.parquet(join(staged, _EXAMPLE))
+        spark.range(1, numPartitions=1).select(F.lit(signature.inputs.json())).write.text(join(staged, _SIGNATURE))
+        files.move(staged, path)
     return path
 
 
