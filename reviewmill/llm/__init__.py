@@ -8,9 +8,10 @@
 ``infilling``, ``packing``                             turn documents into training texts and token sequences
 ``queries``                                            each of them over a folder of Parquet tables
 
-An operator on documents takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless its name says
-that it drops or repeats rows, it returns every input row, with its own columns added. Other columns pass through,
-and one that has the name of an added column is replaced. An empty table gives an empty table.
+An operator on documents takes a DataFrame with an integer ``doc_id`` and a string ``text``; scoring toxicity also
+needs a ``lang``, and mixing a ``source``. Unless its name says that it drops, cuts or repeats rows, it returns every
+input row, with its own columns added. Other columns pass through, and one that has the name of an added column is
+replaced. An empty table gives an empty table.
 
 Nothing else in the library depends on this package.
 """

@@ -48,7 +48,8 @@ def dedup_passages(
 
     Adds ``removed_chars`` and ``removed_spans``: the ``start`` and ``end`` of each removed unit, in code points of
     the original text, with the ``kept_doc_id`` and ``kept_start`` of an earlier occurrence. Units that overlap
-    alike in both places make one span. Other spans may overlap.
+    alike in both places make one span. Other spans may overlap. ``has_passage`` tells the documents that lost a
+    window from those that lost only short lines.
 
     A null or empty text, and a row with a null id, take no part and stay as they are. Texts of any length count
     whole. Repeated rows are one document and get the same result; different texts under one id are ordered by
@@ -78,6 +79,7 @@ def dedup_passages(
             "text": rest,
             "removed_chars": F.when(found.isNull(), 0).otherwise(_covered(found["spans"])),
             "removed_spans": F.coalesce(found["spans"], F.array().cast(_REMOVED)),
+            "has_passage": F.coalesce(found["has_passage"], F.lit(False)),
         }
 
     return attach(documents, removed, added)
@@ -94,7 +96,7 @@ def _sharing_an_anchor(units: DataFrame) -> DataFrame:
 
 
 def _windows_of(ranked: DataFrame, runs: DataFrame, width: int) -> DataFrame:
-    """Each window of the given runs as a unit of its own."""
+    """Each window of the given runs as a run of its own."""
     spans = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     find = per_text(partial(_single_windows, width=width), _UNITS)
     found = find(F.col("text"), F.col("runs.start"), F.col("runs.end"))
@@ -121,9 +123,13 @@ def _joined_spans(later: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = later.repartition(*DOCUMENT_KEY).withColumn("opens", F.col("start") > reach)
     runs = runs.withColumn("run", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.groupBy(*match, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    runs = runs.groupBy(*match, "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.bool_or("is_run").alias("is_run")
+    )
     span = F.struct("start", "end", "kept_doc_id", (F.col("start") + F.col("shift")).alias("kept_start"))
-    return runs.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(span)).cast(_REMOVED).alias("spans"))
+    return runs.groupBy(*DOCUMENT_KEY).agg(
+        F.sort_array(F.collect_list(span)).cast(_REMOVED).alias("spans"), F.bool_or("is_run").alias("has_passage")
+    )
 
 
 def _covered(spans: Column) -> Column:
@@ -155,7 +161,7 @@ def _single_windows(texts: list[bytes], starts: pa.Array, ends: pa.Array, width:
     first, end = (np.searchsorted(places, (text << 32) + edge.flatten().to_numpy()) for edge in (starts, ends))
     begins = ranges(first, end - first - width + 1)
     digests = words.run_hashes(begins, begins + width)
-    return _listed(words, begins, begins + width, digests, np.zeros_like(digests), np.zeros(len(begins), bool))
+    return _listed(words, begins, begins + width, digests, np.zeros_like(digests), np.ones(len(begins), bool))
 
 
 def _listed(

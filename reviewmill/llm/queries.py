@@ -82,7 +82,7 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines and long passages that occurred earlier, and where those stood."""
     cleaned = dedup_passages(read_table(spark, folder, "documents"))
     has_repeats = (F.col("removed_chars") > 0).alias("has_repeats")
-    return cleaned.select("doc_id", has_repeats, "removed_chars", "removed_spans", "text")
+    return cleaned.select("doc_id", has_repeats, "has_passage", "removed_chars", "removed_spans", "text")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

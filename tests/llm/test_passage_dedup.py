@@ -91,6 +91,14 @@ def test_a_passage_is_found_wherever_it_is_pasted(spark):
             assert len(words_of(text)) - len(words_of(rest)) >= len(words_of(passages[doc_id % 20]))
 
 
+def test_passages_are_told_from_short_lines(spark):
+    words = [f"p{position}" for position in range(50)]
+    texts = [["home\n", *words], ["home\n", "own"], ["x", *words[:49], "y"], ["x", *words, "y"], ["home\n", *words]]
+    result = dedup_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    found = by_id(result.withColumn("cut", F.col("removed_chars") > 0), "cut", "has_passage")
+    assert [found[doc_id] for doc_id in range(5)] == [(0, 0), (1, 0), (0, 0), (1, 1), (1, 1)]
+
+
 def test_a_passage_goes_from_its_first_word_to_its_last(spark):
     rng = random.Random(3)
     rows, expected = [], {}
