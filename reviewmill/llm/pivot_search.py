@@ -4,17 +4,22 @@ One more coordinate puts all vectors on a sphere, where the largest inner produc
 (Bachrach et al., 2014). By the triangle inequality every pivot then bounds that distance from below. Candidates are
 scored in the order of their best bound, until the bound shows that none of the rest can enter the top k.
 
-The work is cut into tiles of one shard of the table and one block of queries, so neither side has to fit anywhere.
+The rows nearest to one pivot are a cell, and the cells, lined up, are cut into shards. A query starts from its k-th
+score in a sample and goes only to the shards of the cells whose range of distances could beat that. The table moves
+once; a task holds one shard at a time and lets its queries stream past.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.llm.words import lists, ranges
@@ -23,11 +28,33 @@ from reviewmill.sources.storage import lasting_table
 PIVOTS = 32
 PIVOT_SAMPLE = 4096
 SHARD_ROWS = 8192
-BLOCK_ROWS = 1024
 
 # Bounds are lowered by this share of the radii, which is far more than the rounding error of their floats.
 _SLACK = 1e-5
 _FIRST_BATCH = 128
+_FOUND = "query_id bigint, vec_id bigint, score double"
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The cells that have rows, how many each has, and their ``low`` and ``high`` distance to each pivot."""
+
+    numbers: np.ndarray
+    sizes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, pivots: int) -> Cells:
+        each = table.select("cell", F.posexplode("distances").alias("pivot", "distance")).groupBy("cell", "pivot")
+        figures = sorted(each.agg(F.count("*"), F.min("distance"), F.max("distance")).collect())
+        cell, _, size, low, high = np.array(figures).reshape(-1, max(pivots, 1), 5).transpose(2, 0, 1)
+        return cls(cell[:, 0].astype(np.int64), size[:, 0].astype(np.int64), low, high)
+
+    @property
+    def starts(self) -> np.ndarray:
+        """The number of rows in the cells before each."""
+        return np.cumsum(self.sizes) - self.sizes
 
 
 @dataclass(frozen=True)
@@ -35,9 +62,10 @@ class PivotIndex:
     """Vectors with their distances to the pivots, stored in the shared folder until the application ends."""
 
     table: DataFrame
-    rows: int
     pivots: np.ndarray
     radius: float
+    cells: Cells
+    sample: pa.Table
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = PIVOTS, sample_rows: int = PIVOT_SAMPLE) -> PivotIndex:
@@ -60,43 +88,56 @@ class PivotIndex:
             return lists(table.ravel(), np.full(len(table), len(chosen)))
 
         table = usable.withColumn("distances", F.arrow_udf(distances, "array<float>")("vector"))
-        return cls(lasting_table(table), rows, chosen, radius)
-
-    def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        skip_own_id: bool = False,
-        shard_rows: int = SHARD_ROWS,
-        block_rows: int = BLOCK_ROWS,
-    ) -> DataFrame:
+        cell = F.array_position("distances", F.array_min("distances"))
+        table = lasting_table(table.withColumns({"cell": cell, "salt": F.xxhash64(F.monotonically_increasing_id())}))
+        return cls(table, chosen, radius, Cells.of(table, len(chosen)), sample)
+
+    def search(self, queries: DataFrame, k: int, skip_own_id: bool = False, shard_rows: int = SHARD_ROWS) -> DataFrame:
         """For each query, given like the vectors, the ``k`` rows with the highest inner product, or all if fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. Scores are doubles,
         and so exact for integer vectors up to 2**53. Queries that ``build`` would leave out get no rows, and where an
         id has several vectors its best score counts.
         """
-        queries = _usable(queries).withColumn("distances", F.lit(None).cast("array<float>"))
-        shards, blocks = self.rows // shard_rows + 1, queries.count() // block_rows + 1
-
-        def own(parts: int) -> Column:
-            return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
-
-        def every(parts: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-        candidates = self.table.withColumn("shard", own(shards)).withColumn("block", every(blocks))
-        queries = queries.withColumn("shard", every(shards)).withColumn("block", own(blocks))
-        search_tile = partial(_search_tile, pivots=self.pivots, radius=self.radius, k=k, skip_own_id=skip_own_id)
-
-        def tile(rows: pa.Table) -> pa.Table:
-            return search_tile(rows)
-
-        # A tile is seconds of work on a few megabytes. A fixed count keeps Spark from merging tiles by their size.
-        tiles = candidates.unionByName(queries).repartition(4 * shards * blocks, "shard", "block")
-        found = tiles.groupBy("shard", "block").applyInArrow(tile, "query_id bigint, vec_id bigint, score double")
+        numbers, starts, sizes = map(F.lit, (self.cells.numbers, self.cells.starts, self.cells.sizes))
+        own = F.array_position(numbers, F.col("cell")).cast("int") - 1
+        position = starts[own] + F.pmod("salt", sizes[own])
+        candidates = self.table.select("vec_id", "vector", "distances", F.floor(position / shard_rows).alias("shard"))
+        rows = candidates.unionByName(self.route(queries, k, skip_own_id, shard_rows), allowMissingColumns=True)
+
+        # A shard is much work on a few megabytes. A fixed count keeps Spark from merging shards by their size.
+        rows = rows.repartition(4 * (int(self.cells.sizes.sum()) // shard_rows + 1), "shard")
+        search = partial(_search_shards, pivots=self.pivots, radius=self.radius, k=k, skip_own_id=skip_own_id)
+        found = rows.sortWithinPartitions("shard", F.isnull("distances")).mapInArrow(search, _FOUND)
+        best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def route(self, queries: DataFrame, k: int, skip_own_id: bool = False, shard_rows: int = SHARD_ROWS) -> DataFrame:
+        """Each query with every ``shard`` that may hold one of its top ``k``, which all reach the score ``floor``."""
+        pivots, radius, cells, width = self.pivots, self.radius, self.cells, self.pivots.shape[1] - 1
+        ids, first = np.unique(self.sample["vec_id"].to_numpy(), return_index=True)
+        sample = _matrix(self.sample["vector"].combine_chunks(), width)[first]
+        first_shards, last_shards = cells.starts // shard_rows, (cells.starts + cells.sizes - 1) // shard_rows
+
+        def plan(query_ids: pa.Array, vectors: pa.Array) -> pa.Array:
+            plans = []
+            for query_id, query in zip(query_ids.to_numpy(), _matrix(vectors, width)):
+                scores = (sample @ query)[(ids != query_id) | (not skip_own_id)]
+                floor = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+                floor -= _SLACK * np.linalg.norm(query) * radius
+                open_cells = score_ceilings(query, cells.low.T, pivots, radius, cells.high.T) >= floor
+                # Neighbouring cells may share a shard, which must be listed once.
+                last = last_shards[open_cells]
+                first = np.maximum(first_shards[open_cells], np.append(-1, last)[:-1] + 1)
+                plans.append((floor, list(zip(first[first <= last], last[first <= last]))))
+            spans = pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()}))
+            return pa.array(plans, pa.struct({"floor": pa.float64(), "spans": spans}))
+
+        planner = F.arrow_udf(plan, "floor double, spans array<struct<first: bigint, last: bigint>>")
+        planned = _usable(queries).withColumn("plan", planner.asNondeterministic()("vec_id", "vector"))
+        spans = planned.select("vec_id", "vector", "plan.floor", F.inline("plan.spans"))
+        return spans.select("vec_id", "vector", "floor", F.explode(F.sequence("first", "last")).alias("shard"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -133,28 +174,46 @@ def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
     return points[chosen]
 
 
-def _search_tile(rows: pa.Table, pivots: np.ndarray, radius: float, k: int, skip_own_id: bool) -> pa.Table:
-    is_query = rows["distances"].is_null().to_numpy()
-    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), pivots.shape[1] - 1)
-    candidate_ids, candidates = ids[~is_query], matrix[~is_query]
-    table = rows["distances"].combine_chunks().flatten().to_numpy().reshape(len(candidates), len(pivots)).T.copy()
-
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    for query_id in np.unique(ids[is_query]) if len(candidates) else ():
-        allowed = candidate_ids != query_id if skip_own_id else np.ones(len(candidates), bool)
-        best = ids[:0], np.empty(0)
-        for query in matrix[is_query & (ids == query_id)]:
-            ceilings = score_ceilings(query, table, pivots, radius)
-            best = scan_in_bound_order(query, candidates, candidate_ids, np.where(allowed, ceilings, -np.inf), k, best)
-        found.append((np.full(len(best[0]), query_id), *best))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def score_ceilings(query: np.ndarray, table: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
-    """An upper bound on the inner product of the query with each candidate, from their distances to the pivots."""
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, radius: float, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """The rows come shard by shard, each shard's candidates before its queries."""
+    width, loaded = pivots.shape[1] - 1, None
+    for (shard, is_query), parts in groupby(_by_shard_and_side(batches), itemgetter(0)):
+        if not is_query:
+            rows = pa.concat_batches([part for _, part in parts])
+            loaded, ids, candidates = shard, rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
+            table = rows["distances"].flatten().to_numpy().reshape(len(ids), len(pivots)).T.copy()
+            continue
+        for _, queries in parts if shard == loaded else ():
+            found, none = [], (ids[:0], np.empty(0))
+            query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+            for query_id, floor, query in zip(query_ids, floors, _matrix(queries["vector"], width)):
+                ceilings = score_ceilings(query, table, pivots, radius)
+                ceilings[(ceilings < floor) | ((ids == query_id) & skip_own_id)] = -np.inf
+                best_ids, scores = scan_in_bound_order(query, candidates, ids, ceilings, k, none, floor)
+                found.append((np.full(len(scores), query_id), best_ids, scores))
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+def _by_shard_and_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    for batch in batches:
+        keys = 2 * batch["shard"].to_numpy() + batch["distances"].is_null().to_numpy(zero_copy_only=False)
+        for start, end in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]):
+            yield divmod(int(keys[start]), 2), batch[start:end]
+
+
+def score_ceilings(
+    query: np.ndarray, table: np.ndarray, pivots: np.ndarray, radius: float, up_to: np.ndarray | None = None
+) -> np.ndarray:
+    """An upper bound on the inner product of the query with each candidate, from their distances to the pivots.
+
+    With ``up_to``, each column stands for all candidates whose distances lie between the two tables.
+    """
     length = np.linalg.norm(query)
-    own = _distances(np.append(query / (length or 1.0), 0.0 if length else 1.0)[None], pivots)
-    at_least = np.maximum(np.abs(table - own.T).max(axis=0).astype(np.float64) - _SLACK, 0)
+    own = _distances(np.append(query / (length or 1.0), 0.0 if length else 1.0)[None], pivots).T
+    gaps = np.abs((table if up_to is None else np.clip(own, table, up_to)) - own)
+    at_least = np.maximum(gaps.max(axis=0, initial=0).astype(np.float64) - _SLACK, 0)
     return length * radius * (1 + _SLACK - at_least**2 / 2)
 
 
@@ -165,15 +224,17 @@ def scan_in_bound_order(
     ceilings: np.ndarray,
     k: int,
     best: tuple[np.ndarray, np.ndarray],
+    floor: float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Improve the ids and scores of the ``best`` so far. A candidate whose ceiling is minus infinity is left out.
 
     Candidates are scored in growing batches, highest ceiling first, while one could still reach the k-th score.
+    No score below ``floor`` is kept.
     """
     order = np.argsort(-ceilings)[: np.count_nonzero(ceilings > -np.inf)]
     done, size = 0, max(k, _FIRST_BATCH)
     while done < len(order):
-        needed = best[1][-1] if len(best[1]) == k else -np.inf
+        needed = best[1][-1] if len(best[1]) == k else floor
         batch = order[done : done + size]
         batch = batch[ceilings[batch] >= needed]
         if not len(batch):
