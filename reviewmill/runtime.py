@@ -7,13 +7,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -119,7 +120,9 @@ def in_own_session(rows: DataFrame) -> DataFrame:
     """The same rows in a new session with the same settings, so that running them leaves no trace in the caller's."""
     spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
     for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        # A builder can leave settings of the whole application in a running session. No session may change those.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
     rows.createGlobalTempView(view)
     try:
         return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -10,9 +10,10 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.runtime import session_settings
+from reviewmill.runtime import in_own_session, session_settings
 from reviewmill.sources import storage
 from reviewmill.sources.warehouse import Warehouse
 from tests.support.frames import bag, frame
@@ -215,3 +216,10 @@ def test_a_table_can_become_a_view_but_the_view_of_another_is_left_alone(spark,
     with pytest.raises(ValueError, match="something else defined"):
         views.replace("theirs", spark.range(2))
     assert spark.table(warehouse.qualified("theirs")).collect() == [(1,)]
+
+
+def test_rows_move_to_their_own_session_even_from_one_with_settings_that_cannot_be_set(spark):
+    given = {"spark.checkpoint.dir": "/elsewhere", "spark.sql.session.timeZone": "Pacific/Apia"}
+    configured = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), given)
+    moved = in_own_session(configured.range(3))
+    assert (moved.count(), moved.sparkSession.conf.get("spark.sql.session.timeZone")) == (3, "Pacific/Apia")
