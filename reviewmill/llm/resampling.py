@@ -87,15 +87,6 @@ class HeadVocabulary:
             pair_buckets=np.array([*map(pairs.get, keys), 0]),
         )
 
-    @classmethod
-    def fit(cls, documents: DataFrame, buckets: int = BUCKETS, size: int = HEAD_FEATURES) -> HeadVocabulary:
-        """The ``size`` features that lead when every task reports the most frequent ones of all its texts."""
-        with staging(documents.sparkSession):
-            leading = _texts(documents).mapInArrow(partial(_frequent_features, size=size), "feature binary, n bigint")
-            totals = leading.groupBy("feature").agg(F.sum("n").alias("n"))
-            top = totals.orderBy(F.desc("n"), "feature").limit(size).toArrow()
-        return cls.of(top["feature"].to_pylist(), buckets)
-
     def hash(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of words of each text, then the buckets of all words and those of all pairs, both in order."""
         counts, words = _words(texts)
@@ -130,6 +121,15 @@ class ImportanceModel:
         return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios])
 
 
+def fit_head(documents: DataFrame, buckets: int = BUCKETS, size: int = HEAD_FEATURES) -> HeadVocabulary:
+    """The ``size`` features that lead when every task reports the most frequent ones of all its texts."""
+    with staging(documents.sparkSession):
+        leading = _texts(documents).mapInArrow(partial(_frequent_features, size=size), "feature binary, n bigint")
+        totals = leading.groupBy("feature").agg(F.sum("n").alias("n"))
+        top = totals.orderBy(F.desc("n"), "feature").limit(size).toArrow()
+    return HeadVocabulary.of(top["feature"].to_pylist(), buckets)
+
+
 def fit_importance(documents: DataFrame, target: DataFrame, head: HeadVocabulary | None = None) -> ImportanceModel:
     """Count the features of every ``text`` of both tables, exactly.
 
@@ -139,7 +139,7 @@ def fit_importance(documents: DataFrame, target: DataFrame, head: HeadVocabulary
 
     Null and empty texts have no features, every repeated row counts, and either table may be empty.
     """
-    head = head or HeadVocabulary.fit(documents)
+    head = head or fit_head(documents)
     shared = documents.sparkSession.sparkContext.broadcast(vars(head))
 
     def totals(rows: DataFrame) -> np.ndarray:

@@ -3,14 +3,17 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reviewmill.llm.ranking import numbered
-from reviewmill.llm.resampling import HeadVocabulary, draw, fit_importance, resample, weigh
+from reviewmill.llm.resampling import HeadVocabulary, draw, fit_head, fit_importance, resample, weigh
 from reviewmill.runtime import session_settings
 from tests.llm.corpus import assert_kept_own_columns, by_id, documents, prose, with_clashing_columns, words_of
 from tests.support.frames import bag
@@ -50,14 +53,14 @@ def test_any_head_gives_what_plain_loops_give(spark, head_size):
     rows += [(150, None), (151, ""), (152, "?!"), (-1, "x" * 100_000), (153, prose(rng, 250_000))]
     targets = [(i, prose(rng, 30)) for i in range(20)] + [(20, None)]
     corpus = documents(spark, rows)
-    model = fit_importance(corpus, documents(spark, targets), HeadVocabulary.fit(corpus, 997, head_size))
+    model = fit_importance(corpus, documents(spark, targets), fit_head(corpus, 997, head_size))
     result = by_id(draw(weigh(corpus, model)), "n_features", "weight", "score", "rank")
     assert result == by_plain_loops(rows, targets, 997)
 
 
 def test_the_head_holds_the_frequent_features_and_is_used_for_them(spark):
     texts = [(i, f"of the rare{i} {'long' * 20}") for i in range(30)]
-    head = HeadVocabulary.fit(documents(spark, texts))
+    head = fit_head(documents(spark, texts))
     assert set(head.numbers) == {b"of", b"the"}
     assert head.pair_buckets[:-1].tolist() == buckets_of("of the", 10_000)[2:]
 
@@ -67,6 +70,12 @@ def test_the_head_holds_the_frequent_features_and_is_used_for_them(spark):
     assert [*words, *pairs] == [1, *direct[1:3], 2, direct[4]]
 
 
+def test_a_head_can_be_loaded_where_the_library_is_not_installed(tmp_path):
+    loader = "import pickle, sys; sys.modules['reviewmill'] = None; pickle.load(sys.stdin.buffer).hash([b'a b'])"
+    head = cloudpickle.dumps(HeadVocabulary.of([b"a"]))
+    subprocess.run([sys.executable, "-c", loader], input=head, cwd=tmp_path, check=True, timeout=60)
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = [(i, 20, -noise(i)) for i in range(40)]
     drawn = draw(documents(spark, rows, "doc_id bigint, n_words bigint, weight bigint"))
