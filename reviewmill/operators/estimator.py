@@ -75,10 +75,11 @@ class _ReviewParams(
         return Featurizer(self.getOrDefault(self.stopWords), self.getNumFeatures())
 
 
-class ReviewClassifier(Estimator, _ReviewParams, DefaultParamsReadable, DefaultParamsWritable):
+class ReviewClassifier(Estimator, _ReviewParams, shared.HasParallelism, DefaultParamsReadable, DefaultParamsWritable):
     """Learns hashed TF-IDF features and a logistic regression from a text column and labels 0 and 1.
 
     Parameters are given by their MLlib names, as in ``ReviewClassifier(inputCol="text", regParam=0.1)``.
+    ``parallelism`` is how many settings of a search are fitted at once; the Spark driver holds a solver for each.
     """
 
     def __init__(self, **params: Any):
@@ -97,8 +98,8 @@ class ReviewClassifier(Estimator, _ReviewParams, DefaultParamsReadable, DefaultP
         for (text, label, featurizer), indexes in alike.items():
             labelled = dataset.select(F.col(text).alias("review"), F.col(label).alias("label_idx"))
             check_binary_labels(labelled)
-            fits = train_classifiers(labelled, [stages[index].training_params() for index in indexes], featurizer)
-            for index, fit in zip(indexes, fits):
+            grid = [stages[index].training_params() for index in indexes]
+            for index, fit in zip(indexes, train_classifiers(labelled, grid, featurizer, self.getParallelism())):
                 models[index] = stages[index]._copyValues(ReviewClassifierModel(fit.model)._resetUid(self.uid))
         return iter(sorted(models.items()))
 

@@ -54,7 +54,6 @@ def tuning_workflow(grid: Sequence[TrainingParams], featurizer: Featurizer, fold
         evaluator=BinaryClassificationEvaluator(labelCol="label_idx", numBins=0),
         numFolds=folds,
         foldCol="fold",
-        parallelism=len(grid),
     )
     assign_folds = SQLTransformer(statement=f"SELECT *, {_FOLD_KEY} % {folds} AS fold FROM __THIS__")
     return Pipeline(stages=[assign_folds, search])
