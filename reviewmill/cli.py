@@ -23,7 +23,7 @@ from reviewmill.plans.training import train_evaluate_multiclass
 from reviewmill.plans.uploads import load_csv_files
 from reviewmill.queries import evaluation, features, layers, profiles, serving, streams, training, uploads
 from reviewmill.runtime import build_session, log, report, session_settings, show_all
-from reviewmill.sources.csv_dialects import ENCODINGS, REVIEW_COLUMNS, CsvDialect
+from reviewmill.sources.csv_dialects import ENCODINGS, HEADERS, REVIEW_COLUMNS, CsvDialect
 from reviewmill.sources.csv_files import read_uploads
 from reviewmill.sources.inputs import SCHEMAS
 from reviewmill.sources.published import PublishedModel, publish_model
@@ -65,7 +65,7 @@ def intake(spark: SparkSession, args: argparse.Namespace) -> None:
     paths = {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
     if not paths:
         raise SystemExit("give --train, --test or both")
-    dialect = CsvDialect(args.separator, args.quote, args.escape, args.encoding, not args.single_line)
+    dialect = CsvDialect(*(getattr(args, field.name) for field in fields(CsvDialect)))
     csv_to_silver(_warehouse(spark, args), paths, dialect, args.columns)
 
 
@@ -213,7 +213,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--quote", default=CsvDialect.quote)
     options.add_argument("--escape", help="stands before a quote inside quotes; by default that is doubled")
     options.add_argument("--encoding", default=CsvDialect.encoding, choices=ENCODINGS)
-    options.add_argument("--single-line", action="store_true", help="promise that no text holds a line feed")
+    options.add_argument("--single-line", dest="multiline", action="store_false", help="no text holds a line feed")
+    options.add_argument("--header", default=CsvDialect.header, choices=HEADERS, help="which header each file has")
+    options.add_argument("--null-text", default=CsvDialect.null_text, help="stands for null, besides an empty field")
+    options.add_argument("--decimal-mark", default=CsvDialect.decimal_mark)
+    options.add_argument("--date-format", help="a Spark pattern, such as dd.MM.yyyy")
 
     options = command(refresh)
     for split in SPLITS:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.sources.csv_files import BAD_FIELD_COUNT
+from reviewmill.sources.csv_layouts import align_by_header
 from reviewmill.sources.csv_records import FILE_PATH, FILE_SIZE, RecordPatterns, join_records, read_lines
 from reviewmill.sources.storage import scratch_table
 
@@ -24,10 +25,14 @@ REVIEW_COLUMNS = "review string, label bigint"
 
 WRONG_TYPE = "wrong_type"
 
+# All files of a load begin with the same header, each with one of its own, or with none.
+HEADERS = SAME_HEADER, OWN_HEADER, NO_HEADER = "same", "own", "none"
+
 # A larger file whose texts may span lines is split across tasks, at the price of shuffling its lines.
 MAX_WHOLE_FILE_BYTES = 256 * 2**20
 
 MAX_HEADER_BYTES = 2**20
+MAX_FIRST_RECORD_LINES = 2**14
 
 # In these, a line feed is the byte 10 and that byte is nothing else, so files can be cut there.
 ENCODINGS = ("UTF-8", "ISO-8859-1", "US-ASCII")
@@ -53,6 +58,8 @@ class CsvDialect:
     """How files are written. Inside quotes a quote is doubled, or else follows the ``escape`` character.
 
     Promise with ``multiline=False`` that no text holds a line feed, and files of any size are split without a shuffle.
+    ``header`` is one of ``HEADERS``. A field that equals ``null_text`` is null, as an empty one always is. Fractions
+    have the ``decimal_mark``, and dates the ``date_format``, which is a Spark pattern such as ``dd.MM.yyyy``.
     """
 
     separator: str = ","
@@ -60,6 +67,10 @@ class CsvDialect:
     escape: str | None = None
     encoding: str = "UTF-8"
     multiline: bool = True
+    header: str = SAME_HEADER
+    null_text: str = ""
+    decimal_mark: str = "."
+    date_format: str | None = None
 
     def __post_init__(self) -> None:
         marks = [self.separator, self.quote, *([] if self.escape is None else [self.escape])]
@@ -67,6 +78,22 @@ class CsvDialect:
             raise ValueError("separator, quote and escape must be different single characters, and no line ends")
         if self.encoding.upper() not in ENCODINGS:
             raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}")
+        if self.header not in HEADERS:
+            raise ValueError(f"header must be one of {', '.join(HEADERS)}")
+        if self.decimal_mark not in (".", ","):
+            raise ValueError("decimal_mark must be a point or a comma")
+
+    @property
+    def patterns(self) -> RecordPatterns:
+        return RecordPatterns.of(self.separator, self.quote, self.escape)
+
+    def standardized(self, text: Column, kind: str) -> Column:
+        """A field of the given type as SQL would write it. A point where commas mark decimals is left unreadable."""
+        if self.decimal_mark == "," and kind.startswith(("float", "double", "decimal")):
+            return F.translate(text, ",.", ".,")
+        if self.date_format and kind == "date":
+            return F.try_to_date(text, self.date_format).cast("string")
+        return text
 
     def parser_options(self, line_end: str) -> dict[str, str]:
         return {
@@ -89,7 +116,7 @@ class CsvLoad:
 
     ``accepted`` has the declared columns, then the others under their names in the header. ``rejected`` has the
     ``file``, a ``reason``, the first ``bad_column`` if one is to blame, the ``fields`` as text by name, and the whole
-    ``record`` if it has too few or too many of them.
+    ``record`` if it has too few or too many of them, or if its file has no usable header.
     """
 
     accepted: DataFrame
@@ -107,34 +134,76 @@ def read_csv(
     """Parse the file or folder at ``path`` once, and offer its records for the length of a block.
 
     ``declared`` lists names and types, as in SQL, and is matched to the header in any order and case. Empty fields,
-    quoted or not, are null, and all else in a text stays as written. Times without a zone are UTC. All files must
-    have the same header and line end, LF or CRLF, or nothing is read. Without any file both parts are empty.
+    quoted or not, are null, and all else in a text stays as written. Times without a zone are UTC. Without any file
+    both parts are empty. The rest depends on the dialect's ``header``:
+
+    - same: all files must have the same header and line end, LF or CRLF, or nothing is read.
+    - own: files may differ in both, at the price of shuffling all lines. A column that a file lacks is null in its
+      records, and a file that lacks a declared column is set aside, record by record.
+    - none: the files have just the declared columns, in that order, and the same line end.
     """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(declared)}
+    with ExitStack() as stored:
+        if dialect.header == OWN_HEADER:
+            with scratch_table(_split_records(spark, path, dialect)) as unparsed:
+                header, aligned = align_by_header(unparsed, list(types), dialect.patterns, dialect.parser_options("\n"))
+                records = stored.enter_context(scratch_table(aligned))
+        else:
+            header, line_end = _shared_layout(spark, path, dialect, list(types))
+            parsed = _as_text(spark, path, dialect, header, line_end, max_whole_file_bytes)
+            records = stored.enter_context(scratch_table(parsed))
+        yield _parted(records, header, types, dialect)
+
+
+def _parted(records: DataFrame, header: list[str], types: dict[str, str], dialect: CsvDialect) -> CsvLoad:
+    """Check records of text against the declared ``types``, and give the other columns of the header theirs."""
+    lowered = [name.lower() for name in header]
+
+    def field(name: str) -> Column:
+        text = F.col(f"field_{lowered.index(name.lower())}")
+        return F.when(~text.isin("", dialect.null_text), text)
+
+    def value(name: str, kind: str) -> Column:
+        return _typed(dialect.standardized(field(name), kind), kind)
+
+    misfits = (F.when(field(name).isNotNull() & value(name, kind).isNull(), name) for name, kind in types.items())
+    records = records.withColumn("bad_column", F.when(F.col("fault").isNull(), F.coalesce(*misfits)))
+    reason = F.coalesce("fault", F.when(F.col("bad_column").isNotNull(), WRONG_TYPE))
+    good, bad = records.where(reason.isNull()), records.where(reason.isNotNull())
+
+    further = {name: field(name) for name in header if name.lower() not in map(str.lower, types)}
+    all_types = types | _infer_types(good, further, dialect)
+    by_name = F.map_from_arrays(F.lit(header), F.array(*map(field, header)))
+    return CsvLoad(
+        good.select(*(value(name, kind).alias(name) for name, kind in all_types.items())),
+        bad.select("file", reason.alias("reason"), "bad_column", by_name.alias("fields"), "record"),
+    )
+
+
+def _shared_layout(spark: SparkSession, path: str, dialect: CsvDialect, declared: list[str]) -> tuple[list[str], str]:
+    """The names of the columns that all files must have, and the end of their lines."""
+    if dialect.header == NO_HEADER:
+        return declared, _end_of_first_record(spark, path, dialect)
     header, line_end = _first_header(spark, path, dialect)
-    header = header or list(types)
+    header = header or declared
     lowered = [name.lower() for name in header]
     if "" in lowered or len({*lowered, _CORRUPT}) <= len(header):
         raise ValueError(f"the header in {path} needs a name of its own for each column, but has {header}")
-    if missing := [name for name in types if name.lower() not in lowered]:
+    if missing := [name for name in declared if name.lower() not in lowered]:
         raise ValueError(f"the header in {path} lacks {', '.join(missing)}; in this dialect it reads {header}")
+    return header, line_end
 
-    def field(name: str) -> Column:
-        return F.col(f"field_{lowered.index(name.lower())}")
-
-    with scratch_table(_as_text(spark, path, dialect, header, line_end, max_whole_file_bytes)) as records:
-        misfits = (F.when(field(name).isNotNull() & _typed(field(name), types[name]).isNull(), name) for name in types)
-        records = records.withColumn("bad_column", F.when(F.col("record").isNull(), F.coalesce(*misfits)))
-        reason = F.when(F.col("record").isNotNull(), BAD_FIELD_COUNT).when(F.col("bad_column").isNotNull(), WRONG_TYPE)
-        good, bad = records.where(reason.isNull()), records.where(reason.isNotNull())
 
-        further = {name: field(name) for name in header if name.lower() not in map(str.lower, types)}
-        all_types = types | _infer_types(good, further)
-        by_name = F.map_from_arrays(F.lit(header), F.array(*map(field, header)))
-        yield CsvLoad(
-            good.select(*(_typed(field(name), kind).alias(name) for name, kind in all_types.items())),
-            bad.select("file", reason.alias("reason"), "bad_column", by_name.alias("fields"), "record"),
-        )
+def _end_of_first_record(spark: SparkSession, path: str, dialect: CsvDialect) -> str:
+    """The first line end outside quotes in one of the files; LF if there is none in its first lines."""
+    lines = _decoded_lines(spark, path, dialect).where("block = 0")
+    states = lines.select(*dialect.patterns.ends_inside_quotes(F.col("line")), F.col("value").endswith("\r"))
+    is_quoted = False
+    for from_outside, from_inside, has_return in states.take(MAX_FIRST_RECORD_LINES):
+        is_quoted = from_inside if is_quoted else from_outside
+        if not is_quoted:
+            return "\r\n" if has_return else "\n"
+    return "\n"
 
 
 def _first_header(spark: SparkSession, path: str, dialect: CsvDialect) -> tuple[list[str], str]:
@@ -154,28 +223,36 @@ def _first_header(spark: SparkSession, path: str, dialect: CsvDialect) -> tuple[
 def _as_text(
     spark: SparkSession, path: str, dialect: CsvDialect, header: list[str], line_end: str, max_whole_file_bytes: int
 ) -> DataFrame:
-    """``file``, ``field_<position>`` for each column, and the ``record`` if it has another number of fields."""
+    """``file``, ``field_<position>`` for each column, and a ``fault`` and the ``record`` if it has more or fewer."""
     options, fields = dialect.parser_options(line_end), [f"field_{position}" for position in range(len(header))]
     schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in (*header, _CORRUPT))
-    whole = spark.read.options(**options, header=True, enforceSchema=False).schema(schema).csv(path)
+    has_header = dialect.header != NO_HEADER
+    whole = spark.read.options(**options, header=has_header, enforceSchema=False).schema(schema).csv(path)
     if len(whole.columns) > len(header) + 1:
         raise ValueError(f"{path} is partitioned by {whole.columns[len(header) + 1 :]}; load each folder by itself")
 
-    # Quotes behind an escape character are beyond the patterns, so files with those stay whole.
-    splits_large_files = dialect.multiline and dialect.escape is None
-    if splits_large_files:
+    if dialect.multiline:
         whole = whole.where(F.col(FILE_SIZE) <= max_whole_file_bytes)
     records = whole.select(FILE_PATH, "*").toDF("file", *fields, "record")
-    if splits_large_files:
-        lines = read_lines(spark, path, larger_than=max_whole_file_bytes)
-        if dialect.encoding.upper() != "UTF-8":
-            lines = lines.withColumns({name: F.decode(name, dialect.encoding) for name in ("value", "line")})
-        joined = join_records(lines, RecordPatterns.of(dialect.separator, dialect.quote))
-        parsed = joined.select("file", "is_header", F.inline(F.array(F.from_csv("line", schema, options))))
-        records = records.union(_without_header(parsed.toDF("file", "is_header", *fields, "record"), fields, header))
+    if dialect.multiline:
+        split = _split_records(spark, path, dialect, larger_than=max_whole_file_bytes)
+        split = split.select("file", "is_header", F.inline(F.array(F.from_csv("line", schema, options))))
+        split = split.toDF("file", "is_header", *fields, "record")
+        records = records.union(_without_header(split, fields, header) if has_header else split.drop("is_header"))
 
     record = F.regexp_replace("record", r"\A[\r\n]+|[\r\n]+\z", "")
-    return records.withColumns({**{name: F.nullif(F.col(name), F.lit("")) for name in fields}, "record": record})
+    return records.withColumns({"record": record, "fault": F.when(record.isNotNull(), BAD_FIELD_COUNT)})
+
+
+def _split_records(spark: SparkSession, path: str, dialect: CsvDialect, larger_than: int = 0) -> DataFrame:
+    return join_records(_decoded_lines(spark, path, dialect, larger_than), dialect.patterns)
+
+
+def _decoded_lines(spark: SparkSession, path: str, dialect: CsvDialect, larger_than: int = 0) -> DataFrame:
+    lines = read_lines(spark, path, larger_than)
+    if dialect.encoding.upper() == "UTF-8":
+        return lines
+    return lines.withColumns({name: F.decode(name, dialect.encoding) for name in ("value", "line")})
 
 
 def _without_header(records: DataFrame, fields: list[str], header: list[str]) -> DataFrame:
@@ -193,14 +270,15 @@ def _typed(text: Column, kind: str) -> Column:
     return F.coalesce(*(F.concat(text, F.lit(ending)).try_cast(kind) for ending in ("Z", "T00:00:00Z", ":00Z", "")))
 
 
-def _infer_types(records: DataFrame, fields: dict[str, Column]) -> dict[str, str]:
+def _infer_types(records: DataFrame, fields: dict[str, Column], dialect: CsvDialect) -> dict[str, str]:
     """The first of the inferred types that all values of each field have. A field without values is text."""
 
+    def all_fit(text: Column, kind: str) -> Column:
+        standard = dialect.standardized(text, kind)
+        fits = standard.rlike(rf"\A{_INFERRED_TYPES[kind]}\z") & _typed(standard, kind).isNotNull()
+        return F.bool_and(F.when(text.isNotNull(), fits))
+
     def narrowest(text: Column) -> Column:
-        fits = {
-            kind: F.bool_and(F.when(text.isNotNull(), text.rlike(rf"\A{pattern}\z") & _typed(text, kind).isNotNull()))
-            for kind, pattern in _INFERRED_TYPES.items()
-        }
-        return F.coalesce(*(F.when(all_fit, kind) for kind, all_fit in fits.items()), F.lit("string"))
+        return F.coalesce(*(F.when(all_fit(text, kind), kind) for kind in _INFERRED_TYPES), F.lit("string"))
 
     return dict(zip(fields, records.agg(*map(narrowest, fields.values())).first())) if fields else {}

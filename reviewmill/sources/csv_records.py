@@ -17,7 +17,7 @@ FILE_SIZE = "_metadata.file_size"
 
 @dataclass(frozen=True)
 class RecordPatterns:
-    """Regular expressions for CSV in which quotes are escaped by doubling. Only one at a field's start opens it.
+    """Regular expressions for the parts of CSV files. Only a quote at a field's start opens it.
 
     The possessive quantifiers keep each match linear and off the JVM's stack, however long a field is.
     """
@@ -25,12 +25,15 @@ class RecordPatterns:
     field: str
     record: str
     left_open: str
+    separator: str
     quote: str
 
     @classmethod
-    def of(cls, separator: str = ",", quote: str = '"') -> RecordPatterns:
-        between, mark = (rf"\x{{{ord(character):x}}}" for character in (separator, quote))
-        quoted = rf"(?:{mark}[^{mark}]*+{mark})*+"
+    def of(cls, separator: str = ",", quote: str = '"', escape: str | None = None) -> RecordPatterns:
+        """Inside quotes a quote is doubled, or else follows the ``escape`` character."""
+        between, mark = _literal(separator), _literal(quote)
+        inside = rf"(?:[^{mark}{_literal(escape)}]++|{_literal(escape)}(?s:.))" if escape else rf"[^{mark}]"
+        quoted = rf"(?:{mark}{inside}*+{mark})*+"
         field = rf"{quoted}(?:[^{between}\r\n]++|\r(?!\n))*+"
         return cls(
             field,
@@ -38,9 +41,18 @@ class RecordPatterns:
             record=rf"(?!\r?\n|\z){field}(?:{between}{field})*+",
             # A line that begins between records and ends within a quoted field.
             left_open=rf"\A(?:{quoted}(?!{mark})[^{between}]*+{between})*+{quoted}{mark}",
+            separator=separator,
             quote=quote,
         )
 
+    def ends_inside_quotes(self, line: Column) -> tuple[Column, Column]:
+        """Whether a line does so ``from_outside``, beginning between records, and ``from_inside`` a quoted field."""
+        continued = F.concat(F.lit(self.quote), line)
+        return line.rlike(self.left_open).alias("from_outside"), continued.rlike(self.left_open).alias("from_inside")
+
+    def count_fields(self, record: Column) -> Column:
+        return F.regexp_count(F.concat(record, F.lit(self.separator)), F.lit(self.field + _literal(self.separator)))
+
 
 def read_lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
     """The lines of the files above a size in bytes: ``value`` up to the LF, and ``line`` without a final CR too.
@@ -67,8 +79,7 @@ def join_records(lines: DataFrame, patterns: RecordPatterns, per_file: Sequence[
     lines = lines.select(
         *("file", "block", "position", "value", *per_file),
         (line != "").alias("filled"),
-        line.rlike(patterns.left_open).alias("from_outside"),
-        F.concat(F.lit(patterns.quote), line).rlike(patterns.left_open).alias("from_inside"),
+        *patterns.ends_inside_quotes(line),
     )
     in_block = Window.partitionBy("file", "block").orderBy("position")
     lines = _chain_quotes(lines, in_block)
@@ -112,3 +123,7 @@ def _chain_quotes(rows: DataFrame, order: WindowSpec) -> DataFrame:
 
 def _sum_before(value: Column, order: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _literal(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"

@@ -8,6 +8,7 @@ import logging
 import random
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -62,6 +63,40 @@ def test_quotes_may_be_escaped_by_a_backslash(spark, tmp_path, dialect):
         assert load.accepted.collect() == [('say "hi", \\ twice', 1)]
 
 
+def test_texts_with_escaped_quotes_come_back_exactly(read, tmp_path):
+    rng = random.Random(2)
+    rows = [("".join(rng.choices(SCRAPS, k=rng.randint(1, 6))), number) for number in range(3000)]
+    style = {"doublequote": False, "escapechar": "\\", "quoting": csv.QUOTE_NONNUMERIC}
+    (tmp_path / "a.csv").write_text(written([("Review", "Label"), *rows], **style), newline="")
+    with read(CsvDialect(escape="\\")) as load:
+        assert bag(load.accepted) == Counter(rows)
+
+
+@pytest.mark.parametrize(("line_end", "first_text"), [("\n", "two\r\nlines"), ("\r\n", "two\nlines")])
+def test_files_without_a_header_have_the_declared_columns_in_order(read, tmp_path, line_end, first_text):
+    rows = [(2, first_text), (1, "plain"), ("label", "review"), (1, "one", "too many")]
+    (tmp_path / "a.csv").write_text(written(rows, lineterminator=line_end), newline="")
+    with read(CsvDialect(header="none"), "label bigint, review string") as load:
+        assert bag(load.accepted) == Counter(rows[:2])
+        assert bag(load.rejected, "reason") == Counter([("wrong_type",), ("bad_field_count",)])
+
+
+def test_nulls_fractions_and_dates_follow_the_dialect_whether_declared_or_inferred(spark, tmp_path):
+    lines = [
+        "Review;Label;Price;Bought;Weight;Sent;Release",
+        "1,5 stars;1;12,50;04.03.2025;0,25;05.03.2025;1.5",
+        "NULL;NULL;NULL;NULL;NULL;NULL;NULL",
+        "a thousand;1;1.000;04.03.2025;1;;",
+        "no such day;1;1;31.02.2025;1;;",
+    ]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    dialect = CsvDialect(";", null_text="NULL", decimal_mark=",", date_format="dd.MM.yyyy")
+    with read_csv(spark, str(tmp_path), dialect, "review string, label int, price decimal(8,2), bought date") as load:
+        first = ("1,5 stars", 1, Decimal("12.50"), date(2025, 3, 4), 0.25, date(2025, 3, 5), "1.5")
+        assert bag(load.accepted) == Counter([first, (None,) * 7])
+        assert bag(load.rejected, "bad_column") == Counter([("price",), ("bought",)])
+
+
 def test_bad_records_are_set_aside_and_do_not_widen_a_type(read, tmp_path):
     content = 'Stars;Review;Label\n5;good;2\n\n4;"two\nlines";unrated\nshifted;3;text;1\nlonely\n;"";\n1;x;2.0'
     (tmp_path / "a.csv").write_text(content)
