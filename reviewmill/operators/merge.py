@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,10 @@ MAX_BROADCAST_KEYS = 1_000_000
 # Up to this many keys are named in the filter of the scan.
 MAX_LISTED_KEYS = 256
 
+# The scan for integer keys is narrowed to this many ranges, which are chosen from a histogram of this many cells.
+MAX_RANGES = 16
+_RANGE_CELLS = 4096
+
 
 def raw_pair_key() -> Column:
     """SHA-256 of a row's raw label and text: 32 bytes that still identify the pair once it is cleaned."""
@@ -20,18 +29,29 @@ def raw_pair_key() -> Column:
 def unseen(batch: DataFrame, stored: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``stored``. Keys must be unique on both sides.
 
-    Only the key column of the stored table is read, and only within the batch's key range, which
-    skips most files when keys grow over time. Digests have no narrow range, but a few keys are looked
-    for in their own buckets alone. For a small batch nothing is shuffled: its keys go to
-    the scan, and the matches, which cannot be more, come back. A large batch is shuffled, and the
-    stored keys too unless they are bucketed. The batch is measured first, so it should be persisted.
+    Only the key column of the stored table is read, and only within the ranges that the batch's keys fill. That
+    skips most files when ids grow over time, also if a few come late. Digests have no narrow range, but a few keys are
+    looked for in their own buckets alone. For a small batch nothing is shuffled: its keys go to the scan, and the
+    matches, which cannot be more, come back. A large batch is shuffled, and the stored keys too unless they are
+    bucketed. The batch is measured first, so it should be persisted.
     """
     size, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
     if size == 0:
         return batch
-    known = stored.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    has_wide_gaps = isinstance(lowest, int) and highest - lowest > 2 * size
+    ranges = _filled_ranges(batch, key, lowest, highest) if has_wide_gaps else [(lowest, highest)]
+    known = stored.select(key).where(reduce(or_, (F.col(key).between(*map(F.lit, ends)) for ends in ranges)))
     if size <= MAX_LISTED_KEYS:
         known = known.where(F.col(key).isin([row[0] for row in batch.select(key).collect()]))
     if size <= max_broadcast_keys:
         known = F.broadcast(known.join(F.broadcast(batch.select(key)), key, "left_semi"))
     return batch.join(known, key, "left_anti").select(*batch.columns)
+
+
+def _filled_ranges(batch: DataFrame, key: str, lowest: int, highest: int) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that hold all integer keys of a batch, parted at the widest gaps between cells."""
+    cell = F.width_bucket(key, F.lit(lowest), F.lit(highest), _RANGE_CELLS)
+    filled = batch.where(F.col(key).isNotNull()).groupBy(cell).agg(F.min(key), F.max(key))
+    starts, ends = zip(*sorted(row[1:] for row in filled.collect()))
+    gaps = sorted(nlargest(MAX_RANGES - 1, zip(ends, starts[1:]), key=lambda gap: gap[1] - gap[0]))
+    return list(batched([lowest, *chain.from_iterable(gaps), highest], 2))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,11 @@ from reviewmill.sources.storage import join
 from reviewmill.sources.warehouse import Warehouse, snapshot_name
 
 RAW_KEY = "_raw_key"
+
+# Digests are compacted once their buckets hold twice this many on average, or more than this many files.
 KEYS_PER_BUCKET = 4_000_000
+MAX_FILES_PER_BUCKET = 32
+_STORED_KEY_BYTES = 36
 
 _JOURNAL_SCHEMA = "review string, label bigint"
 _SEEDED = "_seeded"
@@ -73,27 +77,62 @@ def merged_pairs(warehouse: Warehouse, split: str) -> DataFrame | None:
 
 @contextmanager
 def stored_keys(warehouse: Warehouse, split: str) -> Iterator[KeyTable]:
-    """For the length of a block, the digests of the raw pairs in the split's gold table."""
-    spark, files = warehouse.spark, warehouse.files
-    parent = join(warehouse.current_folder(layer_table("gold", split)), "_keys")
-    folder = next((name for name in files.names_in(parent) if files.exists(join(parent, name, _SEEDED))), None)
-    seed = None if folder else _seed(warehouse, split)
-    if seed is not None:
-        folder = f"{max(spark.sparkContext.defaultParallelism, seed.count() // KEYS_PER_BUCKET)}-{uuid.uuid4().hex}"
-        files.make_folder(join(parent, folder))
-
-    keys = KeyTable(warehouse.qualified(f"keys_{uuid.uuid4().hex}"), buckets=int(folder.partition("-")[0]))
+    """For the length of a block, the digests of the raw pairs in the split's gold table.
+
+    If they have outgrown their buckets or lie in many small files, they are first written anew, as one sorted file
+    for each bucket. The new generation counts only once it is complete, so a crash leaves the old one in use.
+    """
+    with ExitStack() as opened:
+        if generations := _generations(warehouse, split):
+            keys = opened.enter_context(_key_table(warehouse, generations[-1]))
+            digests = warehouse.spark.table(keys.name)
+            is_current = not _needs_compacting(warehouse, generations[-1], keys.buckets)
+        else:
+            digests, is_current = _usable(_seed(warehouse, split)).select(raw_pair_key().alias(RAW_KEY)), False
+        if not is_current:
+            buckets = max(warehouse.spark.sparkContext.defaultParallelism, digests.count() // KEYS_PER_BUCKET)
+            folder = join(_keys_folder(warehouse, split), f"{buckets}-{uuid.uuid4().hex}-{snapshot_name('keys')}")
+            warehouse.files.make_folder(folder)
+            keys = opened.enter_context(_key_table(warehouse, folder))
+            keys.add(digests.distinct())
+            warehouse.files.make_folder(join(folder, _SEEDED))
+        with session_settings(warehouse.spark, _KEEP_BUCKETS):
+            yield keys
+
+
+def superseded_keys(warehouse: Warehouse, split: str) -> list[str]:
+    """The folders of digests that compacting has replaced, oldest first, for a retention job to remove."""
+    return _generations(warehouse, split)[:-1] if warehouse.snapshot(layer_table("gold", split)) else []
+
+
+def _keys_folder(warehouse: Warehouse, split: str) -> str:
+    return join(warehouse.current_folder(layer_table("gold", split)), "_keys")
+
+
+def _generations(warehouse: Warehouse, split: str) -> list[str]:
+    """The complete folders of digests, oldest first. Each is named ``<buckets>-<id>-<time>``."""
+    parent = _keys_folder(warehouse, split)
+    names = sorted(warehouse.files.names_in(parent), key=lambda name: name.split("-")[2:])
+    return [join(parent, name) for name in names if warehouse.files.exists(join(parent, name, _SEEDED))]
+
+
+@contextmanager
+def _key_table(warehouse: Warehouse, folder: str) -> Iterator[KeyTable]:
+    """A name for a folder of digests, without which Spark would not know its buckets."""
+    keys = KeyTable(warehouse.qualified(f"keys_{uuid.uuid4().hex}"), int(folder.rpartition("/")[2].partition("-")[0]))
     buckets = f"CLUSTERED BY ({RAW_KEY}) SORTED BY ({RAW_KEY}) INTO {keys.buckets} BUCKETS"
     layout = f"({RAW_KEY} binary) USING parquet {buckets}"
-    spark.sql(f"CREATE TABLE {keys.name} {layout} LOCATION :path", {"path": join(parent, folder)})
+    warehouse.spark.sql(f"CREATE TABLE {keys.name} {layout} LOCATION :path", {"path": folder})
     try:
-        if seed is not None:
-            keys.add(_usable(seed).select(raw_pair_key().alias(RAW_KEY)).distinct())
-            files.make_folder(join(parent, folder, _SEEDED))
-        with session_settings(spark, _KEEP_BUCKETS):
-            yield keys
+        yield keys
     finally:
-        spark.sql(f"DROP TABLE {keys.name}")
+        warehouse.spark.sql(f"DROP TABLE {keys.name}")
+
+
+def _needs_compacting(warehouse: Warehouse, folder: str, buckets: int) -> bool:
+    """Digests do not compress, so the sizes of their files tell how many there are, and no job has to count them."""
+    n_files, n_bytes = warehouse.files.usage(folder)
+    return n_files > MAX_FILES_PER_BUCKET * buckets or n_bytes > 2 * KEYS_PER_BUCKET * _STORED_KEY_BYTES * buckets
 
 
 def _seed(warehouse: Warehouse, split: str) -> DataFrame:

@@ -46,6 +46,11 @@ class FileStore:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

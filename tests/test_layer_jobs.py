@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.layers import GOLD_COLUMNS
 from reviewmill.operators.merge import unseen
+from reviewmill.plans import merges
 from reviewmill.plans.layers import describe_layers, refresh_layers, report_layers, store_gold
-from reviewmill.plans.merges import KeyTable, merge_into_gold
+from reviewmill.plans.merges import KeyTable, merge_into_gold, stored_keys, superseded_keys
 from reviewmill.queries import layers as layer_queries
 from reviewmill.runtime import session_settings
 from reviewmill.sources.inputs import Inputs
@@ -178,6 +180,50 @@ def test_merging_goes_by_the_raw_pair_and_leaves_stored_rows_alone(spark, wareho
     assert bag(warehouse.read("gold_train"), "review", "label") == {("1 good", 1): 2, ("good", 11): 1}
 
 
+def test_keys_are_compacted_and_bucketed_anew_without_forgetting_any(spark, warehouse, monkeypatch):
+    def layout() -> tuple[int, int, int]:
+        with stored_keys(warehouse, "train") as keys:
+            return keys.buckets, len(spark.table(keys.name).inputFiles()), spark.table(keys.name).count()
+
+    def crash(*_):
+        raise OSError("broken on purpose")
+
+    buckets = spark.sparkContext.defaultParallelism
+    rows = [(f"review {number}", 1) for number in range(60 * buckets)]
+    for batch in (rows[::2], rows[1::2]):
+        merge_into_gold(warehouse, frame(spark, batch), "train")
+    assert layout()[1] >= 2 * buckets
+
+    monkeypatch.setattr(merges, "MAX_FILES_PER_BUCKET", 2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broken on purpose"):
+        patch.setattr(KeyTable, "add", crash)
+        layout()
+    assert layout() == layout() == (buckets, buckets, len(rows))
+    with monkeypatch.context() as patch:
+        patch.setattr(merges, "KEYS_PER_BUCKET", 20)
+        assert layout() == (3 * buckets, 3 * buckets, len(rows))
+    assert len(superseded_keys(warehouse, "train")) == 2
+
+    merge_into_gold(warehouse, frame(spark, [*rows[:200], ("new", 2)]), "train")
+    assert bag(warehouse.read("gold_train"), "review", "label") == Counter([*rows, ("new", 2)])
+
+
+@pytest.mark.parametrize("late", [[8], [-(2**63), 8, 40_001, 2**63 - 1]], ids=["one", "extremes"])
+def test_late_ids_are_found(spark, late):
+    ids = [*late, *range(99_700, 100_100)]
+    new = unseen(frame(spark, zip(ids), "id bigint"), spark.range(0, 100_000, 2), "id")
+    assert bag(new) == Counter((number,) for number in ids if number not in range(0, 100_000, 2))
+
+
+def test_a_late_id_does_not_widen_the_scan(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "ids"))
+    batch = frame(spark, zip([8, *range(99_700, 100_100)]), "id bigint")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = plan_of(unseen(batch, spark.read.parquet(str(tmp_path / "ids")), "id"))
+    ranges = re.findall(r"GreaterThanOrEqual\(id,(\d+)\),LessThanOrEqual\(id,(\d+)\)", plan)
+    assert sum(int(end) - int(start) + 1 for start, end in ranges) == batch.count()
+
+
 def test_a_gold_table_without_raw_keys_cannot_be_merged_into(spark, warehouse):
     store_gold(warehouse, {"train": frame(spark, [("good", 2)])})
     with pytest.raises(ValueError, match="refresh all layers first"):
