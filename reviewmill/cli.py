@@ -13,11 +13,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, LAYERS, SPLITS, TrainingParams
+from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, LAYERS, SPLITS, TrainingParams, layer_table
 from reviewmill.plans import scoring, tuning
 from reviewmill.plans.chain import STAGES, csv_to_silver, registry_of, run_chain
 from reviewmill.plans.layers import describe_layers, read_layer, refresh_layers, report_layers
-from reviewmill.plans.merges import merge_into_gold
+from reviewmill.plans.merges import merge_into_gold, superseded_keys
 from reviewmill.plans.runs import close_abandoned, run_history
 from reviewmill.plans.training import train_evaluate_multiclass
 from reviewmill.plans.uploads import load_csv_files
@@ -130,10 +130,29 @@ def promote(spark: SparkSession, args: argparse.Namespace) -> None:
     registry_of(warehouse, args.target).promote(source, args.version or source.number_in_service())
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a version out of service. Running streams go back to the one before it at their next batch."""
+    registry = registry_of(_warehouse(spark, args), args.model)
+    (registry.reinstate if args.undo else registry.withdraw)(args.version)
+    log.info("version %d of %s is in service", registry.number_in_service(), args.model)
+
+
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score again, into corrected_scores, the reviews that withdrawn versions scored in versioned_scores."""
+    warehouse = _warehouse(spark, args)
+    reviews = spark.read.option("recursiveFileLookup", True).parquet(args.source)
+    rollout.correct_scores(warehouse, reviews, registry_of(warehouse, args.model))
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that a table no longer uses, oldest first, for a retention job to remove."""
-    folders = _warehouse(spark, args).superseded(args.table)
-    for folder in folders[: max(0, len(folders) - args.keep)]:
+    warehouse = _warehouse(spark, args)
+    folders = warehouse.superseded(args.table)
+    del folders[max(0, len(folders) - args.keep) :]
+    for split in SPLITS:
+        if args.table == layer_table("gold", split):
+            folders += superseded_keys(warehouse, split)
+    for folder in folders:
         print(folder)
 
 
@@ -252,6 +271,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(runs).add_argument("--close-after", type=float, metavar="HOURS", help="mark older open runs as killed")
 
+    options = command(withdraw)
+    options.add_argument("version", type=int)
+    options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the registered model")
+    options.add_argument("--undo", action="store_true", help="put a withdrawn version back")
+
+    options = command(correct)
+    options.add_argument("source", help="the folder that the stream reads")
+    options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the registered model")
+
     options = command(superseded)
     options.add_argument("table")
     options.add_argument("--keep", type=int, default=1, help="how many of the newest of them to leave out")

@@ -52,6 +52,6 @@ def compare_with_earlier_versions(registry: ModelRegistry, reviews: DataFrame) -
     current = registry.load()
     comparisons = []
     for group in registry.load_all():
-        earlier = {version.number: version.model for version in group if version.number != current.number}
+        earlier = {version.number: version.model for version in group if version.number < current.number}
         comparisons.append(rollback_effect(reviews, current.model, earlier))
     return stack(comparisons)

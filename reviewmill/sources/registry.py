@@ -26,6 +26,8 @@ WEIGHTS = "model_weights"
 STOP_WORDS = "stop_words"
 EXAMPLE_ROWS = 5
 
+_WITHDRAWALS = "withdrawals"
+
 _SCHEMAS = {
     VERSIONS: """
         model_version bigint, run_name string, registered_at timestamp, num_features int, max_iter int,
@@ -50,7 +52,7 @@ class ModelVersion:
 
 
 class ModelRegistry:
-    """All versions of one model, in one folder. The highest version is the one in service.
+    """All versions of one model, in one folder. The highest that is not withdrawn is the one in service.
 
     ``model_versions.parquet`` has a row per version and ``model_weights.parquet`` a row per version
     and weighted slot. A version registered here records its own stop words and hash width, so it
@@ -78,8 +80,8 @@ class ModelRegistry:
         return self.versions().where(F.col("model_version") == number).select(F.inline("input_example"))
 
     def number_in_service(self) -> int:
-        """The highest version, found without reading any weights."""
-        highest = self._highest()
+        """The highest version that is not withdrawn, found without reading any weights."""
+        highest = self._highest(excepted=self.withdrawn())
         if highest is None:
             raise LookupError(f"no model version has been registered in {self.folder}")
         return highest
@@ -88,7 +90,8 @@ class ModelRegistry:
         """The given version, or the one in service."""
         if not self._has(VERSIONS):
             raise LookupError(f"no model version has been registered in {self.folder}")
-        candidates = self.versions() if number is None else self.versions().where(F.col("model_version") == number)
+        version = F.col("model_version")
+        candidates = self.versions().where(~version.isin(self.withdrawn()) if number is None else version == number)
         found = candidates.drop("input_example").orderBy(F.desc("model_version")).take(1)
         if not found:
             raise LookupError(f"no model version{'' if number is None else f' {number}'} in {self.folder}")
@@ -118,13 +121,33 @@ class ModelRegistry:
             raise ValueError(f"{self.folder} already has version {number} or a higher one")
         self._store(version, source.input_example(number))
 
+    def withdraw(self, number: int) -> None:
+        """Roll a version back: it leaves service, but keeps its number and can still be loaded by that.
+
+        The last version in service cannot be withdrawn. Withdrawing one again changes nothing.
+        """
+        if self._highest(excepted=[*self.withdrawn(), number]) is None:
+            raise ValueError(f"without version {number}, {self.folder} would have none in service")
+        self._set_withdrawn(number, True)
+
+    def reinstate(self, number: int) -> None:
+        """Undo a withdrawal. The version is back in service unless a higher one has come since."""
+        self._set_withdrawn(number, False)
+
+    def withdrawn(self) -> list[int]:
+        """The numbers of the versions that are out of service, ascending."""
+        ever = map(int, self._files.names_in(join(self.folder, _WITHDRAWALS)))
+        return sorted(number for number in ever if self._changes(number) % 2)
+
     def copy_to(self, folder: str) -> ModelRegistry:
-        """Start a new registry that holds all versions of this one."""
+        """Start a new registry that holds all versions of this one, with the same one in service."""
         copy = ModelRegistry(self.spark, folder)
         if copy._has(VERSIONS):
             raise FileExistsError(f"{folder} already holds a registry")
         parts = [table for table in (WEIGHTS, STOP_WORDS) if self._has(table)]
         run_together(self.spark, [partial(copy._write, table, "copied", self._read(table)) for table in parts])
+        for number in self.withdrawn():
+            copy._note_change(number)
         copy._write(VERSIONS, "copied", self.versions())
         return copy
 
@@ -178,12 +201,26 @@ class ModelRegistry:
     def _featurizer_of(self, entry: Row) -> Featurizer:
         return Featurizer(*entry.featurizer) if entry.featurizer else self._standard_featurizer
 
-    def _highest(self) -> int | None:
+    def _highest(self, excepted: Sequence[int] = ()) -> int | None:
         if not self._has(VERSIONS):
             return None
-        newest = self.versions().select("model_version").orderBy(F.desc("model_version")).first()
+        numbers = self.versions().select("model_version").where(~F.col("model_version").isin(list(excepted)))
+        newest = numbers.orderBy(F.desc("model_version")).first()
         return newest and newest.model_version
 
+    def _set_withdrawn(self, number: int, wanted: bool) -> None:
+        if not self._has(VERSIONS) or self.versions().where(F.col("model_version") == number).isEmpty():
+            raise LookupError(f"no model version {number} in {self.folder}")
+        if (number in self.withdrawn()) != wanted:
+            self._note_change(number)
+
+    def _changes(self, number: int) -> int:
+        """How often a version has left service or come back. Each time adds a marker, and none is ever removed."""
+        return len(self._files.names_in(join(self.folder, _WITHDRAWALS, str(number))))
+
+    def _note_change(self, number: int) -> None:
+        self._files.make_folder(join(self.folder, _WITHDRAWALS, str(number), str(self._changes(number))))
+
     def _claim_next_number(self) -> int:
         number = (self._highest() or 0) + 1
         while not self._claim(number):

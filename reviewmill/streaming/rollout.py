@@ -1,5 +1,7 @@
 """Scoring streams that follow a registry: a newly registered version takes over at the next batch, with no restart.
 
+When a version is withdrawn, the one before it comes back in the same way.
+
 Spark replays a batch that did not commit, and by then the registry may have moved on. So the version of a batch is
 noted in the checkpoint before any of its rows is scored, and a replay takes it from there.
 """
@@ -23,6 +25,7 @@ from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, checkpoint_fold
 
 SCORES_TABLE = "versioned_scores"
 RESPONSES_TABLE = "versioned_responses"
+CORRECTIONS_TABLE = "corrected_scores"
 
 # As many batches as Spark keeps in a checkpoint by default. A running query removes its own older notes.
 KEPT_NOTES = 100
@@ -91,6 +94,30 @@ def start_versioned_serving(
     return [write_batches(warehouse, RESPONSES_TABLE, requests, respond, trigger)]
 
 
+def correct_scores(warehouse: Warehouse, reviews: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """After a rollback, score again what the withdrawn versions scored, and return all scores as they now stand.
+
+    ``reviews`` is a table of what the stream was given; rows with the same id must be copies. Each affected review is
+    scored once, by the version in service, into ``corrected_scores``. The stream's own table is only read, so the
+    stream may keep running. The result has each of its rows, with the original version as ``first_scored_by``.
+    A row whose review is not given keeps its score and version.
+    """
+    withdrawn, version, scores = registry.withdrawn(), registry.load(), warehouse.read(SCORES_TABLE)
+    scores = scores.withColumn("first_scored_by", F.col("model_version"))
+    is_stale = F.col("first_scored_by").isin(withdrawn)
+    stale = scores.where(is_stale)
+
+    affected = reviews.select("review_id", "review").dropDuplicates(["review_id"])
+    affected = affected.join(stale.select("review_id").distinct(), "review_id", "left_semi")
+    rescored = version.model.predict(affected).select("review_id", *SCORE_COLUMNS)
+    warehouse.replace(CORRECTIONS_TABLE, _stamped(rescored, version))
+
+    score = F.struct("model_version", *SCORE_COLUMNS)
+    corrections = warehouse.read(CORRECTIONS_TABLE).select("review_id", score.alias("correction"))
+    corrected = stale.join(corrections, "review_id", "left").withColumn("score", F.coalesce("correction", score))
+    return scores.where(~is_stale).unionByName(corrected.select("review_id", "score.*", "first_scored_by"))
+
+
 def _schema(rows: DataFrame, key: str, results: str) -> StructType:
     return StructType.fromDDL(f"{key} {rows.select(key).dtypes[0][1]}, model_version bigint, {results}")
 

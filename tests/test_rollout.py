@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reviewmill.cli import main
 from reviewmill.plans.chain import registry_of
 from reviewmill.sources.inputs import SCHEMAS
 from reviewmill.sources.registry import ModelRegistry
@@ -111,3 +112,41 @@ def test_a_promoted_version_keeps_its_number_and_must_be_the_highest(warehouse,
     assert (registry.number_in_service(), registry.load().model.intercept) == (2, 2.0)
     with pytest.raises(ValueError, match="or a higher one"):
         registry.promote(staging, 1)
+
+
+def test_a_withdrawn_version_leaves_service_but_keeps_its_number(warehouse, registry):
+    for intercept in (1.0, 2.0):
+        register(registry, intercept)
+    where = ["--namespace", warehouse.namespace, "--location", warehouse.location]
+    for _ in range(2):
+        main(["withdraw", "2", *where])
+    assert (registry.withdrawn(), registry.load().number, registry.load(2).model.intercept) == ([2], 1, 2.0)
+    assert registry.copy_to(warehouse.folder("copy")).number_in_service() == 1
+    with pytest.raises(ValueError, match="none in service"):
+        registry.withdraw(1)
+    with pytest.raises(LookupError, match="no model version 3"):
+        registry.withdraw(3)
+
+    register(registry, 3.0)
+    assert registry.number_in_service() == 3
+    main(["withdraw", "2", "--undo", *where])
+    registry.withdraw(3)
+    assert (registry.withdrawn(), registry.number_in_service()) == ([3], 2)
+
+
+def test_a_rollback_reaches_the_next_batch_and_what_was_scored_before_is_corrected(spark, warehouse, registry, feed):
+    for intercept in (-1.0, 2.0):
+        register(registry, intercept)
+    feed.deliver(reviews(1, 1, 2))
+    crash_before_commit(warehouse)
+    registry.withdraw(2)
+    feed.deliver(reviews(1, 3))
+    as_scored = Counter([(1, 2, 2.0), (1, 2, 2.0), (2, 2, 2.0), (1, 1, -1.0), (3, 1, -1.0)])
+    assert scores(warehouse) == as_scored
+
+    corrected = rollout.correct_scores(warehouse, frame(spark, reviews(1, 1, 3), SCHEMAS["new_reviews"]), registry)
+    assert bag(corrected, "review_id", "first_scored_by", "model_version", "margin") == Counter(
+        [(1, 2, 1, -1.0), (1, 2, 1, -1.0), (2, 2, 2, 2.0), (1, 1, 1, -1.0), (3, 1, 1, -1.0)]
+    )
+    assert bag(warehouse.read(rollout.CORRECTIONS_TABLE), "review_id") == {(1,): 1}
+    assert scores(warehouse) == as_scored
