@@ -5,7 +5,8 @@ cross an integer now and then, and a document is emitted once for each that it c
 size, so a source misses its target by about one document at most, where independent draws would scatter widely.
 
 No task sees a whole source: the line is cut into cells by size class and hash, and a document's position is the
-number of documents in earlier cells plus its position in its own.
+number of documents in earlier cells plus its position in its own. Nor does any task see all sources, so they may be
+as many as the domains of the web.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmill.llm.staging import staging, unused_name
+from reviewmill.llm.ranking import numbered
+from reviewmill.llm.staging import Store, staging, unused_name
 from reviewmill.sources.storage import lasting_table
 
 BUDGET_RATIO = 1.5
@@ -34,29 +36,29 @@ def word_count(text: Column) -> Column:
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle`` in turn, with sources in code point order and null last."""
-    position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.array(*(F.lit(float(weight)) for weight in cycle))[position % len(cycle)]
-    return documents.select("source").distinct().select("source", weight.alias("weight"))
+    sources = numbered(documents.select("source").distinct(), [F.col("source").asc_nulls_last()], "position")
+    weight = F.array(*(F.lit(float(weight)) for weight in cycle))[F.col("position") % len(cycle)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def source_targets(sources: DataFrame, budget_ratio: float, max_repeats: float) -> DataFrame:
     """Add to each source, given with ``source_size`` and ``weight``, the ``target`` number of words to take.
 
     The sources share ``budget_ratio`` times all their words by weight. None gets more than ``max_repeats`` times
-    its size; what it would get beyond that goes to the others, again by weight.
+    its size; what it would get beyond that goes to the others, again by weight. Each resharing is one aggregate over
+    ``sources``, which should be cheap to read again. Few are needed, however many sources there are.
     """
-    weight = F.col("weight")
-    cap = F.when(weight > 0, F.col("source_size") * float(max_repeats)).otherwise(0.0)
-    everything = Window.partitionBy()
-    by_room = Window.orderBy(F.try_divide(cap, weight), "source")
-    capped_before = F.coalesce(F.sum(cap).over(by_room.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    weight_before = F.coalesce(F.sum(weight).over(by_room.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    budget = F.sum("source_size").over(everything) * float(budget_ratio)
-
-    # Words per unit of weight if just the sources before this one are capped. The true level is the highest.
-    level = F.try_divide(budget - capped_before, F.sum(weight).over(everything) - weight_before)
-    target = F.least(cap, weight * F.max("level").over(everything))
-    return sources.withColumn("level", level).withColumn("target", target).drop("level")
+    size, weight = F.col("source_size"), F.col("weight")
+    cap = F.when(weight > 0, size * float(max_repeats)).otherwise(0.0)
+    words_per_weight, capped_before = 0.0, -1
+    while True:
+        is_capped = cap < weight * words_per_weight
+        sums = sources.agg(F.sum(size), F.sum(F.when(is_capped, size)), F.sum(F.when(~is_capped, weight))).first()
+        all_words, capped_words, open_weight = (total or 0 for total in sums)
+        if capped_words <= capped_before or not open_weight:
+            return sources.withColumn("target", F.least(cap, weight * words_per_weight))
+        words_per_weight = (budget_ratio * all_words - max_repeats * capped_words) / open_weight
+        capped_before = capped_words
 
 
 def plan_mix(
@@ -90,7 +92,7 @@ def plan_mix(
         cells = store(
             lined_up.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("rows"), F.sum(size).alias("words"))
         )
-        places = lasting_table(_places(cells, weights, budget_ratio, max_repeats)).toDF(cell, place)
+        places = lasting_table(_places(cells, weights, budget_ratio, max_repeats, store)).toDF(cell, place)
 
     source_size, target = F.col(place)["source_size"], F.col(place)["target"]
     rate = F.least(F.coalesce(F.try_divide(target, source_size), F.lit(0.0)), F.lit(float(max_repeats)))
@@ -117,7 +119,7 @@ def _boundaries_crossed(position: Column, rate: Column, offset: Column) -> Colum
     return whole + F.least(after - before, F.lit(1))
 
 
-def _places(cells: DataFrame, weights: DataFrame, budget_ratio: float, max_repeats: float) -> DataFrame:
+def _places(cells: DataFrame, weights: DataFrame, budget_ratio: float, max_repeats: float, store: Store) -> DataFrame:
     """For each cell, the rows in earlier cells of its source, and that source's size and target."""
 
     def rows_before(within: Sequence[str], order: str) -> Column:
@@ -135,7 +137,7 @@ def _places(cells: DataFrame, weights: DataFrame, budget_ratio: float, max_repea
         .select("source", "source_size", F.coalesce("max(weight)", F.lit(0.0)).alias("weight"))
     )
     classes = classes.select("source", "size_class", rows_before(["source"], "size_class").alias("earlier_classes"))
-    classes = classes.join(source_targets(sources, budget_ratio, max_repeats), "source")
+    classes = classes.join(source_targets(store(sources), budget_ratio, max_repeats), "source")
     before = F.col("earlier_classes") + rows_before(["source", "size_class"], "stripe")
     return (
         cells.join(classes, ["source", "size_class"])

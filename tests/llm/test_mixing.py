@@ -8,7 +8,7 @@ import pytest
 
 from reviewmill.llm.mixing import cyclic_weights, emit_copies, plan_mix, source_targets
 from tests.llm.corpus import assert_kept_own_columns, documents, with_clashing_columns
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, plan_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -37,6 +37,17 @@ def test_targets_equal_repeated_resharing(spark, ratio):
     assert targets == pytest.approx(reshared(sizes, weights, ratio * sum(sizes.values()), 2))
 
 
+def test_many_sources_get_weights_and_targets_without_meeting_in_one_task(spark):
+    rng = random.Random(6)
+    sizes = {f"site{number:05}": int(rng.paretovariate(1) * 10) for number in range(20_000)}
+    sources = frame(spark, sizes.items(), "source string, source_size bigint")
+    targets = source_targets(sources.join(cyclic_weights(sources, (3, 1, 2)), "source"), 1.5, 2)
+    assert "SinglePartition" not in plan_of(targets)
+    weights = {source: (3, 1, 2)[position % 3] for position, source in enumerate(sizes)}
+    expected = reshared(sizes, weights, 1.5 * sum(sizes.values()), 2)
+    assert dict(targets.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_weights_follow_code_points_with_null_last(spark):
     rows = documents(spark, [(1, "", source) for source in ["b", None, "😀", "B", "\uffff", "b"]], SCHEMA)
     weights = dict(cyclic_weights(rows, (3, 1, 2)).collect())
