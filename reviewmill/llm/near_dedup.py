@@ -32,8 +32,9 @@ from reviewmill.sources.storage import lasting_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 
-# Shingles on each side of a tile.
+# Each side of a tile has at most about this many shingles, and about this many documents however short they are.
 TILE_SHINGLES = 2**18
+TILE_DOCUMENTS = 2**9
 
 _SET = ["fingerprint", "n_shingles"]
 
@@ -215,6 +216,16 @@ def _cohorts(unsettled: DataFrame) -> DataFrame:
 
 def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """Links between the components of each cohort. Those outside its largest probe all the others, tile by tile."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, percent)
+
+    tiles = _tiles(cohorts, full_sets, tile_shingles)
+    return tiles.groupBy("cohort", "row", "column").applyInArrow(link, "a bigint, b bigint")
+
+
+def _tiles(cohorts: DataFrame, full_sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal each cohort out over a grid, so that every outsider, as a probe, meets every member in one tile."""
     is_outsider = F.col("component") != F.col("cohort")
 
     def blocks(shingles: Column) -> Column:
@@ -226,13 +237,13 @@ def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_s
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    size = F.col("n_shingles")
+    size = F.greatest("n_shingles", F.lit(tile_shingles / TILE_DOCUMENTS))
     grids = per_key(cohorts, "cohort", blocks(F.when(is_outsider, size)).alias("rows"), blocks(size).alias("columns"))
     members = _hashed(cohorts.join(grids, "cohort")).join(full_sets, "doc_id")
     sides = members.withColumn("probes", F.explode(F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([False]))))
     probes = F.col("probes")
     sides = sides.withColumn("across", F.when(probes, F.col("columns")).otherwise(F.col("rows")))
-    tiles = sides.withColumn("other", every("across")).select(
+    return sides.withColumn("other", every("across")).select(
         "cohort",
         F.when(probes, own("rows")).otherwise(F.col("other")).alias("row"),
         F.when(probes, F.col("other")).otherwise(own("columns")).alias("column"),
@@ -241,11 +252,6 @@ def _links_across(cohorts: DataFrame, full_sets: DataFrame, percent: int, tile_s
         "shingles",
     )
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, percent)
-
-    return tiles.groupBy("cohort", "row", "column").applyInArrow(link, "a bigint, b bigint")
-
 
 def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Compare each probe with all other rows. A link is given only if those before it do not imply it."""

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 
 from reviewmill.llm.components import connected_components
-from reviewmill.llm.near_dedup import Banding, drop_near_duplicates, near_duplicates
+from reviewmill.llm.near_dedup import TILE_DOCUMENTS, TILE_SHINGLES, Banding, _tiles, drop_near_duplicates, near_duplicates
 from reviewmill.llm.staging import staging
 from tests.llm.corpus import (
     assert_kept_own_columns,
@@ -58,6 +58,14 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
     assert result == {i: (len(sets[i]), expected[i], expected[i] == i) for i in ids}
 
 
+def test_a_large_cohort_of_short_texts_is_cut_into_small_tiles_that_cover_all_its_pairs(spark):
+    members = spark.range(3000).selectExpr("id AS doc_id", "1L AS n_shingles", "id AS component", "0L AS cohort")
+    tiles = _tiles(members, members.selectExpr("doc_id", "array(doc_id) AS shingles"), TILE_SHINGLES)
+    sides = tiles.groupBy("row", "column").pivot("probes", [True, False]).count().select("true", "false").collect()
+    assert max(map(max, sides)) < 1.2 * TILE_DOCUMENTS
+    assert sum(probes * partners for probes, partners in sides) == 2999 * 3000
+
+
 def test_half_keys_agree_as_often_as_the_similarity_predicts():
     banding, trials = Banding(), 1000
     values = np.random.default_rng(6).integers(2**64, size=(trials, 200), dtype=np.uint64)
