@@ -7,7 +7,14 @@ from itertools import combinations
 import numpy as np
 
 from reviewmill.llm.components import connected_components
-from reviewmill.llm.near_dedup import TILE_DOCUMENTS, TILE_SHINGLES, Banding, _tiles, drop_near_duplicates, near_duplicates
+from reviewmill.llm.near_dedup import (
+    TILE_DOCUMENTS,
+    TILE_SHINGLES,
+    Banding,
+    _tiles,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from reviewmill.llm.staging import staging
 from tests.llm.corpus import (
     assert_kept_own_columns,
