@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from reviewmill.sources.csv_files import BAD_FIELD_COUNT
 from reviewmill.sources.csv_layouts import align_by_header
-from reviewmill.sources.csv_records import FILE_PATH, FILE_SIZE, RecordPatterns, join_records, read_lines
+from reviewmill.sources.csv_records import FILE_PATH, FILE_SIZE, Paths, RecordPatterns, join_records, read_lines
 from reviewmill.sources.storage import scratch_table
 
 REVIEW_COLUMNS = "review string, label bigint"
+REJECTED_COLUMNS = "file string, reason string, bad_column string, fields map<string, string>, record string"
 
 WRONG_TYPE = "wrong_type"
 
@@ -126,16 +127,17 @@ class CsvLoad:
 @contextmanager
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: Paths,
     dialect: CsvDialect = CsvDialect(),
     declared: str = REVIEW_COLUMNS,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    infer_types: bool = True,
 ) -> Iterator[CsvLoad]:
     """Parse the file or folder at ``path`` once, and offer its records for the length of a block.
 
     ``declared`` lists names and types, as in SQL, and is matched to the header in any order and case. Empty fields,
     quoted or not, are null, and all else in a text stays as written. Times without a zone are UTC. Without any file
-    both parts are empty. The rest depends on the dialect's ``header``:
+    both parts are empty. Without ``infer_types`` further columns stay text. The rest depends on the ``header``:
 
     - same: all files must have the same header and line end, LF or CRLF, or nothing is read.
     - own: files may differ in both, at the price of shuffling all lines. A column that a file lacks is null in its
@@ -152,10 +154,10 @@ def read_csv(
             header, line_end = _shared_layout(spark, path, dialect, list(types))
             parsed = _as_text(spark, path, dialect, header, line_end, max_whole_file_bytes)
             records = stored.enter_context(scratch_table(parsed))
-        yield _parted(records, header, types, dialect)
+        yield _parted(records, header, types, dialect, infer_types)
 
 
-def _parted(records: DataFrame, header: list[str], types: dict[str, str], dialect: CsvDialect) -> CsvLoad:
+def _parted(records: DataFrame, header: list[str], types: dict[str, str], dialect: CsvDialect, infer: bool) -> CsvLoad:
     """Check records of text against the declared ``types``, and give the other columns of the header theirs."""
     lowered = [name.lower() for name in header]
 
@@ -172,7 +174,7 @@ def _parted(records: DataFrame, header: list[str], types: dict[str, str], dialec
     good, bad = records.where(reason.isNull()), records.where(reason.isNotNull())
 
     further = {name: field(name) for name in header if name.lower() not in map(str.lower, types)}
-    all_types = types | _infer_types(good, further, dialect)
+    all_types = types | (_infer_types(good, further, dialect) if infer else dict.fromkeys(further, "string"))
     by_name = F.map_from_arrays(F.lit(header), F.array(*map(field, header)))
     return CsvLoad(
         good.select(*(value(name, kind).alias(name) for name, kind in all_types.items())),
@@ -180,7 +182,7 @@ def _parted(records: DataFrame, header: list[str], types: dict[str, str], dialec
     )
 
 
-def _shared_layout(spark: SparkSession, path: str, dialect: CsvDialect, declared: list[str]) -> tuple[list[str], str]:
+def _shared_layout(spark: SparkSession, path: Paths, dialect: CsvDialect, declared: list[str]) -> tuple[list[str], str]:
     """The names of the columns that all files must have, and the end of their lines."""
     if dialect.header == NO_HEADER:
         return declared, _end_of_first_record(spark, path, dialect)
@@ -194,7 +196,7 @@ def _shared_layout(spark: SparkSession, path: str, dialect: CsvDialect, declared
     return header, line_end
 
 
-def _end_of_first_record(spark: SparkSession, path: str, dialect: CsvDialect) -> str:
+def _end_of_first_record(spark: SparkSession, path: Paths, dialect: CsvDialect) -> str:
     """The first line end outside quotes in one of the files; LF if there is none in its first lines."""
     lines = _decoded_lines(spark, path, dialect).where("block = 0")
     states = lines.select(*dialect.patterns.ends_inside_quotes(F.col("line")), F.col("value").endswith("\r"))
@@ -206,7 +208,7 @@ def _end_of_first_record(spark: SparkSession, path: str, dialect: CsvDialect) ->
     return "\n"
 
 
-def _first_header(spark: SparkSession, path: str, dialect: CsvDialect) -> tuple[list[str], str]:
+def _first_header(spark: SparkSession, path: Paths, dialect: CsvDialect) -> tuple[list[str], str]:
     """The names in the first line of one of the files, and the end of that line. Only that file's start is read."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
     start = F.substring(F.col("value").cast("binary"), 1, MAX_HEADER_BYTES + 1)
@@ -221,7 +223,7 @@ def _first_header(spark: SparkSession, path: str, dialect: CsvDialect) -> tuple[
 
 
 def _as_text(
-    spark: SparkSession, path: str, dialect: CsvDialect, header: list[str], line_end: str, max_whole_file_bytes: int
+    spark: SparkSession, path: Paths, dialect: CsvDialect, header: list[str], line_end: str, max_whole_file_bytes: int
 ) -> DataFrame:
     """``file``, ``field_<position>`` for each column, and a ``fault`` and the ``record`` if it has more or fewer."""
     options, fields = dialect.parser_options(line_end), [f"field_{position}" for position in range(len(header))]
@@ -244,11 +246,11 @@ def _as_text(
     return records.withColumns({"record": record, "fault": F.when(record.isNotNull(), BAD_FIELD_COUNT)})
 
 
-def _split_records(spark: SparkSession, path: str, dialect: CsvDialect, larger_than: int = 0) -> DataFrame:
+def _split_records(spark: SparkSession, path: Paths, dialect: CsvDialect, larger_than: int = 0) -> DataFrame:
     return join_records(_decoded_lines(spark, path, dialect, larger_than), dialect.patterns)
 
 
-def _decoded_lines(spark: SparkSession, path: str, dialect: CsvDialect, larger_than: int = 0) -> DataFrame:
+def _decoded_lines(spark: SparkSession, path: Paths, dialect: CsvDialect, larger_than: int = 0) -> DataFrame:
     lines = read_lines(spark, path, larger_than)
     if dialect.encoding.upper() == "UTF-8":
         return lines

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 FILE_PATH = "_metadata.file_path"
 FILE_SIZE = "_metadata.file_size"
 
+# A file, folder or pattern, or a list of them.
+Paths = str | list[str]
+
 
 @dataclass(frozen=True)
 class RecordPatterns:
@@ -54,7 +57,7 @@ class RecordPatterns:
         return F.regexp_count(F.concat(record, F.lit(self.separator)), F.lit(self.field + _literal(self.separator)))
 
 
-def read_lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+def read_lines(spark: SparkSession, path: Paths, larger_than: int = 0) -> DataFrame:
     """The lines of the files above a size in bytes: ``value`` up to the LF, and ``line`` without a final CR too.
 
     Within a ``file`` they are ordered by ``block`` and ``position``.

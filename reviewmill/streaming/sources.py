@@ -11,9 +11,14 @@ from reviewmill.sources.csv_files import whole_files
 # A backlog is worked off in batches of this size, which bounds each shuffle and each cached batch.
 MAX_BATCH_BYTES = 64 * 2**30
 
+# Where a batch is a list of paths, it has at most so many.
+MAX_BATCH_FILES = 1000
+
 # Spark would otherwise skip a file whose modification time is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -27,6 +32,13 @@ def watch_uploads(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_B
     return whole_files(_watcher(spark, max_batch_bytes), folder)
 
 
+def watch_paths(spark: SparkSession, folder: str, max_batch_files: int = MAX_BATCH_FILES) -> DataFrame:
+    """The ``path`` of every file that lands below a folder and is not empty. No file is opened."""
+    watcher = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
+    limits = {"maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": max_batch_files}
+    return watcher.load(folder, recursiveFileLookup=True, **limits).select("path")
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Session settings for batches of many small files, each of which Spark would look up in a task of its own."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
