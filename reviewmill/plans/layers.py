@@ -78,6 +78,13 @@ def refresh_layers(
     return local_frame(warehouse.spark, audit, StructType.fromDDL(_AUDIT_SCHEMA))
 
 
+def bronze_rows(warehouse: Warehouse, split: str, source: str) -> DataFrame:
+    """What a refresh stores as bronze: the rows of the table named ``source``, and the pairs merged into the split."""
+    warehouse.spark.catalog.refreshTable(source)
+    raw, merged = warehouse.spark.table(source), merged_pairs(warehouse, split)
+    return to_bronze(raw if merged is None else raw.unionByName(merged, allowMissingColumns=True), split)
+
+
 def store_gold(warehouse: Warehouse, raw_splits: Mapping[str, DataFrame]) -> None:
     """Replace the gold tables straight from raw rows, for jobs that have no use for bronze and silver."""
     tables = {layer_table("gold", split): refine(raw, split) for split, raw in raw_splits.items()}
@@ -113,9 +120,7 @@ def report_layers(
 
 def _build(warehouse: Warehouse, layer: str, split: str, source: str) -> DataFrame:
     if layer == "bronze":
-        warehouse.spark.catalog.refreshTable(source)
-        raw, merged = warehouse.spark.table(source), merged_pairs(warehouse, split)
-        return to_bronze(raw if merged is None else raw.unionByName(merged, allowMissingColumns=True), split)
+        return bronze_rows(warehouse, split, source)
     if layer == "silver":
         return to_silver(warehouse.read(layer_table("bronze", split)))
     return to_gold(warehouse.read(layer_table("silver", split)))

@@ -22,6 +22,7 @@ from reviewmill.operators.layers import (
 )
 from reviewmill.operators.profiles import bucket_totals
 from reviewmill.operators.serving import distinct_texts
+from reviewmill.plans.gates import refresh_bronze_gated
 from reviewmill.plans.layers import describe_layers, read_layer, refresh_layers, report_layers
 from reviewmill.plans.merges import merge_into_gold
 from reviewmill.sources.inputs import Inputs
@@ -39,6 +40,17 @@ def bronze_write_audit(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_layers(warehouse, Inputs(spark, folder).link_raw_splits(warehouse), ["bronze"])
 
 
+def bronze_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer bronze the raw splits, then the new reviews in place of train. Returns the gate's audits of both runs."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.fresh(spark, "gate")
+    sources = inputs.link_raw_splits(warehouse)
+    warehouse.replace("raw_arrivals", inputs.table("new_reviews").select(*RAW_PAIR))
+    offers = {"raw_splits": sources, "new_reviews": sources | {"train": warehouse.qualified("raw_arrivals")}}
+    runs = {name: refresh_bronze_gated(warehouse, offer) for name, offer in offers.items()}
+    audits = stack([run.audits.select(F.lit(name).alias("offer"), "*") for name, run in runs.items()])
+    return audits.withColumn("broken_limits", F.array_join("broken_limits", ",")).drop("run_id", "audited_at", "folder")
+
+
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store bronze and silver, report on silver, and return its rows: deduplicated, cleaned and measured."""
     return _refreshed_up_to(spark, folder, "silver", ["_split", *RAW_PAIR, "review_length", "word_count", "label_idx"])

@@ -16,6 +16,30 @@ BRONZE_INGEST = f"SELECT review, label, _split FROM ({BOTH_SPLITS})"
 
 BRONZE_WRITE_AUDIT = BRONZE_QUALITY_AUDIT
 
+_BROKEN_LIMITS = """concat_ws(',',
+    CASE WHEN n_rows < 1 THEN 'min_rows' END,
+    CASE WHEN 20 * null_labels > n_rows THEN 'max_null_label_percent' END,
+    CASE WHEN 20 * empty_reviews > n_rows THEN 'max_empty_review_percent' END,
+    CASE WHEN 10 * n_rows < 9 * rows_before THEN 'max_shrink_percent' END
+)"""
+
+BRONZE_QUALITY_GATE = f"""
+    WITH splits AS ({BRONZE_QUALITY_AUDIT}),
+    arrivals AS (
+        SELECT * FROM splits WHERE _split = 'test'
+        UNION ALL SELECT 'train', count(*), count(*) - count(label), count(*) - count(nullif(review, ''))
+        FROM new_reviews
+    ),
+    first_run AS (SELECT *, {_BROKEN_LIMITS} AS broken_limits FROM (SELECT *, 0::BIGINT AS rows_before FROM splits)),
+    standing AS (
+        SELECT _split, CASE WHEN bool_and(broken_limits = '') OVER () THEN n_rows ELSE 0 END AS rows_before
+        FROM first_run
+    )
+    SELECT *, bool_and(broken_limits = '') OVER (PARTITION BY offer) AS published
+    FROM (SELECT 'raw_splits' AS offer, * FROM first_run
+          UNION ALL SELECT 'new_reviews', *, {_BROKEN_LIMITS} FROM arrivals JOIN standing USING (_split))
+"""
+
 SILVER_REFRESH = f"SELECT _split, review, label, review_length, word_count, label_idx FROM ({GOLD_SPLITS})"
 
 GOLD_REFRESH = f"SELECT {GOLD_FEATURES}, _split FROM ({GOLD_SPLITS})"

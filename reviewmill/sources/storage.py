@@ -54,6 +54,9 @@ class FileStore:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def make_empty_file(self, path: str) -> None:
+        self._fs.createNewFile(self._path(path))
+
     def claim(self, path: str) -> bool:
         """Create a marker folder. Where renaming is atomic, only one of all who try for a path gets True.
 

@@ -7,6 +7,7 @@ import re
 import secrets
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ _IDENTIFIER = re.compile(r"[A-Za-z0-9_]+")
 _SNAPSHOT = re.compile(r"[0-9T]+-[A-Za-z0-9_]+")
 _VIEW_OF_FILES = re.compile(r"SELECT .* FROM (?:parquet|orc)\.`(.*)`", re.DOTALL)
 _COMPLETE_MARKER = "_SUCCESS"
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # A write publishes all finished task output that lies below this number in the table's folder. It is always 0
 # unless it is set, so an append would also publish what a crashed one left, and double those rows.
@@ -29,6 +30,15 @@ _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 _STREAM_SNAPSHOT = "0-stream"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A replacement that has been written in full, but is not the table until it is published."""
+
+    table: str
+    folder: str
+    schema: StructType
+
+
 class Warehouse:
     """The tables of one catalog namespace, stored below one folder.
 
@@ -101,6 +111,20 @@ class Warehouse:
         self.link(table, path, rows.schema)
         return remove
 
+    def draft(self, table: str, rows: DataFrame, run_id: str | None = None) -> Draft:
+        """Write a replacement without marking it complete. Unless it is published, it counts as abandoned."""
+        self._refuse_managed(table)
+        path = join(self.folder(table), snapshot_name(run_id))
+        rows.write.format(self.file_format).option(_WRITE_MARKER, False).save(path)
+        return Draft(table, path, rows.schema)
+
+    def publish(self, draft: Draft) -> None:
+        """Make a draft the table, without moving its files. One that a later replacement has overtaken is refused."""
+        if draft.folder in self.superseded(draft.table):
+            raise ValueError(f"{self.qualified(draft.table)} has been replaced since this draft was begun")
+        self.files.make_empty_file(join(draft.folder, _COMPLETE_MARKER))
+        self.link(draft.table, draft.folder, draft.schema)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. A missing table is created."""
         if not self.exists(table):
@@ -129,7 +153,7 @@ class Warehouse:
 
     def write_folder(self, path: str, rows: DataFrame) -> None:
         """Write rows to a new folder, and mark it once it ``is_complete``."""
-        rows.write.format(self.file_format).options(**_WRITE_MARKER).save(path)
+        rows.write.format(self.file_format).option(_WRITE_MARKER, True).save(path)
 
     def is_complete(self, path: str) -> bool:
         return self.files.exists(join(path, _COMPLETE_MARKER))
