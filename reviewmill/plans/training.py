@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.config import DEFAULT_RUN_NAME, TrainingParams, layer_table
-from reviewmill.operators import metrics
+from reviewmill.operators import class_scores, metrics
 from reviewmill.operators.classifier import (
     CONCURRENT_FITS,
     Fit,
@@ -20,7 +21,7 @@ from reviewmill.operators.classifier import (
 )
 from reviewmill.operators.features import Featurizer, apply_idf, fit_idf
 from reviewmill.operators.layers import select_training
-from reviewmill.operators.multiclass import MulticlassFit, train_multiclass
+from reviewmill.operators.multiclass import MulticlassFit, MulticlassModel, train_multiclass
 from reviewmill.plans.runs import HeldOutMetrics, OpenRun, Run, evaluate_models, held_out_metrics, log_runs, tracking
 from reviewmill.runtime import cached, local_frame, log, report, run_together, show_all
 from reviewmill.sources.registry import ModelRegistry
@@ -30,6 +31,8 @@ from reviewmill.sources.warehouse import Warehouse
 FEATURES_TABLE = "features_train"
 CONFUSION_TABLE = "multiclass_confusion"
 CLASSES_TABLE = "multiclass_classes"
+PROBABILITIES_TABLE = "multiclass_probabilities"
+RELIABILITY_TABLE = "multiclass_reliability"
 
 # Stands for the version of a model that has not been registered yet.
 _CANDIDATE = 0
@@ -134,6 +137,27 @@ def train_evaluate_multiclass(
         return _publish(warehouse, registry, opened, fit, held_out, train)
 
 
+def assess_probabilities(
+    warehouse: Warehouse, registry: ModelRegistry, test: DataFrame, version: int | None = None
+) -> None:
+    """Judge the probabilities that a registered multiclass model gives ``review, label_idx`` rows, scoring them once.
+
+    ``multiclass_probabilities`` gets the losses and the ROC area of each class, and ``multiclass_reliability`` the
+    accuracy at each level of confidence. Both name the version, by default the one in service.
+    """
+    loaded = registry.load(version)
+    if not isinstance(loaded.model, MulticlassModel):
+        raise ValueError(f"version {loaded.number} of {registry.name} is not a multiclass model")
+    outcomes = loaded.model.predict(test).select("label_idx", "prediction", "probabilities")
+    with scratch_table(outcomes) as scored:
+        tables = {
+            PROBABILITIES_TABLE: class_scores.class_report(scored, loaded.model.classes),
+            RELIABILITY_TABLE: class_scores.reliability(scored),
+        }
+        for table, rows in tables.items():
+            warehouse.replace(table, rows.select(F.lit(loaded.number).cast("bigint").alias("model_version"), "*"))
+
+
 def retrain(
     warehouse: Warehouse, registry: ModelRegistry, run_name: str, params: TrainingParams = TrainingParams()
 ) -> dict[int, HeldOutMetrics]:

@@ -23,7 +23,7 @@ from reviewmill.operators.layers import RAW_PAIR
 from reviewmill.operators.serving import once_per_review
 from reviewmill.plans import training, tuning
 from reviewmill.plans.chain import registry_of
-from reviewmill.plans.layers import store_gold
+from reviewmill.plans.layers import read_layer, store_gold
 from reviewmill.plans.runs import METRIC_COLUMNS, PARAM_COLUMNS, OpenRun, run_history, tracking
 from reviewmill.plans.scoring import RESPONSES_TABLE, serve_requests
 from reviewmill.runtime import local_frame
@@ -42,6 +42,10 @@ PENALTY_GRID = tuple(TrainingParams(reg_param=reg_param) for reg_param in (0.01,
 # The solver for an L1 penalty needs more steps than the one for L2.
 SPARSE_MODEL_PARAMS = TrainingParams(elastic_net=0.5, max_iter=30)
 
+# A model of up to five ratings has a row of weights for each, so it gets fewer slots.
+RATINGS = (1, 2, 3, 4, 5)
+RATING_PARAMS = TrainingParams(num_features=65536)
+
 
 def train_evaluate_register(spark: SparkSession, folder: str) -> DataFrame:
     """Train on gold train, test on gold test and register the model. Returns the logged run."""
@@ -51,6 +55,18 @@ def train_evaluate_register(spark: SparkSession, folder: str) -> DataFrame:
     return run_history(warehouse).select("run_name", *PARAM_COLUMNS, "n_train", "n_test", *METRIC_COLUMNS)
 
 
+def rating_probability_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the labels 1 to 5 as classes, and report for each the losses and ROC area of its probability on test."""
+    inputs = Inputs(spark, folder)
+    warehouse = _with_gold(spark, inputs.raw_splits())
+    registry, is_rating = registry_of(warehouse), F.col("label").isin(*RATINGS)
+    gold = read_layer(warehouse, "gold")
+    train, test = (rows.where(is_rating).select("review", "label_idx") for rows in gold.values())
+    training.train_evaluate_multiclass(warehouse, registry, train, test, inputs.featurizer(), RATING_PARAMS)
+    training.assess_probabilities(warehouse, registry, test)
+    return warehouse.read(training.PROBABILITIES_TABLE)
+
+
 def training_run_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Train once on all rows, which fails on any label off the scale, and once without those. Returns the history."""
     inputs = Inputs(spark, folder)
