@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 
 from reviewmill.config import DEFAULT_MODEL_NAME, DEFAULT_RUN_NAME, LAYERS, SPLITS, TrainingParams, layer_table
 from reviewmill.plans import scoring, tuning
-from reviewmill.plans.chain import STAGES, csv_to_silver, registry_of, run_chain
+from reviewmill.plans.chain import STAGES, csv_to_silver, raw_sources, registry_of, run_chain
+from reviewmill.plans.gates import QualityLimits, refresh_bronze_gated
 from reviewmill.plans.layers import describe_layers, read_layer, refresh_layers, report_layers
 from reviewmill.plans.merges import merge_into_gold, superseded_keys
 from reviewmill.plans.runs import close_abandoned, run_history
-from reviewmill.plans.training import train_evaluate_multiclass
+from reviewmill.plans.training import (
+    PROBABILITIES_TABLE,
+    RELIABILITY_TABLE,
+    assess_probabilities,
+    train_evaluate_multiclass,
+)
 from reviewmill.plans.uploads import load_csv_files
 from reviewmill.queries import evaluation, features, layers, profiles, serving, streams, training, uploads
 from reviewmill.runtime import build_session, log, report, session_settings, show_all
@@ -30,7 +36,8 @@ from reviewmill.sources.published import PublishedModel, publish_model
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming import ingest, monitors, rollout
 from reviewmill.streaming import scoring as live_scoring
-from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, run_to_end
+from reviewmill.streaming.csv_intake import start_csv_intake
+from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, run_to_end
 from reviewmill.streaming.sources import listing_settings, watch_parquet, watch_uploads
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -62,11 +69,26 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def intake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take CSV files of any dialect, with all their columns, up to silver. Bad records go to csv_rejects."""
-    paths = {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
-    if not paths:
-        raise SystemExit("give --train, --test or both")
-    dialect = CsvDialect(*(getattr(args, field.name) for field in fields(CsvDialect)))
-    csv_to_silver(_warehouse(spark, args), paths, dialect, args.columns)
+    csv_to_silver(_warehouse(spark, args), _csv_paths(args), _dialect(args), args.columns)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append each CSV file of any dialect to its raw table once: those that have landed, or for good with --every."""
+    warehouse, options = _warehouse(spark, args), (_dialect(args), args.columns, _trigger(args))
+    with session_settings(spark, listing_settings(spark)):
+        run_to_end([start_csv_intake(warehouse, split, path, *options) for split, path in _csv_paths(args).items()])
+
+
+def gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the layers from the raw tables only if bronze meets the limits. Otherwise fail and leave them alone."""
+    warehouse = _warehouse(spark, args)
+    limits = QualityLimits(*(getattr(args, field.name) for field in fields(QualityLimits)))
+    sources = raw_sources(warehouse)
+    gated = refresh_bronze_gated(warehouse, sources, limits)
+    show_all("bronze audit", gated.audits)
+    if not gated.published:
+        raise SystemExit("the raw tables break the quality limits, so no layer was replaced")
+    refresh_layers(warehouse, sources, LAYERS[1:])
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,12 +122,20 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def multiclass(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, test and register a model of all labels in the gold tables, or of the chosen ones."""
     warehouse = _warehouse(spark, args)
-    wanted = F.col("label").isin(args.labels) if args.labels else F.col("label_idx").isNotNull()
-    train, test = (gold.where(wanted).select("review", "label_idx") for gold in read_layer(warehouse, "gold").values())
+    train, test = (_classified(gold, args) for gold in read_layer(warehouse, "gold").values())
     registry, params = registry_of(warehouse, args.model), TrainingParams(*_settings(args))
     train_evaluate_multiclass(warehouse, registry, train, test, params=params, run_name=args.run_name)
 
 
+def assess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge the probabilities of a multiclass model on gold test: losses and ROC area per class, and reliability."""
+    warehouse = _warehouse(spark, args)
+    test = _classified(warehouse.read(layer_table("gold", "test")), args)
+    assess_probabilities(warehouse, registry_of(warehouse, args.model), test, args.version)
+    show_all("classes", warehouse.read(PROBABILITIES_TABLE).orderBy("label_idx"))
+    show_all("reliability", warehouse.read(RELIABILITY_TABLE).orderBy("confidence_bin"))
+
+
 def tune(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-validate every combination of the given settings on gold train, and test the best on gold test."""
     warehouse, grid = _warehouse(spark, args), [TrainingParams(*values) for values in product(*_settings(args))]
@@ -187,7 +217,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, kind = STREAMS[args.job]
     is_csv = kind == "review_uploads"
     rows = watch_uploads(spark, args.source) if is_csv else watch_parquet(spark, args.source, SCHEMAS[kind])
-    options = {"trigger": {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP}
+    options = {"trigger": _trigger(args)}
     if "model" in inspect.signature(start).parameters:
         options["model"] = registry_of(warehouse, args.model).load(args.version).model
     if "registry" in inspect.signature(start).parameters:
@@ -224,19 +254,15 @@ def build_parser() -> argparse.ArgumentParser:
     for split in SPLITS:
         options.add_argument(f"--{split}", required=True, metavar="PATH", help=f"CSV file or folder of {split} rows")
 
-    options = command(intake)
-    for split in SPLITS:
-        options.add_argument(f"--{split}", metavar="PATH", help=f"CSV file or folder of {split} rows")
-    options.add_argument("--columns", default=REVIEW_COLUMNS, help="declared names and types; others are inferred")
-    options.add_argument("--separator", default=CsvDialect.separator)
-    options.add_argument("--quote", default=CsvDialect.quote)
-    options.add_argument("--escape", help="stands before a quote inside quotes; by default that is doubled")
-    options.add_argument("--encoding", default=CsvDialect.encoding, choices=ENCODINGS)
-    options.add_argument("--single-line", dest="multiline", action="store_false", help="no text holds a line feed")
-    options.add_argument("--header", default=CsvDialect.header, choices=HEADERS, help="which header each file has")
-    options.add_argument("--null-text", default=CsvDialect.null_text, help="stands for null, besides an empty field")
-    options.add_argument("--decimal-mark", default=CsvDialect.decimal_mark)
-    options.add_argument("--date-format", help="a Spark pattern, such as dd.MM.yyyy")
+    _add_csv_options(command(intake))
+
+    options = command(follow)
+    _add_csv_options(options)
+    options.add_argument("--every", metavar="INTERVAL", help='time between batches, such as "1 minute"')
+
+    options = command(gate)
+    for field in fields(QualityLimits):
+        options.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default), default=field.default)
 
     options = command(refresh)
     for split in SPLITS:
@@ -263,6 +289,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--run-name", default=DEFAULT_RUN_NAME)
     _add_settings(options)
 
+    options = command(assess)
+    options.add_argument("--model", required=True, help="name of the registered model")
+    options.add_argument("--version", type=int, help="model version; by default the one in service")
+    options.add_argument("--labels", type=int, nargs="+", help="the raw labels that are classes")
+
     options = command(tune)
     options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the model that the run belongs to")
     options.add_argument("--folds", type=int, default=tuning.FOLDS)
@@ -319,6 +350,41 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location, as_views=args.views)
 
 
+def _trigger(args: argparse.Namespace) -> Trigger:
+    return {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+
+
+def _classified(gold: DataFrame, args: argparse.Namespace) -> DataFrame:
+    wanted = F.col("label").isin(args.labels) if args.labels else F.col("label_idx").isNotNull()
+    return gold.where(wanted).select("review", "label_idx")
+
+
+def _add_csv_options(options: argparse.ArgumentParser) -> None:
+    for split in SPLITS:
+        options.add_argument(f"--{split}", metavar="PATH", help=f"CSV file or folder of {split} rows")
+    options.add_argument("--columns", default=REVIEW_COLUMNS, help="declared names and types; others are inferred")
+    options.add_argument("--separator", default=CsvDialect.separator)
+    options.add_argument("--quote", default=CsvDialect.quote)
+    options.add_argument("--escape", help="stands before a quote inside quotes; by default that is doubled")
+    options.add_argument("--encoding", default=CsvDialect.encoding, choices=ENCODINGS)
+    options.add_argument("--single-line", dest="multiline", action="store_false", help="no text holds a line feed")
+    options.add_argument("--header", default=CsvDialect.header, choices=HEADERS, help="which header each file has")
+    options.add_argument("--null-text", default=CsvDialect.null_text, help="stands for null, besides an empty field")
+    options.add_argument("--decimal-mark", default=CsvDialect.decimal_mark)
+    options.add_argument("--date-format", help="a Spark pattern, such as dd.MM.yyyy")
+
+
+def _csv_paths(args: argparse.Namespace) -> dict[str, str]:
+    paths = {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
+    if not paths:
+        raise SystemExit("give --train, --test or both")
+    return paths
+
+
+def _dialect(args: argparse.Namespace) -> CsvDialect:
+    return CsvDialect(*(getattr(args, field.name) for field in fields(CsvDialect)))
+
+
 def _add_settings(options: argparse.ArgumentParser, several: bool = False) -> None:
     for field in fields(TrainingParams):
         values = {"nargs": "+", "default": [field.default]} if several else {"default": field.default}
