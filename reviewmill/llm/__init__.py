@@ -4,8 +4,8 @@
 ``line_dedup``, ``passage_dedup``, ``near_dedup``      remove repeated lines, passages and documents
 ``decontamination``                                    finds test items in the corpus
 ``mixing``, ``token_counts``, ``pivot_search``         weigh sources, count tokens, find similar vectors
-``resampling``                                         draws the documents that look most like a target
-``infilling``, ``packing``                             turn documents into training texts and token sequences
+``resampling``, ``importance_models``                  draw the documents that look most like a target
+``infilling``, ``packing``, ``sequences``              turn documents into training texts and token sequences
 ``queries``                                            each of them over a folder of Parquet tables
 
 An operator on documents takes a DataFrame with an integer ``doc_id`` and a string ``text``; scoring toxicity also
