@@ -36,6 +36,7 @@ from reviewmill.sources.published import PublishedModel, publish_model
 from reviewmill.sources.warehouse import Warehouse
 from reviewmill.streaming import ingest, monitors, rollout
 from reviewmill.streaming import scoring as live_scoring
+from reviewmill.streaming.canary import CANARY_TABLE, TRIAL_PERCENT, start_canary_scoring, trial_verdicts
 from reviewmill.streaming.csv_intake import start_csv_intake
 from reviewmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, run_to_end
 from reviewmill.streaming.sources import listing_settings, watch_parquet, watch_uploads
@@ -160,6 +161,21 @@ def promote(spark: SparkSession, args: argparse.Namespace) -> None:
     registry_of(warehouse, args.target).promote(source, args.version or source.number_in_service())
 
 
+def canary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score arriving reviews with the live model, and a share with the newest candidate. Then compare the two."""
+    warehouse, reviews = _warehouse(spark, args), watch_parquet(spark, args.source, SCHEMAS["new_reviews"])
+    live, candidates = registry_of(warehouse, args.live), registry_of(warehouse, args.model)
+    with session_settings(spark, listing_settings(spark)):
+        run_to_end(start_canary_scoring(warehouse, reviews, live, candidates, args.percent, _trigger(args)))
+    trials(spark, args)
+
+
+def trials(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show whether each candidate in canary_scores has so far done better or worse than the live model."""
+    verdicts = trial_verdicts(_warehouse(spark, args).read(CANARY_TABLE))
+    show_all("trials", verdicts.orderBy("candidate_version", "live_version"))
+
+
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a version out of service. Running streams go back to the one before it at their next batch."""
     registry = registry_of(_warehouse(spark, args), args.model)
@@ -302,6 +318,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(runs).add_argument("--close-after", type=float, metavar="HOURS", help="mark older open runs as killed")
 
+    options = command(canary)
+    options.add_argument("source", help="folder to read")
+    options.add_argument("live", help="name of the model to which candidates are promoted")
+    options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name under which candidates are registered")
+    options.add_argument("--percent", type=int, default=TRIAL_PERCENT, help="share of the reviews for a candidate")
+    options.add_argument("--every", metavar="INTERVAL", help='time between batches, such as "1 minute"')
+
+    command(trials)
+
     options = command(withdraw)
     options.add_argument("version", type=int)
     options.add_argument("--model", default=DEFAULT_MODEL_NAME, help="name of the registered model")

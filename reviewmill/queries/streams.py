@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmill.operators.audits import raw_table_audit
 from reviewmill.operators.layers import GOLD_FEATURES
 from reviewmill.plans.uploads import loaded_records
+from reviewmill.plans.chain import registry_of
 from reviewmill.sources.inputs import Inputs
 from reviewmill.sources.warehouse import Warehouse
-from reviewmill.streaming import ingest, monitors, scoring
+from reviewmill.streaming import canary, ingest, monitors, scoring
 from reviewmill.streaming.replay import StreamJob, replay_table, replay_uploads
 
 
@@ -40,6 +42,17 @@ def stream_score_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(inputs, "new_reviews", job).read(scoring.SCORES_TABLE)
 
 
+def stream_model_canary(spark: SparkSession, folder: str) -> DataFrame:
+    """Try the newest version on a tenth of the arriving reviews against the one before it, and return the verdict."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.fresh(spark, "stream")
+    candidates, live = inputs.registry(), registry_of(warehouse, "live")
+    *_, previous = candidates.versions().select("model_version").orderBy(F.desc("model_version")).take(2)
+    live.promote(candidates, previous.model_version)
+    job = partial(canary.start_canary_scoring, live=live, candidates=candidates)
+    replay_table(warehouse, inputs.table("new_reviews"), job)
+    return canary.trial_verdicts(warehouse.read(canary.CANARY_TABLE))
+
+
 def stream_serve_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each request once as it arrives, however often it is delivered."""
     inputs = Inputs(spark, folder)

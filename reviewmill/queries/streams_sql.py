@@ -22,6 +22,24 @@ STREAM_SCORE_REVIEWS = f"""
     SELECT review_id, margin, probability, prediction FROM ({scored("SELECT * FROM new_reviews")})
 """
 
+_ON_TRIAL = f"{NEW_REVIEWS} WHERE ('0x' || sha256(review_id::VARCHAR)[:8])::BIGINT % 100 < 10"
+
+STREAM_MODEL_CANARY = f"""
+    WITH scores AS MATERIALIZED ({scored(_ON_TRIAL, "true")}),
+    versions AS (SELECT list(model_version ORDER BY model_version DESC) AS highest FROM model_versions),
+    counts AS (
+        SELECT a.model_version AS live_version, b.model_version AS candidate_version, count(*) AS n_reviews,
+               count(*) FILTER (a.prediction <> b.prediction) AS n_changed,
+               count(*) FILTER (a.prediction <> b.prediction AND b.prediction + 1 = b.label) AS n_wins,
+               count(*) FILTER (a.prediction <> b.prediction AND a.prediction + 1 = a.label) AS n_losses
+        FROM scores AS a JOIN scores AS b USING (review_id), versions
+        WHERE a.model_version = highest[2] AND b.model_version = highest[1] GROUP BY ALL
+    )
+    SELECT *, (n_wins - n_losses) / sqrt(nullif(n_wins + n_losses, 0)) AS z,
+           CASE WHEN z >= 3 THEN 'better' WHEN z <= -3 THEN 'worse' ELSE 'undecided' END AS verdict
+    FROM counts
+"""
+
 STREAM_SERVE_REQUESTS = SERVE_REQUESTS
 
 STREAM_HOURLY_PREDICTIONS = f"""
