@@ -40,7 +40,8 @@ def start_canary_scoring(
     """Append the ``split_scores`` of every delivered review to ``canary_scores``, exactly once.
 
     ``live`` must get its versions by promotion from ``candidates``, so that a number means one model in both. The
-    stream follows the two: a newly registered version starts a trial, and promoting or withdrawing it ends that.
+    stream follows the two: a newly registered version starts a trial, which ends when it is promoted, or withdrawn
+    from either. So a version that was rolled back does not return for a share of the reviews.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100")
@@ -50,7 +51,8 @@ def start_canary_scoring(
     on_offer = BatchVersions(warehouse, join(CANARY_TABLE, "candidate"), candidates)
 
     def score(batch: DataFrame, batch_id: int, token: str) -> None:
-        scores = split_scores(batch, in_service.of_batch(batch_id), on_offer.of_batch(batch_id), percent)
+        current, candidate = in_service.of_batch(batch_id), on_offer.of_batch(batch_id)
+        scores = split_scores(batch, current, candidate, 0 if candidate.number in live.withdrawn() else percent)
         warehouse.append_once(CANARY_TABLE, scores, token)
 
     return [write_batches(warehouse, CANARY_TABLE, reviews, score, trigger)]
