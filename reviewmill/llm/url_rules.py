@@ -31,6 +31,10 @@ MIN_CONFIDENCE = 0.95
 # Support is raised until labels that have nothing to do with the URLs give any rule with at most this chance.
 CHANCE_OF_FALSE_RULES = 0.05
 
+# To confirm rules, this share of the hosts is kept from the miner, and a rule must fit so many of them.
+HELD_OUT_HOST_PERCENT = 30
+MIN_CONFIRMING_HOSTS = 2
+
 # The item that stands for the label. All others are hashes.
 _UNWANTED = 0
 
@@ -137,6 +141,40 @@ def mine_rules(
         return lasting_table(spelled.selectExpr("tokens", "key", "support", "support / spread AS confidence"))
 
 
+def host_evidence(rules: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add to mined rules the ``n_hosts`` among labelled URLs that each fits, and its ``host_confidence`` there.
+
+    That is the mean, over those hosts, of the unwanted share of their fitting URLs, and null without any. So a host has
+    one vote however many URLs it has. Repeated rows count once; null URLs and other labels are ignored.
+    """
+    examples = labelled.where(F.col("url").isNotNull() & F.col("label").isin(0, 1)).select("url", "label").distinct()
+    examples = examples.select(url_host(F.col("url")).alias("host"), url_tokens(F.col("url")).alias("basket"), "label")
+    fitting = _satisfied(examples, rules.select("tokens", "key"))
+    votes = fitting.groupBy("tokens", "host").agg(F.avg("label").alias("vote"))
+    evidence = votes.groupBy("tokens").agg(F.count("*").alias("n_hosts"), F.avg("vote").alias("host_confidence"))
+    return rules.drop(*evidence.columns[1:]).join(evidence, "tokens", "left").fillna(0, ["n_hosts"])
+
+
+def mine_confirmed_rules(
+    labelled: DataFrame,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    held_out_percent: int = HELD_OUT_HOST_PERCENT,
+    min_hosts: int = MIN_CONFIRMING_HOSTS,
+) -> DataFrame:
+    """``mine_rules`` on most hosts, keeping the rules whose ``host_evidence`` on the other hosts bears them out.
+
+    The URLs of a site share tokens and mostly a label, so one large site makes a confident rule of any token that it
+    happens to use. Such a rule fits no other host, or is wrong there. Use this where the labels cover many hosts.
+    """
+    if not 0 < held_out_percent < 100:
+        raise ValueError("held_out_percent must lie between 1 and 99")
+    is_held_out = F.crc32(url_host(F.col("url"))) % 100 < held_out_percent
+    mined = mine_rules(labelled.where(~is_held_out), min_support, min_confidence)
+    tried = host_evidence(mined, labelled.where(is_held_out))
+    return lasting_table(tried.where((F.col("n_hosts") >= min_hosts) & (F.col("host_confidence") >= min_confidence)))
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``mined_rule`` and ``confidence`` to each row with a ``url``.
 

@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 
 from reviewmill.llm.queries import URL_LIST
-from reviewmill.llm.url_rules import judge_urls, mine_rules, seed_labels
+from reviewmill.llm.url_rules import host_evidence, judge_urls, mine_confirmed_rules, mine_rules, seed_labels
 from tests.llm.corpus import assert_kept_own_columns, with_clashing_columns
 from tests.support.frames import bag, frame
 
@@ -142,3 +142,21 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
 def test_no_rows(spark):
     mined = mine_rules(frame(spark, [], LABELLED))
     assert mined.collect() == judge_urls(frame(spark, [], PAGES), frame(spark, URL_LIST, LIST), mined).collect() == []
+
+
+def test_a_host_has_one_vote_however_many_urls_it_has(spark):
+    rows = [(f"https://large.test/win/{number}", 1) for number in range(500)]
+    rows += [("https://clean.test/win", 0), *[("https://mixed.test/win/1", 1)] * 3, ("https://MIXED.test/win/2", 0)]
+    rows += [(None, 1), ("https://unjudged.test/win", None)]
+    rules = frame(spark, [([token], token, 500, 1.0) for token in ("path:win", "path:unseen")], MINED)
+    evidence = bag(host_evidence(rules, frame(spark, rows, LABELLED)), "key", "n_hosts", "host_confidence")
+    assert evidence == Counter([("path:win", 3, 0.5), ("path:unseen", 0, None)])
+
+
+def test_the_tokens_of_single_large_sites_are_not_confirmed(spark):
+    rows = [(f"https://{name}{n}.test/", int(name == "bets")) for name in ("bets", "news", "shop") for n in range(200)]
+    rows += [(f"https://{name}.test/{number}", 1) for name in "wxyz" for number in range(50)]
+    labelled = frame(spark, rows, LABELLED)
+    assert {row.key for row in mine_rules(labelled).collect()} == {f"host:{name}" for name in ("bets", *"wxyz")}
+    (rule,) = mine_confirmed_rules(labelled).collect()
+    assert (rule.tokens, rule.support + rule.n_hosts, rule.host_confidence) == (["host:bets"], 200, 1.0)
