@@ -12,6 +12,7 @@ from reviewmill.cli import QUERIES, main
 from reviewmill.operators.classifier import LabelError
 from reviewmill.plans.chain import registry_of
 from reviewmill.plans.runs import run_history
+from reviewmill.plans.training import RELIABILITY_TABLE
 from reviewmill.sources.inputs import SCHEMAS
 from tests.support import datasets, plain
 from tests.support.frames import bag, frame
@@ -115,6 +116,9 @@ def test_from_semicolon_files_of_three_classes_to_an_applied_export(spark, wareh
     assert bag(run_history(warehouse), "experiment", "status") == Counter(
         [("sentiment", "failed"), ("candidate", "finished")]
     )
+    command("assess", "--model", "candidate")
+    run, bins = run_history(warehouse).where("status = 'finished'").first(), warehouse.read(RELIABILITY_TABLE).collect()
+    assert sum(each.n_rows * each.accuracy for each in bins) == pytest.approx(run.n_test * run.test_accuracy)
 
     reviews, exports, scored = (str(tmp_path / name) for name in ("reviews", "exports", "scored"))
     frame(spark, [(5, "great"), (6, "unsure")], "review_id bigint, review string").write.parquet(reviews)
