@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from reviewmill.config import TrainingParams
 from reviewmill.functions.measures import sigmoid, total
-from reviewmill.functions.vectors import slots_of, value_sum
-from reviewmill.operators.features import Featurizer, SlotWeights, apply_idf, fit_idf
+from reviewmill.functions.slots import SLOT_BYTES, slot_counts, weight_sum, weighted_counts
+from reviewmill.functions.vectors import value_sum
+from reviewmill.operators.features import Featurizer, SlotWeights, fit_idf
 from reviewmill.runtime import log, run_together
 from reviewmill.sources.storage import scratch_table
 
@@ -110,18 +111,29 @@ def predicted_class(margin: Column) -> Column:
     return (margin > 0).cast("double")
 
 
-def with_margins(rows: DataFrame, models: Mapping[str, SentimentModel], text: str = "review") -> DataFrame:
-    """Add one margin column per model, named by its key. Models with equal featurizers share the hashing."""
+def with_margins(
+    rows: DataFrame, models: Mapping[str, SentimentModel], text: str = "review", in_bulk: bool = False
+) -> DataFrame:
+    """Add one margin column per model, named by its key. Models with equal featurizers share the hashing.
+
+    ``in_bulk`` gives the same margins from Python workers, which take time to start and far less for each row.
+    """
     if not all(isinstance(model, SentimentModel) for model in models.values()):
         raise TypeError("only a model of two classes has a single margin")
     featurizers = dict.fromkeys(model.featurizer for model in models.values())
     counts = {featurizer: f"_counts_{position}" for position, featurizer in enumerate(featurizers)}
     for featurizer, column in counts.items():
-        rows = featurizer.count_terms(rows, text, column)
+        if in_bulk:
+            rows = rows.withColumn(column, featurizer.packed_slots(F.col(text)))
+        else:
+            rows = featurizer.count_terms(rows, text, column)
     for name, model in models.items():
-        weighted = model.token_weights.scale(rows, counts[model.featurizer], "_weighted")
-        margin = F.when(F.col(text).isNotNull(), value_sum(F.col("_weighted")) + model.intercept)
-        rows = weighted.withColumn(name, margin).drop("_weighted")
+        weights, column = model.token_weights, counts[model.featurizer]
+        if in_bulk:
+            summed = weight_sum(F.col(column), weights.num_features, weights.slots, weights.values)
+        else:
+            rows, summed = weights.scale(rows, column, "_weighted"), value_sum(F.col("_weighted"))
+        rows = rows.withColumn(name, F.when(F.col(text).isNotNull(), summed + model.intercept)).drop("_weighted")
     return rows.drop(*counts.values())
 
 
@@ -152,7 +164,10 @@ class Fit:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled TF-IDF vectors, ready for any number of fits. Made by ``training_set``."""
+    """Labelled TF-IDF vectors, ready for any number of fits. Made by ``training_set``.
+
+    A vector has a place for each slot of ``idf`` and none for the slots without a weight, which no fit can use.
+    """
 
     vectors: DataFrame
     featurizer: Featurizer
@@ -169,7 +184,7 @@ class TrainingSet:
         if not 0 < self.n_positive < self.n_rows:
             return self._constant_fit(params)
         solved = self.solve(params, "binomial", F.col("label_idx"))
-        model = self._model(solved.coefficients.toArray()[self.idf.slots], solved.intercept)
+        model = self._model(solved.coefficients.toArray()[: len(self.idf.slots)], solved.intercept)
         return Fit(model, params, self.n_rows, solved.summary.objectiveHistory)
 
     def solve(self, params: TrainingParams, family: str, label: Column) -> LogisticRegressionModel:
@@ -202,19 +217,19 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Tokenize and hash ``review, label_idx`` rows once, for all passes of the IDF and of every fit.
 
-    The counts are kept in the shared folder until the block ends, so losing an executor during
+    The slots are kept in the shared folder until the block ends, so losing an executor during
     training costs a read of its part and not a new run of the cleaning.
     """
-    counted = featurizer.count_terms(labelled).select(
-        "label_idx", "term_counts", F.array_size(slots_of(F.col("term_counts"))).alias("n_entries")
-    )
-    with scratch_table(counted) as stored:
-        sizes = stored.agg(F.count("*"), F.count_if(F.col("label_idx") == 1), total(F.col("n_entries")))
-        (n_rows, n_positive, n_entries), idf = run_together(
-            stored.sparkSession, [sizes.first, partial(fit_idf, stored, featurizer.num_features, min_doc_freq)]
+    width, packed = featurizer.num_features, F.col("slots")
+    hashed = labelled.select("label_idx", featurizer.packed_slots(F.col("review")).alias("slots"))
+    with scratch_table(hashed) as stored:
+        sizes = stored.agg(F.count("*"), F.count_if(F.col("label_idx") == 1), total(F.octet_length(packed)))
+        counted = stored.select(slot_counts(packed, width).alias("term_counts"))
+        (n_rows, n_positive, n_bytes), idf = run_together(
+            stored.sparkSession, [sizes.first, partial(fit_idf, counted, width, min_doc_freq)]
         )
-        vectors = apply_idf(stored, idf).select("label_idx", "features")
-        yield TrainingSet(vectors, featurizer, idf, min_doc_freq, n_rows, n_positive, n_entries)
+        vectors = stored.select("label_idx", weighted_counts(packed, width, idf.slots, idf.values).alias("features"))
+        yield TrainingSet(vectors, featurizer, idf, min_doc_freq, n_rows, n_positive, n_bytes // SLOT_BYTES)
 
 
 def train_classifier(

@@ -137,7 +137,8 @@ class ReviewClassifierModel(Model, _ReviewParams, MLReadable, MLWritable):
         }
         if taken := sorted(set(added) & set(dataset.columns)):
             raise ValueError(f"the table already has {', '.join(taken)}")
-        return with_margins(dataset, {self.uid: self.model}, self.getInputCol()).withColumns(added).drop(self.uid)
+        scored = with_margins(dataset, {self.uid: self.model}, self.getInputCol(), in_bulk=True)
+        return scored.withColumns(added).drop(self.uid)
 
 
 class _ModelWriter(DefaultParamsWriter):

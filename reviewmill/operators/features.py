@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.config import DEFAULT_NUM_FEATURES, MAX_NUM_FEATURES, TrainingParams
+from reviewmill.functions.slots import packed_slots
 from reviewmill.functions.text import no_tokens, remove_stop_words, tokenize
 from reviewmill.functions.vectors import entries_of, slots_of
 
@@ -65,6 +66,10 @@ class Featurizer:
         """Add the vector of counts per slot of a text column."""
         return self.hash_terms(rows, self.terms(F.col(text)), output)
 
+    def packed_slots(self, text: Column) -> Column:
+        """The slots that ``count_terms`` counts, in one binary value. For large tables, at a fraction of the CPU."""
+        return packed_slots(text, self.stop_words, self.num_features)
+
     def with_slot(self, tokens: DataFrame) -> DataFrame:
         """Add the ``slot`` that each ``token`` falls in."""
         hashed = self.hash_terms(tokens, F.array("token"), "_counts")

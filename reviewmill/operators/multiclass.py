@@ -87,7 +87,8 @@ def train_multiclass(
         coefficients, intercepts = np.zeros((1, len(slots))), np.zeros(1)
         if len(classes) > 1:
             solved = prepared.solve(params, "multinomial", F.array_position(F.lit(classes), F.col("label_idx")) - 1)
-            coefficients, intercepts = solved.coefficientMatrix.toArray()[:, slots], solved.interceptVector.toArray()
+            coefficients = solved.coefficientMatrix.toArray()[:, : len(slots)]
+            intercepts = solved.interceptVector.toArray()
         model = MulticlassModel(featurizer, tuple(classes), slots, prepared.idf.values, coefficients, intercepts)
         return MulticlassFit(model, params, sizes)
 
