@@ -23,7 +23,7 @@ from reviewmill.functions.measures import sigmoid, total
 from reviewmill.functions.slots import SLOT_BYTES, slot_counts, weight_sum, weighted_counts
 from reviewmill.functions.vectors import value_sum
 from reviewmill.operators.features import Featurizer, SlotWeights, fit_idf
-from reviewmill.runtime import log, run_together
+from reviewmill.runtime import log, run_together, session_settings
 from reviewmill.sources.storage import scratch_table
 
 # Models scored together travel together with each task, so jobs take them in groups of this size.
@@ -39,6 +39,11 @@ PIPELINE_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, LogisticReg
 MIN_ENTRIES_PER_TASK_AND_SLOT = 2
 GRADIENTS_PER_REDUCER = 64
 
+# A solver task caches its split of the stored slots, at up to three times the bytes, and reads that in every step.
+# Stored without compression and in small row groups, a split holds a bounded number of tokens whatever the texts are.
+SOLVER_SPLIT_BYTES = 16 * 2**20
+ROW_GROUPS_PER_SPLIT = 8
+
 # Every running fit caches its own scaled copy of the vectors.
 CONCURRENT_FITS = 3
 
@@ -191,15 +196,16 @@ class TrainingSet:
         """Run MLlib's solver on the vectors, with classes that ``label`` numbers from 0."""
         worthwhile_tasks = math.ceil(self.n_entries / (MIN_ENTRIES_PER_TASK_AND_SLOT * params.num_features))
         vectors = self.vectors.withColumn("label_idx", label).coalesce(max(worthwhile_tasks, 1))
-        solver = LogisticRegression(
-            labelCol="label_idx",
-            family=family,
-            maxIter=params.max_iter,
-            regParam=params.reg_param,
-            elasticNetParam=params.elastic_net,
-            aggregationDepth=_merge_depth(vectors.rdd.getNumPartitions()),
-        )
-        return solver.fit(vectors)
+        with session_settings(vectors.sparkSession, {"spark.sql.files.maxPartitionBytes": str(SOLVER_SPLIT_BYTES)}):
+            solver = LogisticRegression(
+                labelCol="label_idx",
+                family=family,
+                maxIter=params.max_iter,
+                regParam=params.reg_param,
+                elasticNetParam=params.elastic_net,
+                aggregationDepth=_merge_depth(vectors.rdd.getNumPartitions()),
+            )
+            return solver.fit(vectors)
 
     def _constant_fit(self, params: TrainingParams) -> Fit:
         """With a class missing the loss has no minimum, so predict the smoothed class share for every text."""
@@ -222,7 +228,12 @@ def training_set(
     """
     width, packed = featurizer.num_features, F.col("slots")
     hashed = labelled.select("label_idx", featurizer.packed_slots(F.col("review")).alias("slots"))
-    with scratch_table(hashed) as stored:
+    layout = {
+        "compression": "none",
+        "parquet.enable.dictionary": "false",
+        "parquet.block.size": str(SOLVER_SPLIT_BYTES // ROW_GROUPS_PER_SPLIT),
+    }
+    with scratch_table(hashed, layout) as stored:
         sizes = stored.agg(F.count("*"), F.count_if(F.col("label_idx") == 1), total(F.octet_length(packed)))
         counted = stored.select(slot_counts(packed, width).alias("term_counts"))
         (n_rows, n_positive, n_bytes), idf = run_together(

@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -117,14 +117,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Compute rows once into the shared folder and read them from there for the length of a block.
 
-    Unlike a cache, the copy outlives any executor and carries no lineage into later tasks.
+    Unlike a cache, the copy outlives any executor and carries no lineage into later tasks. ``options`` go to the
+    Parquet writer.
     """
     root = shared_folder(rows.sparkSession)
     with FileStore(rows.sparkSession, root).temporary_folder(root) as folder:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, options)
 
 
 def lasting_table(rows: DataFrame) -> DataFrame:
@@ -133,9 +134,9 @@ def lasting_table(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, FileStore(rows.sparkSession, root).application_folder(root))
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     path = join(folder, "rows")
-    rows.write.options(**_NO_STATISTICS).parquet(path)
+    rows.write.options(**_NO_STATISTICS, **(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
