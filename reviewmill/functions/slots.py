@@ -8,14 +8,14 @@ batch and not once per occurrence. A text's *packed slots* are one binary value
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.text import WHITESPACE_CHARACTERS
@@ -32,6 +32,9 @@ _TO_SPACES = bytes.maketrans(WHITESPACE_CHARACTERS.encode(), b" " * len(WHITESPA
 # A step over arrays pays only while more tokens than this have bytes left to hash.
 _FEW_TOKENS = 16
 
+# The sums of all tasks are added up in pieces of this many numbers, so that no task has to merge them whole.
+_PIECE = 16384
+
 
 def packed_slots(text: Column, stop_words: Sequence[str], num_features: int) -> Column:
     """The packed slots of a text's tokens that are not stop words. A null text has none."""
@@ -80,6 +83,67 @@ def weight_sum(packed: Column, num_features: int, slots: np.ndarray, weights: np
     return F.arrow_udf(add_up, "double")(packed)
 
 
+def count_moments(rows: DataFrame, num_features: int, slots: np.ndarray) -> np.ndarray:
+    """For each of ``slots``, the sum of its counts over the packed ``slots`` of the rows, and that of their squares."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((2, num_features))
+        for batch in batches:
+            _, found, counts = _count(*_unpack(batch["slots"]))
+            sums += [np.bincount(found, counts**power, num_features) for power in (1, 2)]
+        return sums[:, slots]
+
+    return _sum_of_tasks(rows.select("slots"), add_up).reshape(2, len(slots))
+
+
+def log_loss_sums(rows: DataFrame, num_features: int, slots: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """The gradient and then the value of each model's log-loss, summed over rows of ``label_idx`` and packed ``slots``.
+
+    A model is a row with a weight for the count of each of ``slots``, and then an intercept.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((slots, models))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        slots, models = shared.value
+        weights, sums = np.zeros((len(models), num_features)), np.zeros((len(models), num_features + 2))
+        weights[:, slots] = models[:, :-1]
+        for batch in batches:
+            offsets, found = _unpack(batch["slots"])
+            found, lengths, labels = found.astype(np.intp), np.diff(offsets), batch["label_idx"].to_numpy()
+            filled = np.flatnonzero(lengths)
+            for dense, intercept, total in zip(weights, models[:, -1], sums):
+                margins = np.full(len(labels), intercept)
+                margins[filled] += np.add.reduceat(dense.take(found), offsets[filled])
+                softplus = np.logaddexp(0, margins)
+                errors = np.exp(margins - softplus) - labels
+                np.add.at(total, found, np.repeat(errors, lengths))
+                total[-2:] += errors.sum(), (softplus - labels * margins).sum()
+        return sums[:, np.append(slots, [-2, -1])]
+
+    try:
+        return _sum_of_tasks(rows.select("label_idx", "slots"), add_up).reshape(len(models), -1)
+    finally:
+        shared.destroy()
+
+
+def _sum_of_tasks(rows: DataFrame, add_up: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The flat sum of the arrays that a function makes of each partition, added in the order of the partitions."""
+    schema = "piece bigint, task bigint, sums binary"
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, task = add_up(batches).ravel(), TaskContext.get().partitionId()
+        for start in range(0, len(sums), _PIECE):
+            yield pa.record_batch({"piece": [start], "task": [task], "sums": [sums[start : start + _PIECE].tobytes()]})
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("task")
+        total = sum(np.frombuffer(sums.as_buffer()) for sums in pieces["sums"])
+        return pieces.slice(0, 1).set_column(2, "sums", pa.array([total.tobytes()]))
+
+    merged = rows.mapInArrow(in_pieces, schema).groupBy("piece").applyInArrow(merge, schema).toArrow()
+    return np.frombuffer(b"".join(merged.sort_by("piece")["sums"].to_pylist()))
+
+
 def _hash_texts(texts: pa.Array, stop_words: Sequence[str], num_features: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the slots of each lower-cased text begin, and all of those slots."""
     offsets, data = _bytes_of(texts)

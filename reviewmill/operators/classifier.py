@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from threading import BoundedSemaphore
 
 import numpy as np
@@ -23,6 +24,7 @@ from reviewmill.functions.measures import sigmoid, total
 from reviewmill.functions.slots import SLOT_BYTES, slot_counts, weight_sum, weighted_counts
 from reviewmill.functions.vectors import value_sum
 from reviewmill.operators.features import Featurizer, SlotWeights, fit_idf
+from reviewmill.operators.joint_fit import fit_jointly
 from reviewmill.runtime import log, run_together, session_settings
 from reviewmill.sources.storage import scratch_table
 
@@ -47,6 +49,9 @@ ROW_GROUPS_PER_SPLIT = 8
 # Every running fit caches its own scaled copy of the vectors.
 CONCURRENT_FITS = 3
 
+# Settings that share their passes hold at most this many weights together, in every task and in the solver's history.
+MAX_WEIGHTS_PER_PASS = 2**20
+
 
 class LabelError(ValueError):
     """The training rows have labels that the model cannot learn."""
@@ -172,8 +177,10 @@ class TrainingSet:
     """Labelled TF-IDF vectors, ready for any number of fits. Made by ``training_set``.
 
     A vector has a place for each slot of ``idf`` and none for the slots without a weight, which no fit can use.
+    ``stored`` has the same rows as ``label_idx`` and packed ``slots``.
     """
 
+    stored: DataFrame
     vectors: DataFrame
     featurizer: Featurizer
     idf: SlotWeights
@@ -184,18 +191,31 @@ class TrainingSet:
 
     def fit(self, params: TrainingParams) -> Fit:
         """Minimize mean log-loss plus the penalty on standardized coefficients, with MLlib's solver."""
-        if (params.num_features, params.min_doc_freq) != (self.featurizer.num_features, self.min_doc_freq):
-            raise ValueError("the parameters ask for other features than this training set holds")
+        self._check_features(params)
         if not 0 < self.n_positive < self.n_rows:
             return self._constant_fit(params)
         solved = self.solve(params, "binomial", F.col("label_idx"))
         model = self._model(solved.coefficients.toArray()[: len(self.idf.slots)], solved.intercept)
         return Fit(model, params, self.n_rows, solved.summary.objectiveHistory)
 
+    def fit_together(self, grid: Sequence[TrainingParams]) -> list[Fit]:
+        """What ``fit`` gives for each of several settings without an L1 penalty, from passes that they all share."""
+        for params in grid:
+            self._check_features(params)
+            if not _can_share_passes(params):
+                raise ValueError("only settings with an L2 penalty alone can be fitted together")
+        if not 0 < self.n_positive < self.n_rows:
+            return list(map(self._constant_fit, grid))
+        rows = self.stored.coalesce(self._worthwhile_tasks())
+        solutions = fit_jointly(rows, self.idf, self.n_rows, self.n_positive, grid)
+        return [
+            Fit(self._model(coefficients, intercept), params, self.n_rows, history)
+            for params, (coefficients, intercept, history) in zip(grid, solutions)
+        ]
+
     def solve(self, params: TrainingParams, family: str, label: Column) -> LogisticRegressionModel:
         """Run MLlib's solver on the vectors, with classes that ``label`` numbers from 0."""
-        worthwhile_tasks = math.ceil(self.n_entries / (MIN_ENTRIES_PER_TASK_AND_SLOT * params.num_features))
-        vectors = self.vectors.withColumn("label_idx", label).coalesce(max(worthwhile_tasks, 1))
+        vectors = self.vectors.withColumn("label_idx", label).coalesce(self._worthwhile_tasks())
         with session_settings(vectors.sparkSession, {"spark.sql.files.maxPartitionBytes": str(SOLVER_SPLIT_BYTES)}):
             solver = LogisticRegression(
                 labelCol="label_idx",
@@ -207,6 +227,13 @@ class TrainingSet:
             )
             return solver.fit(vectors)
 
+    def _check_features(self, params: TrainingParams) -> None:
+        if (params.num_features, params.min_doc_freq) != (self.featurizer.num_features, self.min_doc_freq):
+            raise ValueError("the parameters ask for other features than this training set holds")
+
+    def _worthwhile_tasks(self) -> int:
+        return max(math.ceil(self.n_entries / (MIN_ENTRIES_PER_TASK_AND_SLOT * self.featurizer.num_features)), 1)
+
     def _constant_fit(self, params: TrainingParams) -> Fit:
         """With a class missing the loss has no minimum, so predict the smoothed class share for every text."""
         log.warning("%d of %d training rows are positive; the model will be constant", self.n_positive, self.n_rows)
@@ -240,7 +267,7 @@ def training_set(
             stored.sparkSession, [sizes.first, partial(fit_idf, counted, width, min_doc_freq)]
         )
         vectors = stored.select("label_idx", weighted_counts(packed, width, idf.slots, idf.values).alias("features"))
-        yield TrainingSet(vectors, featurizer, idf, min_doc_freq, n_rows, n_positive, n_bytes // SLOT_BYTES)
+        yield TrainingSet(stored, vectors, featurizer, idf, min_doc_freq, n_rows, n_positive, n_bytes // SLOT_BYTES)
 
 
 def train_classifier(
@@ -255,20 +282,26 @@ def train_classifier(
 def train_classifiers(
     labelled: DataFrame, grid: Sequence[TrainingParams], featurizer: Featurizer, concurrent_fits: int = CONCURRENT_FITS
 ) -> list[Fit]:
-    """One fit for each setting, in order. Those that differ only in penalty or iterations share their vectors."""
+    """One fit for each setting, in order. Those that differ only in penalty or iterations share their vectors.
+
+    Of those, the ones without an L1 penalty also share their passes over the rows, and count as one running fit.
+    """
     spark, free_fits = labelled.sparkSession, BoundedSemaphore(concurrent_fits)
     by_features = defaultdict(list)
     for params in dict.fromkeys(grid):
         by_features[params.num_features, params.min_doc_freq].append(params)
 
-    def fit_one(prepared: TrainingSet, params: TrainingParams) -> Fit:
+    def fit_group(prepared: TrainingSet, group: Sequence[TrainingParams]) -> list[Fit]:
         with free_fits:
-            return prepared.fit(params)
+            return prepared.fit_together(group) if len(group) > 1 else [prepared.fit(*group)]
 
     def fit_all(num_features: int, min_doc_freq: int) -> list[Fit]:
         with training_set(labelled, featurizer.with_width(num_features), min_doc_freq) as prepared:
             settings = by_features[num_features, min_doc_freq]
-            return run_together(spark, [partial(fit_one, prepared, params) for params in settings])
+            groups = list(batched(filter(_can_share_passes, settings), max(MAX_WEIGHTS_PER_PASS // num_features, 1)))
+            groups += [[params] for params in settings if not _can_share_passes(params)]
+            fitted = run_together(spark, [partial(fit_group, prepared, group) for group in groups])
+            return [fit for group in fitted for fit in group]
 
     groups = run_together(spark, [partial(fit_all, *features) for features in by_features], concurrent_fits)
     fits = {fit.params: fit for group in groups for fit in group}
@@ -284,5 +317,10 @@ def check_binary_labels(labelled: DataFrame) -> None:
         raise LabelError(f"{n_rows} training rows have a class other than 0 and 1, from {lowest} to {highest}")
 
 
+def _can_share_passes(params: TrainingParams) -> bool:
+    """Settings out of range are left to MLlib, which refuses them."""
+    return params.elastic_net == 0 and params.reg_param >= 0 and params.max_iter >= 0
+
+
 def _merge_depth(n_tasks: int) -> int:
     return max(2, math.ceil(math.log(max(n_tasks, 1), GRADIENTS_PER_REDUCER)))
