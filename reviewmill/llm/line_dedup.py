@@ -13,6 +13,7 @@ parity bitmaps (Sandes et al., 2017). None of them can lose a match.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -25,11 +26,18 @@ from reviewmill.sources.storage import lasting_table
 
 MIN_SIMILARITY_PERCENT = 80
 
-# Tokens are counted by hash in this many buckets, which bounds what every task is sent to one byte for each.
+# Tokens are counted by hash in this many buckets, which bounds what every task is sent to one small number each.
 RARITY_BUCKETS = 2**20
 
 # A prefix is one token longer for every so many tokens of the line, and a match must then share one token more.
 _TOKENS_PER_EXTRA = 64
+
+# Spark compiles plain expressions but interprets lambdas, so this many keys of a line enter its bitmaps without one.
+_COMPILED_KEYS = 64
+
+# Hashes seldom repeat, so a dictionary of their values would be built in vain.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 _OTHER_BLANKS = "\t\v\f\r"
 _SUMMARY = ("fingerprint", "size", "even_bits", "odd_bits")
 _REMOVED = "array<struct<line: int, match_doc_id: bigint, match_line: int>>"
@@ -54,7 +62,7 @@ def dedup_lines(
     if not 2 <= min_percent <= 100:
         raise ValueError("min_percent must lie between 2 and 100")
     placed = keyed(documents, "text").where(F.col("doc_id").isNotNull())
-    with staging(documents.sparkSession) as store:
+    with staging(documents.sparkSession, _NO_DICTIONARIES) as store:
         sets, copies = _distinct_sets(placed, _rarity(placed, rarity_buckets), min_percent, store)
         matches = copies.unionByName(_similar_to_earlier(placed, sets, min_percent, store))
         line = F.struct("place.line", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line"))
@@ -79,11 +87,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.select(F.struct(*DOCUMENT_KEY, "line").alias("place"), "content")
 
 
-def _tokens(line: Column) -> Column:
-    """Splitting at one character needs no pattern matching, so the rare other blanks are first made spaces."""
+def _pieces(line: Column) -> Column:
+    """The tokens of a line, with an empty string wherever a blank has no token on one side.
+
+    Splitting at one character needs no pattern matching, so the rare other blanks are first made spaces.
+    """
     has_others = reduce(or_, (line.contains(blank) for blank in _OTHER_BLANKS))
     spaced = F.when(has_others, F.translate(line, _OTHER_BLANKS, " " * len(_OTHER_BLANKS))).otherwise(line)
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+    return F.split(F.lower(spaced), " ")
 
 
 def _with_lines(function: Callable[[Column], Column]) -> Column:
@@ -105,19 +116,20 @@ def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
     def bucket(hashed: Column) -> Column:
         return hashed.bitwiseAND(F.lit(buckets - 1).cast("bigint"))
 
-    tokens = _lines(documents).select(F.explode(_tokens(F.col("content"))).alias("token"))
+    tokens = _lines(documents).select(F.explode(_pieces(F.col("content"))).alias("token")).where(F.col("token") != "")
     counts = tokens.groupBy(bucket(F.xxhash64("token")).alias("bucket")).count()
-    table = F.lit(_levels(counts, buckets))
+    # Spark folds this into one constant. Given a list, it would build an expression for every element.
+    table = F.from_json(F.lit(json.dumps(list(_levels(counts, buckets)), separators=(",", ":"))), "array<bigint>")
 
     def sort_key(hashed: Column) -> Column:
-        level = F.coalesce(F.ascii(F.substring(table, bucket(hashed).cast("int") + 1, 1)), F.lit(0)).cast("bigint")
+        level = F.coalesce(table[bucket(hashed)], F.lit(0).cast("bigint"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     return sort_key
 
 
 def _levels(counts: DataFrame, buckets: int) -> bytes:
-    """One byte below 128 for each bucket, which grows with its count. As an array, each would be a JVM object."""
+    """One byte below 128 for each bucket, which grows with its count. The JVM shares numbers this small."""
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     placed = F.call_function("shiftleft", level, ((7 - F.col("bucket") % 8) * 8).cast("int"))
     words = counts.groupBy(F.shiftright("bucket", 3).alias("word")).agg(F.sum(placed).alias("levels"))
@@ -131,8 +143,9 @@ def _distinct_sets(
     documents: DataFrame, sort_key: Callable[[Column], Column], percent: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """Each distinct token set at the place where it first occurs, and all later places with that first one."""
-    hashes = F.transform(_tokens(F.col("content")), lambda token: F.xxhash64(token))
-    keys = F.sort_array(F.array_distinct(F.transform(hashes, sort_key)))
+    hashes = F.transform(_pieces(F.col("content")), lambda token: F.xxhash64(token))
+    no_token = sort_key(F.xxhash64(F.lit("")))
+    keys = F.sort_array(F.array_remove(F.array_distinct(F.transform(hashes, sort_key)), no_token))
     ordered = _lines(documents).select("place", keys.alias("keys"))
     size = F.size("keys")
     prefix_length = F.floor(size.cast("bigint") * (100 - percent) / 100) + _shared_needed(size)
@@ -140,11 +153,11 @@ def _distinct_sets(
         "place",
         F.xxhash64("keys").alias("fingerprint"),
         size.alias("size"),
-        _parity(lambda key: F.lit(1).cast("bigint")).alias("all_bits"),
-        _parity(lambda key: F.shiftright(key, 6).bitwiseAND(1)).alias("odd_bits"),
+        _parity(lambda key: "1L").alias("all_bits"),
+        _parity(lambda key: f"shiftright({key}, 6) & 1").alias("odd_bits"),
         F.transform(F.slice("keys", 1, prefix_length.cast("int")), lambda key: F.hash(key)).alias("prefix"),
     )
-    with staging(documents.sparkSession) as briefly:
+    with staging(documents.sparkSession, _NO_DICTIONARIES) as briefly:
         summaries = briefly(summaries).where(F.col("size") > 0)
         summaries = summaries.withColumn("even_bits", F.col("all_bits").bitwiseXOR(F.col("odd_bits")))
         sets = store(
@@ -157,13 +170,15 @@ def _distinct_sets(
         return sets, store(copies.select("place", "match"))
 
 
-def _parity(bit: Callable[[Column], Column]) -> Column:
-    """64 bits, of which each key flips the one that its low six bits name, if its ``bit`` is 1."""
-    return F.aggregate(
-        "keys",
-        F.lit(0).cast("bigint"),
-        lambda bits, key: bits.bitwiseXOR(F.call_function("shiftleft", bit(key), key.bitwiseAND(63).cast("int"))),
-    )
+def _parity(bit: Callable[[str], str]) -> Column:
+    """64 bits, of which each key flips the one that its low six bits name, if the SQL of its ``bit`` gives 1."""
+
+    def flip(key: str) -> str:
+        return f"shiftleft({bit(key)}, int({key} & 63))"
+
+    first = [f"coalesce({flip(f'get(keys, {position})')}, 0L)" for position in range(_COMPILED_KEYS)]
+    rest = f"aggregate(slice(keys, {_COMPILED_KEYS + 1}, size(keys)), 0L, (bits, key) -> bits ^ {flip('key')})"
+    return F.expr(" ^ ".join([*first, rest]))
 
 
 def _shared_needed(size: Column) -> Column:
@@ -210,15 +225,15 @@ def _similar_to_earlier(documents: DataFrame, sets: DataFrame, percent: int, sto
 
 
 def _tokens_at(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct tokens of the lines at some places."""
+    """The distinct tokens of the lines at some places, joined by spaces: one string moves faster than an array."""
     wanted = places.groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line").alias("numbers"))
     picked = _with_lines(
         lambda lines: F.transform("numbers", lambda n: F.struct(n.alias("line"), lines[n].alias("content")))
     )
     lines = documents.join(wanted, list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, F.inline(picked))
-    return lines.select(
-        F.struct(*DOCUMENT_KEY, "line").alias("place"), F.array_distinct(_tokens(F.col("content"))).alias("tokens")
-    )
+    tokens = F.array_remove(F.array_distinct(_pieces(F.col("content"))), "")
+    listed = lines.select(F.struct(*DOCUMENT_KEY, "line").alias("place"), tokens.alias("tokens"))
+    return listed.select("place", F.size("tokens").alias("size"), F.array_join("tokens", " ").alias("tokens"))
 
 
 def _verified(probes: DataFrame, partners: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
@@ -230,8 +245,8 @@ def _verified(probes: DataFrame, partners: DataFrame, tokens: DataFrame, percent
         .agg(F.count("*").alias("shared"), F.min(F.least("a.size", "b.size")).alias("smaller"))
         .where(F.col("shared") >= _shared_needed(F.col("smaller")))
     )
-    pairs = candidates.join(tokens, "place").join(tokens.toDF("match", "match_tokens"), "match")
-    overlap = F.size(F.array_intersect("tokens", "match_tokens")).cast("bigint")
-    total = F.size("tokens").cast("bigint") + F.size("match_tokens")
+    pairs = candidates.join(tokens, "place").join(tokens.toDF("match", "match_size", "match_tokens"), "match")
+    overlap = F.size(F.array_intersect(F.split("tokens", " "), F.split("match_tokens", " "))).cast("bigint")
+    total = F.col("size").cast("bigint") + F.col("match_size")
     similar = pairs.where(overlap * (100 + percent) >= total * percent)
     return similar.groupBy("place").agg(F.min("match").alias("match"))

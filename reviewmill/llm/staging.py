@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +24,14 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Store]:
+def staging(spark: SparkSession, options: Mapping[str, str] | None = None) -> Iterator[Store]:
     """A function that computes a DataFrame once into the shared folder. Its tables go when the block ends.
 
     A job made of such steps needs disk for its largest shuffle only, and a lost executor costs at most one step.
+    ``options`` go to the Parquet writer.
     """
     with session_settings(spark, _DROP_SHUFFLE_FILES | _SMALL_BATCHES), ExitStack() as tables:
-        yield lambda rows: tables.enter_context(scratch_table(rows))
+        yield lambda rows: tables.enter_context(scratch_table(rows, options))
 
 
 def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:

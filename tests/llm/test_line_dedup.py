@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
+from operator import xor
 
 import pytest
 
+from reviewmill.llm import line_dedup, staging
 from reviewmill.llm.line_dedup import dedup_lines
 from tests.llm.corpus import (
     assert_kept_own_columns,
@@ -79,3 +82,27 @@ def test_every_ascii_blank_parts_tokens_and_no_other_does(spark):
 
 def test_no_rows(spark):
     assert dedup_lines(documents(spark, []), rarity_buckets=BUCKETS).collect() == []
+
+
+def test_bitmaps_hold_every_key_on_both_sides_of_the_compiled_part(spark):
+    rng = random.Random(0)
+    lines = [[rng.getrandbits(63) for _ in range(size)] for size in (0, 1, 63, 64, 65, 200)]
+    rows = spark.createDataFrame([(keys,) for keys in lines], "keys array<bigint>")
+    odd_bits = line_dedup._parity(lambda key: f"shiftright({key}, 6) & 1")
+    found = [bits % 2**64 for (bits,) in rows.select(odd_bits).collect()]
+    assert found == [reduce(xor, ((key >> 6 & 1) << (key & 63) for key in keys), 0) for keys in lines]
+
+
+def test_no_step_cuts_a_string_to_rank_a_token_or_stores_tokens_one_by_one(spark, monkeypatch):
+    plans, types, store = [], set(), staging.scratch_table
+
+    def note_and_store(rows, *options):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        types.update(kind for _, kind in rows.dtypes)
+        return store(rows, *options)
+
+    monkeypatch.setattr(staging, "scratch_table", note_and_store)
+    result = dedup_lines(documents(spark, [(1, "a b c d e"), (2, "a  b c d e f")]), rarity_buckets=BUCKETS)
+    assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a b c d e"), (2, "")]))
+    assert plans and not any("substring(" in plan for plan in plans)
+    assert "array<string>" not in types
