@@ -13,15 +13,17 @@ parity bitmaps (Sandes et al., 2017). None of them can lose a match.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.llm.staging import DOCUMENT_KEY, Store, attach, keyed, per_key, staging
+from reviewmill.runtime import session_settings
 from reviewmill.sources.storage import lasting_table
 
 MIN_SIMILARITY_PERCENT = 80
@@ -35,6 +37,9 @@ _TOKENS_PER_EXTRA = 64
 # Spark compiles plain expressions but interprets lambdas, so this many keys of a line enter its bitmaps without one.
 _COMPILED_KEYS = 64
 
+# Spark refuses subqueries in lambdas because one might read a lambda's argument. That of the rarity table reads none.
+_SUBQUERY_IN_LAMBDA = {"spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"}
+
 # Hashes seldom repeat, so a dictionary of their values would be built in vain.
 _NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
@@ -61,8 +66,8 @@ def dedup_lines(
     """
     if not 2 <= min_percent <= 100:
         raise ValueError("min_percent must lie between 2 and 100")
-    placed = keyed(documents, "text").where(F.col("doc_id").isNotNull())
-    with staging(documents.sparkSession, _NO_DICTIONARIES) as store:
+    spark, placed = documents.sparkSession, keyed(documents, "text").where(F.col("doc_id").isNotNull())
+    with session_settings(spark, _SUBQUERY_IN_LAMBDA), staging(spark, _NO_DICTIONARIES) as store:
         sets, copies = _distinct_sets(placed, _rarity(placed, rarity_buckets), min_percent, store)
         matches = copies.unionByName(_similar_to_earlier(placed, sets, min_percent, store))
         line = F.struct("place.line", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line"))
@@ -118,25 +123,25 @@ def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
 
     tokens = _lines(documents).select(F.explode(_pieces(F.col("content"))).alias("token")).where(F.col("token") != "")
     counts = tokens.groupBy(bucket(F.xxhash64("token")).alias("bucket")).count()
-    # Spark folds this into one constant. Given a list, it would build an expression for every element.
-    table = F.from_json(F.lit(json.dumps(list(_levels(counts, buckets)), separators=(",", ":"))), "array<bigint>")
+    # A subquery's value reaches the tasks as one block of bytes. A constant would be spelt out in every description of
+    # the plan, which Spark's driver builds many times and keeps.
+    table = _levels(counts, buckets).scalar()
 
     def sort_key(hashed: Column) -> Column:
-        level = F.coalesce(table[bucket(hashed)], F.lit(0).cast("bigint"))
+        # Spark sorts an array as plain numbers only if none of them can be null.
+        level = F.coalesce(table[bucket(hashed)].cast("bigint"), F.lit(0).cast("bigint"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     return sort_key
 
 
-def _levels(counts: DataFrame, buckets: int) -> bytes:
-    """One byte below 128 for each bucket, which grows with its count. The JVM shares numbers this small."""
+def _levels(counts: DataFrame, buckets: int) -> DataFrame:
+    """One row with an array of a byte below 128 for each bucket, which grows with its count."""
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    placed = F.call_function("shiftleft", level, ((7 - F.col("bucket") % 8) * 8).cast("int"))
-    words = counts.groupBy(F.shiftright("bucket", 3).alias("word")).agg(F.sum(placed).alias("levels"))
-    table = bytearray(max(buckets, 8))
-    for word, levels in words.collect():
-        table[8 * word : 8 * word + 8] = levels.to_bytes(8, "big")
-    return bytes(table)
+    filled = counts.select(F.col("bucket").cast("int"), level.cast("tinyint").alias("level")).toArrow()
+    table = np.zeros(buckets, np.int8)
+    table[filled["bucket"].to_numpy()] = filled["level"].to_numpy()
+    return counts.sparkSession.createDataFrame(pa.table({"levels": pa.ListArray.from_arrays([0, buckets], table)}))
 
 
 def _distinct_sets(

@@ -106,3 +106,23 @@ def test_no_step_cuts_a_string_to_rank_a_token_or_stores_tokens_one_by_one(spark
     assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a b c d e"), (2, "")]))
     assert plans and not any("substring(" in plan for plan in plans)
     assert "array<string>" not in types
+
+
+@pytest.fixture
+def stored(monkeypatch) -> list:
+    """The DataFrames that go to the shared folder as steps."""
+    steps, store = [], staging.scratch_table
+
+    def note_and_store(rows, *options):
+        steps.append(rows)
+        return store(rows, *options)
+
+    monkeypatch.setattr(staging, "scratch_table", note_and_store)
+    return steps
+
+
+def test_no_plan_spells_out_the_rarity_table(spark, stored):
+    result = dedup_lines(documents(spark, [(1, "a b c d e"), (2, "a b c d e f")]))
+    assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a b c d e"), (2, "")]))
+    longest = max(len(rows._jdf.queryExecution().optimizedPlan().toString()) for rows in stored)
+    assert longest < line_dedup.RARITY_BUCKETS // 10
