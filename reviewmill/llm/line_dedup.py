@@ -40,6 +40,15 @@ _COMPILED_KEYS = 64
 # Spark refuses subqueries in lambdas because one might read a lambda's argument. That of the rarity table reads none.
 _SUBQUERY_IN_LAMBDA = {"spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"}
 
+# Counting looks up a bucket for every token, which is faster in a map of plain columns with room for all buckets.
+_COLUMNAR_COUNTS = {
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(RARITY_BUCKETS.bit_length() - 1),
+}
+
+# The later steps store few rows in many files. Each task that reads some opens a file for every shuffle partition.
+_FEW_TASKS_FOR_SMALL_FILES = {"spark.sql.files.openCostInBytes": "1m"}
+
 # Hashes seldom repeat, so a dictionary of their values would be built in vain.
 _NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
@@ -67,7 +76,8 @@ def dedup_lines(
     if not 2 <= min_percent <= 100:
         raise ValueError("min_percent must lie between 2 and 100")
     spark, placed = documents.sparkSession, keyed(documents, "text").where(F.col("doc_id").isNotNull())
-    with session_settings(spark, _SUBQUERY_IN_LAMBDA), staging(spark, _NO_DICTIONARIES) as store:
+    settings = _SUBQUERY_IN_LAMBDA | _FEW_TASKS_FOR_SMALL_FILES
+    with session_settings(spark, settings), staging(spark, _NO_DICTIONARIES) as store:
         sets, copies = _distinct_sets(placed, _rarity(placed, rarity_buckets), min_percent, store)
         matches = copies.unionByName(_similar_to_earlier(placed, sets, min_percent, store))
         line = F.struct("place.line", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line"))
@@ -138,7 +148,8 @@ def _rarity(documents: DataFrame, buckets: int) -> Callable[[Column], Column]:
 def _levels(counts: DataFrame, buckets: int) -> DataFrame:
     """One row with an array of a byte below 128 for each bucket, which grows with its count."""
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    filled = counts.select(F.col("bucket").cast("int"), level.cast("tinyint").alias("level")).toArrow()
+    with session_settings(counts.sparkSession, _COLUMNAR_COUNTS):
+        filled = counts.select(F.col("bucket").cast("int"), level.cast("tinyint").alias("level")).toArrow()
     table = np.zeros(buckets, np.int8)
     table[filled["bucket"].to_numpy()] = filled["level"].to_numpy()
     return counts.sparkSession.createDataFrame(pa.table({"levels": pa.ListArray.from_arrays([0, buckets], table)}))
@@ -149,15 +160,17 @@ def _distinct_sets(
 ) -> tuple[DataFrame, DataFrame]:
     """Each distinct token set at the place where it first occurs, and all later places with that first one."""
     hashes = F.transform(_pieces(F.col("content")), lambda token: F.xxhash64(token))
-    no_token = sort_key(F.xxhash64(F.lit("")))
-    keys = F.sort_array(F.array_remove(F.array_distinct(F.transform(hashes, sort_key)), no_token))
-    ordered = _lines(documents).select("place", keys.alias("keys"))
-    size = F.size("keys")
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    hashed = _lines(documents).select("place", distinct.alias("hashes"))
+    # Read twice, the distinct hashes stay a compiled step. Folded into the transform, they would be interpreted too.
+    keys = F.sort_array(F.transform("hashes", sort_key))
+    ordered = hashed.select("place", F.size("hashes").alias("size"), keys.alias("keys"))
+    size = F.col("size")
     prefix_length = F.floor(size.cast("bigint") * (100 - percent) / 100) + _shared_needed(size)
     summaries = ordered.select(
         "place",
         F.xxhash64("keys").alias("fingerprint"),
-        size.alias("size"),
+        size,
         _parity(lambda key: "1L").alias("all_bits"),
         _parity(lambda key: f"shiftright({key}, 6) & 1").alias("odd_bits"),
         F.transform(F.slice("keys", 1, prefix_length.cast("int")), lambda key: F.hash(key)).alias("prefix"),
@@ -218,7 +231,7 @@ def _similar_to_earlier(documents: DataFrame, sets: DataFrame, percent: int, sto
         *_SUMMARY, "token", (F.col("size") - F.col("position") - 1).alias("following")
     )
     another = _could_match(percent) & (F.col("a.fingerprint") != F.col("b.fingerprint"))
-    suspects = store(entries.alias("a").join(entries.alias("b"), another, "left_semi"))
+    suspects = entries.alias("a").join(entries.alias("b"), another, "left_semi")
     suspects = store(suspects.join(sets.select(*_SUMMARY, "place"), list(_SUMMARY)))
     tokens = store(_tokens_at(documents, suspects.select("place")))
 

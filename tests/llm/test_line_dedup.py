@@ -126,3 +126,11 @@ def test_no_plan_spells_out_the_rarity_table(spark, stored):
     assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a b c d e"), (2, "")]))
     longest = max(len(rows._jdf.queryExecution().optimizedPlan().toString()) for rows in stored)
     assert longest < line_dedup.RARITY_BUCKETS // 10
+
+
+def test_suspects_are_stored_once_and_the_session_keeps_its_settings(spark, stored):
+    before = spark.conf.getAll
+    result = dedup_lines(documents(spark, [(1, "a a b c d e"), (2, " a b c d e f f")]), rarity_buckets=BUCKETS)
+    assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a a b c d e"), (2, "")]))
+    assert sum("following" in rows.columns for rows in stored) == 1
+    assert spark.conf.getAll == before
