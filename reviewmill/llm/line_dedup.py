@@ -52,6 +52,9 @@ _FEW_TASKS_FOR_SMALL_FILES = {"spark.sql.files.openCostInBytes": "1m"}
 # Hashes seldom repeat, so a dictionary of their values would be built in vain.
 _NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
+# The filters run for every pair of entries with one token, and none of their sums and products can overflow.
+_NO_OVERFLOW_CHECKS = {"spark.sql.ansi.enabled": "false"}
+
 _OTHER_BLANKS = "\t\v\f\r"
 _SUMMARY = ("fingerprint", "size", "even_bits", "odd_bits")
 _REMOVED = "array<struct<line: int, match_doc_id: bigint, match_line: int>>"
@@ -225,13 +228,25 @@ def _could_match(percent: int) -> Column:
     )
 
 
+def _filtered_join(a: DataFrame, b: DataFrame, percent: int, further: Column, how: str = "inner") -> DataFrame:
+    """Join prefix entries on ``_could_match`` and a ``further`` condition, with no check for nulls or overflow.
+
+    Stored columns count as nullable, though these never are null. A join keeps the arithmetic that it was built with,
+    so all other expressions, the caller's too, keep their checks.
+    """
+    not_null = {name: F.coalesce(name, F.lit(0)) for name in (*_SUMMARY, "token", "following")}
+    a, b = a.withColumns(not_null).alias("a"), b.withColumns(not_null).alias("b")
+    with session_settings(a.sparkSession, _NO_OVERFLOW_CHECKS):
+        return a.join(b, _could_match(percent) & further, how)
+
+
 def _similar_to_earlier(documents: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """The ``place`` of each set that is similar to an earlier set, and the place of one such ``match``."""
     entries = sets.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token")).select(
         *_SUMMARY, "token", (F.col("size") - F.col("position") - 1).alias("following")
     )
-    another = _could_match(percent) & (F.col("a.fingerprint") != F.col("b.fingerprint"))
-    suspects = entries.alias("a").join(entries.alias("b"), another, "left_semi")
+    another = F.col("a.fingerprint") != F.col("b.fingerprint")
+    suspects = _filtered_join(entries, entries, percent, another, "left_semi")
     suspects = store(suspects.join(sets.select(*_SUMMARY, "place"), list(_SUMMARY)))
     tokens = store(_tokens_at(documents, suspects.select("place")))
 
@@ -257,8 +272,7 @@ def _tokens_at(documents: DataFrame, places: DataFrame) -> DataFrame:
 def _verified(probes: DataFrame, partners: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The places among ``probes`` that are similar to an earlier partner, each with the earliest such ``match``."""
     candidates = (
-        probes.alias("a")
-        .join(partners.alias("b"), _could_match(percent) & (F.col("b.place") < F.col("a.place")))
+        _filtered_join(probes, partners, percent, F.col("b.place") < F.col("a.place"))
         .groupBy(F.col("a.place").alias("place"), F.col("b.place").alias("match"))
         .agg(F.count("*").alias("shared"), F.min(F.least("a.size", "b.size")).alias("smaller"))
         .where(F.col("shared") >= _shared_needed(F.col("smaller")))

@@ -8,6 +8,7 @@ import pytest
 
 from reviewmill.llm import line_dedup, staging
 from reviewmill.llm.line_dedup import dedup_lines
+from reviewmill.runtime import session_settings
 from tests.llm.corpus import (
     assert_kept_own_columns,
     by_id,
@@ -134,3 +135,19 @@ def test_suspects_are_stored_once_and_the_session_keeps_its_settings(spark, stor
     assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a a b c d e"), (2, "")]))
     assert sum("following" in rows.columns for rows in stored) == 1
     assert spark.conf.getAll == before
+
+
+def test_the_prefix_join_checks_no_pair_for_overflow(spark, monkeypatch, capsys):
+    store = staging.scratch_table
+
+    def explain_and_store(rows, *options):
+        if "following" in rows.columns:
+            rows.explain("codegen")
+        return store(rows, *options)
+
+    monkeypatch.setattr(staging, "scratch_table", explain_and_store)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = dedup_lines(documents(spark, [(1, "a b c d e"), (2, "a b c d e f")]), rarity_buckets=BUCKETS)
+    assert bag(result, "doc_id", "text") == bag(documents(spark, [(1, "a b c d e"), (2, "")]))
+    filters = [code for code in capsys.readouterr().out.split("== Subtree") if "bitCount" in code]
+    assert filters and not any("multiplyExact" in code for code in filters)
